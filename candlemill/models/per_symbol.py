@@ -1,0 +1,112 @@
+"""A separate classifier for every market.
+
+Small markets are fitted side by side, one per call within Spark's tasks. A market with more than a
+block of rows gets a distributed fit of its own.
+"""
+
+import hashlib
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from candlemill.execution import ship_with_tasks
+from candlemill.models.boosting import BoostedTrees, Examples
+from candlemill.models.direction import DirectionModel, ModelStore
+from candlemill.models.settings import BoostingSettings
+from candlemill.models.small_trees import Trees, fit_trees
+from candlemill.operators.training import TrainingSet, is_train
+from candlemill.schemas import BAR_KEY, FEATURES
+from candlemill.sources.tables import OutputFolder
+
+ship_with_tasks(__name__)
+
+_IDENTITY = [*BAR_KEY, "split", "target"]
+_SCORES = "symbol string, ts timestamp, split string, target int, p_up double"
+_MODELS = pa.schema(
+    {
+        "symbol": pa.string(),
+        "base_margin": pa.float64(),
+        "roots": pa.list_(pa.int32()),
+        "feature": pa.list_(pa.int32()),
+        "threshold": pa.list_(pa.float64()),
+        "left": pa.list_(pa.int32()),
+        "value": pa.list_(pa.float64()),
+    }
+)
+
+# A fit takes far longer than its few bytes suggest, so the work is cut finer than Spark would.
+_ROWS_PER_TASK = 20_000
+_TASKS_PER_CORE = 4
+
+
+def fit_and_score(
+    training: TrainingSet, settings: BoostingSettings, output: OutputFolder
+) -> DataFrame:
+    """Fit and save each symbol's model, and score its rows; one with a single class gets none."""
+    parts = training.bars.like(training.scaled())
+    scores = parts.transform(
+        lambda small: _small_markets(small, settings, output),
+        lambda large: _large_markets(large, training.scaler, settings, output),
+    )
+    return scores.rows().select(*_IDENTITY, F.col("p_up").isNotNull().alias("has_model"), "p_up")
+
+
+def _small_markets(rows: DataFrame, settings: BoostingSettings, output: OutputFolder) -> DataFrame:
+    train = rows.where(is_train())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores * _TASKS_PER_CORE, train.count() // _ROWS_PER_TASK)
+    fitted = (
+        train.repartition(tasks, "symbol")
+        .groupBy("symbol")
+        .applyInArrow(lambda market: _fit_market(market, settings), from_arrow_schema(_MODELS))
+    )
+    models = output.table("symbol_models").replace(fitted)
+    return rows.groupBy("symbol").cogroup(models.groupBy("symbol")).applyInArrow(_score, _SCORES)
+
+
+def _large_markets(
+    rows: DataFrame, scaler: DataFrame, settings: BoostingSettings, output: OutputFolder
+) -> DataFrame:
+    spark = rows.sparkSession
+    scores = OutputFolder(spark).table("scores", schema=_SCORES)
+    unscored = rows.select(*_IDENTITY, F.lit(None).cast("double").alias("p_up"))
+    for (symbol,) in rows.select("symbol").distinct().toLocalIterator():
+        is_own = F.col("symbol") == symbol
+        examples = Examples.of(rows.where(is_own & is_train()))
+        if not examples.has_both_classes:
+            scores.append(unscored.where(is_own))
+            continue
+        trees = BoostedTrees.fit(examples, settings)
+        large_market_store(output, symbol).save(DirectionModel(trees, scaler.where(is_own)))
+        scores.append(trees.score(rows.where(is_own)).select(*_IDENTITY, "p_up"))
+    return scores.read()
+
+
+def large_market_store(output: OutputFolder, symbol: str) -> ModelStore:
+    """Where a large market's model is saved; a digest keeps odd symbols out of the path."""
+    folder = f"large_symbol_models/{hashlib.sha256(symbol.encode()).hexdigest()}"
+    return ModelStore(OutputFolder(output.spark, output.path(folder)))
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return np.column_stack([rows[name].to_numpy() for name in FEATURES])
+
+
+def _fit_market(train: pa.Table, settings: BoostingSettings) -> pa.Table:
+    train = train.sort_by("ts")
+    target = train["target"].to_numpy()
+    if target.min() == target.max():
+        return _MODELS.empty_table()
+    trees = fit_trees(_matrix(train), target, settings)
+    return pa.Table.from_pylist([{"symbol": train["symbol"][0].as_py(), **trees._asdict()}], _MODELS)
+
+
+def _score(rows: pa.Table, model: pa.Table) -> pa.Table:
+    p_up = pa.nulls(rows.num_rows, pa.float64())
+    if model.num_rows:
+        arrays = {name: model[name][0].values.to_numpy() for name in Trees._fields[1:]}
+        p_up = pa.array(Trees(model["base_margin"][0].as_py(), **arrays).p_up(_matrix(rows)))
+    return rows.select(_IDENTITY).append_column("p_up", p_up)

@@ -1,0 +1,113 @@
+"""Boosted trees for the rows of one small market, fitted inside the task that holds them.
+
+MLlib needs several Spark jobs per tree level, which thousands of markets with a few hundred rows
+each can't afford.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from candlemill.execution import ship_with_tasks
+from candlemill.models.settings import BoostingSettings
+
+ship_with_tasks(__name__)
+
+_LEAF = -1
+
+
+class Trees(NamedTuple):
+    """An ensemble as parallel arrays of nodes; a split's children are ``left`` and ``left + 1``."""
+
+    base_margin: float
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+
+    def p_up(self, features: np.ndarray) -> np.ndarray:
+        """The probability of class 1 for each row."""
+        margin = np.full(len(features), self.base_margin)
+        for root in self.roots:
+            margin += self.value[_leaves(features, root, self.feature, self.threshold, self.left)]
+        return _sigmoid(margin)
+
+
+def fit_trees(features: np.ndarray, target: np.ndarray, settings: BoostingSettings) -> Trees:
+    """Fit an ensemble to rows that hold both classes."""
+    random = np.random.default_rng(settings.seed)
+    rows, width = features.shape
+    levels = np.arange(1, settings.bins + 1) / settings.bins
+    edges = np.quantile(features, levels, axis=0, method="lower").T
+    binned = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, features.T)])
+
+    base_margin = float(np.log(target.mean() / (1 - target.mean())))
+    margin = np.full(rows, base_margin)
+    roots, nodes = [0], []
+    for _ in range(settings.tree_count):
+        used = np.flatnonzero(random.random(rows) < settings.row_sample)
+        columns = random.permutation(width)[: max(1, int(width * settings.feature_sample))]
+        p = _sigmoid(margin[used])
+        column, cut, left, value = _grow(
+            binned[used][:, columns], target[used] - p, p * (1 - p), settings
+        )
+        feature = columns[column]
+        threshold = edges[feature, cut]
+        margin += value[_leaves(features, 0, feature, threshold, left)]
+        nodes.append((feature, threshold, np.where(left == _LEAF, _LEAF, left + roots[-1]), value))
+        roots.append(roots[-1] + len(left))
+    return Trees(base_margin, np.array(roots[:-1]), *map(np.concatenate, zip(*nodes)))
+
+
+def _grow(
+    binned: np.ndarray, residual: np.ndarray, weight: np.ndarray, settings: BoostingSettings
+) -> list[np.ndarray]:
+    """Grow one tree level by level; returns each node's column, last left bin, child and value."""
+
+    def shrunk(total: np.ndarray) -> np.ndarray:
+        return total - np.clip(total, -settings.l1, settings.l1)
+
+    def score(sums: np.ndarray) -> np.ndarray:
+        return shrunk(sums[0]) ** 2 / (sums[1] + settings.l2 + 1e-12)
+
+    width, bins = binned.shape[1], settings.bins
+    cells = binned + np.arange(width) * bins
+    amounts = np.repeat(np.stack([residual, weight])[:, :, None], width, axis=2)
+    node = np.zeros(len(binned), dtype=np.int64)
+    levels, count, numbered = [], 1, 0
+    while count:
+        slots = (cells + node[:, None] * (width * bins)).ravel()
+        histograms = [np.bincount(slots, a.ravel(), count * width * bins) for a in amounts]
+        below = np.reshape(histograms, (2, count, width, bins)).cumsum(axis=3).reshape(2, count, -1)
+        whole = below[:, :, -1:]
+        above = whole - below
+        is_allowed = np.minimum(below[1], above[1]) >= settings.min_leaf_weight
+        gain = (score(below) + score(above) - score(whole)) * is_allowed
+        splits = (gain.max(axis=1) > settings.split_penalty) & (len(levels) < settings.max_depth)
+        column, cut = np.divmod(gain.argmax(axis=1), bins)
+
+        numbered += count
+        child = 2 * (splits.cumsum() - 1)
+        value = settings.learning_rate * shrunk(whole[0]) / (whole[1] + settings.l2 + 1e-12)
+        levels.append((column, cut, np.where(splits, numbered + child, _LEAF), value.ravel()))
+
+        goes_on = np.flatnonzero(splits[node])
+        node = node[goes_on]
+        node = child[node] + (cells[goes_on, column[node]] % bins > cut[node])
+        cells, amounts, count = cells[goes_on], amounts[:, goes_on], 2 * int(splits.sum())
+    return [np.concatenate(parts) for parts in zip(*levels)]
+
+
+def _leaves(
+    features: np.ndarray, root: int, feature: np.ndarray, threshold: np.ndarray, left: np.ndarray
+) -> np.ndarray:
+    node = np.full(len(features), root)
+    while len(rows := np.flatnonzero(left[node] != _LEAF)):
+        at = node[rows]
+        node[rows] = left[at] + (features[rows, feature[at]] > threshold[at])
+    return node
+
+
+def _sigmoid(margin: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margin / 2)) / 2

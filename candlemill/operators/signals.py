@@ -14,10 +14,9 @@ from candlemill.operators.keyed import latest_per, top_per
 from candlemill.operators.series import Series
 from candlemill.schemas import BAR_KEY
 
-# The bar values that the outputs of a signal need, and the columns of a signal.
+# The bar values that the outputs of a signal need, and the columns that a decision adds.
 SIGNAL_PRICES = ("close_price", "high_price", "low_price")
 DECISION = ("prediction", "confidence", "direction")
-SIGNAL = (*BAR_KEY, "run_ts", *SIGNAL_PRICES, "atr_14", "ema_200", "p_down", "p_up", *DECISION)
 
 
 def latest_forecasts(forecasts: DataFrame) -> DataFrame:

@@ -49,10 +49,14 @@ class TrainingSet:
         split = split_by_time(labelled.settled(), is_complete).transform(materialize)
         return cls(split, materialize(fit_scaler(split.where(is_train()).rows())))
 
+    def complete(self) -> Keyed:
+        """The bars that have all features and a label."""
+        return self.bars.where(F.col("split").isNotNull())
+
     def scaled(self) -> DataFrame:
         """The complete rows of all symbols that have train rows, with standardized features."""
-        complete = self.bars.where(F.col("split").isNotNull())
-        return standardize(complete, self.scaler).select(*BAR_KEY, "split", *FEATURES, "target")
+        rows = standardize(self.complete(), self.scaler)
+        return rows.select(*BAR_KEY, "split", *FEATURES, "target")
 
 
 def is_train() -> Column:

@@ -91,7 +91,7 @@ def stitch_live_history(
 ) -> DataFrame:
     """Write history with each market's newest candles at its end, and list failed fetches."""
     stitched = load_stitched(spark, input_dir).rows()
-    newest = newest_fetches(read_input(spark, input_dir, "candle_payloads", optional=True))
+    newest = newest_fetches(read_input(spark, input_dir, "candle_payloads"))
     return OutputFolder(spark, output_dir).replace_tables(
         stitched_bars=stitched.select(*BAR, "origin", F.col(POSITION).alias("bar_index")),
         failed_newest_fetches=failed_fetches(newest),
@@ -106,7 +106,7 @@ def market_data_refresh(
 ) -> DataFrame:
     """Join history files, the newest fetch and macro returns into one series per market."""
     output = OutputFolder(spark, output_dir)
-    payloads = read_input(spark, input_dir, "candle_payloads", optional=True)
+    payloads = read_input(spark, input_dir, "candle_payloads")
     newest = newest_fetches(payloads)
     history, macro, _ = concurrently(
         spark,

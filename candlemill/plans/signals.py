@@ -86,7 +86,7 @@ def signal_log_update(
     """Log each market's newest signal, and return the CSV export of its last 100 entries."""
     output, run = OutputFolder(spark, output_dir), publishing.run_number(run_time)
     signals = publishing.signals_of_run(output, run, lambda: _newest_signals(spark, input_dir))
-    earlier_log = read_input(spark, input_dir, "signal_log", optional=True)
+    earlier_log = read_input(spark, input_dir, "signal_log")
     lines = publishing.update_log(output, run, signals, earlier_log)
     is_last = F.col("line_no") == F.max("line_no").over(Window.partitionBy("symbol"))
     is_new = is_last & F.col("run_ts").isNotNull()
@@ -104,7 +104,7 @@ def signal_publish(
     output, run = OutputFolder(spark, output_dir), publishing.run_number(run_time)
     signals = publishing.signals_of_run(output, run, lambda: _newest_signals(spark, input_dir))
     markets = read_input(spark, input_dir, "markets")
-    earlier_log = read_input(spark, input_dir, "signal_log", optional=True)
+    earlier_log = read_input(spark, input_dir, "signal_log")
     return publishing.publish(output, run, signals, markets, earlier_log)
 
 

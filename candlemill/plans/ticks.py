@@ -34,7 +34,7 @@ def tick_level_indicators(spark: SparkSession, input_dir: str) -> DataFrame:
 def tick_bar_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check the trade feed against the stitched candles, hour by hour."""
     history = read_input(spark, input_dir, "bar_history")
-    bars = stitch(history, read_input(spark, input_dir, "candle_payloads", optional=True))
+    bars = stitch(history, read_input(spark, input_dir, "candle_payloads"))
     return ticks.reconcile(read_input(spark, input_dir, "ticks"), bars.rows())
 
 

@@ -30,13 +30,20 @@ INDICATORS = (*FEATURES, "atr_14", "ema_200")
 LOG_FIELDS = ("time_label", "price", "prediction", "confidence", "high_price", "low_price")
 
 _OHLCV_FIELDS = ", ".join(f"{name} double" for name in OHLCV)
+BAR_SCHEMA = f"symbol string, ts timestamp, {_OHLCV_FIELDS}"
+
+SIGNAL_SCHEMA = (
+    "symbol string, ts timestamp, run_ts timestamp, close_price double, high_price double, "
+    "low_price double, atr_14 double, ema_200 double, p_down double, p_up double, "
+    "prediction int, confidence double, direction string"
+)
 
 INPUT_SCHEMAS = {
     "ticks": (
         "tick_id bigint, symbol string, ts timestamp, price double, quantity double, "
         "received_at timestamp"
     ),
-    "bar_history": f"load_id bigint, symbol string, ts timestamp, {_OHLCV_FIELDS}",
+    "bar_history": f"load_id bigint, {BAR_SCHEMA}",
     "history_files": "file_id bigint, symbol string, csv_text string",
     "candle_payloads": "fetch_id bigint, symbol string, fetched_at timestamp, payload string",
     "macro_quotes": (

@@ -3,16 +3,20 @@
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.execution import local_table
 from candlemill.schemas import INPUT_SCHEMAS
 
+# A first run has no log yet, and may come before the first fetch.
+_OPTIONAL = {"signal_log", "candle_payloads"}
 
-def read_input(spark: SparkSession, folder: str, name: str, optional: bool = False) -> DataFrame:
-    """Read a table with its declared schema; an ``optional`` one that is missing is empty."""
+
+def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table with its declared schema; a missing log or table of fetches is empty."""
     try:
         return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
     except AnalysisException as error:
-        if optional and error.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], INPUT_SCHEMAS[name])
+        if name in _OPTIONAL and error.getCondition() == "PATH_NOT_FOUND":
+            return local_table(spark, [], INPUT_SCHEMAS[name])
         raise
 
 

@@ -74,12 +74,16 @@ class VersionedFolder:
 class Table(VersionedFolder):
     """A Parquet table that is replaced whole, appended to or, given a ``key``, upserted into.
 
-    Appends and upserts write only the rows that change; :meth:`read` puts them together.
+    Appends and upserts write only the rows that change; :meth:`read` puts them together. A
+    table with a declared ``schema`` is empty before its first write, rather than missing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: str | None = None
+    ):
         super().__init__(spark, path)
         self.key = list(key)
+        self.schema = StructType.fromDDL(schema) if schema else None
         self._known_schemas: dict[str, StructType] = {}
 
     def start_as(self, content: Callable[[], DataFrame]) -> None:
@@ -109,16 +113,13 @@ class Table(VersionedFolder):
         marked = rows.withColumn(_DELETED, F.lit(False) if deleted is None else deleted)
         return self._write_rows(marked, False, version).drop(_DELETED)
 
-    def read(self, before: int | None = None, or_like: DataFrame | None = None) -> DataFrame:
-        """The table's content, optionally as it was ``before`` a version.
-
-        A table without versions is empty with the columns of ``or_like``, if that is given.
-        """
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's content, optionally as it was ``before`` a version."""
         versions = self.versions(before)
         if not versions:
-            if or_like is None:
+            if self.schema is None:
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
-            return local_table(self.spark, [], or_like.schema)
+            return local_table(self.spark, [], self.schema)
         start = max((at for at, version in enumerate(versions) if version.is_full), default=0)
         current = versions[start:]
         deltas = [version for version in current if not version.is_full]
@@ -167,9 +168,9 @@ class OutputFolder:
         """The path of an entry in the folder."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
+    def table(self, name: str, key: Sequence[str] = (), schema: str | None = None) -> Table:
         """The table of this name."""
-        return Table(self.spark, self.path(name), key)
+        return Table(self.spark, self.path(name), key, schema)
 
     def replace_tables(self, **contents: DataFrame) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return each as read back."""
