@@ -11,12 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from candlemill.execution import ship_with_tasks
 from candlemill.models.boosting import BoostedTrees, Examples
 from candlemill.models.direction import DirectionModel, ModelStore
 from candlemill.models.settings import BoostingSettings
 from candlemill.models.small_trees import Trees, fit_trees
+from candlemill.operators.keyed import per_cogroup
 from candlemill.operators.training import TrainingSet, is_train
 from candlemill.schemas import BAR_KEY, FEATURES
 from candlemill.sources.tables import OutputFolder
@@ -64,7 +66,7 @@ def _small_markets(rows: DataFrame, settings: BoostingSettings, output: OutputFo
         .applyInArrow(lambda market: _fit_market(market, settings), from_arrow_schema(_MODELS))
     )
     models = output.table("symbol_models").replace(fitted)
-    return rows.groupBy("symbol").cogroup(models.groupBy("symbol")).applyInArrow(_score, _SCORES)
+    return per_cogroup(rows, models, ["symbol"], _score, StructType.fromDDL(_SCORES))
 
 
 def _large_markets(

@@ -5,13 +5,12 @@ first trade. A long series is walked block by block, all blocks at once, after p
 found where the path enters each of them.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.execution import broadcast_if_small, checkpoint, ship_with_tasks
-from candlemill.operators.keyed import Keyed
+from candlemill.operators.keyed import Keyed, per_group
 from candlemill.operators.series import Running, Series, count_earlier
 from candlemill.operators.smoothing import BLOCK, POSITION
 
@@ -45,13 +44,13 @@ def non_overlapping(settled: DataFrame) -> DataFrame:
 
 
 def _walk(trades: DataFrame, *group: str) -> DataFrame:
-    return trades.groupBy(*group).applyInArrow(_rows_on_path, trades.schema)
+    return per_group(trades, group, _rows_on_path, trades.schema)
 
 
 def _walk_blocks(trades: DataFrame) -> DataFrame:
     node = ["symbol", POSITION]
     pointers = trades.select("symbol", BLOCK, POSITION, _NEXT)
-    exits = checkpoint(pointers.groupBy("symbol", BLOCK).applyInArrow(_exits, pointers.schema))
+    exits = checkpoint(per_group(pointers, ["symbol", BLOCK], _exits, pointers.schema))
 
     # Only a first trade, or one that some block's exit points to, can be where the path enters.
     reached = exits.where(F.col(POSITION) == 0).select(*node)

@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlemill.execution import broadcast_if_small, checkpoint
@@ -134,7 +135,7 @@ class Keyed:
         key = list(self.key)
 
         def apply(rows: DataFrame, others: DataFrame, by: list[str]) -> DataFrame:
-            return rows.groupBy(*by).cogroup(others.groupBy(*by)).applyInArrow(function, schema)
+            return per_cogroup(rows, others, by, function, schema)
 
         def salted(rows: DataFrame) -> DataFrame:
             salt = F.pmod(F.xxhash64(*rows.columns), F.col(_SALTS))
@@ -170,6 +171,30 @@ def top_per(
     return ranked.where(F.col(place) <= count)
 
 
+def per_group(
+    rows: DataFrame, key: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """Call ``function`` with the rows of each key, which must fit one task.
+
+    Its result is cast, since Spark hands times over in the session's zone but wants them in UTC.
+    """
+    wanted = to_arrow_schema(schema)
+    return rows.groupBy(*key).applyInArrow(lambda table: function(table).cast(wanted), schema)
+
+
+def per_cogroup(
+    rows: DataFrame,
+    others: DataFrame,
+    key: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Like :func:`per_group`, with each key's rows from two tables."""
+    wanted = to_arrow_schema(schema)
+    groups = rows.groupBy(*key).cogroup(others.groupBy(*key))
+    return groups.applyInArrow(lambda left, right: function(left, right).cast(wanted), schema)
+
+
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """Named expressions in the form that ``select`` and ``agg`` take."""
     return [value.alias(name) for name, value in columns.items()]
