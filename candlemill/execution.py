@@ -9,7 +9,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from candlemill.settings import broadcast_rows
 
 _MAX_CONCURRENT_ACTIONS = 8
+_TASKS_PER_CORE = 3
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,10 +41,17 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/candlemill/{uuid.uuid4().hex}"
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that doesn't try dictionaries on doubles, which costs more than it saves."""
+    doubles = (name for name, kind in rows.dtypes if kind == "double")
+    plain = {f"parquet.enable.dictionary#{name}": False for name in doubles}
+    return rows.write.format("parquet").options(**plain)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared Parquet files, so that later reads prune columns."""
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    parquet_writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -61,6 +69,18 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return lookup.hint("merge")
 
 
+def scatter(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shuffle heavy groups of rows apart, over the whole cluster.
+
+    The number of tasks is fixed, because adaptive execution goes by compressed bytes and would
+    merge the pieces of a large key back into one task.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(configured, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *columns)
+
+
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few literal rows as a table; through Arrow, reading it starts no Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -78,11 +98,11 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     return rows.select("*", F.inline(F.array(values)))
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in started]
+        return tuple(action.result() for action in started)
 
 
 def ship_with_tasks(module_name: str) -> None:

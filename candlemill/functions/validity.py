@@ -43,5 +43,9 @@ def accepted(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def rejected(rows: DataFrame, rules: Rules) -> DataFrame:
     """All other rows, with the first rule that they fail as ``reason``."""
-    failures = (F.when(holds, None).otherwise(reason) for reason, holds in rules.items())
-    return rows.withColumn("reason", F.coalesce(*failures)).where(F.col("reason").isNotNull())
+    return rows.withColumn("reason", first_failure(rules)).where(F.col("reason").isNotNull())
+
+
+def first_failure(rules: Rules) -> Column:
+    """The name of the first rule that is false or null for a row; null if all hold."""
+    return F.coalesce(*(F.when(holds, None).otherwise(name) for name, holds in rules.items()))

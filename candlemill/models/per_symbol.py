@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from candlemill.execution import ship_with_tasks
+from candlemill.execution import scatter, ship_with_tasks
 from candlemill.models.boosting import BoostedTrees, Examples
 from candlemill.models.direction import DirectionModel, ModelStore
 from candlemill.models.settings import BoostingSettings
 from candlemill.models.small_trees import Trees, fit_trees
-from candlemill.operators.keyed import per_cogroup
+from candlemill.operators.keyed import per_cogroup, per_group
 from candlemill.operators.training import TrainingSet, is_train
 from candlemill.schemas import BAR_KEY, FEATURES
 from candlemill.sources.tables import OutputFolder
@@ -39,10 +39,6 @@ _MODELS = pa.schema(
     }
 )
 
-# A fit takes far longer than its few bytes suggest, so the work is cut finer than Spark would.
-_ROWS_PER_TASK = 20_000
-_TASKS_PER_CORE = 4
-
 
 def fit_and_score(
     training: TrainingSet, settings: BoostingSettings, output: OutputFolder
@@ -57,13 +53,9 @@ def fit_and_score(
 
 
 def _small_markets(rows: DataFrame, settings: BoostingSettings, output: OutputFolder) -> DataFrame:
-    train = rows.where(is_train())
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores * _TASKS_PER_CORE, train.count() // _ROWS_PER_TASK)
-    fitted = (
-        train.repartition(tasks, "symbol")
-        .groupBy("symbol")
-        .applyInArrow(lambda market: _fit_market(market, settings), from_arrow_schema(_MODELS))
+    train = scatter(rows.where(is_train()), ["symbol"])
+    fitted = per_group(
+        train, ["symbol"], lambda market: _fit_market(market, settings), from_arrow_schema(_MODELS)
     )
     models = output.table("symbol_models").replace(fitted)
     return per_cogroup(rows, models, ["symbol"], _score, StructType.fromDDL(_SCORES))
@@ -103,7 +95,8 @@ def _fit_market(train: pa.Table, settings: BoostingSettings) -> pa.Table:
     if target.min() == target.max():
         return _MODELS.empty_table()
     trees = fit_trees(_matrix(train), target, settings)
-    return pa.Table.from_pylist([{"symbol": train["symbol"][0].as_py(), **trees._asdict()}], _MODELS)
+    model = {"symbol": train["symbol"][0].as_py(), **trees._asdict()}
+    return pa.Table.from_pylist([model], _MODELS)
 
 
 def _score(rows: pa.Table, model: pa.Table) -> pa.Table:

@@ -49,9 +49,8 @@ def fit_trees(features: np.ndarray, target: np.ndarray, settings: BoostingSettin
         used = np.flatnonzero(random.random(rows) < settings.row_sample)
         columns = random.permutation(width)[: max(1, int(width * settings.feature_sample))]
         p = _sigmoid(margin[used])
-        column, cut, left, value = _grow(
-            binned[used][:, columns], target[used] - p, p * (1 - p), settings
-        )
+        sample = binned.take(used, axis=0).take(columns, axis=1)
+        column, cut, left, value = _grow(sample, target[used] - p, p * (1 - p), settings)
         feature = columns[column]
         threshold = edges[feature, cut]
         margin += value[_leaves(features, 0, feature, threshold, left)]
@@ -65,37 +64,37 @@ def _grow(
 ) -> list[np.ndarray]:
     """Grow one tree level by level; returns each node's column, last left bin, child and value."""
 
-    def shrunk(total: np.ndarray) -> np.ndarray:
-        return total - np.clip(total, -settings.l1, settings.l1)
-
-    def score(sums: np.ndarray) -> np.ndarray:
-        return shrunk(sums[0]) ** 2 / (sums[1] + settings.l2 + 1e-12)
+    def newton_step(residuals: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shrunk = np.copysign(np.maximum(np.abs(residuals) - settings.l1, 0), residuals)
+        step = shrunk / (weights + (settings.l2 + 1e-12))
+        return step, step * shrunk
 
     width, bins = binned.shape[1], settings.bins
+    rows, node = np.arange(len(binned)), np.zeros(len(binned), dtype=np.int64)
     cells = binned + np.arange(width) * bins
-    amounts = np.repeat(np.stack([residual, weight])[:, :, None], width, axis=2)
-    node = np.zeros(len(binned), dtype=np.int64)
     levels, count, numbered = [], 1, 0
     while count:
-        slots = (cells + node[:, None] * (width * bins)).ravel()
-        histograms = [np.bincount(slots, a.ravel(), count * width * bins) for a in amounts]
-        below = np.reshape(histograms, (2, count, width, bins)).cumsum(axis=3).reshape(2, count, -1)
-        whole = below[:, :, -1:]
-        above = whole - below
-        is_allowed = np.minimum(below[1], above[1]) >= settings.min_leaf_weight
-        gain = (score(below) + score(above) - score(whole)) * is_allowed
-        splits = (gain.max(axis=1) > settings.split_penalty) & (len(levels) < settings.max_depth)
+        amounts = residual[rows], weight[rows]
+        whole = np.array([np.bincount(node, amount, count) for amount in amounts])
+        step, score = newton_step(*whole)
+        gain = np.zeros((count, 1))
+        if len(levels) < settings.max_depth:
+            slots = (cells.take(rows, axis=0) + (node * (width * bins))[:, None]).ravel()
+            sums = [np.bincount(slots, a.repeat(width), count * width * bins) for a in amounts]
+            below = np.reshape(sums, (2, count, width, bins)).cumsum(axis=3).reshape(2, count, -1)
+            above = whole[:, :, None] - below
+            gain = newton_step(*below)[1] + newton_step(*above)[1] - score[:, None]
+            gain *= np.minimum(below[1], above[1]) >= settings.min_leaf_weight
+        splits = gain.max(axis=1) > settings.split_penalty
         column, cut = np.divmod(gain.argmax(axis=1), bins)
 
         numbered += count
         child = 2 * (splits.cumsum() - 1)
-        value = settings.learning_rate * shrunk(whole[0]) / (whole[1] + settings.l2 + 1e-12)
-        levels.append((column, cut, np.where(splits, numbered + child, _LEAF), value.ravel()))
+        left = np.where(splits, numbered + child, _LEAF)
+        levels.append((column, cut, left, settings.learning_rate * step))
 
-        goes_on = np.flatnonzero(splits[node])
-        node = node[goes_on]
-        node = child[node] + (cells[goes_on, column[node]] % bins > cut[node])
-        cells, amounts, count = cells[goes_on], amounts[:, goes_on], 2 * int(splits.sum())
+        rows, node = rows[splits[node]], node[splits[node]]
+        node, count = child[node] + (binned[rows, column[node]] > cut[node]), 2 * int(splits.sum())
     return [np.concatenate(parts) for parts in zip(*levels)]
 
 

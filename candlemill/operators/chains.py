@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.execution import broadcast_if_small, checkpoint, ship_with_tasks
+from candlemill.execution import broadcast_if_small, checkpoint, scatter, ship_with_tasks
 from candlemill.operators.keyed import Keyed, per_group
 from candlemill.operators.series import Running, Series, count_earlier
 from candlemill.operators.smoothing import BLOCK, POSITION
@@ -49,13 +49,14 @@ def _walk(trades: DataFrame, *group: str) -> DataFrame:
 
 def _walk_blocks(trades: DataFrame) -> DataFrame:
     node = ["symbol", POSITION]
+    trades = scatter(trades, ["symbol", BLOCK])
     pointers = trades.select("symbol", BLOCK, POSITION, _NEXT)
     exits = checkpoint(per_group(pointers, ["symbol", BLOCK], _exits, pointers.schema))
 
     # Only a first trade, or one that some block's exit points to, can be where the path enters.
     reached = exits.where(F.col(POSITION) == 0).select(*node)
-    gateways = exits.join(reached.union(exits.select("symbol", _NEXT)).distinct(), node, "left_semi")
-    gateways = checkpoint(gateways)
+    targets = reached.union(exits.select("symbol", _NEXT)).distinct()
+    gateways = checkpoint(exits.join(targets, node, "left_semi"))
     jumps = gateways.drop(BLOCK)
     while not jumps.isEmpty():
         reached = checkpoint(reached.union(reached.join(jumps, node).select("symbol", _NEXT)))

@@ -165,4 +165,5 @@ def _rows_before_cuts(
         .groupBy(*place)
         .agg(F.collect_list(F.struct(*columns)).alias("rows"))
     )
-    return Keyed.of(placed, place).join(packed).rows().select("fetch_id", "symbol", F.inline("rows"))
+    matched = Keyed.of(placed, place).join(packed).rows()
+    return matched.select("fetch_id", "symbol", F.inline("rows"))

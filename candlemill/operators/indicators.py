@@ -111,7 +111,8 @@ def atr(periods: int = 14) -> Indicator:
         true_range = F.greatest(high - low, F.abs(high - previous), F.abs(low - previous))
         return {"true_range": true_range, name: _rolling(F.avg(true_range), w, periods)}
 
-    return Indicator(windows, before=periods, outputs={"atr_pct": F.try_divide(name, "close_price")})
+    share = F.try_divide(name, "close_price")
+    return Indicator(windows, before=periods, outputs={"atr_pct": share})
 
 
 def fibonacci(periods: int = 72, ratio: float = 0.618) -> Indicator:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from candlemill.execution import broadcast_if_small, checkpoint
+from candlemill.execution import broadcast_if_small, checkpoint, scatter
 from candlemill.settings import block_rows, broadcast_rows
 
 _SALT = "_salt"
@@ -78,6 +78,12 @@ class Keyed:
         """Filter both parts."""
         return self.transform(lambda rows: rows.where(condition))
 
+    def union(self, other: Keyed) -> Keyed:
+        """Add the rows of a table that is split by the same keys."""
+        return self.transform(
+            lambda rows: rows.unionByName(other.small), lambda rows: rows.unionByName(other.large)
+        )
+
     def latest(self, within: Sequence[str], version: Column | str | None = None) -> Keyed:
         """Keep the row with the highest ``version`` per key and ``within`` columns.
 
@@ -134,20 +140,20 @@ class Keyed:
         """
         key = list(self.key)
 
-        def apply(rows: DataFrame, others: DataFrame, by: list[str]) -> DataFrame:
-            return per_cogroup(rows, others, by, function, schema)
+        def whole(rows: DataFrame) -> DataFrame:
+            return per_cogroup(rows, self.like(context).small, key, function, schema)
 
         def salted(rows: DataFrame) -> DataFrame:
-            salt = F.pmod(F.xxhash64(*rows.columns), F.col(_SALTS))
+            def with_salt(table: DataFrame, salt: Column) -> DataFrame:
+                marked = table.join(self.large_keys, key).withColumn(_SALT, salt).drop(_SALTS)
+                return scatter(marked, [*key, _SALT])
+
+            one_salt = F.pmod(F.xxhash64(*rows.columns), F.col(_SALTS))
             every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col(_SALTS) - 1))
-            return apply(
-                rows.join(self.large_keys, key).withColumn(_SALT, salt).drop(_SALTS),
-                context.join(self.large_keys, key).withColumn(_SALT, every_salt).drop(_SALTS),
-                [*key, _SALT],
-            )
+            pieces = with_salt(rows, one_salt), with_salt(context, every_salt)
+            return per_cogroup(*pieces, [*key, _SALT], function, schema)
 
-        small_context = self.like(context).small
-        return self.transform(lambda rows: apply(rows, small_context, key), salted).rows()
+        return self.transform(whole, salted).rows()
 
 
 def latest_per(rows: DataFrame, key: Sequence[str], version: Column | str) -> DataFrame:
@@ -172,7 +178,10 @@ def top_per(
 
 
 def per_group(
-    rows: DataFrame, key: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: StructType
+    rows: DataFrame,
+    key: Sequence[str],
+    function: Callable[[pa.Table], pa.Table],
+    schema: StructType,
 ) -> DataFrame:
     """Call ``function`` with the rows of each key, which must fit one task.
 

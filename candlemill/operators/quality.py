@@ -13,7 +13,7 @@ from candlemill.functions.validity import accepted, bar_rules
 from candlemill.operators.keyed import Keyed
 from candlemill.operators.series import Running, Series
 from candlemill.schemas import BAR_KEY, OHLCV
-from candlemill.sources.candles import candle_count_bound, is_closed, listed_candles
+from candlemill.sources.candles import candles_by_symbol, is_closed
 
 
 def values_differ() -> Column:
@@ -74,7 +74,7 @@ def gaps(stitched: Series) -> DataFrame:
 def candle_revisions(payloads: DataFrame) -> DataFrame:
     """Each sighting of a candle that differs from the sighting in the fetch before."""
     order = ["ts", "fetched_at", "fetch_id"]
-    sightings = Keyed.of(payloads, weight=candle_count_bound()).like(listed_candles(payloads))
+    sightings = candles_by_symbol(payloads)
     earlier = F.struct("ts", "fetch_id", is_closed().alias("is_closed"), *OHLCV)
     pairs = (
         Series.of(sightings.latest(order, "candle_no"), order)

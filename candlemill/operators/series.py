@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from candlemill.execution import broadcast_if_small, materialize
-from candlemill.operators.keyed import Keyed
+from candlemill.execution import broadcast_if_small, materialize, scatter
+from candlemill.operators.keyed import Keyed, per_group
 from candlemill.operators.smoothing import (
     BLOCK,
     OPENS_BLOCK,
@@ -68,13 +68,15 @@ class Running:
 class Series:
     """Rows in a unique order within each key, numbered from 0 in the column ``POSITION``.
 
-    ``overlap`` is how many rows before and after it each block of a long series now has copies of.
+    The last two fields describe the blocks of long series: whether they now hold copies of their
+    neighbours' rows, and whether each already lies in one partition.
     """
 
     parts: Keyed
     order: tuple[str, ...]
     block_rows: int
-    overlap: tuple[int, int] = (0, 0)
+    has_copies: bool = False
+    is_gathered: bool = False
 
     @classmethod
     def of(cls, rows: Keyed | DataFrame, order: Sequence[str] = ("ts",)) -> Series:
@@ -88,27 +90,27 @@ class Series:
         )
         return cls(parts, tuple(order), size)
 
-    def keyed(self) -> Keyed:
-        """The rows, still split by key size, ready to be filtered and ordered anew."""
-        return self.blocks().transform(lambda rows: rows.drop(BLOCK))
-
-    def rows(self) -> DataFrame:
-        """The rows as one table."""
-        return self.keyed().rows()
-
     def blocks(self) -> Keyed:
         """The rows without copies; those of long series name their block in ``BLOCK``."""
-        if self.overlap == (0, 0):
+        if not self.has_copies:
             return self.parts
         at_home = F.col(BLOCK) == _home_block(self.block_rows)
         return self.parts.transform(lambda small: small, lambda large: large.where(at_home))
 
+    def keyed(self) -> Keyed:
+        """The rows, still split by key size, ready to be aggregated or ordered anew."""
+        return self.blocks().transform(lambda small: small, lambda large: large.drop(BLOCK))
+
+    def rows(self) -> DataFrame:
+        """The rows as one table."""
+        return self.keyed().rows()
+
     def transform(self, function: Callable[[DataFrame], DataFrame]) -> Series:
         """Apply a function that treats each row on its own."""
         return replace(self, parts=self.parts.transform(function))
 
     def keep(self, *columns: Column | str) -> Series:
-        """Project to the key, the order and ``columns``, so that no others go through Arrow."""
+        """Project to the key, the order and ``columns``."""
         wanted = [*self.parts.key, *self.order, POSITION, *columns]
         parts = self.parts.transform(
             lambda small: small.select(*wanted), lambda large: large.select(*wanted, BLOCK)
@@ -117,18 +119,24 @@ class Series:
 
     def settled(self) -> Series:
         """Write the long series down, so that the extra passes of later steps don't redo them."""
-        return self._with(self.blocks().transform(lambda small: small, materialize))
+        parts = self.blocks().transform(lambda small: small, materialize)
+        return Series(parts, self.order, self.block_rows)
 
     def windowed(self, columns: WindowColumns, before: int = 0, after: int = 0) -> Series:
         """Add window expressions that look at most ``before`` rows back and ``after`` ahead."""
-        self._require_block_of(max(before, after))
-        parts = self.blocks().transform(
-            lambda small: small.withColumns(columns(self._window(small))),
-            lambda large: self._with_overlap(large, before, after).withColumns(
-                columns(self._window(large))
-            ),
-        )
-        return replace(self, parts=parts, overlap=(before, after))
+        self._require_block_above(max(before, after))
+
+        def within_blocks(rows: DataFrame) -> DataFrame:
+            return rows.withColumns(columns(self._window(rows)))
+
+        def across_blocks(rows: DataFrame) -> DataFrame:
+            first = F.greatest(F.floor((F.col(POSITION) - after) / self.block_rows), F.lit(0))
+            last = F.floor((F.col(POSITION) + before) / self.block_rows)
+            with_copies = rows.withColumn(BLOCK, F.explode(F.sequence(first, last)))
+            return within_blocks(self._gather(with_copies))
+
+        parts = self.blocks().transform(within_blocks, across_blocks)
+        return replace(self, parts=parts, has_copies=True, is_gathered=True)
 
     def running(self, *aggregates: Running) -> Series:
         """Add aggregates that run from the start of each series."""
@@ -147,17 +155,18 @@ class Series:
             )
             carries = broadcast_if_small(totals.select(*key, BLOCK, carried.alias("_carry")))
             merged = {a.name: a.merge(F.col("_carry")[a.name], F.col(a.name)) for a in aggregates}
-            joined = within_blocks(rows).join(carries, [*key, BLOCK])
+            joined = within_blocks(self._gather_once(rows)).join(carries, [*key, BLOCK])
             return joined.withColumns(merged).drop("_carry")
 
-        return self._with(self.blocks().transform(within_blocks, across_blocks))
+        parts = self.blocks().transform(within_blocks, across_blocks)
+        return replace(self, parts=parts, has_copies=False, is_gathered=True)
 
     def smoothed(self, *averages: Average) -> Series:
         """Add exponential averages, all in one pass through Arrow.
 
         A series continues from earlier values if its first row has them in ``prior`` columns.
         """
-        self._require_block_of(max(average.ready_at for average in averages))
+        self._require_block_above(max(average.ready_at for average in averages))
         key, size = self.parts.key, self.block_rows
         names = [average.name for average in averages]
         consumed = {*names, *map(prior, names)}
@@ -167,25 +176,21 @@ class Series:
             return self._through_arrow(rows, smooth, averages, kept)
 
         def across_blocks(rows: DataFrame) -> DataFrame:
+            rows = self._gather_once(rows)
             sources = {average.source for average in averages}
             needed = {*key, *self.order, BLOCK, POSITION, *sources, *map(prior, names)}
             narrow = rows.select(*(name for name in rows.columns if name in needed))
             ends = self._through_arrow(narrow, block_ends, averages, [*key, BLOCK])
-            carries = (
-                ends.groupBy(*key)
-                .applyInArrow(lambda table: link_blocks(table, averages, size), ends.schema)
-                .select(*key, (F.col(BLOCK) + 1).alias(BLOCK), F.struct(*names).alias("_carry"))
-            )
+            carries = per_group(
+                ends, key, lambda table: link_blocks(table, averages, size), ends.schema
+            ).select(*key, (F.col(BLOCK) + 1).alias(BLOCK), F.struct(*names).alias("_carry"))
             priors = {prior(name): F.col("_carry")[name] for name in names}
             for given in set(priors) & set(rows.columns):
                 priors[given] = F.coalesce(priors[given], given)
             joined = rows.join(broadcast_if_small(carries), [*key, BLOCK], "left")
             return within_blocks(joined.withColumns(priors).drop("_carry"))
 
-        return self._with(self.blocks().transform(within_blocks, across_blocks))
-
-    def _with(self, parts: Keyed) -> Series:
-        return replace(self, parts=parts, overlap=(0, 0))
+        return Series(self.blocks().transform(within_blocks, across_blocks), self.order, size)
 
     def _partition(self, rows: DataFrame) -> list[str]:
         return [*self.parts.key, BLOCK] if BLOCK in rows.columns else [*self.parts.key]
@@ -193,16 +198,16 @@ class Series:
     def _window(self, rows: DataFrame) -> WindowSpec:
         return Window.partitionBy(*self._partition(rows)).orderBy(*self.order)
 
-    def _require_block_of(self, rows: int) -> None:
+    def _gather(self, rows: DataFrame) -> DataFrame:
+        return scatter(rows, [*self.parts.key, BLOCK])
+
+    def _gather_once(self, rows: DataFrame) -> DataFrame:
+        return rows if self.is_gathered else self._gather(rows)
+
+    def _require_block_above(self, rows: int) -> None:
         if self.parts.large is not None and rows >= self.block_rows:
             raise ValueError(f"{BLOCK_ROWS} must be above {rows} for this computation")
 
-    def _with_overlap(self, rows: DataFrame, before: int, after: int) -> DataFrame:
-        """Copy the rows near a block's edge into the neighbouring block that looks at them."""
-        first = F.greatest(F.floor((F.col(POSITION) - after) / self.block_rows), F.lit(0))
-        last = F.floor((F.col(POSITION) + before) / self.block_rows)
-        return rows.withColumn(BLOCK, F.explode(F.sequence(first, last)))
-
     def _through_arrow(
         self, rows: DataFrame, kernel: Callable, averages: Sequence[Average], kept: list[str]
     ) -> DataFrame:

@@ -10,28 +10,26 @@ from candlemill.functions.decisions import THRESHOLD, decision, is_trade, trend_
 from candlemill.functions.times import floor_hours
 from candlemill.functions.validity import accepted, forecast_rules
 from candlemill.operators.indicators import Indicator, add_indicators, atr, ema, forward_label
-from candlemill.operators.keyed import latest_per, top_per
+from candlemill.operators.keyed import Keyed, latest_per, top_per
 from candlemill.operators.series import Series
 from candlemill.schemas import BAR_KEY
 
-# The bar values that the outputs of a signal need, and the columns that a decision adds.
-SIGNAL_PRICES = ("close_price", "high_price", "low_price")
-DECISION = ("prediction", "confidence", "direction")
-
 
 def latest_forecasts(forecasts: DataFrame) -> DataFrame:
     """The last valid forecast of each bar."""
     return latest_per(accepted(forecasts, forecast_rules()), BAR_KEY, "forecast_id")
 
 
-def forecast_bars(forecasts: DataFrame, bars: Series, indicators: Sequence[Indicator]) -> DataFrame:
+def forecast_bars(forecasts: DataFrame, bars: Series, indicators: Sequence[Indicator]) -> Keyed:
     """Each bar that has a forecast, with the forecast and indicators over the whole series."""
-    return add_indicators(bars, *indicators).rows().join(latest_forecasts(forecasts), list(BAR_KEY))
+    latest = latest_forecasts(forecasts)
+    computed = add_indicators(bars, *indicators).keyed()
+    return computed.transform(lambda rows: rows.join(latest, list(BAR_KEY)))
 
 
 def judged_forecasts(forecasts: DataFrame, bars: Series, *indicators: Indicator) -> DataFrame:
     """The forecasts whose outcome is known, with their ``target``."""
-    matched = forecast_bars(forecasts, bars, [forward_label(), *indicators])
+    matched = forecast_bars(forecasts, bars, [forward_label(), *indicators]).rows()
     return matched.where(F.col("future_close").isNotNull())
 
 
@@ -40,9 +38,9 @@ def decide(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return scored.withColumns(decision(trend_side(), threshold))
 
 
-def decide_forecasts(forecasts: DataFrame, bars: Series) -> DataFrame:
+def decide_forecasts(forecasts: DataFrame, bars: Series) -> Keyed:
     """A signal for every forecast that matches a bar; ``bars`` needs the ``SIGNAL_PRICES``."""
-    return decide(forecast_bars(forecasts, bars, [ema(200), atr()]))
+    return forecast_bars(forecasts, bars, [ema(200), atr()]).transform(decide)
 
 
 def trades(signals: DataFrame) -> DataFrame:

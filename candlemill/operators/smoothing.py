@@ -20,6 +20,8 @@ POSITION = "_position"
 BLOCK = "_block"
 OPENS_BLOCK = "_opens_block"
 
+_READ_AHEAD_BYTES = 256 << 20
+
 
 @dataclass(frozen=True)
 class Average:
@@ -50,7 +52,7 @@ def smooth(
     batches: Iterable[pa.RecordBatch], averages: Sequence[Average], keep: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     """The ``keep`` columns and the averages of every row, for rows sorted into blocks."""
-    for rows in _whole_blocks(batches):
+    for rows in _whole_blocks(_read_ahead(batches)):
         yield from _with_averages(rows, averages, keep).to_batches()
 
 
@@ -87,6 +89,22 @@ def _decay_per_row(averages: Sequence[Average]) -> np.ndarray:
     return decay
 
 
+def _read_ahead(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take in a bounded stretch of batches before answering any of them.
+
+    Otherwise the socket to the JVM stays full in both directions, and a loopback TCP connection
+    that drops a packet in that state can stall for good.
+    """
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _READ_AHEAD_BYTES:
+            yield from held
+            held, size = [], 0
+    yield from held
+
+
 def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup batches so that none ends inside a block."""
     pending: list[pa.RecordBatch] = []

@@ -90,9 +90,14 @@ def _side_by_side(history: DataFrame, payloads: DataFrame, values: Sequence[str]
 
     Only history is counted for the split, since a symbol's live candles come from a single row.
     """
-    stored = valid_loads(history, values).withColumn("origin", F.lit("history"))
-    live = listed_candles(newest_fetches(payloads)).select(
-        *BAR_KEY, *values, F.col("candle_no").alias("load_id"), F.lit("live").alias("origin")
+
+    def live(fetches: DataFrame) -> DataFrame:
+        return listed_candles(newest_fetches(fetches)).select(
+            *BAR_KEY, *values, F.col("candle_no").alias("load_id"), F.lit("live").alias("origin")
+        )
+
+    stored = Keyed.of(history).transform(
+        lambda loads: valid_loads(loads, values).withColumn("origin", F.lit("history"))
     )
-    both = Keyed.of(history).like(stored.unionByName(live))
+    both = stored.union(stored.like(payloads).transform(live))
     return both.with_totals({"cut_ts": F.min(F.when(_is_live(), F.col("ts")))})

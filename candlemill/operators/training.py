@@ -21,7 +21,7 @@ from candlemill.operators.indicators import (
 from candlemill.operators.keyed import Keyed
 from candlemill.operators.series import Running, Series
 from candlemill.operators.smoothing import POSITION
-from candlemill.schemas import BAR_KEY, FEATURES, INDICATORS
+from candlemill.schemas import BAR_KEY, FEATURES, INDICATORS, SIGNAL_PRICES
 
 TRAIN_SHARE = 0.85
 
@@ -43,10 +43,9 @@ class TrainingSet:
     def build(cls, bars: Series, macro: DataFrame) -> TrainingSet:
         """Compute the features once, store them, and fit the scaler."""
         labelled = add_features(bars, macro, forward_label(), newest_marker()).keep(
-            "close_price", "high_price", "low_price", *INDICATORS, "future_ts", "target", "is_newest"
+            *SIGNAL_PRICES, *INDICATORS, "future_ts", "target", "is_newest"
         )
-        is_complete = has_features() & F.col("future_ts").isNotNull()
-        split = split_by_time(labelled.settled(), is_complete).transform(materialize)
+        split = split_by_time(labelled.settled(), is_complete()).transform(materialize)
         return cls(split, materialize(fit_scaler(split.where(is_train()).rows())))
 
     def complete(self) -> Keyed:
@@ -69,6 +68,11 @@ def has_features() -> Column:
     return reduce(operator.and_, (F.col(name).isNotNull() for name in FEATURES))
 
 
+def is_complete() -> Column:
+    """Whether a row has all features and a known label."""
+    return has_features() & F.col("future_ts").isNotNull()
+
+
 def split_by_time(series: Series, is_usable: Column, share: float = TRAIN_SHARE) -> Keyed:
     """Add ``split``: ``train`` for the first ``share`` of a series' usable rows, then ``test``."""
     counted = series.running(Running("_usable_no", is_usable.cast("int"), "sum")).keyed()
@@ -89,9 +93,8 @@ def split_bounds(bars: Series) -> DataFrame:
         before=1,
         running=(Running("has_moved", F.col("moved"), "max"),),
     )
-    is_complete = (
-        (F.col(POSITION) >= fibonacci().before) & F.col("has_moved") & F.col("future_ts").isNotNull()
-    )
+    is_warm = F.col(POSITION) >= fibonacci().before
+    is_usable = is_warm & F.col("has_moved") & F.col("future_ts").isNotNull()
     train_ts, test_ts = F.when(is_train(), F.col("ts")), F.when(~is_train(), F.col("ts"))
 
     def summarize(rows: DataFrame) -> DataFrame:
@@ -106,21 +109,19 @@ def split_bounds(bars: Series) -> DataFrame:
             F.max(test_ts).alias("test_end"),
         )
 
-    split = split_by_time(add_indicators(bars, has_moved, forward_label()).settled(), is_complete)
+    split = split_by_time(add_indicators(bars, has_moved, forward_label()).settled(), is_usable)
     return split.transform(summarize).rows()
 
 
 def fit_scaler(train: DataFrame) -> DataFrame:
     """One row per symbol, with ``<feature>_mean`` and population ``<feature>_deviation``."""
 
+    # One more aggregate per feature would take the plan past the width that Spark compiles.
     def moments(name: str) -> list[Column]:
         deviation = F.stddev_pop(name)
-        is_constant = F.min(name) == F.max(name)
-        is_flat = is_constant | (deviation < _SMALLEST_DEVIATION)
-        return [
-            F.when(is_constant, F.min(name)).otherwise(F.avg(name)).alias(f"{name}_mean"),
-            F.when(is_flat, 1.0).otherwise(deviation).alias(f"{name}_deviation"),
-        ]
+        mean = F.when(deviation == 0, F.min(name)).otherwise(F.avg(name))
+        divisor = F.when(deviation < _SMALLEST_DEVIATION, 1.0).otherwise(deviation)
+        return [mean.alias(f"{name}_mean"), divisor.alias(f"{name}_deviation")]
 
     return train.groupBy("symbol").agg(
         F.count("*").alias("train_rows"),

@@ -9,51 +9,50 @@ from candlemill.operators.chains import non_overlapping
 from candlemill.operators.indicators import Indicator, ema
 from candlemill.operators.orders import size_orders
 from candlemill.operators.signal_log import forward_test
-from candlemill.operators.signals import judged_forecasts, trades
-from candlemill.plans.common import load_closes, load_signals
+from candlemill.operators.signals import judged_forecasts
+from candlemill.plans.common import load_closes, load_trades
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.inputs import read_input
 
 
 def bracket_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether later bars first reach each trade signal's take-profit or its stop-loss."""
-    signals, bars = load_signals(spark, input_dir)
-    return outcomes.settle_on_bars(trades(signals), bars).select(
+    trades, bars = load_trades(spark, input_dir)
+    return outcomes.settle_on_bars(trades.rows(), bars).select(
         *BAR_KEY, "prediction", "outcome", "exit_ts", "exit_price", "bars_held"
     )
 
 
 def tick_bracket_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Settle trade signals against single trades, which show the order of events within an hour."""
-    signals, bars = load_signals(spark, input_dir)
-    ticks = read_input(spark, input_dir, "ticks")
-    return outcomes.settle_on_ticks(bars.parts.like(trades(signals)), ticks)
+    trades, _ = load_trades(spark, input_dir)
+    return outcomes.settle_on_ticks(trades, read_input(spark, input_dir, "ticks"))
 
 
 def pullback_fills(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether the pullback entry of each alert was reached within six bars."""
-    signals, bars = load_signals(spark, input_dir)
-    return outcomes.pullback_fills(trades(signals), bars)
+    trades, bars = load_trades(spark, input_dir)
+    return outcomes.pullback_fills(trades.rows(), bars)
 
 
 def non_overlapping_signals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each market's trades thinned to one at a time, so that no price move counts twice."""
-    signals, bars = load_signals(spark, input_dir)
-    return non_overlapping(outcomes.settle_on_bars(trades(signals), bars))
+    trades, bars = load_trades(spark, input_dir)
+    return non_overlapping(outcomes.settle_on_bars(trades.rows(), bars))
 
 
 def open_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many long positions are open over time, given that every long signal buys again."""
-    signals, bars = load_signals(spark, input_dir)
-    sized = size_orders(bars.parts.like(trades(signals)), read_input(spark, input_dir, "markets"))
+    trades, bars = load_trades(spark, input_dir)
+    sized = size_orders(trades, read_input(spark, input_dir, "markets"))
     bought = sized.where(F.col("order_status") == "planned")
     return outcomes.open_exposure(outcomes.settle_on_bars(bought, bars))
 
 
 def win_prob_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The win chance that alerts claim against how often the target really came first."""
-    signals, bars = load_signals(spark, input_dir)
-    return outcomes.win_rates(outcomes.settle_on_bars(trades(signals), bars))
+    trades, bars = load_trades(spark, input_dir)
+    return outcomes.win_rates(outcomes.settle_on_bars(trades.rows(), bars))
 
 
 def log_forward_test(spark: SparkSession, input_dir: str) -> DataFrame:

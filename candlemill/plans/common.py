@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.execution import concurrently
 from candlemill.operators.bars import bar_series
+from candlemill.operators.features import add_features
+from candlemill.operators.indicators import newest_marker
+from candlemill.operators.keyed import Keyed
 from candlemill.operators.macro import returns_by_time
 from candlemill.operators.series import Series
-from candlemill.operators.signals import SIGNAL_PRICES, decide_forecasts
+from candlemill.operators.signals import decide_forecasts, trades
 from candlemill.operators.stitch import stitched_series
 from candlemill.operators.training import TrainingSet
-from candlemill.schemas import OHLCV
+from candlemill.schemas import INDICATORS, OHLCV, SIGNAL_PRICES
 from candlemill.sources.inputs import read_input
 from candlemill.sources.quotes import macro_quotes
 
@@ -48,12 +51,11 @@ def load_feature_inputs(
     spark: SparkSession, input_dir: str, run_time: datetime
 ) -> tuple[Series, DataFrame]:
     """The stitched series and the macro lookup, prepared side by side."""
-    bars, macro = concurrently(
+    return concurrently(
         spark,
         lambda: load_stitched(spark, input_dir),
         lambda: load_macro(spark, input_dir, run_time),
     )
-    return bars, macro
 
 
 def load_training_set(spark: SparkSession, input_dir: str, run_time: datetime) -> TrainingSet:
@@ -61,7 +63,19 @@ def load_training_set(spark: SparkSession, input_dir: str, run_time: datetime) -
     return TrainingSet.build(*load_feature_inputs(spark, input_dir, run_time))
 
 
-def load_signals(spark: SparkSession, input_dir: str) -> tuple[DataFrame, Series]:
-    """The decisions on the delivered forecasts, and the bars that they were made on."""
+def load_features(spark: SparkSession, input_dir: str, run_time: datetime) -> Keyed:
+    """The unscaled features of the stitched series, in the model's order, ready to be scored."""
+    features = add_features(*load_feature_inputs(spark, input_dir, run_time), newest_marker())
+    return features.keep(*SIGNAL_PRICES, *INDICATORS, "is_newest").keyed()
+
+
+def load_signals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The decisions on the delivered forecasts."""
+    bars = load_bars(spark, input_dir, SIGNAL_PRICES)
+    return decide_forecasts(read_input(spark, input_dir, "forecasts"), bars).rows()
+
+
+def load_trades(spark: SparkSession, input_dir: str) -> tuple[Keyed, Series]:
+    """The longs and shorts among those decisions, and the bars that they were made on."""
     bars = load_bars(spark, input_dir, SIGNAL_PRICES)
-    return decide_forecasts(read_input(spark, input_dir, "forecasts"), bars), bars
+    return decide_forecasts(read_input(spark, input_dir, "forecasts"), bars).transform(trades), bars

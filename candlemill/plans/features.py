@@ -12,9 +12,8 @@ from candlemill.operators.features import (
     replay_fetches,
     stored_columns,
 )
-from candlemill.operators.indicators import atr, ema
-from candlemill.operators.signals import SIGNAL_PRICES
-from candlemill.operators.training import is_train, scaler_by_feature, split_bounds
+from candlemill.operators.indicators import atr, ema, forward_label
+from candlemill.operators.training import is_complete, is_train, scaler_by_feature, split_bounds
 from candlemill.plans.common import (
     load_bars,
     load_feature_inputs,
@@ -22,7 +21,7 @@ from candlemill.plans.common import (
     load_stitched,
     load_training_set,
 )
-from candlemill.schemas import BAR, BAR_KEY, INDICATORS
+from candlemill.schemas import BAR, BAR_KEY, FEATURES, INDICATORS, SIGNAL_PRICES
 from candlemill.settings import DEFAULT_RUN_TIME
 from candlemill.sources.candles import decode_candles, newest_fetches
 from candlemill.sources.inputs import read_input
@@ -74,6 +73,15 @@ def point_in_time_replay(spark: SparkSession, input_dir: str) -> DataFrame:
     return replay_fetches(load_bars(spark, input_dir), payloads)
 
 
+def feature_matrix(
+    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Every complete bar's unscaled features as one array, with its label, for other learners."""
+    labelled = add_features(*load_feature_inputs(spark, input_dir, run_time), forward_label())
+    complete = labelled.rows().where(is_complete())
+    return complete.select(*BAR_KEY, F.array(*FEATURES).alias("features"), "target")
+
+
 def chrono_split_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many usable rows each market gives, and where its 85/15 split by time falls."""
     return split_bounds(load_stitched(spark, input_dir, ["close_price"]))

@@ -13,12 +13,10 @@ from candlemill.operators.keyed import aliased
 from candlemill.operators.macro import filled_returns, join_as_of, join_exact
 from candlemill.operators.series import Series
 from candlemill.plans.common import load_bars, load_closes, load_macro, load_quotes
-from candlemill.schemas import BAR_KEY, OHLCV
+from candlemill.schemas import BAR_KEY, OHLCV, SIGNAL_PRICES
 from candlemill.settings import DEFAULT_RUN_TIME
 from candlemill.sources.inputs import read_input
 
-_RANGE_AND_CLOSE = ("high_price", "low_price", "close_price")
-
 
 def price_returns(spark: SparkSession, input_dir: str) -> DataFrame:
     """The one-bar return and the 4-bar and 24-bar rate of change of every bar."""
@@ -28,7 +26,7 @@ def price_returns(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def average_true_range(spark: SparkSession, input_dir: str) -> DataFrame:
     """The true range, its 14-bar mean, and that mean as a share of the close."""
-    bars = load_bars(spark, input_dir, _RANGE_AND_CLOSE)
+    bars = load_bars(spark, input_dir, SIGNAL_PRICES)
     return _per_bar(bars, [indicators.atr()], ["true_range", "atr_14", "atr_pct"])
 
 
@@ -58,7 +56,7 @@ def on_balance_volume(spark: SparkSession, input_dir: str) -> DataFrame:
 def fibonacci_levels(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 72-bar swing high and low, their 61.8% retracements, and the nearer one's distance."""
     levels = ["rolling_high", "rolling_low", "fib_support", "fib_resistance"]
-    bars = load_bars(spark, input_dir, _RANGE_AND_CLOSE)
+    bars = load_bars(spark, input_dir, SIGNAL_PRICES)
     return _per_bar(bars, [indicators.fibonacci()], [*levels, "dist_to_golden_pocket"])
 
 

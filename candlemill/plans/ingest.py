@@ -23,7 +23,7 @@ from candlemill.sources.candles import (
     newest_fetches,
     rejected_candles,
 )
-from candlemill.sources.history_csv import history_bars, rejected_lines
+from candlemill.sources.history_csv import history_bars, parse_history_files, rejected_lines
 from candlemill.sources.inputs import read_input
 from candlemill.sources.quotes import LOOKBACK_DAYS, MACRO_SERIES, macro_quotes, rejected_quotes
 from candlemill.sources.tables import OutputFolder
@@ -44,9 +44,9 @@ def history_csv_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read delivered history files, each by its own header, into one table of UTC bars."""
-    files = read_input(spark, input_dir, "history_files")
+    lines = checkpoint(parse_history_files(read_input(spark, input_dir, "history_files")))
     return OutputFolder(spark, output_dir).replace_tables(
-        history_bars=history_bars(files), quarantined_lines=rejected_lines(files)
+        history_bars=history_bars(lines), quarantined_lines=rejected_lines(lines)
     )["history_bars"]
 
 

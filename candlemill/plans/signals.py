@@ -10,9 +10,9 @@ from candlemill.functions.decisions import is_trade
 from candlemill.operators import alerts, signal_log
 from candlemill.operators.bars import newest_bars
 from candlemill.operators.orders import order_legs, size_orders
-from candlemill.operators.signals import DECISION, strongest, trades
-from candlemill.plans.common import load_signals
-from candlemill.schemas import BAR_KEY, LOG_FIELDS
+from candlemill.operators.signals import strongest, trades
+from candlemill.plans.common import load_signals, load_trades
+from candlemill.schemas import BAR_KEY, DECISION, LOG_FIELDS
 from candlemill.settings import DEFAULT_RUN_TIME
 from candlemill.sources.inputs import read_input
 from candlemill.sources.tables import OutputFolder
@@ -20,21 +20,20 @@ from candlemill.sources.tables import OutputFolder
 
 def signal_decisions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn every forecast into long, short or no trade, by a 56% gate and a trend veto."""
-    signals, _ = load_signals(spark, input_dir)
+    signals = load_signals(spark, input_dir)
     return signals.select(*BAR_KEY, "run_ts", "close_price", "ema_200", *DECISION)
 
 
 def setup_zones(spark: SparkSession, input_dir: str) -> DataFrame:
     """The pullback entry, take-profit, stop-loss and claimed win chance of every trade signal."""
-    signals, _ = load_signals(spark, input_dir)
+    signals = load_signals(spark, input_dir)
     levels = ["entry_price", "take_profit", "stop_loss", "win_prob"]
     return trades(signals).select(*BAR_KEY, "prediction", "close_price", "atr_14", *levels)
 
 
 def strongest_signals(spark: SparkSession, input_dir: str) -> DataFrame:
     """The three most confident longs and shorts of every hour, across all markets."""
-    signals, _ = load_signals(spark, input_dir)
-    return strongest(signals)
+    return strongest(load_signals(spark, input_dir))
 
 
 def order_intents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -44,8 +43,7 @@ def order_intents(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def log_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every decision in the form of a signal-log entry."""
-    signals, _ = load_signals(spark, input_dir)
-    return signal_log.log_records(signals)
+    return signal_log.log_records(load_signals(spark, input_dir))
 
 
 def chart_series(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -60,7 +58,7 @@ def no_trade_alerts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the alert of every no-trade decision to an outbox, with the reason for staying out."""
-    signals, _ = load_signals(spark, input_dir)
+    signals = load_signals(spark, input_dir)
     outbox = signals.where(~is_trade()).select(
         *BAR_KEY,
         alerts.no_trade_status().alias("status"),
@@ -109,11 +107,9 @@ def signal_publish(
 
 
 def _newest_signals(spark: SparkSession, input_dir: str) -> DataFrame:
-    signals, _ = load_signals(spark, input_dir)
-    return newest_bars(signals, 1)
+    return newest_bars(load_signals(spark, input_dir), 1)
 
 
 def _sized_trades(spark: SparkSession, input_dir: str) -> DataFrame:
-    signals, bars = load_signals(spark, input_dir)
-    markets = read_input(spark, input_dir, "markets")
-    return size_orders(bars.parts.like(signals.where(is_trade())), markets)
+    signals, _ = load_trades(spark, input_dir)
+    return size_orders(signals, read_input(spark, input_dir, "markets"))

@@ -12,8 +12,8 @@ from candlemill.execution import concurrently
 from candlemill.models.direction import ModelStore
 from candlemill.models.settings import BoostingSettings
 from candlemill.operators.bars import clean_bars
-from candlemill.operators.signals import SIGNAL_PRICES
 from candlemill.plans.common import load_bars, load_macro, load_training_set
+from candlemill.schemas import SIGNAL_PRICES
 from candlemill.settings import DEFAULT_RUN_TIME
 from candlemill.sources.inputs import read_input, stream_input
 from candlemill.sources.tables import OutputFolder
@@ -44,7 +44,7 @@ def stream_open_candles(
 
 
 def stream_stitch(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a bar table current from the fetches, each replacing the bars from its first candle on."""
+    """Keep a bar table current: each fetch replaces the bars from its first candle on."""
     history = read_input(spark, input_dir, "bar_history")
     job = StitchedBars(OutputFolder(spark, output_dir), lambda: clean_bars(history))
     run_to_end(job.start(stream_input(spark, input_dir, "candle_payloads")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.times import HOUR, micros_between
 from candlemill.functions.validity import Rules, accepted, bar_rules, rejected
-from candlemill.operators.keyed import latest_per, top_per
+from candlemill.operators.keyed import Keyed, latest_per, top_per
 from candlemill.schemas import OHLCV
 
 FETCH = ("fetch_id", "symbol", "fetched_at")
@@ -29,11 +29,6 @@ def is_well_formed() -> Column:
     return F.coalesce(F.col("payload").rlike(_PAYLOAD), F.lit(False))
 
 
-def candle_count_bound() -> Column:
-    """The most candles that ``payload`` can hold, found without decoding it."""
-    return F.octet_length("payload") - F.octet_length(F.replace("payload", F.lit("[")))
-
-
 def is_closed() -> Column:
     """Whether a candle's hour had ended when it was fetched."""
     return micros_between("ts", "fetched_at") >= HOUR
@@ -50,6 +45,12 @@ def listed_candles(payloads: DataFrame) -> DataFrame:
     return accepted(_unpacked(payloads), _candle_rules()).select(*FETCH, "ts", *OHLCV, "candle_no")
 
 
+def candles_by_symbol(payloads: DataFrame) -> Keyed:
+    """:func:`listed_candles`, split by symbol size; counting brackets spares a second decoding."""
+    brackets = F.octet_length("payload") - F.octet_length(F.replace("payload", F.lit("[")))
+    return Keyed.of(payloads, weight=brackets).transform(listed_candles)
+
+
 def decode_candles(payloads: DataFrame) -> DataFrame:
     """One candle per fetch and time: the last valid one. Redelivered fetches count once."""
     candles = latest_per(listed_candles(payloads), [*FETCH, "ts"], "candle_no")

@@ -15,21 +15,26 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.execution import concurrently, local_table, scratch_path
+from candlemill.execution import concurrently, local_table, parquet_writer, scratch_path
 from candlemill.operators.keyed import latest_per
 
-_FOLDER = re.compile(r"(\d+)-(full|delta)-[0-9a-f]+")
+_FOLDER = re.compile(r"(\d+)-(full|delta|merged)-[0-9a-f]+")
 _VERSION = "_version"
 _DELETED = "_deleted"
 
 
 class Version(NamedTuple):
-    """A finished write; a full one supersedes all before it."""
+    """A finished folder: a ``full`` write, a ``delta``, or all up to that number ``merged``."""
 
     number: int
-    is_full: bool
+    kind: str
     path: str
 
+    @property
+    def is_full(self) -> bool:
+        """Whether it supersedes everything before it."""
+        return self.kind != "delta"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
@@ -46,29 +51,33 @@ class VersionedFolder:
 
     def versions(self, before: int | None = None) -> list[Version]:
         """The finished writes, oldest first; with ``before``, only those numbered below it."""
-        file_system, markers = _locate(self.spark, f"{self.path}/*/_SUCCESS")
-        names = (m.getPath().getParent().getName() for m in file_system.globStatus(markers) or [])
-        found = {
-            int(name[1]): Version(int(name[1]), name[2] == "full", f"{self.path}/{name[0]}")
-            for name in map(_FOLDER.fullmatch, sorted(names))
-            if name
-        }
-        return [found[number] for number in sorted(found) if before is None or number < before]
+        return [version for version in self._folders(before) if version.kind != "merged"]
 
     def has_version(self, number: int) -> bool:
         """Whether the write with this number is finished."""
         return any(version.number == number for version in self.versions())
 
-    def write(self, writer: DataFrameWriter, is_full: bool, number: int | None = None) -> Version:
+    def write(self, writer: DataFrameWriter, kind: str, number: int | None = None) -> Version:
         """Run ``writer`` as write ``number``, by default the next one, unless that is finished."""
         finished = {version.number: version for version in self.versions()}
         if number is None:
             number = max(finished, default=-1) + 1
-        if number in finished:
-            return finished[number]
-        path = f"{self.path}/{number:06d}-{'full' if is_full else 'delta'}-{uuid.uuid4().hex}"
+        return finished.get(number) or self._save(writer, kind, number)
+
+    def _save(self, writer: DataFrameWriter, kind: str, number: int) -> Version:
+        path = f"{self.path}/{number:06d}-{kind}-{uuid.uuid4().hex}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-        return Version(number, is_full, path)
+        return Version(number, kind, path)
+
+    def _folders(self, before: int | None) -> list[Version]:
+        file_system, markers = _locate(self.spark, f"{self.path}/*/_SUCCESS")
+        names = (m.getPath().getParent().getName() for m in file_system.globStatus(markers) or [])
+        paths = {
+            (int(name[1]), name[2]): f"{self.path}/{name[0]}"
+            for name in map(_FOLDER.fullmatch, sorted(names))
+            if name and (before is None or int(name[1]) < before)
+        }
+        return [Version(*place, paths[place]) for place in sorted(paths)]
 
 
 class Table(VersionedFolder):
@@ -93,13 +102,13 @@ class Table(VersionedFolder):
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as read back."""
-        return self._write_rows(rows, True, version)
+        return self._write_rows(rows, "full", version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows`` to a table without a key, and return them as read back."""
         if self.key:
             raise ValueError(f"{self.path} has a key; use upsert")
-        return self._write_rows(rows, False, version)
+        return self._write_rows(rows, "delta", version)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, deleted: Column | None = None
@@ -111,11 +120,11 @@ class Table(VersionedFolder):
         if not self.key:
             raise ValueError(f"{self.path} has no key; use append")
         marked = rows.withColumn(_DELETED, F.lit(False) if deleted is None else deleted)
-        return self._write_rows(marked, False, version).drop(_DELETED)
+        return self._write_rows(marked, "delta", version).drop(_DELETED)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's content, optionally as it was ``before`` a version."""
-        versions = self.versions(before)
+        versions = self._folders(before)
         if not versions:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
@@ -142,12 +151,16 @@ class Table(VersionedFolder):
         """The rows of one finished write."""
         return self._read_versions([v for v in self.versions() if v.number == number])
 
-    def compact(self) -> DataFrame:
-        """Write the content as one full version, so that reads no longer merge the earlier ones."""
-        return self.replace(self.read())
+    def compact(self) -> None:
+        """Merge the versions so far into one folder, which later reads start from.
+
+        It takes no number of its own, so a stream that numbers its writes can carry on.
+        """
+        newest = self.versions()[-1].number
+        self._save(parquet_writer(self.read(before=newest + 1)), "merged", newest)
 
-    def _write_rows(self, rows: DataFrame, is_full: bool, number: int | None) -> DataFrame:
-        version = self.write(rows.write.format("parquet"), is_full, number)
+    def _write_rows(self, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
+        version = self.write(parquet_writer(rows), kind, number)
         self._known_schemas[version.path] = rows.schema
         return self._read_versions([version])
 

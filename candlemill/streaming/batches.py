@@ -28,7 +28,7 @@ def for_each_batch(
     name: str,
     trigger: Trigger,
 ) -> StreamingQuery:
-    """Start calling ``apply`` with each batch and its version; version 0 is for starting content."""
+    """Start calling ``apply`` with each batch and its version; 0 is kept for starting content."""
     writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, number + 1))
     return _resumable(writer, output, name, trigger).start()
 

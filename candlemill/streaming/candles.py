@@ -6,16 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.execution import broadcast_if_small, checkpoint, concurrently
+from candlemill.execution import checkpoint, concurrently
 from candlemill.operators.keyed import Keyed, latest_per
 from candlemill.operators.series import Running, Series
 from candlemill.schemas import BAR, BAR_KEY, BAR_SCHEMA
-from candlemill.sources.candles import (
-    candle_count_bound,
-    failed_fetches,
-    is_closed,
-    listed_candles,
-)
+from candlemill.sources.candles import candles_by_symbol, failed_fetches, is_closed, listed_candles
 from candlemill.sources.tables import OutputFolder
 from candlemill.streaming.batches import (
     AVAILABLE_NOW,
@@ -63,7 +58,10 @@ class StitchedBars:
         self._output = output
         self._bars = output.table("stitched_bars", BAR_KEY)
         self._failed = output.table("quarantined_fetches")
-        unfetched = {"fetch_id": F.lit(None).cast("long"), "fetched_at": F.lit(None).cast("timestamp")}
+        unfetched = {
+            "fetch_id": F.lit(None).cast("long"),
+            "fetched_at": F.lit(None).cast("timestamp"),
+        }
         self._bars.start_as(lambda: history().withColumns(unfetched).select(*_FETCHED_BAR))
 
     def start(self, payloads: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
@@ -86,8 +84,8 @@ class StitchedBars:
 
     def _changes(self, payloads: DataFrame, version: int) -> DataFrame:
         """The candles that survive, and a row without values for each bar that doesn't."""
-        listed = Keyed.of(payloads, weight=candle_count_bound()).like(listed_candles(payloads))
-        offered = checkpoint(_judged(listed, "candle_no").where("survives").select(*_FETCHED_BAR))
+        in_batch = _judged(candles_by_symbol(payloads), "candle_no")
+        offered = checkpoint(in_batch.where("survives").select(*_FETCHED_BAR))
 
         # A stored bar matters if the batch can remove it, or if it can overrule the batch.
         reach = offered.groupBy("symbol").agg(
@@ -98,7 +96,7 @@ class StitchedBars:
             F.col("fetched_at") >= earliest(offered, "fetched_at")
         )
         recent = self._bars.read(version).where(is_recent)
-        stored = recent.join(broadcast_if_small(reach), "symbol").where(matters)
+        stored = Keyed.of(recent).join(reach).rows().where(matters)
 
         rivals = stored.select(*_FETCHED_BAR, F.lit(True).alias("is_stored")).unionByName(
             offered.withColumn("is_stored", F.lit(False))

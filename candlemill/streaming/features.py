@@ -27,11 +27,13 @@ class FeatureFeed:
         self._macro = macro
         values = (f"{name} double" for name in stored_columns() if name not in BAR_KEY)
         schema = ", ".join(["symbol string", "ts timestamp", *values])
-        self._features = output.table("features", schema=schema)
+        self._features = output.table("streamed_features", schema=schema)
         self._state = output.table("feature_state", schema=schema)
         self._set_aside = output.table("set_aside_loads")
 
-    def start_from_loads(self, loads: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+    def start_from_loads(
+        self, loads: DataFrame, trigger: Trigger = AVAILABLE_NOW
+    ) -> StreamingQuery:
         """Start on raw loaded bars, which must arrive in order of ``load_id``."""
         return for_each_batch(loads, self.apply_loads, self._output, "features", trigger)
 
@@ -72,4 +74,5 @@ class FeatureFeed:
         rank = F.struct("ts", F.bitwise_not("load_id"))
         ranked = Series.of(valid, ["load_id"]).running(Running("leader", rank, "max")).rows()
         is_new = F.col("reached").isNull() | (F.col("ts") > F.col("reached"))
-        return ranked.select("load_id", *BAR, (is_new & (rank == F.col("leader"))).alias("advances"))
+        advances = is_new & (rank == F.col("leader"))
+        return ranked.select("load_id", *BAR, advances.alias("advances"))

@@ -68,9 +68,10 @@ class ForecastOutcomes:
             self._forecasts.read(version + 1).where(is_recent),
             Series.of(affected.latest(["ts"], "load_id")),
             [forward_label()],
-        )
+        ).rows()
         target = F.when(F.col("future_close").isNotNull(), F.col("target"))
-        judged = matched.withColumns({"target": target, "is_correct": predicts_up() == (target == 1)})
+        is_correct = predicts_up() == (target == 1)
+        judged = matched.withColumns({"target": target, "is_correct": is_correct})
         self._outcomes.upsert(judged.select(*self._outcomes.schema.names), version)
 
     def _affected_from(self, events: DataFrame, version: int) -> DataFrame:

@@ -18,10 +18,10 @@ from candlemill.operators.keyed import Keyed, latest_per
 from candlemill.operators.macro import returns_by_time
 from candlemill.operators.series import Series
 from candlemill.operators.signal_log import log_records
-from candlemill.operators.signals import SIGNAL_PRICES, decide
+from candlemill.operators.signals import decide
 from candlemill.operators.training import TrainingSet
 from candlemill.publishing import newest_signals
-from candlemill.schemas import BAR, BAR_KEY
+from candlemill.schemas import BAR, BAR_KEY, SIGNAL_PRICES
 from candlemill.sources.quotes import macro_quotes
 from candlemill.sources.tables import OutputFolder
 from candlemill.streaming.batches import (
@@ -145,7 +145,12 @@ class RefittedSignals:
             quotes = macro_quotes(self._read_table("macro_quotes"), run_time)
             return TrainingSet.build(bars, returns_by_time(quotes))
 
-        markets, earlier_log = self._read_table("markets"), self._read_table("signal_log")
         refit_and_publish(
-            self._output, version, run_time, build_training_set, markets, earlier_log, self._settings
+            self._output,
+            version,
+            run_time,
+            build_training_set,
+            self._read_table("markets"),
+            self._read_table("signal_log"),
+            self._settings,
         )

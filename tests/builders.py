@@ -183,6 +183,8 @@ def _odd_history(chance, series):
 
 def _odd_files(chance, series):
     india = timezone(timedelta(hours=5, minutes=30))
+    odd_numbers = ["1e2", " 7. ", ".5", "1d", "NaN", "", "0x1", "1,2"]
+    unreal_times = ["2025-02-30 00:00:00,1,1,1,1,1,1", "2025-03-01 24:00:00,1,1,1,1,1,1"]
     spellings = [
         lambda ts: f"{ts:%Y-%m-%d %H:%M:%S}",
         lambda ts: f" {ts:%Y-%m-%dT%H:%M:%S}Z ",
@@ -191,18 +193,20 @@ def _odd_files(chance, series):
     for symbol, bars in [*series.items(), *series.items()]:
         lines = ["Close,Volume,Low,High,Open,Close,Close"]
         for offset, open_, high, low, close, volume in chance.choices(bars, k=min(len(bars), 150)):
-            volume = chance.choice([volume] * 9 + ["1e2", " 7. ", ".5", "1d", "NaN", "", "0x1", "1,2"])
+            volume = chance.choice([volume] * 9 + odd_numbers)
             time = chance.choice(spellings)(hour(offset))
             lines.append(f"{time},{volume},{low},{high},{open_},{close},x")
-        lines += ["", lines[0], "2025-02-30 00:00:00,1,1,1,1,1,1", "2025-03-01 24:00:00,1,1,1,1,1,1"]
+        lines += ["", lines[0], *unreal_times]
         start = chance.choice(["", "\ufeff", "\ufeff\r\n\n"])
         yield (symbol, start + chance.choice(["\n", "\r\n"]).join(lines))
-    for text in (None, "", "\n\n", "t,Open,High,Low,Close,Volume", "t,open,High,Low,Close,Volume\n1"):
+    header = "t,Open,High,Low,Close,Volume"
+    for text in (None, "", "\n\n", header, f"{header.lower()}\n1"):
         yield ("BROKEN/USD", text)
 
 
 def _odd_payloads(chance, series):
-    broken = [None, "", "[]", "[[]]", "<html>", '{"code":1}', "[[1,2,3", "[null]", "[[1,1,1,1,1,1]]x"]
+    broken = [None, "", "[]", "[[]]", "<html>", '{"code":1}', "[[1,2,3"]
+    broken += ["[null]", "[[1,1,1,1,1,1]]x"]
     for symbol, bars in {**series, "FRESH/USD": _walk(chance, 100, 8.0)}.items():
         if symbol in ("", "NOSLASH"):
             continue

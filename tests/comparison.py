@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from candlemill.plans.sql import definition
@@ -45,6 +46,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         left, right = actual[name], expected[name]
+        if pa.types.is_list(left.type):
+            left, right = pc.list_flatten(left), pc.list_flatten(right)
         if not pa.types.is_floating(left.type):
             np.testing.assert_array_equal(left.to_numpy(), right.to_numpy(), name)
             continue
@@ -57,5 +60,6 @@ def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     instant = pa.timestamp("us", "UTC")
     types = {f.name: instant if pa.types.is_timestamp(f.type) else f.type for f in table.schema}
-    order = sorted(types, key=lambda name: pa.types.is_floating(types[name]))
+    sortable = (name for name in types if not pa.types.is_list(types[name]))
+    order = sorted(sortable, key=lambda name: pa.types.is_floating(types[name]))
     return table.cast(pa.schema(types)).sort_by([(name, "ascending") for name in order])

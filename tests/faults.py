@@ -14,10 +14,10 @@ def stopped_while_writing(table_name, version=None):
     """Expect the block to fail at a write to this table, which leaves a half-written folder."""
     write = VersionedFolder.write
 
-    def fail(folder, writer, is_full, number=None):
+    def fail(folder, writer, kind, number=None):
         chosen = len(folder.versions()) if number is None else number
         if Path(folder.path).name != table_name or version not in (None, chosen):
-            return write(folder, writer, is_full, number)
+            return write(folder, writer, kind, number)
         # A made-up fragment of a file, as a killed task would leave it.
         remains = Path(folder.path, f"{chosen:06d}-full-dead")
         remains.mkdir(parents=True, exist_ok=True)

@@ -100,7 +100,7 @@ def test_a_constant_price_gives_exact_values(spark):
 
 def test_strength_index_outlives_a_very_long_flat_stretch(spark):
     rows = computed(spark, loads("A", [1] + [2] * 12_000), [indicators.rsi()])
-    assert rows_of(rows.where(F.col(POSITION) >= 14).select("rsi_14").distinct(), "rsi_14") == [(100,)]
+    assert set(rows_of(rows.where(F.col(POSITION) >= 14), "rsi_14")) == {(100,)}
 
 
 def test_later_bars_and_other_symbols_change_no_bit(spark):
@@ -138,7 +138,7 @@ def test_a_block_shorter_than_a_window_is_refused(spark):
 
 @settings(deadline=None)
 @given(
-    series=st.lists(st.lists(st.floats(1e-6, 1e9), min_size=1, max_size=60), min_size=1, max_size=4),
+    series=st.lists(st.lists(st.floats(1e-6, 1e9), min_size=1, max_size=60), min_size=1),
     warmup=st.integers(1, 10),
     alpha=st.floats(0.005, 1),
     batch_rows=st.integers(1, 50),
@@ -152,7 +152,8 @@ def test_the_scan_equals_the_plain_recurrence(series, warmup, alpha, batch_rows)
             else:
                 expected.append((1 - alpha) * expected[-1] + alpha * value)
     positions = np.concatenate([np.arange(len(values)) for values in series])
-    table = pa.table({"x": np.concatenate(series), POSITION: positions, OPENS_BLOCK: positions == 0})
+    inputs = np.concatenate(series)
+    table = pa.table({"x": inputs, POSITION: positions, OPENS_BLOCK: positions == 0})
     batches = smooth(table.to_batches(batch_rows), [Average("y", "x", alpha, warmup)], ["x"])
     noise = 1e-15 * max(map(max, series))
     np.testing.assert_allclose(pa.Table.from_batches(batches)["y"], expected, 1e-11, noise)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.execution import local_table
+from candlemill.functions.decisions import VETOED
 from candlemill.models.boosting import BoostedTrees, Examples
 from candlemill.models.direction import DirectionModel, ModelStore
 from candlemill.models.per_symbol import fit_and_score, large_market_store
@@ -20,8 +21,9 @@ from candlemill.plans import backtests, models
 from candlemill.plans.common import load_training_set
 from candlemill.schemas import FEATURES
 from candlemill.settings import DEFAULT_RUN_TIME
+from candlemill.sources.history_csv import read_history_csv
 from candlemill.sources.tables import OutputFolder
-from tests.builders import blocks_of, hour, rows_of
+from tests.builders import blocks_of, hour, rows_of, write_table
 from tests.comparison import assert_same_rows, defined
 from tests.faults import stopped_while_writing
 
@@ -104,6 +106,16 @@ def test_a_loaded_model_scores_as_before_saving(spark, trained, sample_dir):
         trees.score(reordered)
 
 
+def test_the_newest_bars_are_decided_without_a_refit(spark, trained, sample_dir):
+    output, _ = trained
+    columns = ["symbol", "ts", "close_price", "p_up", "prediction"]
+    assert_same_rows(
+        models.newest_bar_signals(spark, sample_dir, output.root).select(columns),
+        models.saved_model_scoring(spark, sample_dir, output.root).where("is_newest")[columns],
+    )
+    assert len(output.table("model").versions()) == 1
+
+
 def test_trend_features_matter_more_than_the_clock(spark, trained, sample_dir):
     ranked = as_pandas(models.feature_importance(spark, sample_dir, trained[0].root))
     share = ranked.set_index("feature_name").importance
@@ -169,7 +181,8 @@ def test_folds_train_only_on_labels_known_at_their_cutoff(spark, sample_dir):
     for fold, days in [(1, 12), (2, 8), (3, 4)]:
         cutoff, end = hour(-24 * days), hour(-24 * (days - 4))
         known = complete[complete.future_ts < cutoff]
-        due = complete[complete.ts.between(cutoff, end, "left") & complete.symbol.isin(known.symbol)]
+        in_period = complete.ts.between(cutoff, end, "left")
+        due = complete[in_period & complete.symbol.isin(known.symbol)]
         own = scored[scored.fold == fold]
         assert set(own.train_rows) == {len(known)}
         assert len(own) == len(due) == len(own.merge(due, on=["symbol", "ts", "target"]))
@@ -254,3 +267,18 @@ def test_the_hourly_run_signals_each_trained_market_once(spark, odd_dir, tmp_pat
     assert rows_of(output.table("signal_log").read().dropna(subset="ts"), "symbol") == symbols
     ordered = output.table("order_intents").read().where("leg < 2")
     assert rows_of(ordered, "symbol") == rows_of(signals.where("prediction >= 0"), "symbol")
+
+
+def test_a_run_from_one_market_s_csv_files_learns_a_planted_cycle(spark, tmp_path):
+    # Made-up prices that rise for 24 bars and fall for 24; the last bar is early in a rise.
+    closes = [100 + abs(at % 48 - 24) for at in range(48 * 8 + 27)]
+    lines = [f"{hour(at - len(closes)):%F %T},{c},{c},{c},{c},1" for at, c in enumerate(closes)]
+    history = tmp_path / "history.csv"
+    history.write_text("\n".join(["Date,Open,High,Low,Close,Volume", *lines]))
+    read_history_csv(spark, str(history), "A/B").write.parquet(f"{tmp_path}/bar_history.parquet")
+    write_table(tmp_path, "macro_quotes", [])
+    write_table(tmp_path, "markets", [])
+
+    signals = models.hourly_signal_run(spark, str(tmp_path), settings=FEW_TREES)
+    [(ts, p_up, direction)] = rows_of(signals, "ts", "p_up", "direction")
+    assert (ts, direction) == (hour(-1), VETOED) and p_up > 0.8

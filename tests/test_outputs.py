@@ -38,8 +38,10 @@ def test_upserts_deletes_and_compaction(spark, output):
     reopened = output.table("pairs", ["id"])
     assert rows_of(reopened.read(before=2), "id", "value") == [(2, "B"), (3, "c"), (4, "d")]
     assert rows_of(reopened.read(), "id", "value") == [(1, "A"), (2, "B"), (3, "c")]
-    assert_same_rows(reopened.compact(), table.read(before=3))
-    assert all("-full-" in path for path in table.read().inputFiles())
+    reopened.compact()
+    assert all("-merged-" in path for path in table.read().inputFiles())
+    table.upsert(pairs(spark, (3, "C")), version=3)
+    assert rows_of(table.read(), "id", "value") == [(1, "A"), (2, "B"), (3, "C")]
 
 
 def test_a_numbered_write_happens_once(spark, output):
@@ -90,7 +92,8 @@ def test_increments_and_rebuilds_give_the_same_feature_table(spark, odd_dir, out
         features.feature_table_increment(spark, odd_dir, output.root)
     for job in [features.feature_table_increment] * 2 + [features.feature_table_build]:
         job(spark, odd_dir, output.root)
-        assert_same_rows(output.table("features", BAR_KEY).read().select(*BAR, *INDICATORS), expected)
+        stored = output.table("features", BAR_KEY).read()
+        assert_same_rows(stored.select(*BAR, *INDICATORS), expected)
 
 
 def test_a_stopped_publication_is_completed_and_repeats_nothing(spark, odd_dir, output):
@@ -104,7 +107,8 @@ def test_a_stopped_publication_is_completed_and_repeats_nothing(spark, odd_dir,
         earlier = read_input(spark, odd_dir, "signal_log").count()
         assert written.table("signal_log").read().count() == earlier + receipt.num_rows
         assert written.table("alert_outbox").read().count() == receipt.num_rows
-        assert written.table("order_intents").read().count() == sum(receipt["order_rows"].to_pylist())
+        order_rows = sum(receipt["order_rows"].to_pylist())
+        assert written.table("order_intents").read().count() == order_rows
 
 
 def test_a_missing_log_starts_empty_and_each_run_adds_a_line(spark, odd_dir, output, tmp_path):
@@ -132,4 +136,5 @@ def test_the_export_has_the_log_headings_and_order(spark, odd_dir, output):
 def test_the_command_line_runs_a_job(spark, odd_dir, output):
     arguments = ["macro_quote_ingest", "--input", odd_dir, "--output", output.root]
     main([*arguments, "--run-time", "2025-03-14T05:30+05:30", "--result", output.path("result")])
-    assert_same_rows(spark.read.parquet(output.path("result")), defined("macro_quote_ingest", odd_dir))
+    result = spark.read.parquet(output.path("result"))
+    assert_same_rows(result, defined("macro_quote_ingest", odd_dir))

@@ -54,7 +54,7 @@ def test_orders_equal_exact_fractions(spark):
     chance = random.Random(3)
     steps = ["1e-12", "0.00001", "0.003", "0.01", "0.25", "7", "1000"]
     closes = [70_000, 100 / 0.29, 0.5, 1e-12, 3e-12, 4e-13, 5e-13, 1e14, 1e15, 1e30]
-    closes += [float(f"{10 ** chance.uniform(-11, 6):.{chance.randint(1, 17)}g}") for _ in range(60)]
+    closes += [float(f"{10 ** chance.uniform(-11, 6):.{1 + n % 17}g}") for n in range(68)]
     cases = [(close, lot, chance.choice(steps)) for close in closes for lot in steps]
 
     def expected(close, lot, tick):
@@ -95,7 +95,7 @@ def test_the_text_of_both_kinds_of_alert(spark):
         "Take Profit (1%): $99.00",
         "Stop Loss (+0.5%): $100.50",
         "",
-        "⚙️ *EXECUTION LOG*",
+        "\u2699\ufe0f *EXECUTION LOG*",
         "failed",
     ]
     assert vetoed.split("\n")[4:] == [

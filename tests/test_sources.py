@@ -1,4 +1,4 @@
-"""Parsing of raw deliveries. All files, payloads and their corruptions are made up for the tests."""
+"""Parsing of raw deliveries. All files and payloads, broken ones too, are made up."""
 
 import json
 from datetime import datetime, timezone
@@ -10,7 +10,12 @@ from candlemill.execution import local_table
 from candlemill.functions.numbers import fixed_point
 from candlemill.functions.times import local_time_label, parse_instant, parse_time_label
 from candlemill.sources.candles import decode_candles, failed_fetches, rejected_candles
-from candlemill.sources.history_csv import history_bars, read_history_csv, rejected_lines
+from candlemill.sources.history_csv import (
+    history_bars,
+    parse_history_files,
+    read_history_csv,
+    rejected_lines,
+)
 from candlemill.sources.log_csv import read_log_csv
 from candlemill.sources.quotes import macro_quotes, rejected_quotes
 from tests.builders import NAN, candle, frame, hour, rows_of, session_settings
@@ -50,7 +55,8 @@ def test_time_labels_read_back(spark, zone):
     }
     with session_settings(spark, {"spark.sql.session.timeZone": zone}):
         assert evaluated(spark, labels, "timestamp", local_time_label("x")) == [*labels.values()]
-        assert evaluated(spark, labels.values(), "string", parse_time_label(F.col("x"))) == [*labels]
+        parsed = evaluated(spark, labels.values(), "string", parse_time_label(F.col("x")))
+        assert parsed == [*labels]
 
 
 @pytest.mark.parametrize("places", [0, 1, 2])
@@ -61,7 +67,7 @@ def test_numbers_are_printed_by_their_exact_value(spark, places):
 
 
 def test_history_files_are_read_by_their_own_header(spark):
-    first = "﻿\r\n,Close,Open,High,Low,Volume\r\n2025-03-14 00:00:00,4,1,2,3,5\r\n"
+    first = "\ufeff\r\n,Close,Open,High,Low,Volume\r\n2025-03-14 00:00:00,4,1,2,3,5\r\n"
     second = (
         "Date,Open,High,Low,Close,Volume,Trades\n"
         "2025-03-14 06:30:00+05:30,1,1,1,6,0,x\n"
@@ -73,11 +79,12 @@ def test_history_files_are_read_by_their_own_header(spark):
     )
     texts = [first, second, None, "Date,open,High,Low,Close,Volume\n1,2"]
     files = frame(spark, "history_files", [(at, "A", text) for at, text in enumerate(texts)])
-    assert rows_of(history_bars(files), "ts", "close_price", "file_id") == [
+    lines = parse_history_files(files)
+    assert rows_of(history_bars(lines), "ts", "close_price", "file_id") == [
         (hour(0), 4, 0),
         (hour(1), 7, 1),
     ]
-    assert rows_of(rejected_lines(files), "file_id", "line_no", "reason") == [
+    assert rows_of(rejected_lines(lines), "file_id", "line_no", "reason") == [
         (1, 5, "bad_close_price"),
         (1, 6, "bad_time"),
         (1, 7, "wrong_field_count"),
@@ -88,9 +95,9 @@ def test_history_files_are_read_by_their_own_header(spark):
 
 def test_a_history_file_is_read_from_disk(spark, tmp_path):
     path = tmp_path / "history.csv"
-    path.write_text(",Volume,Close,Low,High,Open,Adj Close\n2025-03-14 05:30:00+05:30,5,4,3,n/a,1,9\n")
+    path.write_text(",Volume,Close,Low,High,Open,Adj\n2025-03-14 05:30:00+05:30,5,4,3,n/a,1,9\n")
     bars = read_history_csv(spark, str(path), "A")
-    assert rows_of(bars, *bars.columns) == [("A", hour(0), 1, None, 3, 4, 5)]
+    assert rows_of(bars, *bars.columns) == [(0, "A", hour(0), 1, None, 3, 4, 5)]
     path.write_text("Date,Open\n")
     with pytest.raises(ValueError, match="lacks the columns"):
         read_history_csv(spark, str(path), "A")
@@ -99,7 +106,8 @@ def test_a_history_file_is_read_from_disk(spark, tmp_path):
 def test_a_log_file_is_read_by_heading_and_may_be_missing(spark, tmp_path):
     path = tmp_path / "log.csv"
     missing = read_log_csv(spark, str(path), "A")
-    path.write_text("Datetime,Price,High,Low,Prediction,Confidence\nb,1,2,0.5,LONG,60\na,x,,,NONE,50\n")
+    header = "Datetime,Price,High,Low,Prediction,Confidence"
+    path.write_text(f"{header}\nb,1,2,0.5,LONG,60\na,x,,,NONE,50\n")
     log = read_log_csv(spark, str(path), "A")
     assert missing.isEmpty() and missing.dtypes == log.dtypes
     assert rows_of(log, "time_label", "price", "prediction", "high_price", order=["entry_id"]) == [
@@ -111,7 +119,8 @@ def test_a_log_file_is_read_by_heading_and_may_be_missing(spark, tmp_path):
 def test_only_arrays_of_arrays_of_numbers_are_fetches_that_worked(spark):
     good = "[0,1,1,1,1,1]"
     failed = [None, "", "null", "{}", good, f"[{good},]", f"[{good},null]", f"[{good}] x"]
-    failed += [f'[{good},["1"]]', f"[{good},[NaN]]", f"[{good},[01]]", f"[{good},[[1]]]", f"[{good}"]
+    failed += [f'[{good},["1"]]', f"[{good},[NaN]]", f"[{good},[01]]"]
+    failed += [f"[{good},[[1]]]", f"[{good}"]
     worked = ["[]", "[[]]", f" [ {good} ,\n[null, -1.5E+3] ]\r\n", f"[{','.join([good] * 50_000)}]"]
     rows = [(at, "A", hour(0), text) for at, text in enumerate(failed + worked)]
     payloads = frame(spark, "candle_payloads", rows * 2)
