@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from candlemill.plans.catalog import all_jobs
 from candlemill.session import build_session
@@ -36,7 +36,10 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--output", dest="output_dir", help="the job's own tables")
         if "run_time" in parameters:
             command.add_argument(
-                "--run-time", type=datetime.fromisoformat, help="ISO time; UTC without an offset"
+                "--run-time",
+                type=datetime.fromisoformat,
+                default=datetime.now(timezone.utc),
+                help="ISO time, UTC without an offset (default: now); repeat it to finish a run",
             )
     return parser
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candlemill.execution import broadcast_if_small, checkpoint, scatter, ship_with_tasks
 from candlemill.operators.keyed import Keyed, per_group
 from candlemill.operators.series import Running, Series, count_earlier
-from candlemill.operators.smoothing import BLOCK, POSITION
+from candlemill.schemas import BLOCK, POSITION
 
 ship_with_tasks(__name__)
 

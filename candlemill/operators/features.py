@@ -24,8 +24,7 @@ from candlemill.operators.indicators import (
 from candlemill.operators.keyed import Keyed
 from candlemill.operators.macro import filled_returns, join_exact
 from candlemill.operators.series import Running, Series, count_earlier
-from candlemill.operators.smoothing import POSITION
-from candlemill.schemas import BAR, BAR_KEY, INDICATORS, OHLCV
+from candlemill.schemas import BAR, BAR_KEY, INDICATORS, OHLCV, POSITION
 from candlemill.sources.candles import decode_candles
 
 # The name and period of each return feature.

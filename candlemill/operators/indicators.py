@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import relative_change
 from candlemill.functions.times import hour_of_day
 from candlemill.operators.series import Running, Series, WindowColumns
-from candlemill.operators.smoothing import POSITION, Average, prior
+from candlemill.operators.smoothing import Average, prior
+from candlemill.schemas import POSITION
 
 # A bar is labelled "up" if the close is over 0.1% higher six bars later.
 LABEL_HORIZON = 6

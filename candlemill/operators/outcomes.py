@@ -12,9 +12,8 @@ from candlemill.operators.indicators import LABEL_HORIZON
 from candlemill.operators.keyed import Keyed
 from candlemill.operators.orders import NOTIONAL
 from candlemill.operators.series import Running, Series
-from candlemill.operators.smoothing import POSITION
 from candlemill.operators.ticks import tick_series
-from candlemill.schemas import BAR_KEY
+from candlemill.schemas import BAR_KEY, POSITION
 
 _TRADE = (*BAR_KEY, POSITION, "prediction", "confidence", "win_prob", "take_profit", "stop_loss")
 

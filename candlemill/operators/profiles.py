@@ -11,9 +11,8 @@ from candlemill.functions.numbers import clamp, relative_change
 from candlemill.functions.times import hour_of_day, utc_date
 from candlemill.operators.indicators import add_indicators, ema, forward_label
 from candlemill.operators.series import Running, Series
-from candlemill.operators.smoothing import POSITION
 from candlemill.operators.training import TrainingSet, is_train
-from candlemill.schemas import FEATURES
+from candlemill.schemas import FEATURES, POSITION
 
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 

@@ -23,15 +23,14 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from candlemill.execution import broadcast_if_small, materialize, scatter
 from candlemill.operators.keyed import Keyed, per_group
 from candlemill.operators.smoothing import (
-    BLOCK,
     OPENS_BLOCK,
-    POSITION,
     Average,
     block_ends,
     link_blocks,
     prior,
     smooth,
 )
+from candlemill.schemas import BLOCK, POSITION
 from candlemill.settings import BLOCK_ROWS, block_rows
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]

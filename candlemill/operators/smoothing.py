@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 
 from candlemill.execution import ship_with_tasks
+from candlemill.schemas import BLOCK, POSITION
 
 ship_with_tasks(__name__)
 
-POSITION = "_position"
-BLOCK = "_block"
+# Marks the first row of a block, or of a series that is a single block.
 OPENS_BLOCK = "_opens_block"
 
 _READ_AHEAD_BYTES = 256 << 20

@@ -106,7 +106,7 @@ def feed_coverage(ticks: DataFrame) -> DataFrame:
         .groupBy(hour_number("ts").alias("hour"))
         .agg(
             F.count("*").alias("rows"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("tick_id", _SKETCH_BITS)).alias("trades"),
+            _estimate(F.hll_sketch_agg("tick_id", _SKETCH_BITS)).alias("trades"),
             # Hashed first, because the sketch would skip an empty string.
             F.hll_sketch_agg(F.xxhash64("symbol"), _SKETCH_BITS).alias("symbols"),
         )
@@ -121,13 +121,18 @@ def feed_coverage(ticks: DataFrame) -> DataFrame:
         .agg(
             of_own_hour(F.col("rows")).alias("delivered_rows"),
             of_own_hour(F.col("trades")).alias("trade_estimate"),
-            of_own_hour(F.hll_sketch_estimate("symbols")).alias("symbol_estimate"),
-            F.hll_sketch_estimate(F.hll_union_agg("symbols")).alias("symbol_estimate_24h"),
+            of_own_hour(_estimate("symbols")).alias("symbol_estimate"),
+            _estimate(F.hll_union_agg("symbols")).alias("symbol_estimate_24h"),
         )
         .where(F.col("delivered_rows").isNotNull())
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    """A sketch's count. Until it has been merged, its estimate depends on the order of its rows."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _candles(ticks: DataFrame) -> DataFrame:
     by_hour = ticks.withColumn("hour", floor_hours("ts")) if "hour" not in ticks.columns else ticks
     return by_hour.groupBy("symbol", "hour").agg(*candle_aggregates()).toDF(*CANDLE)

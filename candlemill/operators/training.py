@@ -20,8 +20,7 @@ from candlemill.operators.indicators import (
 )
 from candlemill.operators.keyed import Keyed
 from candlemill.operators.series import Running, Series
-from candlemill.operators.smoothing import POSITION
-from candlemill.schemas import BAR_KEY, FEATURES, INDICATORS, SIGNAL_PRICES
+from candlemill.schemas import BAR_KEY, FEATURES, INDICATORS, POSITION, SIGNAL_PRICES
 
 TRAIN_SHARE = 0.85
 

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.execution import concurrently
+from candlemill.functions.validity import bar_rules, rejected
 from candlemill.operators.bars import bar_series
 from candlemill.operators.features import add_features
 from candlemill.operators.indicators import newest_marker
@@ -16,8 +17,10 @@ from candlemill.operators.signals import decide_forecasts, trades
 from candlemill.operators.stitch import stitched_series
 from candlemill.operators.training import TrainingSet
 from candlemill.schemas import INDICATORS, OHLCV, SIGNAL_PRICES
+from candlemill.sources.candles import failed_fetches, newest_fetches, rejected_candles
 from candlemill.sources.inputs import read_input
-from candlemill.sources.quotes import macro_quotes
+from candlemill.sources.quotes import macro_quotes, rejected_quotes
+from candlemill.sources.tables import OutputFolder
 
 
 def load_bars(spark: SparkSession, input_dir: str, values: Sequence[str] = OHLCV) -> Series:
@@ -79,3 +82,15 @@ def load_trades(spark: SparkSession, input_dir: str) -> tuple[Keyed, Series]:
     """The longs and shorts among those decisions, and the bars that they were made on."""
     bars = load_bars(spark, input_dir, SIGNAL_PRICES)
     return decide_forecasts(read_input(spark, input_dir, "forecasts"), bars).transform(trades), bars
+
+
+def quarantine_feature_inputs(input_dir: str, output: OutputFolder) -> None:
+    """Write down the loads, newest fetches, candles and quotes that the features leave out."""
+    spark = output.spark
+    newest = newest_fetches(read_input(spark, input_dir, "candle_payloads"))
+    output.replace_tables(
+        quarantined_loads=rejected(read_input(spark, input_dir, "bar_history"), bar_rules()),
+        quarantined_fetches=failed_fetches(newest),
+        quarantined_candles=rejected_candles(newest),
+        quarantined_quotes=rejected_quotes(read_input(spark, input_dir, "macro_quotes")),
+    )

@@ -34,7 +34,10 @@ def feature_table_build(
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Write the 15 features, the ATR and the trend line of every stitched bar of every market."""
+    """Write the 15 features, the ATR and the trend line of every stitched bar of every market.
+
+    Invalid bars, candles and quotes are left out; the ingest jobs list them with their reasons.
+    """
     features = add_features(*load_feature_inputs(spark, input_dir, run_time)).rows()
     table = OutputFolder(spark, output_dir).table("features", BAR_KEY)
     return table.replace(features.select(*stored_columns())).select(*BAR, *INDICATORS)

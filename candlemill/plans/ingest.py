@@ -12,10 +12,9 @@ from candlemill.operators.bars import bar_series, classify_incoming, clean_bars
 from candlemill.operators.indicators import add_indicators
 from candlemill.operators.macro import filled_returns, join_exact
 from candlemill.operators.signal_log import typed_entries
-from candlemill.operators.smoothing import POSITION
 from candlemill.operators.stitch import stitched_series
 from candlemill.plans.common import load_macro, load_stitched
-from candlemill.schemas import BAR, BAR_KEY
+from candlemill.schemas import BAR, BAR_KEY, POSITION
 from candlemill.settings import DEFAULT_RUN_TIME
 from candlemill.sources.candles import (
     decode_candles,

@@ -5,6 +5,10 @@ OHLCV = (*PRICES, "volume")
 BAR_KEY = ("symbol", "ts")
 BAR = (*BAR_KEY, *OHLCV)
 
+# A row's number within its series, from 0, and the block of a long series that holds it.
+POSITION = "_position"
+BLOCK = "_block"
+
 # The model's inputs, in the order in which it takes them.
 FEATURES = (
     "return_1h",

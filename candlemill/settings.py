@@ -10,6 +10,7 @@ DEFAULT_RUN_TIME = datetime(2025, 3, 14, tzinfo=timezone.utc)
 
 BLOCK_ROWS = "spark.candlemill.blockRows"
 BROADCAST_ROWS = "spark.candlemill.broadcastRows"
+FILES_PER_BATCH = "spark.candlemill.filesPerBatch"
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -20,3 +21,9 @@ def block_rows(spark: SparkSession) -> int:
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a lookup table may have and still be broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS, "200000"))
+
+
+def files_per_batch(spark: SparkSession) -> int | None:
+    """The most input files that a stream takes in one batch; None for all that have landed."""
+    limit = spark.conf.get(FILES_PER_BATCH, None)
+    return int(limit) if limit else None

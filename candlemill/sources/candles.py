@@ -53,7 +53,8 @@ def candles_by_symbol(payloads: DataFrame) -> Keyed:
 
 def decode_candles(payloads: DataFrame) -> DataFrame:
     """One candle per fetch and time: the last valid one. Redelivered fetches count once."""
-    candles = latest_per(listed_candles(payloads), [*FETCH, "ts"], "candle_no")
+    fetches = payloads.dropDuplicates(["fetch_id"])
+    candles = latest_per(listed_candles(fetches), [*FETCH, "ts"], "candle_no")
     return candles.drop("candle_no").withColumn("is_closed", is_closed())
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.execution import local_table
 from candlemill.schemas import INPUT_SCHEMAS
+from candlemill.settings import files_per_batch
 
 # A first run has no log yet, and may come before the first fetch.
 _OPTIONAL = {"signal_log", "candle_payloads"}
@@ -20,16 +21,14 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
         raise
 
 
-def stream_input(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table as a stream of its files, oldest first.
 
-    By default a batch takes every file that has landed, so the order of files doesn't matter.
-    Set ``files_per_batch`` to work through a backlog whose files are in arrival order.
+    By default a batch takes every file that has landed, so the order of those files doesn't matter.
+    Limit the files per batch to work through a backlog whose files are in arrival order.
     """
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if limit := files_per_batch(spark):
+        reader = reader.option("maxFilesPerTrigger", limit)
     # A file stream takes a folder or a pattern; the braces let a single file pass as a pattern.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -14,8 +14,8 @@ from candlemill.operators import indicators
 from candlemill.operators.bars import bar_series
 from candlemill.operators.indicators import IS_CONTEXT, add_indicators, context_rows, state_columns
 from candlemill.operators.series import Series
-from candlemill.operators.smoothing import OPENS_BLOCK, POSITION, Average, smooth
-from candlemill.schemas import BAR
+from candlemill.operators.smoothing import OPENS_BLOCK, Average, smooth
+from candlemill.schemas import BAR, POSITION
 from tests.builders import blocks_of, frame, hour, loads, rows_of
 from tests.comparison import assert_same_rows
 

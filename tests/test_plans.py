@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from candlemill.execution import broadcast_if_small
 from candlemill.operators.bars import bar_series
 from candlemill.operators.features import add_features
-from candlemill.operators.smoothing import BLOCK
 from candlemill.plans import indicators, signals, ticks
 from candlemill.plans.common import load_bars, load_macro
+from candlemill.schemas import BLOCK
 from candlemill.settings import BROADCAST_ROWS, DEFAULT_RUN_TIME
 from candlemill.sources.candles import listed_candles
 from candlemill.sources.inputs import read_input

@@ -3,9 +3,11 @@
 import pandas as pd
 import pytest
 
+from candlemill.operators.ticks import feed_coverage
 from candlemill.plans.audits import approx_feature_quantiles
 from candlemill.plans.ticks import approx_feed_coverage, approx_tick_delay
-from tests.comparison import defined
+from tests.builders import frame, hour
+from tests.comparison import assert_same_rows, defined
 
 RANK_ERROR = 0.002
 
@@ -57,3 +59,12 @@ def test_feed_coverage(spark, folder):
         assert (row.trade_estimate, row.symbol_estimate, row.symbol_estimate_24h) == pytest.approx(
             (len(own), own.symbol.nunique(), day.symbol.nunique()), rel=0.05, abs=2
         )
+
+
+def test_repeats_and_order_change_no_coverage_estimate(spark):
+    rows = [(at, f"S{at % 2500}", hour(0), 1.0, 1.0, hour(0)) for at in range(6000)]
+    once = frame(spark, "ticks", rows).coalesce(1)
+    muddled = frame(spark, "ticks", rows[::-1] + rows[::3]).repartition(2)
+    first, second = (feed_coverage(ticks).drop("delivered_rows") for ticks in (once, muddled))
+    assert_same_rows(first, second)
+    assert first.first()[1:] == pytest.approx((6000, 2500, 2500), rel=0.05)

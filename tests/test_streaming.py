@@ -1,5 +1,6 @@
 """Streams give the same result however their input is cut up and wherever they are stopped."""
 
+import os
 import random
 from pathlib import Path
 
@@ -13,9 +14,10 @@ from candlemill.operators.keyed import Keyed
 from candlemill.operators.signals import decide
 from candlemill.plans import models, streams
 from candlemill.schemas import INPUT_SCHEMAS
+from candlemill.settings import FILES_PER_BATCH
 from candlemill.sources.inputs import read_input
 from candlemill.sources.tables import OutputFolder
-from tests.builders import blocks_of, rows_of
+from tests.builders import blocks_of, rows_of, session_settings
 from tests.comparison import assert_same_rows, defined
 from tests.faults import stopped_while_writing
 
@@ -78,6 +80,16 @@ def test_batches_stops_and_restarts_change_nothing(
     assert_same_rows(run(), defined(name, odd_dir))
 
 
+def test_a_backlog_is_worked_off_in_limited_batches(spark, odd_dir, tmp_path):
+    landing, output = tmp_path / "in", OutputFolder(spark, tmp_path / "out")
+    for number in deliveries(odd_dir, landing, {"candle_payloads": "fetch_id"}):
+        os.utime(landing / "candle_payloads.parquet" / f"part-{number}.parquet", (number, number))
+    with session_settings(spark, {FILES_PER_BATCH: "1"}):
+        candles = streams.stream_closed_candles(spark, str(landing), output.root)
+    assert len(output.table("closed_candles").versions()) == 4
+    assert_same_rows(candles, defined("stream_closed_candles", odd_dir))
+
+
 def test_feature_state_stays_small_and_no_load_is_lost(spark, odd_dir, tmp_path):
     output = OutputFolder(spark, tmp_path / "out")
     with blocks_of(spark, 90):
