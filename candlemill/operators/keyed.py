@@ -16,11 +16,66 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from candlemill.execution import broadcast_if_small, checkpoint, scatter
+from candlemill.execution import checkpoint, scatter
 from candlemill.settings import block_rows, broadcast_rows
 
 _SALT = "_salt"
-_SALTS = "_salts"
+_BLOCKS = "_blocks"
+
+
+@dataclass(frozen=True)
+class LargeKeys:
+    """The keys with more than a block of rows, each with the number of blocks that it fills.
+
+    ``largest`` is within the broadcast limit. If there are more such keys, ``every`` has them all.
+    """
+
+    key: tuple[str, ...]
+    largest: DataFrame
+    every: DataFrame | None = None
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: Sequence[str], size: Column) -> LargeKeys | None:
+        """The large keys of ``rows`` by the aggregate ``size``, or None if there are none."""
+        spark = rows.sparkSession
+        limit = broadcast_rows(spark)
+        blocks = rows.groupBy(*key).agg(F.ceil(size / block_rows(spark)).alias(_BLOCKS))
+        large = blocks.where(F.col(_BLOCKS) > 1)
+        found = large.orderBy(F.desc(_BLOCKS)).limit(limit + 1).toArrow()
+        if not found.num_rows:
+            return None
+        largest = F.broadcast(spark.createDataFrame(found[:limit], large.schema))
+        return cls(tuple(key), largest, checkpoint(large) if found.num_rows > limit else None)
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other keys."""
+        rest = rows.join(self.largest, list(self.key), "left_anti")
+        return rest if self.every is None else self._by_shuffle(rest, self.every, "left_anti")
+
+    def inside(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        """The rows of the large keys; an ``inner`` join also adds their number of blocks."""
+        return self._join(rows, self.largest, self.every, how)
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows of large keys to a table with one row per key.
+
+        The largest keys' part of it is broadcast. Any further key holds less than one part in
+        ``broadcastRows`` of all rows, so a shuffle by key is balanced for those.
+        """
+        needed = checkpoint(self.inside(lookup))
+        of_largest = F.broadcast(needed.join(self.largest, list(self.key), "left_semi"))
+        return self._join(rows, of_largest, needed, how)
+
+    def _join(self, rows: DataFrame, few: DataFrame, every: DataFrame, how: str) -> DataFrame:
+        key = list(self.key)
+        if self.every is None:
+            return rows.join(few, key, how)
+        largest = rows.join(self.largest, key, "left_semi").join(few, key, how)
+        rest = rows.join(self.largest, key, "left_anti")
+        return largest.unionByName(self._by_shuffle(rest, every, how))
+
+    def _by_shuffle(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        return rows.join(lookup.hint("merge"), list(self.key), how)
 
 
 @dataclass(frozen=True)
@@ -33,7 +88,7 @@ class Keyed:
     key: tuple[str, ...]
     small: DataFrame
     large: DataFrame | None = None
-    large_keys: DataFrame | None = None
+    large_keys: LargeKeys | None = None
 
     @classmethod
     def of(
@@ -44,7 +99,7 @@ class Keyed:
         ``weight`` is the number of rows that a row stands for, if it is going to be unpacked.
         """
         size = F.count("*") if weight is None else F.sum(weight)
-        return cls(tuple(key), rows, large_keys=_large_keys(rows, key, size)).like(rows)
+        return cls(tuple(key), rows, large_keys=LargeKeys.find(rows, key, size)).like(rows)
 
     @classmethod
     def bounded(cls, rows: DataFrame, key: Sequence[str] = ("symbol",)) -> Keyed:
@@ -55,11 +110,8 @@ class Keyed:
         """Split other rows by the same keys, without a count; their keys must be no larger."""
         if self.large_keys is None:
             return replace(self, small=rows)
-        return replace(
-            self,
-            small=rows.join(self.large_keys, list(self.key), "left_anti"),
-            large=rows.join(self.large_keys, list(self.key), "left_semi"),
-        )
+        keys = self.large_keys
+        return replace(self, small=keys.outside(rows), large=keys.inside(rows))
 
     def rows(self) -> DataFrame:
         """Both parts as one table."""
@@ -106,13 +158,11 @@ class Keyed:
         return self.transform(by_sorting, by_aggregating)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> Keyed:
-        """Join a table that has one row per key; the rows of large keys stay where they are."""
-        key = list(self.key)
-
-        def without_shuffle(rows: DataFrame) -> DataFrame:
-            return rows.join(broadcast_if_small(self.like(lookup).large), key, how)
-
-        return self.transform(lambda rows: rows.join(lookup, key, how), without_shuffle)
+        """Join a table that has one row per key, without sending a hot key to one task."""
+        return self.transform(
+            lambda rows: rows.join(lookup, list(self.key), how),
+            lambda rows: self.large_keys.join(rows, lookup, how),
+        )
 
     def with_totals(self, totals: Mapping[str, Column]) -> Keyed:
         """Give every row the named aggregates over all rows of its key."""
@@ -122,8 +172,7 @@ class Keyed:
             return rows.withColumns({name: total.over(whole_key) for name, total in totals.items()})
 
         def by_aggregating(rows: DataFrame) -> DataFrame:
-            per_key = rows.groupBy(*self.key).agg(*aliased(totals))
-            return rows.join(broadcast_if_small(per_key), list(self.key))
+            return self.large_keys.join(rows, rows.groupBy(*self.key).agg(*aliased(totals)))
 
         return self.transform(by_window, by_aggregating)
 
@@ -145,11 +194,11 @@ class Keyed:
 
         def salted(rows: DataFrame) -> DataFrame:
             def with_salt(table: DataFrame, salt: Column) -> DataFrame:
-                marked = table.join(self.large_keys, key).withColumn(_SALT, salt).drop(_SALTS)
-                return scatter(marked, [*key, _SALT])
+                marked = self.large_keys.inside(table, "inner").withColumn(_SALT, salt)
+                return scatter(marked.drop(_BLOCKS), [*key, _SALT])
 
-            one_salt = F.pmod(F.xxhash64(*rows.columns), F.col(_SALTS))
-            every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col(_SALTS) - 1))
+            one_salt = F.pmod(F.xxhash64(*rows.columns), F.col(_BLOCKS))
+            every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col(_BLOCKS) - 1))
             pieces = with_salt(rows, one_salt), with_salt(context, every_salt)
             return per_cogroup(*pieces, [*key, _SALT], function, schema)
 
@@ -207,16 +256,3 @@ def per_cogroup(
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """Named expressions in the form that ``select`` and ``agg`` take."""
     return [value.alias(name) for name, value in columns.items()]
-
-
-def _large_keys(rows: DataFrame, key: Sequence[str], size: Column) -> DataFrame | None:
-    """The keys with more than a block of rows, and the number of blocks that each fills."""
-    spark = rows.sparkSession
-    block, few = block_rows(spark), broadcast_rows(spark)
-    large = rows.groupBy(*key).agg(F.ceil(size / block).alias(_SALTS)).where(F.col(_SALTS) > 1)
-    found = large.limit(few + 1).toArrow()
-    if found.num_rows == 0:
-        return None
-    if found.num_rows <= few:
-        return F.broadcast(spark.createDataFrame(found, large.schema))
-    return checkpoint(large).hint("merge")

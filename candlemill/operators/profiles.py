@@ -16,6 +16,10 @@ from candlemill.schemas import FEATURES, POSITION
 
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
+# A KLL sketch (Karnin, Lang and Liberty, 2016) of this size is off by under 0.1% in rank.
+_SKETCH_SIZE = 4096
+_SKETCHES_PER_MERGE = 256
+
 # The mirror image of the label's 0.1% rise.
 _LABEL_FALL = 0.999
 
@@ -151,20 +155,39 @@ def feature_correlations(train: DataFrame) -> DataFrame:
 
 
 def feature_quantiles(features: DataFrame) -> DataFrame:
-    """Approximate quantiles and exact null counts of each feature, in one pass."""
-    fractions = F.lit([percent / 100 for percent in QUANTILE_PERCENTS])
+    """Approximate quantiles and exact null counts of each feature, in one pass.
+
+    The tasks' sketches are merged in two steps, so that no task has to take in all of them.
+    """
+    schema = "feature_name string, value_count bigint, null_count bigint, sketch binary"
     profiles = (
         F.struct(
-            F.lit(name).alias("feature_name"),
-            F.count(name).alias("value_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.percentile_approx(name, fractions).alias("estimates"),
-        )
+            F.lit(name),
+            F.count(name),
+            F.count_if(F.isnull(name)),
+            F.kll_sketch_agg_double(name, _SKETCH_SIZE),
+        ).cast(f"struct<{schema}>")
         for name in FEATURES
     )
-    return (
-        features.agg(F.array(*profiles).alias("profiles"))
+    partial = (
+        features.withColumn("tasks", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("tasks")
+        .agg(F.array(*profiles).alias("profiles"))
         .select(F.inline("profiles"))
+    )
+    # These keep every feature in the result even if there are no bars.
+    blanks = local_table(features.sparkSession, [(name, 0, 0, None) for name in FEATURES], schema)
+    fractions = F.lit([percent / 100 for percent in QUANTILE_PERCENTS])
+    sketch = F.kll_merge_agg_double("sketch", _SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(sketch, fractions)
+    return (
+        partial.union(blanks)
+        .groupBy("feature_name")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.sum("null_count").alias("null_count"),
+            F.when(F.sum("value_count") > 0, estimates).alias("estimates"),
+        )
         .select("*", F.posexplode(F.lit(list(QUANTILE_PERCENTS))).alias("at", "pct"))
         .withColumn("estimate", F.get("estimates", "at"))
         .select("feature_name", "pct", "value_count", "null_count", "estimate")
