@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.execution import concurrently
 from candlemill.functions.validity import bar_rules, rejected
+from candlemill.models.direction import DirectionModel, ModelStore
+from candlemill.models.settings import BoostingSettings
 from candlemill.operators.bars import bar_series
 from candlemill.operators.features import add_features
 from candlemill.operators.indicators import newest_marker
@@ -94,3 +96,14 @@ def quarantine_feature_inputs(input_dir: str, output: OutputFolder) -> None:
         quarantined_candles=rejected_candles(newest),
         quarantined_quotes=rejected_quotes(read_input(spark, input_dir, "macro_quotes")),
     )
+
+
+def model_store(
+    output: OutputFolder, input_dir: str, run_time: datetime, settings: BoostingSettings
+) -> ModelStore:
+    """The saved models of ``output``; a first one is fitted and saved if there is none."""
+    store = ModelStore(output)
+    if store.is_empty():
+        training = load_training_set(output.spark, input_dir, run_time)
+        store.save(DirectionModel.fit(training, settings))
+    return store

@@ -9,10 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.execution import concurrently
-from candlemill.models.direction import ModelStore
 from candlemill.models.settings import BoostingSettings
 from candlemill.operators.bars import clean_bars
-from candlemill.plans.common import load_bars, load_macro, load_training_set
+from candlemill.plans.common import load_bars, load_macro, model_store
 from candlemill.schemas import SIGNAL_PRICES
 from candlemill.settings import DEFAULT_RUN_TIME
 from candlemill.sources.inputs import read_input, stream_input
@@ -123,9 +122,8 @@ def stream_signals(
     A model is fitted with ``settings`` and saved first only if the folder has none.
     """
     output = OutputFolder(spark, output_dir)
-    store = ModelStore(output)
-    store.fit_if_empty(lambda: load_training_set(spark, input_dir, run_time), settings)
-    job = ScoredSignals(output, load_macro(spark, input_dir, run_time), store.load())
+    model = model_store(output, input_dir, run_time, settings).load()
+    job = ScoredSignals(output, load_macro(spark, input_dir, run_time), model)
     run_to_end(job.start(stream_input(spark, input_dir, "bar_history")))
     return job.read()
 

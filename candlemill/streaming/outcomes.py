@@ -1,6 +1,6 @@
 """Marking forecasts right or wrong as their bars arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,7 +9,7 @@ from candlemill.functions.validity import accepted, forecast_rules
 from candlemill.operators.bars import valid_loads
 from candlemill.operators.evaluation import predicts_up
 from candlemill.operators.indicators import LABEL_HORIZON, forward_label
-from candlemill.operators.keyed import Keyed, top_per
+from candlemill.operators.keyed import Keyed, latest_per
 from candlemill.operators.series import Series
 from candlemill.operators.signals import forecast_bars
 from candlemill.schemas import BAR_KEY
@@ -54,7 +54,7 @@ class ForecastOutcomes:
         forecasts = events.select(*BAR_KEY, "forecast_id", "p_down", "p_up").dropna()
         _, _, starts = concurrently(
             events.sparkSession,
-            lambda: self._loads.append(loads, version),
+            lambda: self._loads.append(latest_per(loads, BAR_KEY, "load_id"), version),
             lambda: self._forecasts.append(forecasts, version),
             lambda: checkpoint(self._affected_from(events, version)),
         )
@@ -80,7 +80,9 @@ class ForecastOutcomes:
         if not self._loads.versions(before=version):
             return starts
         known = Keyed.of(self._loads.read(version).select(*BAR_KEY)).join(starts).rows()
-        earlier = known.where(F.col("ts") < F.col("from_ts")).select(*BAR_KEY).distinct()
-        nearest = top_per(earlier, ["symbol"], [F.desc("ts")], LABEL_HORIZON, "place")
+        earlier = known.where(F.col("ts") < F.col("from_ts"))
+        # Spark applies this limit before the shuffle. A bar's corrections share its rank.
+        distance = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("ts")))
+        nearest = earlier.withColumn("distance", distance).where(F.col("distance") <= LABEL_HORIZON)
         candidates = starts.union(nearest.select(*BAR_KEY))
         return candidates.groupBy("symbol").agg(F.min("from_ts").alias("from_ts"))
