@@ -190,7 +190,8 @@ class Keyed:
         key = list(self.key)
 
         def whole(rows: DataFrame) -> DataFrame:
-            return per_cogroup(rows, self.like(context).small, key, function, schema)
+            needed = context.join(rows.select(*key).distinct(), key, "left_semi")
+            return per_cogroup(rows, needed, key, function, schema)
 
         def salted(rows: DataFrame) -> DataFrame:
             def with_salt(table: DataFrame, salt: Column) -> DataFrame:

@@ -15,8 +15,9 @@ from candlemill.operators.signals import decide
 from candlemill.plans import models, streams
 from candlemill.schemas import INPUT_SCHEMAS
 from candlemill.settings import FILES_PER_BATCH
-from candlemill.sources.inputs import read_input
+from candlemill.sources.inputs import read_input, stream_input
 from candlemill.sources.tables import OutputFolder
+from candlemill.streaming.ticks import OpenCandles
 from tests.builders import blocks_of, rows_of, session_settings
 from tests.comparison import assert_same_rows, defined
 from tests.faults import stopped_while_writing
@@ -41,7 +42,8 @@ def deliveries(source, landing, arrival, cuts=(0.3, 0.35, 0.9, 1)):
     for number, (start, end) in enumerate(zip((0, *cuts), cuts)):
         for name, table in tables.items():
             part = table[int(start * len(table)) : int(end * len(table))]
-            pq.write_table(part, landing / f"{name}.parquet" / f"part-{number}.parquet")
+            pq.write_table(part, landing / "incoming")
+            (landing / "incoming").rename(landing / f"{name}.parquet" / f"part-{number}.parquet")
         yield number
 
 
@@ -90,6 +92,20 @@ def test_a_backlog_is_worked_off_in_limited_batches(spark, odd_dir, tmp_path):
     assert_same_rows(candles, defined("stream_closed_candles", odd_dir))
 
 
+def test_a_running_query_takes_in_files_as_they_land(spark, odd_dir, tmp_path):
+    landing, job = tmp_path / "in", OpenCandles(OutputFolder(spark, tmp_path / "out"))
+    slices = deliveries(odd_dir, landing, {"ticks": "received_at"}, (0.99, 1))
+    next(slices)
+    query = job.start(stream_input(spark, str(landing), "ticks"), {"processingTime": "0 seconds"})
+    try:
+        query.processAllAvailable()
+        next(slices)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.read(), defined("stream_open_candles", odd_dir))
+
+
 def test_feature_state_stays_small_and_no_load_is_lost(spark, odd_dir, tmp_path):
     output = OutputFolder(spark, tmp_path / "out")
     with blocks_of(spark, 90):
