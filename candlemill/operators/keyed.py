@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from candlemill.execution import checkpoint, scatter
+from candlemill.execution import checkpoint, concurrently, materialize, scatter
 from candlemill.settings import block_rows, broadcast_rows
 
 _SALT = "_salt"
@@ -28,10 +29,12 @@ class LargeKeys:
     """The keys with more than a block of rows, each with the number of blocks that it fills.
 
     ``largest`` is within the broadcast limit. If there are more such keys, ``every`` has them all.
+    ``block_count`` is the number of blocks that the largest fill together.
     """
 
     key: tuple[str, ...]
     largest: DataFrame
+    block_count: int
     every: DataFrame | None = None
 
     @classmethod
@@ -45,7 +48,8 @@ class LargeKeys:
         if not found.num_rows:
             return None
         largest = F.broadcast(spark.createDataFrame(found[:limit], large.schema))
-        return cls(tuple(key), largest, checkpoint(large) if found.num_rows > limit else None)
+        every = checkpoint(large) if found.num_rows > limit else None
+        return cls(tuple(key), largest, sum(found[_BLOCKS].to_pylist()), every)
 
     def outside(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
@@ -130,6 +134,14 @@ class Keyed:
         """Filter both parts."""
         return self.transform(lambda rows: rows.where(condition))
 
+    def materialized(self) -> Keyed:
+        """Both parts computed once into the shared folder, side by side."""
+        if self.large is None:
+            return self.transform(materialize)
+        writes = (partial(materialize, part) for part in (self.small, self.large))
+        small, large = concurrently(self.small.sparkSession, *writes)
+        return replace(self, small=small, large=large)
+
     def union(self, other: Keyed) -> Keyed:
         """Add the rows of a table that is split by the same keys."""
         return self.transform(

@@ -35,6 +35,8 @@ from candlemill.settings import BLOCK_ROWS, block_rows
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
+_SMALLEST_WORTHWHILE_BLOCK = 25_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -81,7 +83,7 @@ class Series:
     def of(cls, rows: Keyed | DataFrame, order: Sequence[str] = ("ts",)) -> Series:
         """Order the rows of each key; a plain DataFrame is keyed by ``symbol``."""
         keyed = rows if isinstance(rows, Keyed) else Keyed.of(rows)
-        size = block_rows(keyed.small.sparkSession)
+        size = _block_size(keyed)
         number = F.row_number().over(Window.partitionBy(*keyed.key).orderBy(*order))
         parts = keyed.transform(
             lambda small: small.withColumn(POSITION, number.cast("long") - 1),
@@ -205,7 +207,10 @@ class Series:
 
     def _require_block_above(self, rows: int) -> None:
         if self.parts.large is not None and rows >= self.block_rows:
-            raise ValueError(f"{BLOCK_ROWS} must be above {rows} for this computation")
+            raise ValueError(
+                f"a period of {rows} rows needs longer blocks than {self.block_rows}"
+                f" (see {BLOCK_ROWS})"
+            )
 
     def _through_arrow(
         self, rows: DataFrame, kernel: Callable, averages: Sequence[Average], kept: list[str]
@@ -249,6 +254,16 @@ def count_earlier(events: Keyed, probes: DataFrame, at: Column, tie: str, name:
     )
 
 
+def _block_size(keyed: Keyed) -> int:
+    """The configured block size, or less if the long series would otherwise leave cores idle."""
+    spark = keyed.small.sparkSession
+    limit = block_rows(spark)
+    if keyed.large_keys is None:
+        return limit
+    per_core = limit * keyed.large_keys.block_count // spark.sparkContext.defaultParallelism
+    return min(limit, max(per_core // 2, _SMALLEST_WORTHWHILE_BLOCK))
+
+
 def _home_block(size: int) -> Column:
     return F.floor(F.col(POSITION) / size)
 

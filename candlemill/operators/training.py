@@ -44,7 +44,7 @@ class TrainingSet:
         labelled = add_features(bars, macro, forward_label(), newest_marker()).keep(
             *SIGNAL_PRICES, *INDICATORS, "future_ts", "target", "is_newest"
         )
-        split = split_by_time(labelled.settled(), is_complete()).transform(materialize)
+        split = split_by_time(labelled.settled(), is_complete()).materialized()
         return cls(split, materialize(fit_scaler(split.where(is_train()).rows())))
 
     def complete(self) -> Keyed:
