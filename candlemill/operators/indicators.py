@@ -50,8 +50,10 @@ def add_indicators(series: Series, *indicators: Indicator, resume: bool = False)
     the values that a run over the whole history would give, and the context rows are dropped.
     """
     windows = [indicator.windows for indicator in indicators if indicator.windows]
-    running = [step for indicator in indicators for step in indicator.running]
-    averages = [step for indicator in indicators for step in indicator.averages]
+    running = list({step.name: step for each in indicators for step in each.running}.values())
+    averages = list(dict.fromkeys(step for each in indicators for step in each.averages))
+    if len({average.name for average in averages}) < len(averages):
+        raise ValueError("two indicators with different settings would write the same columns")
     outputs = _merged(indicator.outputs for indicator in indicators)
     state = state_columns(*indicators)
 
@@ -76,7 +78,8 @@ def add_indicators(series: Series, *indicators: Indicator, resume: bool = False)
 
 def state_columns(*indicators: Indicator) -> list[str]:
     """The columns that sum up all earlier rows, and that a later run continues from."""
-    return [step.name for each in indicators for step in (*each.running, *each.averages)]
+    steps = (step for each in indicators for step in (*each.running, *each.averages))
+    return list(dict.fromkeys(step.name for step in steps))
 
 
 def context_rows(*indicators: Indicator) -> int:

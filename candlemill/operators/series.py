@@ -229,8 +229,8 @@ def count_earlier(events: Keyed, probes: DataFrame, at: Column, tie: str, name:
     """Give each probe the number of its key's ``events`` with a ``ts`` strictly before ``at``.
 
     A null ``at`` is later than everything, and column ``tie`` tells a key's probes apart. Probes
-    and events are merged into one series, so that no probe is ever paired with an event. A key
-    may have no more probes than ``events`` allows for.
+    and events are merged into one series, so that no probe is ever paired with an event. That
+    series is split like ``events``, so a key with very many probes must count as large there.
     """
     key = events.key
     carried = F.struct(*(column for column in probes.columns if column not in key))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from dataclasses import dataclass
 from functools import reduce
@@ -132,13 +133,16 @@ def fit_scaler(train: DataFrame) -> DataFrame:
 def standardize(rows: Keyed, scaler: DataFrame) -> DataFrame:
     """Scale the features by their symbol's statistics, and add its ``train_end``.
 
-    Symbols without statistics are left out.
+    Symbols without statistics are left out. A value that overflows becomes 0, the mean, so that
+    one market's absurd prices can't stop the fit for all the others.
     """
-    scaled = {
-        name: (F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_deviation")
-        for name in FEATURES
-    }
-    return rows.join(scaler).rows().withColumns(scaled).select(*rows.small.columns, "train_end")
+
+    def scaled(name: str) -> Column:
+        value = (F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_deviation")
+        return F.when(F.abs(value) >= math.inf, 0.0).otherwise(value)
+
+    joined = rows.join(scaler).rows().withColumns({name: scaled(name) for name in FEATURES})
+    return joined.select(*rows.small.columns, "train_end")
 
 
 def scaler_by_feature(scaler: DataFrame) -> DataFrame:

@@ -57,11 +57,16 @@ def earliest(rows: DataFrame, column: str = "ts") -> Column:
     return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
-def append_unseen(table: Table, rows: DataFrame, key: Sequence[str], version: int) -> DataFrame:
-    """Append the rows whose ``key``, which includes ``ts``, no earlier batch has written."""
+def append_unseen(
+    table: Table, rows: DataFrame, key: Sequence[str], version: int, time: str = "ts"
+) -> DataFrame:
+    """Append the rows whose ``key`` no earlier batch has written.
+
+    Rows with equal keys have an equal ``time``, so only that stretch of the table is searched.
+    """
     if table.versions(before=version):
         rows = checkpoint(rows)
-        recent = table.read(before=version).where(F.col("ts") >= earliest(rows))
+        recent = table.read(before=version).where(F.col(time) >= earliest(rows, time))
         rows = rows.join(recent, list(key), "left_anti").select(*rows.columns)
     return table.append(rows, version)
 

@@ -74,9 +74,10 @@ class StitchedBars:
 
     def apply(self, payloads: DataFrame, version: int) -> None:
         """Apply one batch of fetches; its deletes and inserts are a single write."""
+        failed = failed_fetches(payloads)
         concurrently(
             payloads.sparkSession,
-            lambda: self._failed.append(failed_fetches(payloads), version),
+            lambda: append_unseen(self._failed, failed, ["fetch_id"], version, "fetched_at"),
             lambda: self._bars.upsert(
                 self._changes(payloads, version), version, deleted=F.col("close_price").isNull()
             ),

@@ -133,11 +133,12 @@ class RefittedSignals:
         return newest_signals(self._output)
 
     def _apply(self, payloads: DataFrame, version: int) -> None:
-        fetches = payloads.select("fetch_id", F.col("fetched_at").alias("ts")).distinct()
-        if append_unseen(self._fetches, fetches, fetches.columns, version).isEmpty():
+        fetches = payloads.select("fetch_id", "fetched_at").distinct()
+        if append_unseen(self._fetches, fetches, ["fetch_id"], version, "fetched_at").isEmpty():
             return
         self._bars.apply(payloads, version)
-        newest = self._fetches.read(version + 1).agg(F.unix_seconds(F.max("ts"))).first()[0]
+        so_far = self._fetches.read(version + 1)
+        newest = so_far.agg(F.unix_seconds(F.max("fetched_at"))).first()[0]
         run_time = datetime.fromtimestamp(newest, timezone.utc)
 
         def build_training_set() -> TrainingSet:

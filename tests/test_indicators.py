@@ -131,6 +131,15 @@ def test_resuming_anywhere_equals_one_run(spark, block):
     whole.unpersist()
 
 
+def test_one_indicator_may_be_used_with_two_periods_if_its_columns_differ(spark):
+    rows = loads("A", wandering(60))
+    with blocks_of(spark, 20):
+        both = computed(spark, rows, [indicators.rsi(7), indicators.rsi(14)])
+    assert_same_rows(both.select("ts", "rsi_14"), computed(spark, rows).select("ts", "rsi_14"))
+    with pytest.raises(ValueError, match="same columns"):
+        computed(spark, rows, [indicators.macd(), indicators.macd(5, 35, 5)])
+
+
 def test_a_block_shorter_than_a_window_is_refused(spark):
     with blocks_of(spark, 50), pytest.raises(ValueError, match="blockRows"):
         computed(spark, loads("A", wandering(120)), [indicators.fibonacci()])

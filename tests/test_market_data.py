@@ -2,6 +2,7 @@
 
 import json
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from candlemill.operators.indicators import add_indicators
 from candlemill.operators.macro import filled_returns, join_as_of, join_exact, returns_by_time
 from candlemill.operators.stitch import stitch
 from candlemill.operators.training import TrainingSet
-from candlemill.schemas import BAR
+from candlemill.schemas import BAR, FEATURES
 from tests.builders import candle, frame, hour, loads, rows_of
 from tests.comparison import assert_same_rows
 
@@ -83,3 +84,10 @@ def test_test_rows_never_influence_the_scaler(spark):
     wild = training_set(spark, loads("A", closes[:156] + [close * 9 for close in closes[156:]]))
     assert_same_rows(wild.scaler, calm.scaler)
     assert rows_of(calm.scaler, "train_rows", "spy_return_deviation") == [(85, 1)]
+
+
+def test_absurd_prices_still_give_finite_scaled_values(spark):
+    closes = zigzag(177)
+    closes[100:102] = [1e-300, 1.7e308]
+    values = rows_of(training_set(spark, loads("A", closes)).scaled(), *FEATURES)
+    assert len(values) == 100 and np.isfinite(values).all()
