@@ -18,13 +18,17 @@ from pyspark.sql.types import StructType
 from candlemill.execution import concurrently, local_table, parquet_writer, scratch_path
 from candlemill.operators.keyed import latest_per
 
-_FOLDER = re.compile(r"(\d+)-(full|delta|merged)-[0-9a-f]+")
+_FOLDER = re.compile(r"(\d+)-(added|changed|full|merged)-[0-9a-f]+")
 _VERSION = "_version"
 _DELETED = "_deleted"
 
 
 class Version(NamedTuple):
-    """A finished folder: a ``full`` write, a ``delta``, or all up to that number ``merged``."""
+    """A finished folder of a table.
+
+    It holds ``added`` rows, rows ``changed`` by key, the ``full`` content, or all writes up to its
+    number ``merged``.
+    """
 
     number: int
     kind: str
@@ -33,7 +37,7 @@ class Version(NamedTuple):
     @property
     def is_full(self) -> bool:
         """Whether it supersedes everything before it."""
-        return self.kind != "delta"
+        return self.kind in ("full", "merged")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -53,6 +57,10 @@ class VersionedFolder:
         """The finished writes, oldest first; with ``before``, only those numbered below it."""
         return [version for version in self._folders(before) if version.kind != "merged"]
 
+    def is_begun(self, before: int | None = None) -> bool:
+        """Whether anything has been written; with ``before``, under a number below it."""
+        return bool(self._folders(before))
+
     def has_version(self, number: int) -> bool:
         """Whether the write with this number is finished."""
         return any(version.number == number for version in self.versions())
@@ -61,7 +69,7 @@ class VersionedFolder:
         """Run ``writer`` as write ``number``, by default the next one, unless that is finished."""
         finished = {version.number: version for version in self.versions()}
         if number is None:
-            number = max(finished, default=-1) + 1
+            number = max((folder.number for folder in self._folders()), default=-1) + 1
         return finished.get(number) or self._save(writer, kind, number)
 
     def _save(self, writer: DataFrameWriter, kind: str, number: int) -> Version:
@@ -69,7 +77,7 @@ class VersionedFolder:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return Version(number, kind, path)
 
-    def _folders(self, before: int | None) -> list[Version]:
+    def _folders(self, before: int | None = None) -> list[Version]:
         file_system, markers = _locate(self.spark, f"{self.path}/*/_SUCCESS")
         names = (m.getPath().getParent().getName() for m in file_system.globStatus(markers) or [])
         paths = {
@@ -97,7 +105,7 @@ class Table(VersionedFolder):
 
     def start_as(self, content: Callable[[], DataFrame]) -> None:
         """Write the table's first content as version 0, unless an earlier run has begun it."""
-        if not self.versions():
+        if not self.is_begun():
             self.replace(content(), 0)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
@@ -108,7 +116,7 @@ class Table(VersionedFolder):
         """Add ``rows`` to a table without a key, and return them as read back."""
         if self.key:
             raise ValueError(f"{self.path} has a key; use upsert")
-        return self._write_rows(rows, "delta", version)
+        return self._write_rows(rows, "added", version)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, deleted: Column | None = None
@@ -120,7 +128,7 @@ class Table(VersionedFolder):
         if not self.key:
             raise ValueError(f"{self.path} has no key; use append")
         marked = rows.withColumn(_DELETED, F.lit(False) if deleted is None else deleted)
-        return self._write_rows(marked, "delta", version).drop(_DELETED)
+        return self._write_rows(marked, "changed", version).drop(_DELETED)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's content, optionally as it was ``before`` a version."""
@@ -131,12 +139,14 @@ class Table(VersionedFolder):
             return local_table(self.spark, [], self.schema)
         start = max((at for at, version in enumerate(versions) if version.is_full), default=0)
         current = versions[start:]
-        deltas = [version for version in current if not version.is_full]
-        if not (self.key and deltas):
+        upserts = [version for version in current if version.kind == "changed"]
+        if not upserts:
             return self._read_versions(current)
+        if not self.key:
+            raise ValueError(f"{self.path} has been upserted into; open it with its key")
 
-        changes = self._read_versions(deltas)
-        if len(deltas) > 1:
+        changes = self._read_versions(upserts)
+        if len(upserts) > 1:
             number = F.regexp_extract("_metadata.file_path", rf"/{_FOLDER.pattern}/[^/]+$", 1)
             numbered = changes.withColumn(_VERSION, number.cast("long"))
             changes = latest_per(numbered, self.key, _VERSION).drop(_VERSION)

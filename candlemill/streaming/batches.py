@@ -51,8 +51,13 @@ def run_to_end(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def by_time(rows: DataFrame, column: str = "ts") -> DataFrame:
+    """Sort rows within their files, so that later batches can skip the old row groups."""
+    return rows.sortWithinPartitions(column)
+
+
 def earliest(rows: DataFrame, column: str = "ts") -> Column:
-    """The least value of a time column as a literal, which a scan can use to skip old files."""
+    """The least value of a time column as a literal, which can be pushed down into a scan."""
     micros = rows.agg(F.unix_micros(F.min(column))).first()[0]
     return F.timestamp_micros(F.lit(micros).cast("long"))
 
@@ -64,11 +69,11 @@ def append_unseen(
 
     Rows with equal keys have an equal ``time``, so only that stretch of the table is searched.
     """
-    if table.versions(before=version):
+    if table.is_begun(before=version):
         rows = checkpoint(rows)
         recent = table.read(before=version).where(F.col(time) >= earliest(rows, time))
         rows = rows.join(recent, list(key), "left_anti").select(*rows.columns)
-    return table.append(rows, version)
+    return table.append(by_time(rows, time), version)
 
 
 def _resumable(

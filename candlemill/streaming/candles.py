@@ -16,6 +16,7 @@ from candlemill.streaming.batches import (
     AVAILABLE_NOW,
     Trigger,
     append_unseen,
+    by_time,
     earliest,
     for_each_batch,
 )
@@ -62,7 +63,7 @@ class StitchedBars:
             "fetch_id": F.lit(None).cast("long"),
             "fetched_at": F.lit(None).cast("timestamp"),
         }
-        self._bars.start_as(lambda: history().withColumns(unfetched).select(*_FETCHED_BAR))
+        self._bars.start_as(lambda: by_time(history().withColumns(unfetched).select(*_FETCHED_BAR)))
 
     def start(self, payloads: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Start the query."""

@@ -14,7 +14,7 @@ from candlemill.operators.series import Series
 from candlemill.operators.signals import forecast_bars
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.tables import OutputFolder
-from candlemill.streaming.batches import AVAILABLE_NOW, Trigger, earliest, for_each_batch
+from candlemill.streaming.batches import AVAILABLE_NOW, Trigger, by_time, earliest, for_each_batch
 
 
 class ForecastOutcomes:
@@ -51,11 +51,12 @@ class ForecastOutcomes:
 
     def _apply(self, events: DataFrame, version: int) -> None:
         loads = events.select(*BAR_KEY, "close_price", "load_id").dropna()
+        loads = latest_per(loads, BAR_KEY, "load_id")
         forecasts = events.select(*BAR_KEY, "forecast_id", "p_down", "p_up").dropna()
         _, _, starts = concurrently(
             events.sparkSession,
-            lambda: self._loads.append(latest_per(loads, BAR_KEY, "load_id"), version),
-            lambda: self._forecasts.append(forecasts, version),
+            lambda: self._loads.append(by_time(loads), version),
+            lambda: self._forecasts.append(by_time(forecasts), version),
             lambda: checkpoint(self._affected_from(events, version)),
         )
         is_recent = F.col("ts") >= earliest(starts, "from_ts")
@@ -77,7 +78,7 @@ class ForecastOutcomes:
     def _affected_from(self, events: DataFrame, version: int) -> DataFrame:
         """Per symbol in the batch, the time of the sixth known bar before its earliest new row."""
         starts = events.groupBy("symbol").agg(F.min("ts").alias("from_ts"))
-        if not self._loads.versions(before=version):
+        if not self._loads.is_begun(before=version):
             return starts
         known = Keyed.of(self._loads.read(version).select(*BAR_KEY)).join(starts).rows()
         earlier = known.where(F.col("ts") < F.col("from_ts"))

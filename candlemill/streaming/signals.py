@@ -28,6 +28,7 @@ from candlemill.streaming.batches import (
     AVAILABLE_NOW,
     Trigger,
     append_unseen,
+    by_time,
     earliest,
     for_each_batch,
 )
@@ -51,7 +52,9 @@ class DecisionLog:
         self._quarantine = output.table("quarantined_forecasts")
         self._bars = output.table("trend_bars")
         columns = [*BAR_KEY, *SIGNAL_PRICES, "ema_200"]
-        self._bars.start_as(lambda: add_indicators(bars(), ema(200)).rows().select(*columns))
+        self._bars.start_as(
+            lambda: by_time(add_indicators(bars(), ema(200)).rows().select(*columns))
+        )
 
     def start(self, forecasts: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Start the query; forecasts must arrive in order of ``forecast_id``."""

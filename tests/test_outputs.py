@@ -1,6 +1,7 @@
 """Written tables survive stops and reruns."""
 
 import csv
+import shutil
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -44,6 +45,22 @@ def test_upserts_deletes_and_compaction(spark, output):
     assert rows_of(table.read(), "id", "value") == [(1, "A"), (2, "B"), (3, "C")]
 
 
+def test_a_table_goes_on_from_nothing_but_its_merged_folder(spark, output):
+    table = output.table("pairs", ["id"])
+    for value in "abc":
+        table.upsert(pairs(spark, (1, value), (2, value)))
+    with pytest.raises(ValueError, match="with its key"):
+        output.table("pairs").read()
+    table.compact()
+    [merged] = Path(table.path).glob("*-merged-*")
+    shutil.copytree(merged, output.path(f"expired/{merged.name}"))
+
+    expired = output.table("expired", ["id"])
+    expired.start_as(lambda: pairs(spark, (9, "start")))
+    expired.upsert(pairs(spark, (1, "d")))
+    assert rows_of(expired.read(), "id", "value") == [(1, "d"), (2, "c")]
+
+
 def test_a_numbered_write_happens_once(spark, output):
     table = output.table("pairs", schema="id int, value string")
     assert table.read().isEmpty()
