@@ -2,7 +2,8 @@
 
 ``functions`` holds column expressions, ``operators`` DataFrame transformations, ``sources``
 readers and output tables, ``models`` the fitted models, ``streaming`` the continuous jobs and
-``plans`` the ready-made jobs that go from an input folder to a result.
+``plans`` the ready-made jobs that go from an input folder to a result. ``hourly`` and
+``publishing`` hold the run itself and its outputs, which batch and streaming jobs share.
 """
 
 __version__ = "0.1.0"

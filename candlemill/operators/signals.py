@@ -9,7 +9,7 @@ from candlemill.execution import checkpoint
 from candlemill.functions.decisions import THRESHOLD, decision, is_trade, trend_side, zones
 from candlemill.functions.times import floor_hours
 from candlemill.functions.validity import accepted, forecast_rules
-from candlemill.operators.indicators import Indicator, add_indicators, atr, ema, forward_label
+from candlemill.operators.indicators import Indicator, add_indicators, ema, forward_label
 from candlemill.operators.keyed import Keyed, latest_per, top_per
 from candlemill.operators.series import Series
 from candlemill.schemas import BAR_KEY
@@ -38,13 +38,13 @@ def decide(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return scored.withColumns(decision(trend_side(), threshold))
 
 
-def decide_forecasts(forecasts: DataFrame, bars: Series) -> Keyed:
-    """A signal for every forecast that matches a bar; ``bars`` needs the ``SIGNAL_PRICES``."""
-    return forecast_bars(forecasts, bars, [ema(200), atr()]).transform(decide)
+def decide_forecasts(forecasts: DataFrame, bars: Series, *extra: Indicator) -> Keyed:
+    """A signal for every forecast that matches a bar, with any ``extra`` indicators of the bar."""
+    return forecast_bars(forecasts, bars, [ema(200), *extra]).transform(decide)
 
 
 def trades(signals: DataFrame) -> DataFrame:
-    """The longs and shorts among ``signals``, with their entry, exits and claimed win chance."""
+    """The longs and shorts among signals with ``atr_14``, with their levels and win chance."""
     return signals.where(is_trade()).withColumns(zones())
 
 

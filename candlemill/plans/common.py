@@ -11,7 +11,7 @@ from candlemill.models.direction import DirectionModel, ModelStore
 from candlemill.models.settings import BoostingSettings
 from candlemill.operators.bars import bar_series
 from candlemill.operators.features import add_features
-from candlemill.operators.indicators import newest_marker
+from candlemill.operators.indicators import Indicator, atr, newest_marker
 from candlemill.operators.keyed import Keyed
 from candlemill.operators.macro import returns_by_time
 from candlemill.operators.series import Series
@@ -74,16 +74,17 @@ def load_features(spark: SparkSession, input_dir: str, run_time: datetime) -> Ke
     return features.keep(*SIGNAL_PRICES, *INDICATORS, "is_newest").keyed()
 
 
-def load_signals(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The decisions on the delivered forecasts."""
+def load_signals(spark: SparkSession, input_dir: str, *extra: Indicator) -> DataFrame:
+    """The decisions on the delivered forecasts, with any ``extra`` indicators of their bars."""
     bars = load_bars(spark, input_dir, SIGNAL_PRICES)
-    return decide_forecasts(read_input(spark, input_dir, "forecasts"), bars).rows()
+    return decide_forecasts(read_input(spark, input_dir, "forecasts"), bars, *extra).rows()
 
 
 def load_trades(spark: SparkSession, input_dir: str) -> tuple[Keyed, Series]:
     """The longs and shorts among those decisions, and the bars that they were made on."""
     bars = load_bars(spark, input_dir, SIGNAL_PRICES)
-    return decide_forecasts(read_input(spark, input_dir, "forecasts"), bars).transform(trades), bars
+    signals = decide_forecasts(read_input(spark, input_dir, "forecasts"), bars, atr())
+    return signals.transform(trades), bars
 
 
 def quarantine_feature_inputs(input_dir: str, output: OutputFolder) -> None:

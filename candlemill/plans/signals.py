@@ -9,6 +9,7 @@ from candlemill import publishing
 from candlemill.functions.decisions import is_trade
 from candlemill.operators import alerts, signal_log
 from candlemill.operators.bars import newest_bars
+from candlemill.operators.indicators import atr
 from candlemill.operators.orders import order_legs, size_orders
 from candlemill.operators.signals import strongest, trades
 from candlemill.plans.common import load_signals, load_trades
@@ -26,9 +27,9 @@ def signal_decisions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def setup_zones(spark: SparkSession, input_dir: str) -> DataFrame:
     """The pullback entry, take-profit, stop-loss and claimed win chance of every trade signal."""
-    signals = load_signals(spark, input_dir)
+    trades, _ = load_trades(spark, input_dir)
     levels = ["entry_price", "take_profit", "stop_loss", "win_prob"]
-    return trades(signals).select(*BAR_KEY, "prediction", "close_price", "atr_14", *levels)
+    return trades.rows().select(*BAR_KEY, "prediction", "close_price", "atr_14", *levels)
 
 
 def strongest_signals(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -107,9 +108,9 @@ def signal_publish(
 
 
 def _newest_signals(spark: SparkSession, input_dir: str) -> DataFrame:
-    return newest_bars(load_signals(spark, input_dir), 1)
+    return newest_bars(load_signals(spark, input_dir, atr()), 1)
 
 
 def _sized_trades(spark: SparkSession, input_dir: str) -> DataFrame:
-    signals, _ = load_trades(spark, input_dir)
-    return size_orders(signals, read_input(spark, input_dir, "markets"))
+    trades, _ = load_trades(spark, input_dir)
+    return size_orders(trades, read_input(spark, input_dir, "markets"))
