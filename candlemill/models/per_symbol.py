@@ -5,6 +5,8 @@ block of rows gets a distributed fit of its own.
 """
 
 import hashlib
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from candlemill.execution import scatter, ship_with_tasks
+from candlemill.execution import concurrently, scatter, ship_with_tasks
 from candlemill.models.boosting import BoostedTrees, Examples
 from candlemill.models.direction import DirectionModel, ModelStore
 from candlemill.models.settings import BoostingSettings
@@ -25,6 +27,7 @@ from candlemill.sources.tables import OutputFolder
 
 ship_with_tasks(__name__)
 
+_MARKETS_PER_WAVE = 64
 _IDENTITY = [*BAR_KEY, "split", "target"]
 _SCORES = "symbol string, ts timestamp, split string, target int, p_up double"
 _MODELS = pa.schema(
@@ -66,16 +69,22 @@ def _large_markets(
 ) -> DataFrame:
     spark = rows.sparkSession
     scores = OutputFolder(spark).table("scores", schema=_SCORES)
-    unscored = rows.select(*_IDENTITY, F.lit(None).cast("double").alias("p_up"))
-    for (symbol,) in rows.select("symbol").distinct().toLocalIterator():
+
+    def fit_market(number: int, symbol: str) -> None:
         is_own = F.col("symbol") == symbol
         examples = Examples.of(rows.where(is_own & is_train()))
-        if not examples.has_both_classes:
-            scores.append(unscored.where(is_own))
-            continue
-        trees = BoostedTrees.fit(examples, settings)
-        large_market_store(output, symbol).save(DirectionModel(trees, scaler.where(is_own)))
-        scores.append(trees.score(rows.where(is_own)).select(*_IDENTITY, "p_up"))
+        if examples.has_both_classes:
+            trees = BoostedTrees.fit(examples, settings)
+            large_market_store(output, symbol).save(DirectionModel(trees, scaler.where(is_own)))
+            scored = trees.score(rows.where(is_own))
+        else:
+            scored = rows.where(is_own).withColumn("p_up", F.lit(None).cast("double"))
+        scores.append(scored.select(*_IDENTITY, "p_up"), number)
+
+    markets = enumerate(rows.select("symbol").distinct().toLocalIterator())
+    fits = (partial(fit_market, number, market.symbol) for number, market in markets)
+    while wave := list(islice(fits, _MARKETS_PER_WAVE)):
+        concurrently(spark, *wave)
     return scores.read()
 
 

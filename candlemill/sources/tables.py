@@ -2,8 +2,8 @@
 
 Every write goes to a new numbered folder, and counts once Spark has put its ``_SUCCESS`` marker
 there. Nothing is renamed, overwritten or deleted, so this also holds on object stores. A write
-whose number is already there is skipped, which makes reruns and replayed batches harmless. Each
-table takes one writer at a time.
+whose number is already there is skipped, which makes reruns and replayed batches harmless. Only
+one job at a time may write to a table.
 """
 
 import re
@@ -101,7 +101,8 @@ class Table(VersionedFolder):
         super().__init__(spark, path)
         self.key = list(key)
         self.schema = StructType.fromDDL(schema) if schema else None
-        self._known_schemas: dict[str, StructType] = {}
+        # Knowing what it wrote spares reads a job that infers the schema.
+        self._schema_by_kind: dict[str, StructType] = {}
 
     def start_as(self, content: Callable[[], DataFrame]) -> None:
         """Write the table's first content as version 0, unless an earlier run has begun it."""
@@ -166,16 +167,16 @@ class Table(VersionedFolder):
 
         It takes no number of its own, so a stream that numbers its writes can carry on.
         """
-        newest = self.versions()[-1].number
+        newest = self._folders()[-1].number
         self._save(parquet_writer(self.read(before=newest + 1)), "merged", newest)
 
     def _write_rows(self, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
         version = self.write(parquet_writer(rows), kind, number)
-        self._known_schemas[version.path] = rows.schema
+        self._schema_by_kind[kind] = rows.schema
         return self._read_versions([version])
 
     def _read_versions(self, versions: Sequence[Version]) -> DataFrame:
-        schema = self._known_schemas.get(versions[-1].path)
+        schema = self._schema_by_kind.get(versions[-1].kind)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*(version.path for version in versions))
 

@@ -207,14 +207,16 @@ def test_a_market_gets_the_same_model_without_the_others(spark, odd_training):
     )
 
 
-def test_a_large_market_gets_a_distributed_fit(spark, odd_dir):
+def test_large_markets_get_a_distributed_fit_each(spark, odd_dir):
     output = OutputFolder(spark)
-    with blocks_of(spark, 500):
+    with blocks_of(spark, 200):
         rows = models.per_symbol_models(spark, odd_dir, output.root, settings=FEW_TREES)
     identity = ["symbol", "ts", "split", "target"]
     assert_same_rows(rows.select(identity), defined("training_set_build", odd_dir).select(identity))
     assert auc(as_pandas(rows.where("symbol = 'BUSY/USD' AND split = 'train'"))) > 0.7
-    assert large_market_store(output, "BUSY/USD").load().trees.stages
+    for symbol in ("BUSY/USD", "雲/USD"):
+        saved = large_market_store(output, symbol).load()
+        assert saved.trees.stages and rows_of(saved.scaler, "symbol") == [(symbol,)]
 
 
 def test_the_baseline_reaches_the_exact_optimum(spark, odd_dir):
