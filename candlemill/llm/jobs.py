@@ -5,17 +5,30 @@ import os
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm.bpe import decode, encode
+from candlemill.llm.decontamination import contamination_report
+from candlemill.llm.extraction import extract_main_text
+from candlemill.llm.jaccard_join import similarity_classes
+from candlemill.llm.language import fit_language_model, identify_languages
 from candlemill.llm.line_dedup import remove_repeated_lines
+from candlemill.llm.neighbours import build_index, search
+from candlemill.llm.quality import fit_quality_model, grade_quality
 from candlemill.llm.tables import over_all_cores, read_table
 from candlemill.llm.tasks import piecewise
 from candlemill.llm.token_counts import count_tokens
+from candlemill.llm.toxicity import fit_toxicity_model, score_toxicity
 from candlemill.llm.vocabulary import Vocabulary, read_vocabulary
 
 
+def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which benchmark items every document holds, as written or with other values, and where."""
+    benchmark = read_table(spark, input_dir, "benchmark")
+    return contamination_report(_documents(spark, input_dir), benchmark)
+
+
 def token_counts(
     spark: SparkSession, input_dir: str, tokenizer_file: str | None = None, limit: int = 1024
 ) -> DataFrame:
@@ -39,12 +52,62 @@ def bpe_round_trip(
     )
 
 
+def quality_grades(spark: SparkSession, input_dir: str, min_grade: float = 1) -> DataFrame:
+    """Grade every document, and keep those that more likely than not reach ``min_grade``."""
+    docs = _documents(spark, input_dir)
+    model = fit_quality_model(docs, _training_labels(spark, input_dir), "quality")
+    keep = (F.col("tail_probability") >= 0.5).alias("keep")
+    graded = grade_quality(docs, model, min_grade)
+    return graded.select("doc_id", held_out(), "expected_grade", "tail_probability", keep)
+
+
 def line_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document without the runs of three lines that the corpus already had."""
     cleaned = remove_repeated_lines(read_table(spark, input_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_removed_lines")
 
 
+def language_id(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's main language and mixture, learned from the documents not held out."""
+    docs = _documents(spark, input_dir)
+    identified = identify_languages(docs, fit_language_model(docs.where(~held_out())))
+    score = F.col("lang_score").alias("score")
+    return identified.select("doc_id", held_out(), "lang_pred", score, "mixture")
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, learned from the labels not held out."""
+    docs = _documents(spark, input_dir)
+    scored = score_toxicity(docs, fit_toxicity_model(docs, _training_labels(spark, input_dir)))
+    predicted = (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(), F.col("toxicity").alias("score"), predicted)
+
+
+def jaccard_classes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's class of near copies, and how many documents are at least 80% like it."""
+    return similarity_classes(_documents(spark, input_dir))
+
+
+def nearest_neighbours(
+    spark: SparkSession, input_dir: str, query_step: int = 50, k: int = 5
+) -> DataFrame:
+    """The ``k`` nearest of all vectors, for each vector whose id is divisible by ``query_step``."""
+    vectors = read_table(spark, input_dir, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % query_step == 0), k)
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in code points."""
+    pages = extract_main_text(over_all_cores(read_table(spark, input_dir, "pages")))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def held_out() -> Column:
+    """True for the fifth of the ids, and for null ids, that these jobs never learn from."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    return F.coalesce(fold == 0, F.lit(True)).alias("held_out")
+
+
 def load_vocabulary(tokenizer_file: str | None = None) -> Vocabulary:
     """Read a tokenizer file; by default ``byte_bpe_50k.json`` in the folder ``$TOKENIZER_DIR``."""
     return read_vocabulary(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -54,6 +117,10 @@ def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return over_all_cores(read_table(spark, input_dir, "documents"))
 
 
+def _training_labels(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_table(spark, input_dir, "labels").where(~held_out())
+
+
 def _id_digests(lists: pa.Array) -> pa.Array:
     """SHA-256 of each list of ids as little-endian unsigned 32-bit integers."""
     packed = (ids.values.to_numpy().astype("<u4").tobytes() for ids in lists)
