@@ -1,18 +1,30 @@
-"""The command line: ``python -m candlemill JOB --input DIR [--output DIR] [--run-time TIME]``."""
+"""The command line: ``python -m candlemill JOB --input DIR [--output DIR] [--gate 0.6] ...``."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import datetime, timezone
 
 from candlemill.plans.catalog import all_jobs
+from candlemill.rules import TradingRules
 from candlemill.session import build_session
 
+_FOLDERS = {
+    "input": "the input tables",
+    "history": "the markets' history CSV files",
+    "log": "the markets' log CSV files, or an earlier run's log_export",
+    "output": "the job's own tables",
+}
+_RULES = asdict(TradingRules())
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
     options = vars(_parser().parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir", None)
+    if rules := {name: options.pop(name) for name in _RULES if name in options}:
+        options["rules"] = TradingRules(**rules)
     result = job(build_session(), **options)
     if result_dir:
         result.write.parquet(result_dir)
@@ -29,11 +41,15 @@ def _parser() -> argparse.ArgumentParser:
             name, help=summary, description=job.__doc__, argument_default=argparse.SUPPRESS
         )
         command.set_defaults(job=job)
-        command.add_argument("--input", dest="input_dir", required=True, help="the input tables")
         command.add_argument("--result", dest="result_dir", help="a new folder for the result")
         parameters = inspect.signature(job).parameters
-        if "output_dir" in parameters:
-            command.add_argument("--output", dest="output_dir", help="the job's own tables")
+        for folder, about in _FOLDERS.items():
+            if parameter := parameters.get(f"{folder}_dir"):
+                needed = parameter.default is parameter.empty
+                command.add_argument(f"--{folder}", dest=parameter.name, required=needed, help=about)
+        for rule, default in _RULES.items() if "rules" in parameters else ():
+            kind = int if rule == "horizon" else float
+            command.add_argument(f"--{rule.replace('_', '-')}", type=kind, help=f"default: {default}")
         if "run_time" in parameters:
             command.add_argument(
                 "--run-time",

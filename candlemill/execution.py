@@ -1,7 +1,6 @@
 """Helpers for running plans: cutting lineage, checked broadcasts and concurrent actions."""
 
 import sys
-import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from candlemill.settings import broadcast_rows
+from candlemill.settings import LOCAL_DIR, broadcast_rows, setting
 
 _MAX_CONCURRENT_ACTIONS = 8
 _TASKS_PER_CORE = 3
@@ -23,14 +22,14 @@ _TASKS_PER_CORE = 3
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may do without, if ``spark.candlemill.localDir`` names a folder instead.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = setting(spark, LOCAL_DIR)
     if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="candlemill-")
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

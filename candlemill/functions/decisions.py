@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import nearly_equal
+from candlemill.rules import TradingRules, exact
 
 # The values of ``prediction``, and their names in the signal log.
 LONG, SHORT, NO_TRADE = 1, 0, -1
@@ -15,11 +16,8 @@ SELL = "SHORT (SELL)"
 VETOED = "NO TRADE (TREND FILTER)"
 UNSURE = "NO TRADE (CONFIDENCE TOO LOW)"
 
-# The confidence that a trade needs, its exits as multiples of the close, its pullback entry in
-# average true ranges, and the fixed share of the confidence that alerts claim as the win chance.
-THRESHOLD = 0.56
-TAKE_PROFIT = {LONG: 1.01, SHORT: 0.99}
-STOP_LOSS = {LONG: 0.995, SHORT: 1.005}
+# A trade's pullback entry in average true ranges, and the fixed share of the confidence that alerts
+# claim as the win chance.
 PULLBACK = {LONG: -0.5, SHORT: 0.5}
 WIN_SHARE = 0.85
 
@@ -41,7 +39,7 @@ def trend_side() -> Column:
     return F.when(is_level, "level").when(close > line, "above").otherwise("below")
 
 
-def decision(side: Column, threshold: Column | float = THRESHOLD) -> dict[str, Column]:
+def decision(side: Column, threshold: Column | float) -> dict[str, Column]:
     """``prediction``, ``confidence`` and ``direction``, from ``p_up``, ``p_down`` and the trend.
 
     A probability that reaches ``threshold`` proposes a trade, a rise being looked at first. A
@@ -61,17 +59,20 @@ def decision(side: Column, threshold: Column | float = THRESHOLD) -> dict[str, C
     }
 
 
-def zones() -> dict[str, Column]:
+def zones(rules: TradingRules) -> dict[str, Column]:
     """A trade's pullback entry, exits and claimed win chance; all null without a trade."""
 
     def for_trade(values: dict[int, float]) -> Column:
         return F.when(is_long(), values[LONG]).when(is_trade(), values[SHORT])
 
+    def mirrored(factor: float) -> Column:
+        return for_trade({LONG: factor, SHORT: float(2 - exact(factor))})
+
     close = F.col("close_price")
     return {
         "entry_price": close + F.col("atr_14") * for_trade(PULLBACK),
-        "take_profit": close * for_trade(TAKE_PROFIT),
-        "stop_loss": close * for_trade(STOP_LOSS),
+        "take_profit": close * mirrored(rules.take_profit),
+        "stop_loss": close * mirrored(rules.stop),
         "win_prob": F.when(is_trade(), F.col("confidence") * WIN_SHARE),
     }
 

@@ -56,4 +56,16 @@ def fixed_point(value: Column, places: int) -> Column:
 
     ``format_string`` would go by the shortest decimal form, and print 2.675 as 2.68.
     """
-    return F.replace(F.format_number(value, places), F.lit(","))
+
+    def printed(number: Column) -> Column:
+        return F.replace(F.format_number(number, places), F.lit(","))
+
+    # Only 17 digits are ever printed, so the last ones of a large number are rounded on their own.
+    rest = value % 2
+    in_parts = (value - rest).try_cast("long") + printed(rest).try_cast(f"decimal(18,{places})")
+    return F.when(F.abs(value).between(1e12, 9e18), in_parts.cast("string")).otherwise(printed(value))
+
+
+def percent(share: Column) -> Column:
+    """A share as a percentage with one decimal, as both alerts and the log show it."""
+    return F.format_number(share * 100, 1)

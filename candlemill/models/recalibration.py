@@ -72,5 +72,5 @@ def _newton(points: np.ndarray, weights: np.ndarray, observed: np.ndarray) -> np
             step /= 2
         line = line - step
         if np.abs(step).max() < 1e-11:
-            break
-    return line
+            return line
+    raise ArithmeticError(f"the recalibration didn't converge in {_MAX_STEPS} steps")

@@ -65,11 +65,15 @@ def stored_columns() -> list[str]:
     return list(dict.fromkeys([*BAR, *INDICATORS, *state_columns(*feature_indicators())]))
 
 
+def context_columns() -> list[str]:
+    """The columns of a stored row that later features depend on."""
+    return [*BAR, *state_columns(*feature_indicators())]
+
+
 def feature_context(stored: DataFrame) -> DataFrame:
     """The last rows of each symbol: all of its history that later features depend on."""
-    indicators = feature_indicators()
-    needed = stored.select(*BAR, *state_columns(*indicators))
-    return newest_bars(needed, context_rows(*indicators)).drop("recency")
+    needed = stored.select(*context_columns())
+    return newest_bars(needed, context_rows(*feature_indicators())).drop("recency")
 
 
 def continue_features(context: DataFrame, new_bars: Keyed, macro: DataFrame) -> DataFrame:

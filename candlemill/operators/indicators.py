@@ -16,12 +16,9 @@ from candlemill.functions.numbers import relative_change
 from candlemill.functions.times import hour_of_day
 from candlemill.operators.series import Running, Series, WindowColumns
 from candlemill.operators.smoothing import Average, prior
+from candlemill.rules import TradingRules
 from candlemill.schemas import POSITION
 
-# A bar is labelled "up" if the close is over 0.1% higher six bars later.
-LABEL_HORIZON = 6
-LABEL_RISE = 1.001
-
 # Marks rows that an earlier run computed, and that only lead up to the new rows.
 IS_CONTEXT = "_is_context"
 
@@ -204,7 +201,9 @@ def forward_fill(name: str, source: str, default: float = 0.0) -> Indicator:
     )
 
 
-def forward_label(horizon: int = LABEL_HORIZON, rise: float = LABEL_RISE) -> Indicator:
+def forward_label(
+    horizon: int = TradingRules.horizon, rise: float = TradingRules.rise
+) -> Indicator:
     """The time and close ``horizon`` bars later, and ``target``: 1 for a rise, else 0.
 
     An unknown future also gives 0; such rows have a null ``future_close``.

@@ -8,11 +8,10 @@ from candlemill.functions.decisions import is_long, probability_bin
 from candlemill.functions.numbers import nearly_equal
 from candlemill.functions.validity import accepted, tick_rules
 from candlemill.operators.first_touch import first_touch
-from candlemill.operators.indicators import LABEL_HORIZON
 from candlemill.operators.keyed import Keyed
-from candlemill.operators.orders import NOTIONAL
 from candlemill.operators.series import Running, Series
 from candlemill.operators.ticks import tick_series
+from candlemill.rules import TradingRules
 from candlemill.schemas import BAR_KEY, POSITION
 
 _TRADE = (*BAR_KEY, POSITION, "prediction", "confidence", "win_prob", "take_profit", "stop_loss")
@@ -56,7 +55,9 @@ def settle_on_ticks(trades: Keyed, ticks: DataFrame) -> DataFrame:
     )
 
 
-def pullback_fills(trades: DataFrame, bars: Series, horizon: int = LABEL_HORIZON) -> DataFrame:
+def pullback_fills(
+    trades: DataFrame, bars: Series, horizon: int = TradingRules.horizon
+) -> DataFrame:
     """Whether one of the next ``horizon`` bars reaches each trade's pullback entry."""
     signal = [*BAR_KEY, "prediction", "entry_price"]
     waits = (
@@ -122,7 +123,7 @@ def open_exposure(positions: DataFrame) -> DataFrame:
         "closed_count",
         "open_positions",
         "open_symbols",
-        (F.col("open_positions") * NOTIONAL).alias("nominal_exposure"),
+        (F.col("open_positions") * TradingRules.trade_size).alias("nominal_exposure"),
     )
 
 

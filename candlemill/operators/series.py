@@ -28,10 +28,11 @@ from candlemill.operators.smoothing import (
     block_ends,
     link_blocks,
     prior,
+    read_ahead,
     smooth,
 )
 from candlemill.schemas import BLOCK, POSITION
-from candlemill.settings import BLOCK_ROWS, block_rows
+from candlemill.settings import BLOCK_ROWS, block_rows, read_ahead_bytes
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
@@ -217,11 +218,12 @@ class Series:
     ) -> DataFrame:
         added = [StructField(average.name, DoubleType()) for average in averages]
         schema = StructType([*(rows.schema[name] for name in kept), *added]).toNullable()
+        limit = read_ahead_bytes(rows.sparkSession)
         # The window also makes Spark bring each block's rows together.
         return (
             rows.withColumn(OPENS_BLOCK, F.lag(POSITION).over(self._window(rows)).isNull())
             .sortWithinPartitions(*self._partition(rows), *self.order)
-            .mapInArrow(lambda batches: kernel(batches, averages, kept), schema)
+            .mapInArrow(lambda batches: kernel(read_ahead(batches, limit), averages, kept), schema)
         )
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.execution import checkpoint
-from candlemill.functions.decisions import THRESHOLD, decision, is_trade, trend_side, zones
+from candlemill.functions.decisions import decision, is_trade, trend_side, zones
 from candlemill.functions.times import floor_hours
 from candlemill.functions.validity import accepted, forecast_rules
 from candlemill.operators.indicators import Indicator, add_indicators, ema, forward_label
 from candlemill.operators.keyed import Keyed, latest_per, top_per
 from candlemill.operators.series import Series
+from candlemill.rules import TradingRules
 from candlemill.schemas import BAR_KEY
 
 
@@ -33,19 +34,22 @@ def judged_forecasts(forecasts: DataFrame, bars: Series, *indicators: Indicator)
     return matched.where(F.col("future_close").isNotNull())
 
 
-def decide(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def decide(scored: DataFrame, threshold: float = TradingRules.gate) -> DataFrame:
     """Decide rows that have ``p_up``, ``p_down``, ``close_price`` and ``ema_200``."""
     return scored.withColumns(decision(trend_side(), threshold))
 
 
-def decide_forecasts(forecasts: DataFrame, bars: Series, *extra: Indicator) -> Keyed:
+def decide_forecasts(
+    forecasts: DataFrame, bars: Series, rules: TradingRules, *extra: Indicator
+) -> Keyed:
     """A signal for every forecast that matches a bar, with any ``extra`` indicators of the bar."""
-    return forecast_bars(forecasts, bars, [ema(200), *extra]).transform(decide)
+    scored = forecast_bars(forecasts, bars, [ema(200), *extra])
+    return scored.transform(lambda rows: decide(rows, rules.gate))
 
 
-def trades(signals: DataFrame) -> DataFrame:
+def trades(signals: DataFrame, rules: TradingRules = TradingRules()) -> DataFrame:
     """The longs and shorts among signals with ``atr_14``, with their levels and win chance."""
-    return signals.where(is_trade()).withColumns(zones())
+    return signals.where(is_trade()).withColumns(zones(rules))
 
 
 def strongest(signals: DataFrame, places: int = 3) -> DataFrame:

@@ -20,8 +20,6 @@ ship_with_tasks(__name__)
 # Marks the first row of a block, or of a series that is a single block.
 OPENS_BLOCK = "_opens_block"
 
-_READ_AHEAD_BYTES = 256 << 20
-
 
 @dataclass(frozen=True)
 class Average:
@@ -52,7 +50,7 @@ def smooth(
     batches: Iterable[pa.RecordBatch], averages: Sequence[Average], keep: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     """The ``keep`` columns and the averages of every row, for rows sorted into blocks."""
-    for rows in _whole_blocks(_read_ahead(batches)):
+    for rows in _whole_blocks(batches):
         yield from _with_averages(rows, averages, keep).to_batches()
 
 
@@ -89,8 +87,8 @@ def _decay_per_row(averages: Sequence[Average]) -> np.ndarray:
     return decay
 
 
-def _read_ahead(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take in a bounded stretch of batches before answering any of them.
+def read_ahead(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Take in ``limit`` bytes of batches before answering any of them.
 
     Otherwise the socket to the JVM stays full in both directions, and a loopback TCP connection
     that drops a packet in that state can stall for good.
@@ -99,7 +97,7 @@ def _read_ahead(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
-        if size >= _READ_AHEAD_BYTES:
+        if size >= limit:
             yield from held
             held, size = [], 0
     yield from held

@@ -21,6 +21,7 @@ from candlemill.operators.indicators import (
 )
 from candlemill.operators.keyed import Keyed
 from candlemill.operators.series import Running, Series
+from candlemill.rules import TradingRules
 from candlemill.schemas import BAR_KEY, FEATURES, INDICATORS, POSITION, SIGNAL_PRICES
 
 TRAIN_SHARE = 0.85
@@ -40,9 +41,10 @@ class TrainingSet:
     scaler: DataFrame
 
     @classmethod
-    def build(cls, bars: Series, macro: DataFrame) -> TrainingSet:
+    def build(cls, bars: Series, macro: DataFrame, rules: TradingRules) -> TrainingSet:
         """Compute the features once, store them, and fit the scaler."""
-        labelled = add_features(bars, macro, forward_label(), newest_marker()).keep(
+        label = forward_label(rules.horizon, rules.rise)
+        labelled = add_features(bars, macro, label, newest_marker()).keep(
             *SIGNAL_PRICES, *INDICATORS, "future_ts", "target", "is_newest"
         )
         split = split_by_time(labelled.settled(), is_complete()).materialized()
@@ -57,6 +59,12 @@ class TrainingSet:
         rows = standardize(self.complete(), self.scaler)
         return rows.select(*BAR_KEY, "split", *FEATURES, "target")
 
+    def overflows(self) -> DataFrame:
+        """The bars that have features too large to be scaled, with the names of those."""
+        names = F.array_compact(F.array(*(F.when(_overflows(name), name) for name in FEATURES)))
+        rows = self.bars.join(self.scaler).rows().select(*BAR_KEY, names.alias("features"))
+        return rows.where(F.size("features") > 0)
+
 
 def is_train() -> Column:
     """Whether a row is on the training side of the split."""
@@ -134,14 +142,10 @@ def standardize(rows: Keyed, scaler: DataFrame) -> DataFrame:
     """Scale the features by their symbol's statistics, and add its ``train_end``.
 
     Symbols without statistics are left out. A value that overflows becomes 0, the mean, so that
-    one market's absurd prices can't stop the fit for all the others.
+    one market's absurd prices can't stop the fit for all the others; a fit lists such rows.
     """
-
-    def scaled(name: str) -> Column:
-        value = (F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_deviation")
-        return F.when(F.abs(value) >= math.inf, 0.0).otherwise(value)
-
-    joined = rows.join(scaler).rows().withColumns({name: scaled(name) for name in FEATURES})
+    scaled = {name: F.when(_overflows(name), 0.0).otherwise(_z_score(name)) for name in FEATURES}
+    joined = rows.join(scaler).rows().withColumns(scaled)
     return joined.select(*rows.small.columns, "train_end")
 
 
@@ -158,3 +162,11 @@ def scaler_by_feature(scaler: DataFrame) -> DataFrame:
         for index, name in enumerate(FEATURES)
     )
     return scaler.select("symbol", F.inline(F.array(*entries)))
+
+
+def _z_score(name: str) -> Column:
+    return (F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_deviation")
+
+
+def _overflows(name: str) -> Column:
+    return F.abs(_z_score(name)) >= math.inf

@@ -16,15 +16,16 @@ from candlemill.plans.common import (
     load_stitched,
     load_training_set,
 )
-from candlemill.settings import DEFAULT_RUN_TIME
+from candlemill.settings import time_of_run
 from candlemill.sources.inputs import read_input
 
 
 def bar_quality_report(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Count each market's invalid, replaced, late and implausible history rows."""
-    return quality.load_report(read_input(spark, input_dir, "bar_history"), run_time)
+    history = read_input(spark, input_dir, "bar_history")
+    return quality.load_report(history, time_of_run(spark, run_time))
 
 
 def bar_gap_report(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -33,11 +34,12 @@ def bar_gap_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def stitch_audit(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """What the stitch kept, replaced and lost, and which markets would signal from stale data."""
     history = read_input(spark, input_dir, "bar_history")
-    return stitch.audit(history, read_input(spark, input_dir, "candle_payloads"), run_time)
+    payloads = read_input(spark, input_dir, "candle_payloads")
+    return stitch.audit(history, payloads, time_of_run(spark, run_time))
 
 
 def candle_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -66,21 +68,21 @@ def trend_regimes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def macro_correlation(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """How often each market's bars meet a macro quote, and how their returns move together."""
     return macro.correlations(load_closes(spark, input_dir), load_macro(spark, input_dir, run_time))
 
 
 def feature_drift(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """How far each feature moves between a market's training period and its test period."""
     return profiles.feature_drift(load_training_set(spark, input_dir, run_time))
 
 
 def feature_correlations(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Correlate the features with each other and the label, to find redundant and useless ones."""
     scaled = load_training_set(spark, input_dir, run_time).scaled()
@@ -88,7 +90,7 @@ def feature_correlations(
 
 
 def approx_feature_quantiles(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """The distribution of every feature over all bars, to spot outliers and broken inputs."""
     features = add_features(*load_feature_inputs(spark, input_dir, run_time))

@@ -1,19 +1,47 @@
 """Jobs that judge forecasts and signals by what prices did afterwards."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.models.recalibration import recalibrate
-from candlemill.operators import evaluation, outcomes
+from candlemill.operators import evaluation, outcomes, paper_trading
+from candlemill.operators.bars import clean_bars
 from candlemill.operators.chains import non_overlapping
 from candlemill.operators.indicators import Indicator, ema
 from candlemill.operators.orders import size_orders
+from candlemill.operators.series import Series
 from candlemill.operators.signal_log import forward_test
 from candlemill.operators.signals import judged_forecasts
-from candlemill.plans.common import load_closes, load_trades
-from candlemill.schemas import BAR_KEY
+from candlemill.plans.common import load_bars, load_closes, load_trades
+from candlemill.rules import TradingRules
+from candlemill.schemas import BAR_KEY, SIGNAL_PRICES
 from candlemill.sources.inputs import read_input
 
+# The settings that a backtest compares unless it is given others.
+STRATEGIES = {
+    "default": TradingRules(),
+    "quick": TradingRules(0.52, 50, horizon=3, rise=1.0005, take_profit=1.005, stop=0.9975),
+    "patient": TradingRules(0.6, 1000, horizon=24, rise=1.005, take_profit=1.04, stop=0.98),
+}
+
+
+def strategy_backtest(
+    spark: SparkSession, input_dir: str, settings: Mapping[str, TradingRules] = STRATEGIES
+) -> DataFrame:
+    """Each market's trades and profit, without fees, under several settings of the rules."""
+    return paper_trading.profit_by_market(*_orders_and_bars(spark, input_dir, settings))
+
+
+def paper_equity_curve(
+    spark: SparkSession, input_dir: str, rules: TradingRules = TradingRules()
+) -> DataFrame:
+    """Each quote asset's money tied up, open and realized profit and drawdown, day by day."""
+    trades = paper_trading.settled_trades(*_orders_and_bars(spark, input_dir, {"": rules}))
+    closes = clean_bars(read_input(spark, input_dir, "bar_history"), ["close_price"])
+    return paper_trading.equity_curve(trades, closes)
+
 
 def bracket_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether later bars first reach each trade signal's take-profit or its stop-loss."""
@@ -85,3 +113,11 @@ def threshold_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
 def _judged(spark: SparkSession, input_dir: str, *indicators: Indicator) -> DataFrame:
     forecasts = read_input(spark, input_dir, "forecasts")
     return judged_forecasts(forecasts, load_closes(spark, input_dir), *indicators)
+
+
+def _orders_and_bars(
+    spark: SparkSession, input_dir: str, settings: Mapping[str, TradingRules]
+) -> tuple[DataFrame, Series]:
+    forecasts, markets = (read_input(spark, input_dir, name) for name in ("forecasts", "markets"))
+    bars = load_bars(spark, input_dir, SIGNAL_PRICES)
+    return paper_trading.orders_by_setting(forecasts, bars, markets, settings), bars

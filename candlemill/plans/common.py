@@ -5,10 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.execution import concurrently
-from candlemill.functions.validity import bar_rules, rejected
-from candlemill.models.direction import DirectionModel, ModelStore
-from candlemill.models.settings import BoostingSettings
+from candlemill.execution import checkpoint, concurrently
 from candlemill.operators.bars import bar_series
 from candlemill.operators.features import add_features
 from candlemill.operators.indicators import Indicator, atr, newest_marker
@@ -18,8 +15,11 @@ from candlemill.operators.series import Series
 from candlemill.operators.signals import decide_forecasts, trades
 from candlemill.operators.stitch import stitched_series
 from candlemill.operators.training import TrainingSet
+from candlemill.rules import TradingRules
 from candlemill.schemas import INDICATORS, OHLCV, SIGNAL_PRICES
+from candlemill.settings import time_of_run
 from candlemill.sources.candles import failed_fetches, newest_fetches, rejected_candles
+from candlemill.sources.history_csv import history_bars, parse_history_files, rejected_lines
 from candlemill.sources.inputs import read_input
 from candlemill.sources.quotes import macro_quotes, rejected_quotes
 from candlemill.sources.tables import OutputFolder
@@ -42,18 +42,18 @@ def load_stitched(spark: SparkSession, input_dir: str, values: Sequence[str] = O
     return stitched_series(history, payloads, values)
 
 
-def load_quotes(spark: SparkSession, input_dir: str, run_time: datetime) -> DataFrame:
+def load_quotes(spark: SparkSession, input_dir: str, run_time: datetime | None) -> DataFrame:
     """The macro quotes that a run at ``run_time`` uses."""
-    return macro_quotes(read_input(spark, input_dir, "macro_quotes"), run_time)
+    return macro_quotes(read_input(spark, input_dir, "macro_quotes"), time_of_run(spark, run_time))
 
 
-def load_macro(spark: SparkSession, input_dir: str, run_time: datetime) -> DataFrame:
+def load_macro(spark: SparkSession, input_dir: str, run_time: datetime | None) -> DataFrame:
     """The lookup of macro returns by time."""
     return returns_by_time(load_quotes(spark, input_dir, run_time))
 
 
 def load_feature_inputs(
-    spark: SparkSession, input_dir: str, run_time: datetime
+    spark: SparkSession, input_dir: str, run_time: datetime | None
 ) -> tuple[Series, DataFrame]:
     """The stitched series and the macro lookup, prepared side by side."""
     return concurrently(
@@ -63,48 +63,53 @@ def load_feature_inputs(
     )
 
 
-def load_training_set(spark: SparkSession, input_dir: str, run_time: datetime) -> TrainingSet:
+def load_training_set(
+    spark: SparkSession,
+    input_dir: str,
+    run_time: datetime | None,
+    rules: TradingRules = TradingRules(),
+) -> TrainingSet:
     """The labelled and split features of the stitched series, and their scaler."""
-    return TrainingSet.build(*load_feature_inputs(spark, input_dir, run_time))
+    return TrainingSet.build(*load_feature_inputs(spark, input_dir, run_time), rules)
 
 
-def load_features(spark: SparkSession, input_dir: str, run_time: datetime) -> Keyed:
+def load_features(spark: SparkSession, input_dir: str, run_time: datetime | None) -> Keyed:
     """The unscaled features of the stitched series, in the model's order, ready to be scored."""
     features = add_features(*load_feature_inputs(spark, input_dir, run_time), newest_marker())
     return features.keep(*SIGNAL_PRICES, *INDICATORS, "is_newest").keyed()
 
 
-def load_signals(spark: SparkSession, input_dir: str, *extra: Indicator) -> DataFrame:
+def load_signals(
+    spark: SparkSession, input_dir: str, rules: TradingRules, *extra: Indicator
+) -> DataFrame:
     """The decisions on the delivered forecasts, with any ``extra`` indicators of their bars."""
     bars = load_bars(spark, input_dir, SIGNAL_PRICES)
-    return decide_forecasts(read_input(spark, input_dir, "forecasts"), bars, *extra).rows()
+    return decide_forecasts(read_input(spark, input_dir, "forecasts"), bars, rules, *extra).rows()
 
 
-def load_trades(spark: SparkSession, input_dir: str) -> tuple[Keyed, Series]:
+def load_trades(
+    spark: SparkSession, input_dir: str, rules: TradingRules = TradingRules()
+) -> tuple[Keyed, Series]:
     """The longs and shorts among those decisions, and the bars that they were made on."""
     bars = load_bars(spark, input_dir, SIGNAL_PRICES)
-    signals = decide_forecasts(read_input(spark, input_dir, "forecasts"), bars, atr())
-    return signals.transform(trades), bars
+    signals = decide_forecasts(read_input(spark, input_dir, "forecasts"), bars, rules, atr())
+    return signals.transform(lambda rows: trades(rows, rules)), bars
 
 
-def quarantine_feature_inputs(input_dir: str, output: OutputFolder) -> None:
-    """Write down the loads, newest fetches, candles and quotes that the features leave out."""
+def ingest_history_files(files: DataFrame, output: OutputFolder) -> DataFrame:
+    """Write the bars of whole history files and the lines that are unusable; return the bars."""
+    lines = checkpoint(parse_history_files(files))
+    return output.replace_tables(
+        history_bars=history_bars(lines), quarantined_lines=rejected_lines(lines)
+    )["history_bars"]
+
+
+def quarantine_live_inputs(input_dir: str, output: OutputFolder) -> None:
+    """Write down the newest fetches, candles and quotes that the features leave out."""
     spark = output.spark
-    newest = newest_fetches(read_input(spark, input_dir, "candle_payloads"))
+    newest = checkpoint(newest_fetches(read_input(spark, input_dir, "candle_payloads")))
     output.replace_tables(
-        quarantined_loads=rejected(read_input(spark, input_dir, "bar_history"), bar_rules()),
         quarantined_fetches=failed_fetches(newest),
         quarantined_candles=rejected_candles(newest),
         quarantined_quotes=rejected_quotes(read_input(spark, input_dir, "macro_quotes")),
     )
-
-
-def model_store(
-    output: OutputFolder, input_dir: str, run_time: datetime, settings: BoostingSettings
-) -> ModelStore:
-    """The saved models of ``output``; a first one is fitted and saved if there is none."""
-    store = ModelStore(output)
-    if store.is_empty():
-        training = load_training_set(output.spark, input_dir, run_time)
-        store.save(DirectionModel.fit(training, settings))
-    return store

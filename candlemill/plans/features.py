@@ -22,7 +22,6 @@ from candlemill.plans.common import (
     load_training_set,
 )
 from candlemill.schemas import BAR, BAR_KEY, FEATURES, INDICATORS, SIGNAL_PRICES
-from candlemill.settings import DEFAULT_RUN_TIME
 from candlemill.sources.candles import decode_candles, newest_fetches
 from candlemill.sources.inputs import read_input
 from candlemill.sources.tables import OutputFolder
@@ -32,7 +31,7 @@ def feature_table_build(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Write the 15 features, the ATR and the trend line of every stitched bar of every market.
 
@@ -47,7 +46,7 @@ def feature_table_increment(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Apply each market's newest fetch to the stored feature table, and return the changes.
 
@@ -77,7 +76,7 @@ def point_in_time_replay(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def feature_matrix(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Every complete bar's unscaled features as one array, with its label, for other learners."""
     labelled = add_features(*load_feature_inputs(spark, input_dir, run_time), forward_label())
@@ -91,7 +90,7 @@ def chrono_split_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def scaler_statistics(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Each market's mean and deviation of the 15 features, from its train rows only."""
     return scaler_by_feature(load_training_set(spark, input_dir, run_time).scaler)
@@ -101,7 +100,7 @@ def training_set_build(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Write the labelled, standardized train and test sets, and the scaler for later scoring."""
     training = load_training_set(spark, input_dir, run_time)

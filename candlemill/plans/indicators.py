@@ -14,7 +14,6 @@ from candlemill.operators.macro import filled_returns, join_as_of, join_exact
 from candlemill.operators.series import Series
 from candlemill.plans.common import load_bars, load_closes, load_macro, load_quotes
 from candlemill.schemas import BAR_KEY, OHLCV, SIGNAL_PRICES
-from candlemill.settings import DEFAULT_RUN_TIME
 from candlemill.sources.inputs import read_input
 
 
@@ -73,7 +72,7 @@ def hour_encoding(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def macro_join_fill(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """The macro returns at exactly each bar's time, carried forward through closed hours."""
     bars = join_exact(load_bars(spark, input_dir, ()), load_macro(spark, input_dir, run_time))
@@ -81,7 +80,7 @@ def macro_join_fill(
 
 
 def macro_asof_returns(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """The latest macro returns at or before each bar, so that half-past quotes aren't lost."""
     times = clean_bars(read_input(spark, input_dir, "bar_history"), values=())

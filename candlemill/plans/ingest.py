@@ -13,16 +13,20 @@ from candlemill.operators.indicators import add_indicators
 from candlemill.operators.macro import filled_returns, join_exact
 from candlemill.operators.signal_log import typed_entries
 from candlemill.operators.stitch import stitched_series
-from candlemill.plans.common import load_macro, load_stitched
+from candlemill.plans.common import (
+    ingest_history_files,
+    load_macro,
+    load_stitched,
+    quarantine_live_inputs,
+)
 from candlemill.schemas import BAR, BAR_KEY, POSITION
-from candlemill.settings import DEFAULT_RUN_TIME
+from candlemill.settings import time_of_run
 from candlemill.sources.candles import (
     decode_candles,
     failed_fetches,
     newest_fetches,
     rejected_candles,
 )
-from candlemill.sources.history_csv import history_bars, parse_history_files, rejected_lines
 from candlemill.sources.inputs import read_input
 from candlemill.sources.quotes import LOOKBACK_DAYS, MACRO_SERIES, macro_quotes, rejected_quotes
 from candlemill.sources.tables import OutputFolder
@@ -43,10 +47,8 @@ def history_csv_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read delivered history files, each by its own header, into one table of UTC bars."""
-    lines = checkpoint(parse_history_files(read_input(spark, input_dir, "history_files")))
-    return OutputFolder(spark, output_dir).replace_tables(
-        history_bars=history_bars(lines), quarantined_lines=rejected_lines(lines)
-    )["history_bars"]
+    files = read_input(spark, input_dir, "history_files")
+    return ingest_history_files(files, OutputFolder(spark, output_dir))
 
 
 def live_candle_ingest(
@@ -65,14 +67,14 @@ def macro_quote_ingest(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
     tickers: Sequence[str] = tuple(MACRO_SERIES),
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Write the flat UTC quotes of ``tickers`` for the days before ``run_time``."""
     raw = read_input(spark, input_dir, "macro_quotes")
     return OutputFolder(spark, output_dir).replace_tables(
-        macro_quotes=macro_quotes(raw, run_time, tickers, lookback_days),
+        macro_quotes=macro_quotes(raw, time_of_run(spark, run_time), tickers, lookback_days),
         quarantined_quotes=rejected_quotes(raw, tickers),
     )["macro_quotes"]
 
@@ -101,21 +103,16 @@ def market_data_refresh(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Join history files, the newest fetch and macro returns into one series per market."""
     output = OutputFolder(spark, output_dir)
     payloads = read_input(spark, input_dir, "candle_payloads")
-    newest = newest_fetches(payloads)
     history, macro, _ = concurrently(
         spark,
         lambda: history_csv_ingest(spark, input_dir, output.root),
         lambda: load_macro(spark, input_dir, run_time),
-        lambda: output.replace_tables(
-            quarantined_fetches=failed_fetches(newest),
-            quarantined_candles=rejected_candles(newest),
-            quarantined_quotes=rejected_quotes(read_input(spark, input_dir, "macro_quotes")),
-        ),
+        lambda: quarantine_live_inputs(input_dir, output),
     )
     stitched = stitched_series(history.withColumnRenamed("file_id", "load_id"), payloads)
     joined = add_indicators(join_exact(stitched, macro), *filled_returns()).rows()

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill import publishing
@@ -13,38 +13,49 @@ from candlemill.operators.indicators import atr
 from candlemill.operators.orders import order_legs, size_orders
 from candlemill.operators.signals import strongest, trades
 from candlemill.plans.common import load_signals, load_trades
-from candlemill.schemas import BAR_KEY, DECISION, LOG_FIELDS
-from candlemill.settings import DEFAULT_RUN_TIME
+from candlemill.rules import TradingRules
+from candlemill.schemas import BAR_KEY, DECISION, LOG_FIELDS, SIGNAL_KEY
+from candlemill.settings import time_of_run
 from candlemill.sources.inputs import read_input
 from candlemill.sources.tables import OutputFolder
 
 
-def signal_decisions(spark: SparkSession, input_dir: str) -> DataFrame:
+def signal_decisions(
+    spark: SparkSession, input_dir: str, rules: TradingRules = TradingRules()
+) -> DataFrame:
     """Turn every forecast into long, short or no trade, by a 56% gate and a trend veto."""
-    signals = load_signals(spark, input_dir)
+    signals = load_signals(spark, input_dir, rules)
     return signals.select(*BAR_KEY, "run_ts", "close_price", "ema_200", *DECISION)
 
 
-def setup_zones(spark: SparkSession, input_dir: str) -> DataFrame:
+def setup_zones(
+    spark: SparkSession, input_dir: str, rules: TradingRules = TradingRules()
+) -> DataFrame:
     """The pullback entry, take-profit, stop-loss and claimed win chance of every trade signal."""
-    trades, _ = load_trades(spark, input_dir)
+    trades, _ = load_trades(spark, input_dir, rules)
     levels = ["entry_price", "take_profit", "stop_loss", "win_prob"]
     return trades.rows().select(*BAR_KEY, "prediction", "close_price", "atr_14", *levels)
 
 
-def strongest_signals(spark: SparkSession, input_dir: str) -> DataFrame:
+def strongest_signals(
+    spark: SparkSession, input_dir: str, rules: TradingRules = TradingRules()
+) -> DataFrame:
     """The three most confident longs and shorts of every hour, across all markets."""
-    return strongest(load_signals(spark, input_dir))
+    return strongest(load_signals(spark, input_dir, rules))
 
 
-def order_intents(spark: SparkSession, input_dir: str) -> DataFrame:
+def order_intents(
+    spark: SparkSession, input_dir: str, rules: TradingRules = TradingRules()
+) -> DataFrame:
     """The order legs of every trade signal: 100 quote units at the market's precision."""
-    return order_legs(_sized_trades(spark, input_dir))
+    return order_legs(_sized_trades(spark, input_dir, rules), rules=rules)
 
 
-def log_records(spark: SparkSession, input_dir: str) -> DataFrame:
+def log_records(
+    spark: SparkSession, input_dir: str, rules: TradingRules = TradingRules()
+) -> DataFrame:
     """Every decision in the form of a signal-log entry."""
-    return signal_log.log_records(load_signals(spark, input_dir))
+    return signal_log.log_records(load_signals(spark, input_dir, rules))
 
 
 def chart_series(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -56,10 +67,13 @@ def chart_series(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def no_trade_alerts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    rules: TradingRules = TradingRules(),
 ) -> DataFrame:
     """Write the alert of every no-trade decision to an outbox, with the reason for staying out."""
-    signals = load_signals(spark, input_dir)
+    signals = load_signals(spark, input_dir, rules)
     outbox = signals.where(~is_trade()).select(
         *BAR_KEY,
         alerts.no_trade_status().alias("status"),
@@ -68,10 +82,15 @@ def no_trade_alerts(
     return OutputFolder(spark, output_dir).table("no_trade_outbox").replace(outbox)
 
 
-def trade_alerts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def trade_alerts(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    rules: TradingRules = TradingRules(),
+) -> DataFrame:
     """Write the alert of every trade signal to an outbox, with its levels and order status."""
-    outbox = _sized_trades(spark, input_dir).select(
-        *BAR_KEY, "order_status", alerts.trade_message().alias("message")
+    outbox = _sized_trades(spark, input_dir, rules).select(
+        *BAR_KEY, "order_status", alerts.trade_message(rules).alias("message")
     )
     return OutputFolder(spark, output_dir).table("trade_outbox").replace(outbox)
 
@@ -80,37 +99,43 @@ def signal_log_update(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
+    rules: TradingRules = TradingRules(),
 ) -> DataFrame:
     """Log each market's newest signal, and return the CSV export of its last 100 entries."""
-    output, run = OutputFolder(spark, output_dir), publishing.run_number(run_time)
-    signals = publishing.signals_of_run(output, run, lambda: _newest_signals(spark, input_dir))
-    earlier_log = read_input(spark, input_dir, "signal_log")
-    lines = publishing.update_log(output, run, signals, earlier_log)
-    is_last = F.col("line_no") == F.max("line_no").over(Window.partitionBy("symbol"))
-    is_new = is_last & F.col("run_ts").isNotNull()
-    marked = lines.join(signals.select("symbol", "run_ts"), "symbol", "left")
-    return marked.select("symbol", "line_no", *LOG_FIELDS, is_new.alias("is_new"))
+    output = OutputFolder(spark, output_dir)
+    signals = _stored_signals(output, input_dir, run_time, rules)
+    lines = publishing.update_log(output, signals, read_input(spark, input_dir, "signal_log"))
+    own = publishing.log_tail(output).read().join(signals, list(SIGNAL_KEY), "left_semi")
+    marked = lines.join(own.select("symbol", "line_no", "run_ts"), ["symbol", "line_no"], "left")
+    return marked.select("symbol", "line_no", *LOG_FIELDS, F.isnotnull("run_ts").alias("is_new"))
 
 
 def signal_publish(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
+    rules: TradingRules = TradingRules(),
 ) -> DataFrame:
     """Write the orders, log entry, chart and alert of each market's newest forecast."""
-    output, run = OutputFolder(spark, output_dir), publishing.run_number(run_time)
-    signals = publishing.signals_of_run(output, run, lambda: _newest_signals(spark, input_dir))
-    markets = read_input(spark, input_dir, "markets")
-    earlier_log = read_input(spark, input_dir, "signal_log")
-    return publishing.publish(output, run, signals, markets, earlier_log)
+    output = OutputFolder(spark, output_dir)
+    signals = _stored_signals(output, input_dir, run_time, rules)
+    markets, input_log = (read_input(spark, input_dir, name) for name in ("markets", "signal_log"))
+    return publishing.publish(output, signals, markets, input_log, rules)
 
 
-def _newest_signals(spark: SparkSession, input_dir: str) -> DataFrame:
-    return newest_bars(load_signals(spark, input_dir, atr()), 1)
+def _stored_signals(
+    output: OutputFolder, input_dir: str, run_time: datetime | None, rules: TradingRules
+) -> DataFrame:
+    """The run's decisions on each market's newest forecast."""
+    return publishing.signals_of_run(
+        output,
+        publishing.run_number(time_of_run(output.spark, run_time)),
+        lambda: newest_bars(load_signals(output.spark, input_dir, rules, atr()), 1),
+    )
 
 
-def _sized_trades(spark: SparkSession, input_dir: str) -> DataFrame:
-    trades, _ = load_trades(spark, input_dir)
-    return size_orders(trades, read_input(spark, input_dir, "markets"))
+def _sized_trades(spark: SparkSession, input_dir: str, rules: TradingRules) -> DataFrame:
+    trades, _ = load_trades(spark, input_dir, rules)
+    return size_orders(trades, read_input(spark, input_dir, "markets"), rules.trade_size)

@@ -8,12 +8,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.execution import concurrently
+from candlemill.models.direction import ModelStore
 from candlemill.models.settings import BoostingSettings
 from candlemill.operators.bars import clean_bars
-from candlemill.plans.common import load_bars, load_macro, model_store
+from candlemill.plans.common import load_bars, load_macro
+from candlemill.rules import TradingRules
 from candlemill.schemas import SIGNAL_PRICES
-from candlemill.settings import DEFAULT_RUN_TIME
 from candlemill.sources.inputs import read_input, stream_input
 from candlemill.sources.tables import OutputFolder
 from candlemill.streaming.batches import run_to_end
@@ -29,7 +29,7 @@ def stream_hourly_bars(
 ) -> DataFrame:
     """Build hourly candles from the trade stream, each once, after a two-hour wait."""
     job = HourlyBars(OutputFolder(spark, output_dir))
-    run_to_end(*job.start(stream_input(spark, input_dir, "ticks")))
+    run_to_end(job.start(stream_input(spark, input_dir, "ticks")))
     return job.read()
 
 
@@ -63,7 +63,7 @@ def stream_features(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Compute the features of each new bar as it is loaded, from a small state per market."""
     job = FeatureFeed(OutputFolder(spark, output_dir), load_macro(spark, input_dir, run_time))
@@ -75,27 +75,25 @@ def stream_tick_features(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
-    """Chain two streams: from raw trades to finished hourly candles, and on to their features."""
+    """Chain two stages: from raw trades to finished hourly candles, and on to their features."""
     output = OutputFolder(spark, output_dir)
-    candles = HourlyBars(output)
-    _, macro = concurrently(
-        spark,
-        lambda: run_to_end(*candles.start(stream_input(spark, input_dir, "ticks"))),
-        lambda: load_macro(spark, input_dir, run_time),
-    )
-    features = FeatureFeed(output, macro)
-    run_to_end(features.start_from_bars(candles.stream()))
+    features = FeatureFeed(output, load_macro(spark, input_dir, run_time))
+    ticks = stream_input(spark, input_dir, "ticks")
+    run_to_end(HourlyBars(output).start(ticks, then=features.apply_bars))
     return features.read()
 
 
 def stream_decision_log(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    rules: TradingRules = TradingRules(),
 ) -> DataFrame:
     """Decide each forecast as it arrives, and append it to a permanent log exactly once."""
     output = OutputFolder(spark, output_dir)
-    job = DecisionLog(output, lambda: load_bars(spark, input_dir, SIGNAL_PRICES))
+    job = DecisionLog(output, lambda: load_bars(spark, input_dir, SIGNAL_PRICES), rules)
     run_to_end(job.start(stream_input(spark, input_dir, "forecasts")))
     return job.read()
 
@@ -113,17 +111,14 @@ def stream_forecast_outcomes(
 def stream_signals(
     spark: SparkSession,
     input_dir: str,
-    output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
-    settings: BoostingSettings = BoostingSettings(),
+    output_dir: str,
+    run_time: datetime | None = None,
+    rules: TradingRules = TradingRules(),
 ) -> DataFrame:
-    """Score, decide and log every new bar with the model saved in ``output_dir``.
-
-    A model is fitted with ``settings`` and saved first only if the folder has none.
-    """
+    """Score, decide and log every new bar with the model saved in ``output_dir``."""
     output = OutputFolder(spark, output_dir)
-    model = model_store(output, input_dir, run_time, settings).load()
-    job = ScoredSignals(output, load_macro(spark, input_dir, run_time), model)
+    model = ModelStore(output).load()
+    job = ScoredSignals(output, load_macro(spark, input_dir, run_time), model, rules)
     run_to_end(job.start(stream_input(spark, input_dir, "bar_history")))
     return job.read()
 
@@ -133,13 +128,13 @@ def stream_refit_signals(
     input_dir: str,
     output_dir: str | None = None,
     settings: BoostingSettings = BoostingSettings(),
+    rules: TradingRules = TradingRules(),
 ) -> DataFrame:
     """As fetches arrive, stitch them, refit, swap the model in and publish the newest signals.
 
     Returns the signals of the last run, with the columns of the hourly run.
     """
-    job = RefittedSignals(
-        OutputFolder(spark, output_dir), lambda name: read_input(spark, input_dir, name), settings
-    )
+    output = OutputFolder(spark, output_dir)
+    job = RefittedSignals(output, lambda name: read_input(spark, input_dir, name), settings, rules)
     run_to_end(job.start(stream_input(spark, input_dir, "candle_payloads")))
     return job.read()

@@ -4,6 +4,7 @@ PRICES = ("open_price", "high_price", "low_price", "close_price")
 OHLCV = (*PRICES, "volume")
 BAR_KEY = ("symbol", "ts")
 BAR = (*BAR_KEY, *OHLCV)
+SIGNAL_KEY = (*BAR_KEY, "run_ts")
 
 # A row's number within its series, from 0, and the block of a long series that holds it.
 POSITION = "_position"

@@ -1,29 +1,58 @@
-"""Defaults, and the size limits that can be tuned through the Spark session."""
+"""What a deployment can set, through the Spark session or the environment.
 
-from datetime import datetime, timezone
+A setting such as ``spark.candlemill.runTime`` that the session lacks is looked for in the
+environment variable of the same name, ``CANDLEMILL_RUN_TIME``, as a scheduler would pass it.
+"""
+
+import os
+import re
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-# Jobs never read the clock, so that a rerun gives the same result. This is the run time of a
-# job that isn't given one.
-DEFAULT_RUN_TIME = datetime(2025, 3, 14, tzinfo=timezone.utc)
+from candlemill.functions.times import as_utc
 
 BLOCK_ROWS = "spark.candlemill.blockRows"
 BROADCAST_ROWS = "spark.candlemill.broadcastRows"
 FILES_PER_BATCH = "spark.candlemill.filesPerBatch"
+LOCAL_DIR = "spark.candlemill.localDir"
+READ_AHEAD_BYTES = "spark.candlemill.readAheadBytes"
+RUN_TIME = "spark.candlemill.runTime"
+
+
+def setting(spark: SparkSession, name: str) -> str | None:
+    """The value of a setting, or None."""
+    variable = re.sub(r"\.|(?=[A-Z])", "_", name.removeprefix("spark.")).upper()
+    return spark.conf.get(name, None) or os.environ.get(variable)
+
+
+def time_of_run(spark: SparkSession, given: datetime | None) -> datetime:
+    """The given run time, or else the configured one.
+
+    Jobs never read the clock, so that a rerun gives the same result; having neither is an error.
+    """
+    configured = setting(spark, RUN_TIME)
+    if not (given or configured):
+        raise ValueError(f"pass run_time, or set {RUN_TIME}")
+    return as_utc(given or datetime.fromisoformat(configured))
 
 
 def block_rows(spark: SparkSession) -> int:
     """The most rows of one key that are processed together; a larger key is split."""
-    return int(spark.conf.get(BLOCK_ROWS, "200000"))
+    return int(setting(spark, BLOCK_ROWS) or 200_000)
 
 
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a lookup table may have and still be broadcast."""
-    return int(spark.conf.get(BROADCAST_ROWS, "200000"))
+    return int(setting(spark, BROADCAST_ROWS) or 200_000)
 
 
 def files_per_batch(spark: SparkSession) -> int | None:
     """The most input files that a stream takes in one batch; None for all that have landed."""
-    limit = spark.conf.get(FILES_PER_BATCH, None)
+    limit = setting(spark, FILES_PER_BATCH)
     return int(limit) if limit else None
+
+
+def read_ahead_bytes(spark: SparkSession) -> int:
+    """How much input a Python worker takes in before it answers; by default one batch."""
+    return int(setting(spark, READ_AHEAD_BYTES) or 0)

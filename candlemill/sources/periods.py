@@ -1,0 +1,61 @@
+"""The stretches of time that some rows concern, for reading only those of a large table."""
+
+from __future__ import annotations
+
+import math
+import operator
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from candlemill.functions.times import DAY
+
+# First and last epoch microsecond.
+Span = tuple[float, float]
+
+_MAX_SPANS = 32
+
+
+@dataclass(frozen=True)
+class Periods:
+    """A few spans of time; a span may lack either end."""
+
+    spans: tuple[Span, ...]
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str = "ts") -> Periods:
+        """Spans that hold all times of ``rows`` and leave out the widest gaps between them.
+
+        One late row thus adds its own moment, and not all the time since.
+        """
+        micros = F.unix_micros(column)
+        by_day = rows.dropna(subset=column).groupBy(F.floor(micros / DAY))
+        days = sorted(day[1:] for day in by_day.agg(F.min(micros), F.max(micros)).collect())
+        widest = sorted(range(1, len(days)), key=lambda at: days[at - 1][1] - days[at][0])
+        breaks = sorted({0, *widest[: _MAX_SPANS - 1], len(days)})
+        return cls(tuple((days[start][0], days[end - 1][1]) for start, end in pairwise(breaks)))
+
+    @classmethod
+    def since(cls, rows: DataFrame, time: Column | str) -> Periods:
+        """All time from the earliest of ``rows`` on; no time if there are none."""
+        start = rows.agg(F.unix_micros(F.min(time))).first()[0]
+        return cls(() if start is None else ((start, math.inf),))
+
+    def overlap(self, other: Span) -> bool:
+        """Whether any moment of ``other`` is among these."""
+        return any(max(start, other[0]) <= min(end, other[1]) for start, end in self.spans)
+
+    def hold(self, column: str = "ts") -> Column:
+        """Whether a time is among these, as a filter that can be pushed down into a scan."""
+
+        def compared(holds: Callable, micros: float) -> Column:
+            if math.isinf(micros):
+                return F.col(column).isNotNull()
+            return holds(F.col(column), F.timestamp_micros(F.lit(micros)))
+
+        inside = (compared(operator.ge, low) & compared(operator.le, high) for low, high in self.spans)
+        return reduce(operator.or_, inside, F.lit(False))

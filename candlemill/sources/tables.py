@@ -4,23 +4,31 @@ Every write goes to a new numbered folder, and counts once Spark has put its ``_
 there. Nothing is renamed, overwritten or deleted, so this also holds on object stores. A write
 whose number is already there is skipped, which makes reruns and replayed batches harmless. Only
 one job at a time may write to a table.
+
+A table with time columns notes each write's span of time in the name of an empty file. One listing
+then tells a batch which few writes it has to open, however many there are.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.execution import concurrently, local_table, parquet_writer, scratch_path
+from candlemill.execution import checkpoint, concurrently, local_table, parquet_writer, scratch_path
 from candlemill.operators.keyed import latest_per
+from candlemill.sources.files import names_in, path_exists, touch
+from candlemill.sources.periods import Periods, Span
 
 _FOLDER = re.compile(r"(\d+)-(added|changed|full|merged)-[0-9a-f]+")
+_SPAN = re.compile(r"(.+)\.from(-?\d+)to(-?\d+)")
 _VERSION = "_version"
 _DELETED = "_deleted"
+_MOST_UNMERGED = 8
 
 
 class Version(NamedTuple):
@@ -33,6 +41,7 @@ class Version(NamedTuple):
     number: int
     kind: str
     path: str
+    span: Span = (-math.inf, math.inf)
 
     @property
     def is_full(self) -> bool:
@@ -40,12 +49,6 @@ class Version(NamedTuple):
         return self.kind in ("full", "merged")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
 class VersionedFolder:
     """A folder of numbered writes, in any file format."""
 
@@ -55,51 +58,78 @@ class VersionedFolder:
 
     def versions(self, before: int | None = None) -> list[Version]:
         """The finished writes, oldest first; with ``before``, only those numbered below it."""
-        return [version for version in self._folders(before) if version.kind != "merged"]
+        return [version for version in self._newest_first(before) if version.kind != "merged"][::-1]
+
+    def current(self, before: int | None = None) -> list[Version]:
+        """The writes that make up the content, oldest first: the last full one and all since."""
+        found = []
+        for version in self._newest_first(before):
+            found.append(version)
+            if version.is_full:
+                break
+        return found[::-1]
 
     def is_begun(self, before: int | None = None) -> bool:
         """Whether anything has been written; with ``before``, under a number below it."""
-        return bool(self._folders(before))
+        return any(self._newest_first(before))
 
     def has_version(self, number: int) -> bool:
         """Whether the write with this number is finished."""
-        return any(version.number == number for version in self.versions())
+        return self._version(number) is not None
+
+    def next_number(self) -> int:
+        """The number after that of the newest finished write; at first 0."""
+        return next((version.number + 1 for version in self._newest_first()), 0)
 
     def write(self, writer: DataFrameWriter, kind: str, number: int | None = None) -> Version:
         """Run ``writer`` as write ``number``, by default the next one, unless that is finished."""
-        finished = {version.number: version for version in self.versions()}
         if number is None:
-            number = max((folder.number for folder in self._folders()), default=-1) + 1
-        return finished.get(number) or self._save(writer, kind, number)
+            return self._save(writer, kind, self.next_number())
+        return self._version(number) or self._save(writer, kind, number)
 
     def _save(self, writer: DataFrameWriter, kind: str, number: int) -> Version:
         path = f"{self.path}/{number:06d}-{kind}-{uuid.uuid4().hex}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return Version(number, kind, path)
 
-    def _folders(self, before: int | None = None) -> list[Version]:
-        file_system, markers = _locate(self.spark, f"{self.path}/*/_SUCCESS")
-        names = (m.getPath().getParent().getName() for m in file_system.globStatus(markers) or [])
-        paths = {
-            (int(name[1]), name[2]): f"{self.path}/{name[0]}"
-            for name in map(_FOLDER.fullmatch, sorted(names))
-            if name and (before is None or int(name[1]) < before)
-        }
-        return [Version(*place, paths[place]) for place in sorted(paths)]
+    def _version(self, number: int) -> Version | None:
+        found = next((each for each in self._newest_first(number + 1) if each.kind != "merged"), None)
+        return found if found and found.number == number else None
+
+    def _newest_first(self, before: int | None = None) -> Iterator[Version]:
+        """The finished folders; their markers are looked for only as far as the caller reads."""
+        names = names_in(self.spark, self.path)
+        notes = filter(None, map(_SPAN.fullmatch, names))
+        spans = {note[1]: (int(note[2]), int(note[3])) for note in notes}
+        folders = filter(None, map(_FOLDER.fullmatch, names))
+        for number, kind, name in sorted(((int(f[1]), f[2], f[0]) for f in folders), reverse=True):
+            if before is not None and number >= before:
+                continue
+            if name in spans:
+                yield Version(number, kind, f"{self.path}/{name}", spans[name])
+            elif path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                yield Version(number, kind, f"{self.path}/{name}")
 
 
 class Table(VersionedFolder):
     """A Parquet table that is replaced whole, appended to or, given a ``key``, upserted into.
 
     Appends and upserts write only the rows that change; :meth:`read` puts them together. A
-    table with a declared ``schema`` is empty before its first write, rather than missing.
+    table with a declared ``schema`` is empty before its first write, rather than missing. A table
+    with ``times`` is sorted by the first of those columns, and can be read by periods.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        schema: str | None = None,
+        times: Sequence[str] = (),
     ):
         super().__init__(spark, path)
         self.key = list(key)
+        self.times = list(times)
         self.schema = StructType.fromDDL(schema) if schema else None
         # Knowing what it wrote spares reads a job that infers the schema.
         self._schema_by_kind: dict[str, StructType] = {}
@@ -119,6 +149,29 @@ class Table(VersionedFolder):
             raise ValueError(f"{self.path} has a key; use upsert")
         return self._write_rows(rows, "added", version)
 
+    def append_unseen(
+        self, rows: DataFrame, identity: Sequence[str], version: int | None = None
+    ) -> DataFrame:
+        """Append the :meth:`unseen` among ``rows``, and return those as read back."""
+        return self.append(self.unseen(rows, identity, version), version)
+
+    def unseen(self, rows: DataFrame, identity: Sequence[str], before: int | None = None) -> DataFrame:
+        """Those of ``rows`` whose ``identity`` the table lacks; equal ones have an equal time."""
+        if not self.is_begun(before):
+            return rows
+        rows = checkpoint(rows)
+        stored = self.at_times_of(rows, before)
+        return rows.join(stored, list(identity), "left_anti").select(*rows.columns)
+
+    def matching(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """The stored rows that have the ``identity`` of one of ``rows``."""
+        return self.at_times_of(rows).join(rows, list(identity), "left_semi")
+
+    def at_times_of(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows from the periods that ``rows`` lie in."""
+        periods = Periods.of(rows, self.times[0])
+        return self.read(before, periods).where(periods.hold(self.times[0]))
+
     def upsert(
         self, rows: DataFrame, version: int | None = None, deleted: Column | None = None
     ) -> DataFrame:
@@ -131,15 +184,19 @@ class Table(VersionedFolder):
         marked = rows.withColumn(_DELETED, F.lit(False) if deleted is None else deleted)
         return self._write_rows(marked, "changed", version).drop(_DELETED)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's content, optionally as it was ``before`` a version."""
-        versions = self._folders(before)
+    def read(self, before: int | None = None, within: Periods | None = None) -> DataFrame:
+        """The table's content, optionally as it was ``before`` a version.
+
+        ``within`` skips the writes that have no time in those periods; the caller filters the rest.
+        """
+        versions = self.current(before)
         if not versions:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
             return local_table(self.spark, [], self.schema)
-        start = max((at for at, version in enumerate(versions) if version.is_full), default=0)
-        current = versions[start:]
+        current = [each for each in versions if within is None or within.overlap(each.span)]
+        if not current:
+            return self._read_versions(versions[-1:]).drop(_DELETED).limit(0)
         upserts = [version for version in current if version.kind == "changed"]
         if not upserts:
             return self._read_versions(current)
@@ -160,23 +217,44 @@ class Table(VersionedFolder):
 
     def read_version(self, number: int) -> DataFrame:
         """The rows of one finished write."""
-        return self._read_versions([v for v in self.versions() if v.number == number])
+        return self._read_versions([self._version(number)])
+
+    def added_since(self, number: int) -> DataFrame:
+        """The rows appended under this number or a higher one."""
+        added = [version for version in self.versions() if version.number >= number]
+        return self._read_versions(added) if added else local_table(self.spark, [], self.schema)
+
+    def update_state(self, rows: DataFrame, version: int) -> None:
+        """Upsert into a table that doesn't grow with time, merging it now and then."""
+        self.upsert(rows, version)
+        if len(self.current()) > _MOST_UNMERGED:
+            self.compact()
 
     def compact(self) -> None:
         """Merge the versions so far into one folder, which later reads start from.
 
         It takes no number of its own, so a stream that numbers its writes can carry on.
         """
-        newest = self._folders()[-1].number
-        self._save(parquet_writer(self.read(before=newest + 1)), "merged", newest)
+        number = self.next_number()
+        self._save(self._writer(self.read(number)), "merged", number - 1)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return parquet_writer(rows.sortWithinPartitions(self.times[0]) if self.times else rows)
 
     def _write_rows(self, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
-        version = self.write(parquet_writer(rows), kind, number)
+        version = self.write(self._writer(rows), kind, number)
         self._schema_by_kind[kind] = rows.schema
-        return self._read_versions([version])
+        written = self._read_versions([version])
+        if self.times and math.isinf(version.span[0]):
+            times = written.select(F.explode(F.array(*map(F.unix_micros, self.times))).alias("at"))
+            first, last = times.agg(F.min("at"), F.max("at")).first()
+            first, last = (1, 0) if first is None else (first, last)
+            touch(self.spark, f"{version.path}.from{first}to{last}")
+        return written
 
     def _read_versions(self, versions: Sequence[Version]) -> DataFrame:
-        schema = self._schema_by_kind.get(versions[-1].kind)
+        kind = versions[-1].kind
+        schema = self._schema_by_kind.get(kind, None if kind == "changed" else self.schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*(version.path for version in versions))
 
@@ -192,17 +270,17 @@ class OutputFolder:
         """The path of an entry in the folder."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, key: Sequence[str] = (), schema: str | None = None) -> Table:
+    def table(
+        self,
+        name: str,
+        key: Sequence[str] = (),
+        schema: str | None = None,
+        times: Sequence[str] = (),
+    ) -> Table:
         """The table of this name."""
-        return Table(self.spark, self.path(name), key, schema)
+        return Table(self.spark, self.path(name), key, schema, times)
 
     def replace_tables(self, **contents: DataFrame) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return each as read back."""
         writes = (lambda name=name: self.table(name).replace(contents[name]) for name in contents)
         return dict(zip(contents, concurrently(self.spark, *writes)))
-
-
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system and path object of ``path``; PySpark has no API for listing files."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

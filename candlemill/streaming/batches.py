@@ -6,15 +6,13 @@ skipped. State lives in tables rather than in per-key state objects, so that a m
 of a batch's rows is split over tasks like any other large key.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.execution import checkpoint
-from candlemill.sources.tables import OutputFolder, Table
+from candlemill.sources.tables import OutputFolder
 
 # The arguments of DataStreamWriter.trigger. Pass {"processingTime": "1 minute"} to keep running.
 Trigger = Mapping[str, Any]
@@ -30,15 +28,8 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Start calling ``apply`` with each batch and its version; 0 is kept for starting content."""
     writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, number + 1))
-    return _resumable(writer, output, name, trigger).start()
-
-
-def append_to_files(
-    stream: DataFrame, output: OutputFolder, name: str, trigger: Trigger
-) -> StreamingQuery:
-    """Start appending a stream to a Parquet folder through Spark's exactly-once file sink."""
-    writer = stream.writeStream.format("parquet")
-    return _resumable(writer, output, name, trigger).start(output.path(name))
+    resumable = writer.option("checkpointLocation", output.path(f"progress/{name}"))
+    return resumable.trigger(**trigger).start()
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
@@ -49,34 +40,3 @@ def run_to_end(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def by_time(rows: DataFrame, column: str = "ts") -> DataFrame:
-    """Sort rows within their files, so that later batches can skip the old row groups."""
-    return rows.sortWithinPartitions(column)
-
-
-def earliest(rows: DataFrame, column: str = "ts") -> Column:
-    """The least value of a time column as a literal, which can be pushed down into a scan."""
-    micros = rows.agg(F.unix_micros(F.min(column))).first()[0]
-    return F.timestamp_micros(F.lit(micros).cast("long"))
-
-
-def append_unseen(
-    table: Table, rows: DataFrame, key: Sequence[str], version: int, time: str = "ts"
-) -> DataFrame:
-    """Append the rows whose ``key`` no earlier batch has written.
-
-    Rows with equal keys have an equal ``time``, so only that stretch of the table is searched.
-    """
-    if table.is_begun(before=version):
-        rows = checkpoint(rows)
-        recent = table.read(before=version).where(F.col(time) >= earliest(rows, time))
-        rows = rows.join(recent, list(key), "left_anti").select(*rows.columns)
-    return table.append(by_time(rows, time), version)
-
-
-def _resumable(
-    writer: DataStreamWriter, output: OutputFolder, name: str, trigger: Trigger
-) -> DataStreamWriter:
-    return writer.option("checkpointLocation", output.path(f"progress/{name}")).trigger(**trigger)

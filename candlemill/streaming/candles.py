@@ -11,15 +11,9 @@ from candlemill.operators.keyed import Keyed, latest_per
 from candlemill.operators.series import Running, Series
 from candlemill.schemas import BAR, BAR_KEY, BAR_SCHEMA
 from candlemill.sources.candles import candles_by_symbol, failed_fetches, is_closed, listed_candles
+from candlemill.sources.periods import Periods
 from candlemill.sources.tables import OutputFolder
-from candlemill.streaming.batches import (
-    AVAILABLE_NOW,
-    Trigger,
-    append_unseen,
-    by_time,
-    earliest,
-    for_each_batch,
-)
+from candlemill.streaming.batches import AVAILABLE_NOW, Trigger, for_each_batch
 
 _FETCHED_BAR = (*BAR, "fetch_id", "fetched_at")
 
@@ -30,7 +24,7 @@ class ClosedCandles:
     def __init__(self, output: OutputFolder):
         self._output = output
         schema = f"{BAR_SCHEMA}, fetch_id bigint, fetched_at timestamp"
-        self._candles = output.table("closed_candles", schema=schema)
+        self._candles = output.table("closed_candles", schema=schema, times=["ts"])
 
     def start(self, payloads: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Start the query; fetches must arrive in order of ``fetch_id``."""
@@ -44,7 +38,7 @@ class ClosedCandles:
     def _apply(self, closed: DataFrame, version: int) -> None:
         first_fetch_last_place = F.struct(F.bitwise_not("fetch_id"), "candle_no")
         candles = latest_per(closed, BAR_KEY, first_fetch_last_place).select(*_FETCHED_BAR)
-        append_unseen(self._candles, candles, BAR_KEY, version)
+        self._candles.append_unseen(candles, BAR_KEY, version)
 
 
 class StitchedBars:
@@ -57,13 +51,13 @@ class StitchedBars:
     def __init__(self, output: OutputFolder, history: Callable[[], DataFrame]):
         """Open the table; if it is new, it starts as the clean bars that ``history`` returns."""
         self._output = output
-        self._bars = output.table("stitched_bars", BAR_KEY)
-        self._failed = output.table("quarantined_fetches")
+        self._bars = output.table("stitched_bars", BAR_KEY, times=["ts", "fetched_at"])
+        self._failed = output.table("quarantined_fetches", times=["fetched_at"])
         unfetched = {
             "fetch_id": F.lit(None).cast("long"),
             "fetched_at": F.lit(None).cast("timestamp"),
         }
-        self._bars.start_as(lambda: by_time(history().withColumns(unfetched).select(*_FETCHED_BAR)))
+        self._bars.start_as(lambda: history().withColumns(unfetched).select(*_FETCHED_BAR))
 
     def start(self, payloads: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Start the query."""
@@ -78,12 +72,18 @@ class StitchedBars:
         failed = failed_fetches(payloads)
         concurrently(
             payloads.sparkSession,
-            lambda: append_unseen(self._failed, failed, ["fetch_id"], version, "fetched_at"),
+            lambda: self._failed.append_unseen(failed, ["fetch_id"], version),
             lambda: self._bars.upsert(
                 self._changes(payloads, version), version, deleted=F.col("close_price").isNull()
             ),
         )
 
+    def has_changed(self, version: int) -> bool:
+        """Whether this batch added or removed a bar, or gave one other values."""
+        written = self._bars.read_version(version).select(*BAR)
+        earlier = self._bars.at_times_of(written, before=version)
+        return not written.join(earlier, list(BAR), "left_anti").isEmpty()
+
     def _changes(self, payloads: DataFrame, version: int) -> DataFrame:
         """The candles that survive, and a row without values for each bar that doesn't."""
         in_batch = _judged(candles_by_symbol(payloads), "candle_no")
@@ -94,10 +94,8 @@ class StitchedBars:
             F.min("ts").alias("cut_ts"), F.min("fetched_at").alias("oldest_fetch")
         )
         matters = (F.col("ts") >= F.col("cut_ts")) | (F.col("fetched_at") >= F.col("oldest_fetch"))
-        is_recent = (F.col("ts") >= earliest(offered)) | (
-            F.col("fetched_at") >= earliest(offered, "fetched_at")
-        )
-        recent = self._bars.read(version).where(is_recent)
+        since = Periods.since(offered, F.least("ts", "fetched_at"))
+        recent = self._bars.read(version, since).where(since.hold() | since.hold("fetched_at"))
         stored = Keyed.of(recent).join(reach).rows().where(matters)
 
         rivals = stored.select(*_FETCHED_BAR, F.lit(True).alias("is_stored")).unionByName(

@@ -7,7 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from candlemill.execution import checkpoint, concurrently
 from candlemill.functions.validity import bar_rules, rejected
 from candlemill.operators.bars import valid_loads
-from candlemill.operators.features import continue_features, feature_context, stored_columns
+from candlemill.operators.features import (
+    context_columns,
+    continue_features,
+    feature_context,
+    stored_columns,
+)
 from candlemill.operators.keyed import Keyed
 from candlemill.operators.series import Running, Series
 from candlemill.schemas import BAR, BAR_KEY, INDICATORS
@@ -19,16 +24,16 @@ class FeatureFeed:
     """Appends a feature row for each bar that advances its symbol; a written row never changes.
 
     A symbol's state is its last 71 bars with the running values of the indicators, however long
-    its history. The rows are computed by the same code as the batch features.
+    its history, and is rewritten only when the symbol advances. The rows are computed by the same
+    code as the batch features.
     """
 
     def __init__(self, output: OutputFolder, macro: DataFrame):
         self._output = output
         self._macro = macro
-        values = (f"{name} double" for name in stored_columns() if name not in BAR_KEY)
-        schema = ", ".join(["symbol string", "ts timestamp", *values])
-        self._features = output.table("streamed_features", schema=schema)
-        self._state = output.table("feature_state", schema=schema)
+        self._features = output.table("streamed_features", schema=_schema(stored_columns()))
+        state = f"symbol string, reached timestamp, bars array<struct<{_schema(context_columns())}>>"
+        self._state = output.table("feature_state", ["symbol"], state)
         self._set_aside = output.table("set_aside_loads")
 
     def start_from_loads(
@@ -37,10 +42,6 @@ class FeatureFeed:
         """Start on raw loaded bars, which must arrive in order of ``load_id``."""
         return for_each_batch(loads, self.apply_loads, self._output, "features", trigger)
 
-    def start_from_bars(self, bars: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-        """Start on clean bars, of which none may arrive in a batch after a later one's."""
-        return for_each_batch(bars, self.apply_bars, self._output, "features", trigger)
-
     def read(self) -> DataFrame:
         """All feature rows so far."""
         return self._features.read().select(*BAR_KEY, "close_price", *INDICATORS)
@@ -59,16 +60,21 @@ class FeatureFeed:
 
     def apply_bars(self, bars: DataFrame, version: int) -> DataFrame:
         """Take a batch of bars that follow all earlier ones, and return their feature rows."""
-        state = feature_context(self._state.read(version))
-        features = continue_features(state, Keyed.of(bars), self._macro)
+        context = self._state_of(bars, version).select(F.inline("bars"))
+        features = continue_features(context, Keyed.of(bars), self._macro)
         written = self._features.append(features, version)
-        extended = state.unionByName(written.select(*state.columns))
-        self._state.replace(feature_context(extended), version)
+        last = feature_context(context.unionByName(written.select(*context.columns)))
+        packed = F.collect_list(F.struct(*context.columns)).alias("bars")
+        state = last.groupBy("symbol").agg(F.max("ts").alias("reached"), packed)
+        self._state.update_state(state, version)
         return written
 
+    def _state_of(self, rows: DataFrame, version: int) -> DataFrame:
+        return self._state.read(version).join(rows.select("symbol").distinct(), "symbol", "left_semi")
+
     def _mark_advancing(self, loads: DataFrame, version: int) -> DataFrame:
         """The valid loads; one ``advances`` if it is later than all of its symbol's before it."""
-        reached = self._state.read(version).groupBy("symbol").agg(F.max("ts").alias("reached"))
+        reached = self._state_of(loads, version).select("symbol", "reached")
         valid = Keyed.of(loads).like(valid_loads(loads)).join(reached, "left")
         # Of loads with equal times the earliest ranks highest, so a reload never takes the lead.
         rank = F.struct("ts", F.bitwise_not("load_id"))
@@ -76,3 +82,8 @@ class FeatureFeed:
         is_new = F.col("reached").isNull() | (F.col("ts") > F.col("reached"))
         advances = is_new & (rank == F.col("leader"))
         return ranked.select("load_id", *BAR, advances.alias("advances"))
+
+
+def _schema(columns: list[str]) -> str:
+    types = {"symbol": "string", "ts": "timestamp"}
+    return ", ".join(f"{name} {types.get(name, 'double')}" for name in columns)

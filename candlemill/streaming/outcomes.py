@@ -1,20 +1,25 @@
 """Marking forecasts right or wrong as their bars arrive."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.execution import checkpoint, concurrently
 from candlemill.functions.validity import accepted, forecast_rules
-from candlemill.operators.bars import valid_loads
+from candlemill.operators.bars import newest_bars, valid_loads
 from candlemill.operators.evaluation import predicts_up
-from candlemill.operators.indicators import LABEL_HORIZON, forward_label
+from candlemill.operators.indicators import forward_label
 from candlemill.operators.keyed import Keyed, latest_per
 from candlemill.operators.series import Series
 from candlemill.operators.signals import forecast_bars
+from candlemill.rules import TradingRules
 from candlemill.schemas import BAR_KEY
+from candlemill.sources.periods import Periods
 from candlemill.sources.tables import OutputFolder
-from candlemill.streaming.batches import AVAILABLE_NOW, Trigger, by_time, earliest, for_each_batch
+from candlemill.streaming.batches import AVAILABLE_NOW, Trigger, for_each_batch
+
+# Enough bar times per symbol to place a new bar, or a correction of the last two days' bars.
+_KEPT_TIMES = 56
 
 
 class ForecastOutcomes:
@@ -22,7 +27,8 @@ class ForecastOutcomes:
 
     A stream-stream join can't do this: "six bars later" has no bound in time, and it can't take a
     row back. Both streams are therefore recorded, and each batch recomputes only the stretch of
-    each symbol that its rows can affect.
+    each symbol that its rows can affect. The times of a symbol's last bars say where that begins,
+    so that older writes are opened only for a late row.
     """
 
     _SCHEMA = (
@@ -32,8 +38,9 @@ class ForecastOutcomes:
 
     def __init__(self, output: OutputFolder):
         self._output = output
-        self._loads = output.table("seen_closes")
-        self._forecasts = output.table("seen_forecasts")
+        self._loads = output.table("seen_closes", times=["ts"])
+        self._forecasts = output.table("seen_forecasts", times=["ts"])
+        self._times = output.table("last_times", ["symbol"], "symbol string, times array<timestamp>")
         self._outcomes = output.table("forecast_outcomes", BAR_KEY, self._SCHEMA)
 
     def start(
@@ -53,20 +60,27 @@ class ForecastOutcomes:
         loads = events.select(*BAR_KEY, "close_price", "load_id").dropna()
         loads = latest_per(loads, BAR_KEY, "load_id")
         forecasts = events.select(*BAR_KEY, "forecast_id", "p_down", "p_up").dropna()
-        _, _, starts = concurrently(
+        starts, loads, _ = concurrently(
             events.sparkSession,
-            lambda: self._loads.append(by_time(loads), version),
-            lambda: self._forecasts.append(by_time(forecasts), version),
-            lambda: checkpoint(self._affected_from(events, version)),
+            lambda: self._affected_from(events, version),
+            lambda: self._loads.append(loads, version),
+            lambda: self._forecasts.append(forecasts, version),
         )
-        is_recent = F.col("ts") >= earliest(starts, "from_ts")
-        affected = (
-            Keyed.of(self._loads.read(version + 1).where(is_recent))
-            .join(starts)
-            .where(F.col("ts") >= F.col("from_ts"))
+        concurrently(
+            events.sparkSession,
+            lambda: self._judge(starts, version),
+            lambda: self._remember_times(loads, version),
         )
+
+    def _judge(self, starts: DataFrame, version: int) -> None:
+        since = Periods.since(starts, "from_ts")
+        loads, forecasts = (
+            table.read(version + 1, since).where(since.hold())
+            for table in (self._loads, self._forecasts)
+        )
+        affected = Keyed.of(loads).join(starts).where(F.col("ts") >= F.col("from_ts"))
         matched = forecast_bars(
-            self._forecasts.read(version + 1).where(is_recent),
+            forecasts,
             Series.of(affected.latest(["ts"], "load_id")),
             [forward_label()],
         ).rows()
@@ -75,15 +89,26 @@ class ForecastOutcomes:
         judged = matched.withColumns({"target": target, "is_correct": is_correct})
         self._outcomes.upsert(judged.select(*self._outcomes.schema.names), version)
 
+    def _remember_times(self, loads: DataFrame, version: int) -> None:
+        kept = self._times.read(version).join(loads.select("symbol").distinct(), "symbol")
+        times = kept.select("symbol", F.explode("times").alias("ts")).union(loads.select(*BAR_KEY))
+        last = newest_bars(times.distinct(), _KEPT_TIMES).groupBy("symbol")
+        self._times.update_state(last.agg(F.collect_list("ts").alias("times")), version)
+
     def _affected_from(self, events: DataFrame, version: int) -> DataFrame:
         """Per symbol in the batch, the time of the sixth known bar before its earliest new row."""
         starts = events.groupBy("symbol").agg(F.min("ts").alias("from_ts"))
         if not self._loads.is_begun(before=version):
-            return starts
-        known = Keyed.of(self._loads.read(version).select(*BAR_KEY)).join(starts).rows()
-        earlier = known.where(F.col("ts") < F.col("from_ts"))
-        # Spark applies this limit before the shuffle. A bar's corrections share its rank.
-        distance = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("ts")))
-        nearest = earlier.withColumn("distance", distance).where(F.col("distance") <= LABEL_HORIZON)
-        candidates = starts.union(nearest.select(*BAR_KEY))
-        return candidates.groupBy("symbol").agg(F.min("from_ts").alias("from_ts"))
+            return checkpoint(starts)
+        before = F.sort_array(F.filter("times", lambda ts: ts < F.col("from_ts")), asc=False)
+        nearest = F.slice(before, 1, TradingRules.horizon)
+        is_late = (F.size(nearest) < TradingRules.horizon) & (F.size("times") == _KEPT_TIMES)
+        known = starts.join(self._times.read(version), "symbol", "left")
+        known = checkpoint(known.withColumns({"ts": F.array_min(nearest), "is_late": is_late}))
+        earlier, late = known.select(*BAR_KEY), known.where("is_late").select("symbol", "from_ts")
+        if not late.isEmpty():
+            times = Keyed.of(self._loads.read(version).select(*BAR_KEY)).join(late).rows()
+            times = times.where(F.col("ts") < F.col("from_ts")).distinct()
+            earlier = earlier.union(newest_bars(times, TradingRules.horizon).select(*BAR_KEY))
+        candidates = known.select("symbol", "from_ts").union(earlier)
+        return checkpoint(candidates.groupBy("symbol").agg(F.min("from_ts").alias("from_ts")))

@@ -21,17 +21,11 @@ from candlemill.operators.signal_log import log_records
 from candlemill.operators.signals import decide
 from candlemill.operators.training import TrainingSet
 from candlemill.publishing import newest_signals
-from candlemill.schemas import BAR, BAR_KEY, SIGNAL_PRICES
+from candlemill.rules import TradingRules
+from candlemill.schemas import BAR, BAR_KEY, SIGNAL_KEY, SIGNAL_PRICES
 from candlemill.sources.quotes import macro_quotes
 from candlemill.sources.tables import OutputFolder
-from candlemill.streaming.batches import (
-    AVAILABLE_NOW,
-    Trigger,
-    append_unseen,
-    by_time,
-    earliest,
-    for_each_batch,
-)
+from candlemill.streaming.batches import AVAILABLE_NOW, Trigger, for_each_batch
 from candlemill.streaming.candles import StitchedBars
 from candlemill.streaming.features import FeatureFeed
 
@@ -39,22 +33,20 @@ from candlemill.streaming.features import FeatureFeed
 class DecisionLog:
     """Decides each arriving forecast against fixed bars, and logs each of a bar's runs once."""
 
-    _RUN = (*BAR_KEY, "run_ts")
     _SCHEMA = (
         "symbol string, ts timestamp, run_ts timestamp, time_label string, price double, "
         "prediction string, confidence double, high_price double, low_price double"
     )
 
-    def __init__(self, output: OutputFolder, bars: Callable[[], Series]):
+    def __init__(self, output: OutputFolder, bars: Callable[[], Series], rules: TradingRules):
         """Open the log; if it is new, the trend line of ``bars`` is computed and stored once."""
         self._output = output
-        self._log = output.table("decision_log", schema=self._SCHEMA)
+        self._rules = rules
+        self._log = output.table("decision_log", schema=self._SCHEMA, times=["ts"])
         self._quarantine = output.table("quarantined_forecasts")
-        self._bars = output.table("trend_bars")
+        self._bars = output.table("trend_bars", times=["ts"])
         columns = [*BAR_KEY, *SIGNAL_PRICES, "ema_200"]
-        self._bars.start_as(
-            lambda: by_time(add_indicators(bars(), ema(200)).rows().select(*columns))
-        )
+        self._bars.start_as(lambda: add_indicators(bars(), ema(200)).rows().select(*columns))
 
     def start(self, forecasts: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Start the query; forecasts must arrive in order of ``forecast_id``."""
@@ -66,15 +58,16 @@ class DecisionLog:
 
     def _apply(self, forecasts: DataFrame, version: int) -> None:
         valid = accepted(forecasts, forecast_rules())
-        bars = self._bars.read().where(F.col("ts") >= earliest(valid))
+        bars = self._bars.at_times_of(valid)
         matched = checkpoint(Keyed.of(valid, BAR_KEY).join(bars, "left").rows())
         has_bar = {"no_bar": F.col("close_price").isNotNull()}
         unusable = rejected(forecasts, forecast_rules())
         unusable = unusable.unionByName(rejected(matched, has_bar).select(*unusable.columns))
-        runs = latest_per(accepted(matched, has_bar), self._RUN, F.bitwise_not("forecast_id"))
+        runs = latest_per(accepted(matched, has_bar), SIGNAL_KEY, F.bitwise_not("forecast_id"))
+        entries = log_records(decide(runs, self._rules.gate))
         concurrently(
             forecasts.sparkSession,
-            lambda: append_unseen(self._log, log_records(decide(runs)), self._RUN, version),
+            lambda: self._log.append_unseen(entries, SIGNAL_KEY, version),
             lambda: self._quarantine.append(unusable, version),
         )
 
@@ -87,8 +80,11 @@ class ScoredSignals:
         "p_up double, prediction int, confidence double, direction string"
     )
 
-    def __init__(self, output: OutputFolder, macro: DataFrame, model: DirectionModel):
+    def __init__(
+        self, output: OutputFolder, macro: DataFrame, model: DirectionModel, rules: TradingRules
+    ):
         self._output = output
+        self._rules = rules
         self._model = model
         self._features = FeatureFeed(output, macro)
         self._log = output.table("bar_signals", schema=self._SCHEMA)
@@ -103,7 +99,7 @@ class ScoredSignals:
 
     def _apply(self, loads: DataFrame, version: int) -> None:
         scored = self._model.score(Keyed.of(self._features.apply_loads(loads, version)))
-        signals = decide(scored.where(F.col("ts") > F.col("train_end")))
+        signals = decide(scored.where(F.col("ts") > F.col("train_end")), self._rules.gate)
         self._log.append(signals.select(*self._log.schema.names), version)
 
 
@@ -111,7 +107,7 @@ class RefittedSignals:
     """The hourly run kept going: each batch of fetches is stitched, refitted on and published.
 
     A batch is one run. Its run time is that of the newest fetch so far, so a late fetch never moves
-    the clock back; a batch of nothing but redeliveries starts no run.
+    the clock back; a batch that changes no bar starts no run.
     """
 
     def __init__(
@@ -119,13 +115,15 @@ class RefittedSignals:
         output: OutputFolder,
         read_table: Callable[[str], DataFrame],
         settings: BoostingSettings = BoostingSettings(),
+        rules: TradingRules = TradingRules(),
     ):
         """``read_table`` gives an input table by name, and is asked anew for every run."""
         self._output = output
+        self._rules = rules
         self._read_table = read_table
         self._settings = settings
         self._bars = StitchedBars(output, lambda: clean_bars(read_table("bar_history")))
-        self._fetches = output.table("seen_fetches")
+        self._clock = output.table("fetch_clock", schema="fetched_at timestamp")
 
     def start(self, payloads: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Start the query."""
@@ -136,18 +134,18 @@ class RefittedSignals:
         return newest_signals(self._output)
 
     def _apply(self, payloads: DataFrame, version: int) -> None:
-        fetches = payloads.select("fetch_id", "fetched_at").distinct()
-        if append_unseen(self._fetches, fetches, ["fetch_id"], version, "fetched_at").isEmpty():
-            return
+        times = self._clock.read(version).union(payloads.select("fetched_at"))
+        clock = self._clock.replace(times.agg(F.max("fetched_at").alias("fetched_at")), version)
         self._bars.apply(payloads, version)
-        so_far = self._fetches.read(version + 1)
-        newest = so_far.agg(F.unix_seconds(F.max("fetched_at"))).first()[0]
+        if not self._bars.has_changed(version):
+            return
+        newest = clock.select(F.unix_seconds("fetched_at")).first()[0]
         run_time = datetime.fromtimestamp(newest, timezone.utc)
 
         def build_training_set() -> TrainingSet:
             bars = Series.of(materialize(self._bars.read(version + 1).select(*BAR)))
             quotes = macro_quotes(self._read_table("macro_quotes"), run_time)
-            return TrainingSet.build(bars, returns_by_time(quotes))
+            return TrainingSet.build(bars, returns_by_time(quotes), self._rules)
 
         refit_and_publish(
             self._output,
@@ -157,4 +155,5 @@ class RefittedSignals:
             self._read_table("markets"),
             self._read_table("signal_log"),
             self._settings,
+            self._rules,
         )

@@ -1,12 +1,17 @@
 """Candles from the stream of single trades."""
 
+import math
+from collections.abc import Callable
+from functools import partial
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.execution import broadcast_if_small
-from candlemill.functions.times import SECOND, floor_hours, micros_between
-from candlemill.functions.validity import Rules, accepted, rejected, tick_rules
+from candlemill.execution import broadcast_if_small, concurrently
+from candlemill.functions.times import HOUR, SECOND, floor_hours, micros_between
+from candlemill.functions.validity import accepted, rejected, tick_rules
 from candlemill.operators.keyed import Keyed
 from candlemill.operators.ticks import (
     CANDLE,
@@ -14,61 +19,83 @@ from candlemill.operators.ticks import (
     TICK,
     TICK_ORDER,
     candle_aggregates,
+    hourly_candles,
 )
 from candlemill.schemas import BAR_KEY, OHLCV
+from candlemill.sources.periods import Periods
 from candlemill.sources.tables import OutputFolder
-from candlemill.streaming.batches import (
-    AVAILABLE_NOW,
-    Trigger,
-    append_to_files,
-    append_unseen,
-    earliest,
-    for_each_batch,
-)
+from candlemill.streaming.batches import AVAILABLE_NOW, Trigger, for_each_batch
 
 _VALUES = ", ".join([*(f"{name} double" for name in OHLCV), "tick_count bigint"])
 
 
 class HourlyBars:
-    """Appends each hour's candle once, when trades two hours past its end have been seen.
+    """Appends each hour's candle once, when both clocks of the feed are two hours past its end.
 
-    A trade that arrives over two hours after its time is set aside by its own timestamps, not by
-    the watermark, so the result doesn't depend on batch boundaries. That holds as long as trades
-    come in order of receipt and none is stamped later than it was received.
+    The clocks are the greatest ``ts`` and the greatest ``received_at`` of the trades that count. A
+    watermark on ``ts`` alone would let one trade stamped in the future close hours that can still
+    get timely trades. Trades wait in a table until their hour is finished, so in order of receipt
+    the result doesn't depend on batch boundaries. Every trade is counted, pending or set aside.
     """
 
-    _NAME = "hourly_bars"
-    _SCHEMA = f"symbol string, ts timestamp, {_VALUES}"
-
     def __init__(self, output: OutputFolder):
         self._output = output
-
-    def start(self, ticks: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
-        """Start one query for the candles and one for the trades that are set aside."""
-        rules = _timely_tick_rules()
-        trades = (
-            accepted(ticks, rules)
-            .withWatermark("ts", f"{MAX_DELAY_SECONDS} seconds")
-            .withColumn("window", F.window("ts", "1 hour"))
-            .withColumn("ts", F.unix_micros("ts"))
-        )
-        # Unlike dropDuplicates, an aggregate merges redelivered copies before the shuffle.
-        distinct = trades.groupBy("window", *TICK).count()
-        candles = distinct.groupBy("window", "symbol").agg(*candle_aggregates())
-        bars = candles.withColumn("ts", F.col("window.start")).select(*CANDLE)
-        return [
-            append_to_files(bars, self._output, self._NAME, trigger),
-            append_to_files(rejected(ticks, rules), self._output, "set_aside_ticks", trigger),
-        ]
+        self._trades = output.table("counted_ticks", times=["ts"])
+        self._set_aside = output.table("set_aside_ticks")
+        self._clocks = output.table("feed_clocks", schema="ts timestamp, received_at timestamp")
+        self._bars = output.table("hourly_bars", schema=f"symbol string, ts timestamp, {_VALUES}")
+
+    def start(
+        self,
+        ticks: DataFrame,
+        trigger: Trigger = AVAILABLE_NOW,
+        then: Callable[[DataFrame, int], Any] | None = None,
+    ) -> StreamingQuery:
+        """Start the query; ``then`` is given each batch's finished candles and its version."""
+        apply = partial(self._apply, then=then)
+        return for_each_batch(ticks, apply, self._output, "hourly_bars", trigger)
 
     def read(self) -> DataFrame:
         """The candles finished so far."""
-        return self._output.spark.read.schema(self._SCHEMA).parquet(self._output.path(self._NAME))
+        return self._bars.read()
+
+    def pending(self) -> DataFrame:
+        """The candles of the hours that are still open, as they stand."""
+        version = self._clocks.next_number()
+        if not version:
+            return self.read()
+        return self._candles(self._first_open_hour(version), math.inf, version)
+
+    def _apply(self, ticks: DataFrame, version: int, then: Callable | None) -> None:
+        start = self._first_open_hour(version)
+        rules = {
+            **tick_rules(),
+            "too_late": micros_between("ts", "received_at") <= MAX_DELAY_SECONDS * SECOND,
+            # Only a trade that is delivered out of order can fail this.
+            "hour_finished": Periods(((start, math.inf),)).hold(),
+        }
+        counted, _ = concurrently(
+            ticks.sparkSession,
+            lambda: self._trades.append(accepted(ticks, rules), version),
+            lambda: self._set_aside.append(rejected(ticks, rules), version),
+        )
+        clocks = self._clocks.schema.names
+        times = self._clocks.read(version).union(counted.select(*clocks))
+        self._clocks.replace(times.agg(*(F.max(name).alias(name) for name in clocks)), version)
+        finished = self._candles(start, self._first_open_hour(version + 1), version + 1)
+        written = self._bars.append(finished, version)
+        if then:
+            then(written, version)
+
+    def _first_open_hour(self, before: int) -> float:
+        """The epoch microsecond up to which the batches before this version finished all hours."""
+        slower = floor_hours(F.min(F.least("ts", "received_at")))
+        reached = self._clocks.read(before).agg(F.unix_micros(slower)).first()[0]
+        return -math.inf if reached is None else (reached - MAX_DELAY_SECONDS * SECOND) // HOUR * HOUR
 
-    def stream(self) -> DataFrame:
-        """The finished candles as a stream, in which no hour comes after a later one."""
-        reader = self._output.spark.readStream.schema(self._SCHEMA)
-        return reader.parquet(self._output.path(self._NAME))
+    def _candles(self, start: float, end: float, before: int) -> DataFrame:
+        hours = Periods(((start, end - 1),) if start < end else ())
+        return hourly_candles(self._trades.read(before, hours).where(hours.hold())).select(*CANDLE)
 
 
 class OpenCandles:
@@ -79,7 +106,7 @@ class OpenCandles:
 
     def __init__(self, output: OutputFolder):
         self._output = output
-        self._trades = output.table("counted_ticks")
+        self._trades = output.table("counted_ticks", times=["hour"])
         self._candles = output.table(
             "open_candles",
             ["symbol"],
@@ -96,21 +123,19 @@ class OpenCandles:
         return self._candles.read()
 
     def _apply(self, ticks: DataFrame, version: int) -> None:
-        times = ticks.select(*BAR_KEY).union(self._candles.read(version).select(*BAR_KEY))
+        newest = ticks.groupBy("symbol").agg(F.max("ts").alias("ts"))
+        stored = self._candles.read(version).join(newest, "symbol", "left_semi")
+        times = newest.union(stored.select(*BAR_KEY))
         open_hours = times.groupBy("symbol").agg(floor_hours(F.max("ts")).alias("hour"))
         placed = Keyed.of(ticks).join(broadcast_if_small(open_hours)).rows()
         current = placed.where(F.col("ts") >= F.col("hour")).distinct()
 
-        new = append_unseen(self._trades, current, TICK_ORDER, version)
-        touched = new.select("symbol", "hour").distinct()
-        recent = self._trades.read(version + 1).where(F.col("hour") >= earliest(new, "hour"))
-        candles = recent.groupBy("symbol", "hour").agg(
-            F.max("ts").alias("last_tick_ts"), *candle_aggregates()
+        new = self._trades.append_unseen(current, TICK_ORDER, version)
+        touched = broadcast_if_small(new.select("symbol", "hour").distinct())
+        trades = self._trades.at_times_of(touched, version + 1)
+        candles = (
+            trades.join(touched, ["symbol", "hour"], "left_semi")
+            .groupBy("symbol", "hour")
+            .agg(F.max("ts").alias("last_tick_ts"), *candle_aggregates())
         )
-        changed = candles.join(touched, ["symbol", "hour"], "left_semi")
-        self._candles.upsert(changed.withColumnRenamed("hour", "ts"), version)
-
-
-def _timely_tick_rules() -> Rules:
-    is_timely = micros_between("ts", "received_at") <= MAX_DELAY_SECONDS * SECOND
-    return {**tick_rules(), "too_late": is_timely}
+        self._candles.update_state(candles.withColumnRenamed("hour", "ts"), version)

@@ -13,8 +13,10 @@ import pyarrow.parquet as pq
 
 from candlemill.execution import local_table
 from candlemill.schemas import INPUT_SCHEMAS, OHLCV
-from candlemill.settings import BLOCK_ROWS, DEFAULT_RUN_TIME
+from candlemill.settings import BLOCK_ROWS
 
+# The time at which these and the sample tables end, and at which the jobs run.
+NOW = datetime(2025, 3, 14, tzinfo=timezone.utc)
 NAN, INF = math.nan, math.inf
 
 _ID, _TEXT, _NUMBER, _TIME = pa.int64(), pa.string(), pa.float64(), pa.timestamp("us", "UTC")
@@ -46,8 +48,8 @@ ARROW_SCHEMAS = {
 
 
 def hour(offset):
-    """The time ``offset`` hours after the default run time."""
-    return DEFAULT_RUN_TIME + timedelta(hours=offset)
+    """The time ``offset`` hours after ``NOW``."""
+    return NOW + timedelta(hours=offset)
 
 
 def candle(offset, close, volume=1.0):

@@ -4,13 +4,15 @@ from pathlib import Path
 import pytest
 
 from candlemill.session import build_session
-from tests.builders import write_odd_tables
+from candlemill.settings import RUN_TIME
+from tests.builders import NOW, write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     session = build_session("local[*]", settings)
+    session.conf.set(RUN_TIME, NOW.isoformat())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -18,13 +20,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder of the sample tables")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def tiny_dir(data_dir):
+    return str(data_dir / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_dir):
+    return str(data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,29 +1,34 @@
 """Models, judged on held-out rows and against slow exact solutions."""
 
+import json
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.execution import local_table
-from candlemill.functions.decisions import VETOED
+from candlemill.execution import concurrently, local_table, materialize
+from candlemill.functions.decisions import BUY, UNSURE
 from candlemill.models.boosting import BoostedTrees, Examples
 from candlemill.models.direction import DirectionModel, ModelStore
-from candlemill.models.per_symbol import fit_and_score, large_market_store
 from candlemill.models.recalibration import recalibrate
 from candlemill.models.settings import BoostingSettings
-from candlemill.models.small_trees import fit_trees
 from candlemill.models.validation import grid_search
+from candlemill.operators.bars import newest_bars
+from candlemill.operators.features import add_features
+from candlemill.operators.resuming import bars_since, newest_features, resume_point
+from candlemill.operators.stitch import stitched_series
 from candlemill.operators.training import is_train
 from candlemill.plans import backtests, models
-from candlemill.plans.common import load_training_set
+from candlemill.plans.common import load_macro, load_training_set
+from candlemill.rules import TradingRules
 from candlemill.schemas import FEATURES
-from candlemill.settings import DEFAULT_RUN_TIME
-from candlemill.sources.history_csv import read_history_csv
+from candlemill.sources.files import market_folder
+from candlemill.sources.log_csv import LogExport
 from candlemill.sources.tables import OutputFolder
-from tests.builders import blocks_of, hour, rows_of, write_table
+from tests.builders import NOW, blocks_of, candle, frame, hour, loads, rows_of, write_table
 from tests.comparison import assert_same_rows, defined
 from tests.faults import stopped_while_writing
 
@@ -62,14 +67,26 @@ def assert_recalibrated(fitted, forecasts):
 
 
 @pytest.fixture(scope="module")
-def trained(spark, sample_dir, tmp_path_factory):
+def full_fits(spark, sample_dir, tmp_path_factory):
+    """The jobs with all 500 trees, side by side: on few rows each of them keeps one core busy."""
     output = OutputFolder(spark, tmp_path_factory.mktemp("model"))
-    return output, as_pandas(models.direction_model_train(spark, sample_dir, output.root))
+    scores, grid, folds = concurrently(
+        spark,
+        lambda: as_pandas(models.direction_model_train(spark, sample_dir, output.root)),
+        lambda: as_pandas(models.hyperparameter_search(spark, sample_dir)),
+        lambda: as_pandas(models.walk_forward_validation(spark, sample_dir)),
+    )
+    return {"trained": (output, scores), "grid": grid, "folds": folds}
+
+
+@pytest.fixture(scope="module")
+def trained(full_fits):
+    return full_fits["trained"]
 
 
 @pytest.fixture(scope="module")
 def odd_training(spark, odd_dir):
-    return load_training_set(spark, odd_dir, DEFAULT_RUN_TIME)
+    return load_training_set(spark, odd_dir, NOW)
 
 
 def test_the_classifier_beats_chance_on_held_out_rows(trained, sample_dir):
@@ -80,14 +97,11 @@ def test_the_classifier_beats_chance_on_held_out_rows(trained, sample_dir):
     assert 0.57 < auc(scores[scores.split == "test"]) < 0.85
 
 
-def test_growing_trees_in_stages_is_as_good_as_one_by_one(trained, sample_dir):
-    rows = defined("training_set_build", sample_dir).to_pandas()
-    train, test = (rows[rows.split == side] for side in ("train", "test"))
-    trees = fit_trees(train[[*FEATURES]].to_numpy(), train.target.to_numpy(), BoostingSettings())
-    one_by_one = test.assign(p_up=trees.p_up(test[[*FEATURES]].to_numpy()))
-    staged = test[["symbol", "ts"]].merge(trained[1])
-    assert np.corrcoef(staged.p_up, one_by_one.p_up)[0, 1] > 0.95
-    assert auc(staged) == pytest.approx(auc(one_by_one), abs=0.015)
+def test_the_whole_grid_is_searched_and_its_best_beats_chance(full_fits):
+    grid = full_fits["grid"].set_index(["max_depth", "learning_rate", "tree_count"])
+    assert sorted(grid.index) == list(product((4, 6), (0.01, 0.05), (100, 500)))
+    assert grid.auc.nunique() == 8
+    assert 0.52 < grid.auc[grid.is_best].item() == grid.auc.max() < 0.85
 
 
 def test_a_loaded_model_scores_as_before_saving(spark, trained, sample_dir):
@@ -100,7 +114,7 @@ def test_a_loaded_model_scores_as_before_saving(spark, trained, sample_dir):
 
     trees = ModelStore(output).load().trees
     assert trees.settings == BoostingSettings()
-    assert sum(stage.getNumTrees for stage in trees.stages) == 500
+    assert trees.ensemble.treeWeights == [1] + [0.01] * 499
     reordered = local_table(spark, [], ", ".join(f"{name} double" for name in sorted(FEATURES)))
     with pytest.raises(ValueError, match="takes the features"):
         trees.score(reordered)
@@ -116,8 +130,36 @@ def test_the_newest_bars_are_decided_without_a_refit(spark, trained, sample_dir)
     assert len(output.table("model").versions()) == 1
 
 
-def test_trend_features_matter_more_than_the_clock(spark, trained, sample_dir):
-    ranked = as_pandas(models.feature_importance(spark, sample_dir, trained[0].root))
+def test_nothing_is_fitted_where_a_saved_model_is_expected(spark, odd_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no model"):
+        models.newest_bar_signals(spark, odd_dir, str(tmp_path))
+
+
+@pytest.mark.parametrize("block", [90, 1000])
+def test_inference_reads_old_bars_only_where_they_changed(spark, odd_dir, block):
+    closes, symbols = [100 + at * at % 17 for at in range(500)], ["plain", "corrected", "refetched"]
+    stored = loads("stale", closes[:90], range(-999, 0))
+    for number, symbol in enumerate(symbols, 1):
+        stored += loads(symbol, closes, range(-500, 0), 1000 * number)
+    macro = load_macro(spark, odd_dir, NOW)
+    point = materialize(resume_point(frame(spark, "bar_history", stored), macro, NOW))
+
+    added = loads("corrected", [7], [-400], 9000) + loads("new", closes[:3], None, 9001)
+    history = frame(spark, "bar_history", stored + added)
+    fetched = {"plain": [candle(-1, 90), candle(0, 95)], "refetched": [candle(-450, 80)]}
+    fetches = [(at, name, NOW, json.dumps(fetched[name])) for at, name in enumerate(fetched)]
+    payloads = frame(spark, "candle_payloads", fetches)
+    with blocks_of(spark, block):
+        point, bars = bars_since(point, history, payloads)
+        newest = newest_features(point, bars, macro)
+    counts = dict(bars.rows().groupBy("symbol").count().collect())
+    assert counts == {"plain": 14 * 24 + 1, "corrected": 500, "refetched": 51, "new": 3}
+    recomputed = add_features(stitched_series(history, payloads), macro).rows()
+    assert_same_rows(newest, newest_bars(recomputed, 1).select(newest.columns))
+
+
+def test_trend_features_matter_more_than_the_clock(spark, trained):
+    ranked = as_pandas(models.feature_importance(spark, trained[0].root))
     share = ranked.set_index("feature_name").importance
     assert ranked.sort_values("feature_index").feature_name.tolist() == [*FEATURES]
     assert ranked.sort_values("place").importance.is_monotonic_decreasing
@@ -136,13 +178,10 @@ def test_test_rows_never_enter_the_fit(odd_training):
     assert_same_rows(first, second)
 
 
-def test_the_first_trees_of_a_model_are_a_smaller_model(odd_training):
-    rows = odd_training.scaled()
-    examples = Examples.of(rows.where(is_train()))
-    larger = BoostedTrees.fit(examples, FEW_TREES)
-    smaller = BoostedTrees.fit(examples, replace(FEW_TREES, tree_count=4))
-    assert_same_rows(larger.first(4).score(rows), smaller.score(rows))
-    assert larger.first(3) is None
+@pytest.mark.parametrize("rate", [0.01, 0.05])
+def test_each_tree_is_one_step_of_the_learning_rate(odd_training, rate):
+    trees = DirectionModel.fit(odd_training, replace(FEW_TREES, learning_rate=rate)).trees
+    assert trees.ensemble.treeWeights == [1] + [rate] * 5
 
 
 @pytest.mark.parametrize("targets", [[1], [0, 0], [0, 1], [0, 1, 1]])
@@ -175,8 +214,8 @@ def test_the_grid_search_marks_the_best_combination(odd_training, odd_dir):
     assert grid.auc[grid.is_best].tolist() == [grid.auc.max()]
 
 
-def test_folds_train_only_on_labels_known_at_their_cutoff(spark, sample_dir):
-    scored = as_pandas(models.walk_forward_validation(spark, sample_dir))
+def test_folds_train_only_on_labels_known_at_their_cutoff(full_fits, sample_dir):
+    scored = full_fits["folds"]
     complete = defined("split_rows", sample_dir).to_pandas()
     for fold, days in [(1, 12), (2, 8), (3, 4)]:
         cutoff, end = hour(-24 * days), hour(-24 * (days - 4))
@@ -189,36 +228,6 @@ def test_folds_train_only_on_labels_known_at_their_cutoff(spark, sample_dir):
     assert 0.53 < auc(scored) < 0.85
 
 
-def test_separate_models_beat_chance_on_held_out_rows(spark, sample_dir):
-    rows = as_pandas(models.per_symbol_models(spark, sample_dir))
-    classes = rows[rows.split == "train"].groupby("symbol").target.nunique()
-    assert (rows.has_model == rows.symbol.map(classes == 2)).all()
-    assert (rows.has_model == rows.p_up.between(0, 1)).all()
-    assert auc(rows[rows.has_model & (rows.split == "train")]) > 0.7
-    assert 0.54 < auc(rows[rows.has_model & (rows.split == "test")]) < 0.85
-
-
-def test_a_market_gets_the_same_model_without_the_others(spark, odd_training):
-    is_own = F.col("symbol") == "雲/USD"
-    alone = replace(odd_training, bars=odd_training.bars.where(is_own))
-    assert_same_rows(
-        fit_and_score(alone, FEW_TREES, OutputFolder(spark)),
-        fit_and_score(odd_training, FEW_TREES, OutputFolder(spark)).where(is_own),
-    )
-
-
-def test_large_markets_get_a_distributed_fit_each(spark, odd_dir):
-    output = OutputFolder(spark)
-    with blocks_of(spark, 200):
-        rows = models.per_symbol_models(spark, odd_dir, output.root, settings=FEW_TREES)
-    identity = ["symbol", "ts", "split", "target"]
-    assert_same_rows(rows.select(identity), defined("training_set_build", odd_dir).select(identity))
-    assert auc(as_pandas(rows.where("symbol = 'BUSY/USD' AND split = 'train'"))) > 0.7
-    for symbol in ("BUSY/USD", "雲/USD"):
-        saved = large_market_store(output, symbol).load()
-        assert saved.trees.stages and rows_of(saved.scaler, "symbol") == [(symbol,)]
-
-
 def test_the_baseline_reaches_the_exact_optimum(spark, odd_dir):
     train = defined("training_set_build", odd_dir).to_pandas().query("split == 'train'")
     design = np.column_stack([np.ones(len(train)), train[[*FEATURES]]])
@@ -261,7 +270,7 @@ def test_the_hourly_run_signals_each_trained_market_once(spark, odd_dir, tmp_pat
     bounds = spark.createDataFrame(defined("chrono_split_bounds", odd_dir))
     expected = newest.join(bounds.where("train_rows > 0"), "symbol").select(columns)
     assert_same_rows(signals.select(columns), expected)
-    assert set(rows_of(signals, "run_ts")) == {(DEFAULT_RUN_TIME,)}
+    assert set(rows_of(signals, "run_ts")) == {(NOW,)}
 
     symbols = rows_of(signals, "symbol")
     assert len(output.table("model").versions()) == 1
@@ -271,16 +280,34 @@ def test_the_hourly_run_signals_each_trained_market_once(spark, odd_dir, tmp_pat
     assert rows_of(ordered, "symbol") == rows_of(signals.where("prediction >= 0"), "symbol")
 
 
-def test_a_run_from_one_market_s_csv_files_learns_a_planted_cycle(spark, tmp_path):
-    # Made-up prices that rise for 24 bars and fall for 24; the last bar is early in a rise.
-    closes = [100 + abs(at % 48 - 24) for at in range(48 * 8 + 27)]
+def test_runs_from_csv_folders_learn_a_planted_cycle_and_follow_the_rules(spark, tmp_path):
+    # Made-up prices that rise for 24 bars and fall for 24; the last bar is in the middle of a rise.
+    closes = [100 + abs(at % 48 - 24) for at in range(48 * 8 + 40)]
     lines = [f"{hour(at - len(closes)):%F %T},{c},{c},{c},{c},1" for at, c in enumerate(closes)]
-    history = tmp_path / "history.csv"
-    history.write_text("\n".join(["Date,Open,High,Low,Close,Volume", *lines]))
-    read_history_csv(spark, str(history), "A/B").write.parquet(f"{tmp_path}/bar_history.parquet")
+    files = {
+        "history": ["Date,Open,High,Low,Close,Volume", *lines, "cut off"],
+        "logs": ["Datetime,Prediction", "first,LONG", "second,NONE"],
+    }
+    for folder, content in files.items():
+        (tmp_path / folder / market_folder("A/B")).mkdir(parents=True)
+        (tmp_path / folder / market_folder("A/B") / "1.csv").write_text("\n".join(content))
     write_table(tmp_path, "macro_quotes", [])
-    write_table(tmp_path, "markets", [])
-
-    signals = models.hourly_signal_run(spark, str(tmp_path), settings=FEW_TREES)
-    [(ts, p_up, direction)] = rows_of(signals, "ts", "p_up", "direction")
-    assert (ts, direction) == (hour(-1), VETOED) and p_up > 0.8
+    write_table(tmp_path, "markets", [("A/B", 1, 1)])
+    output = OutputFolder(spark, tmp_path / "out")
+
+    def run(log_dir, hours, rules):
+        folders = str(tmp_path), f"{tmp_path}/history", log_dir, output.root
+        return models.csv_folder_signal_run(spark, *folders, hour(hours), FEW_TREES, rules).first()
+
+    first = run(f"{tmp_path}/logs", 0, TradingRules(trade_size=500, take_profit=1.2, stop=0.8))
+    assert (first.direction, first.close_price) == (BUY, 115) and first.p_up > 0.8
+    assert first[-4:] == (424, (424 - 77) * 85 // 100, 2, 1)
+    orders = output.table("order_intents").read().where("leg = 2")
+    assert rows_of(orders, "quantity", "limit_price", "stop_price") == [(4, 138, 92)]
+    assert "Take Profit (20%): $138.00" in output.table("alert_outbox").read().first().message
+    assert rows_of(output.table("quarantined_lines").read(), "line_no") == [(426,)]
+
+    second = run(output.path("log_export"), 1, TradingRules(gate=1, horizon=12))
+    assert second.direction == UNSURE and second[-3:] == ((424 - 83) * 85 // 100, 3, 2)
+    exported = LogExport(spark, output.path("log_export")).read()
+    assert rows_of(exported, "line_no", "prediction") == list(enumerate(["LONG", "NONE"] * 2, 1))

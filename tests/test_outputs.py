@@ -2,7 +2,6 @@
 
 import csv
 import shutil
-from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,11 +12,11 @@ from candlemill.__main__ import main
 from candlemill.execution import local_table, shared_folder
 from candlemill.plans import features, ingest, signals
 from candlemill.schemas import BAR, BAR_KEY, INDICATORS
-from candlemill.settings import DEFAULT_RUN_TIME
+from candlemill.settings import RUN_TIME
 from candlemill.sources.inputs import read_input
 from candlemill.sources.log_csv import LogExport
 from candlemill.sources.tables import OutputFolder
-from tests.builders import rows_of
+from tests.builders import hour, rows_of, session_settings, write_table
 from tests.comparison import assert_same_rows, defined
 from tests.faults import stopped_while_writing
 
@@ -113,12 +112,12 @@ def test_increments_and_rebuilds_give_the_same_feature_table(spark, odd_dir, out
         assert_same_rows(stored.select(*BAR, *INDICATORS), expected)
 
 
-def test_a_stopped_publication_is_completed_and_repeats_nothing(spark, odd_dir, output):
+def test_a_stopped_publication_is_completed_at_any_time_without_repeats(spark, odd_dir, output):
     for table in ("alert_outbox", "log_export"):
         with stopped_while_writing(table):
             signals.signal_publish(spark, odd_dir, output.path(table))
-    for folder in ("alert_outbox", "log_export", "log_export"):
-        receipt = signals.signal_publish(spark, odd_dir, output.path(folder)).toArrow()
+    for folder, delay in [("alert_outbox", 0.01), ("log_export", 0), ("log_export", -1)]:
+        receipt = signals.signal_publish(spark, odd_dir, output.path(folder), hour(delay)).toArrow()
         assert_same_rows(receipt, defined("signal_publish", odd_dir))
         written = OutputFolder(spark, output.path(folder))
         earlier = read_input(spark, odd_dir, "signal_log").count()
@@ -128,13 +127,43 @@ def test_a_stopped_publication_is_completed_and_repeats_nothing(spark, odd_dir,
         assert written.table("order_intents").read().count() == order_rows
 
 
-def test_a_missing_log_starts_empty_and_each_run_adds_a_line(spark, odd_dir, output, tmp_path):
+def test_the_log_takes_each_signal_and_each_input_entry_once(spark, odd_dir, output, tmp_path):
     for name in ("bar_history.parquet", "forecasts.parquet"):
         (tmp_path / name).symlink_to(Path(odd_dir, name))
-    for hours in (0, 1, 1):
-        run_time = DEFAULT_RUN_TIME + timedelta(hours=hours)
-        lines = signals.signal_log_update(spark, str(tmp_path), output.root, run_time)
-    assert set(rows_of(lines, "line_no", "is_new")) == {(1, False), (2, True)}
+
+    def run(hours):
+        return signals.signal_log_update(spark, str(tmp_path), output.root, hour(hours))
+
+    assert set(rows_of(run(0), "line_no", "is_new")) == {(1, True)}
+    entries = [(at, "BUSY/USD", f"old {at}", 1.0, "NONE", 50.0, 1.0, 1.0) for at in range(3)]
+    write_table(tmp_path, "signal_log", entries[:2])
+    with stopped_while_writing("log_tail"):
+        run(1)
+    write_table(tmp_path, "signal_log", entries)
+    lines = rows_of(run(2).where("symbol = 'BUSY/USD'"), "line_no", "is_new", "time_label")
+    assert lines[0][:2] == (1, True)
+    assert lines[1:] == [(2, False, "old 0"), (3, False, "old 1"), (4, False, "old 2")]
+
+
+def test_a_job_without_a_run_time_is_refused(spark, odd_dir, monkeypatch):
+    monkeypatch.delenv("CANDLEMILL_RUN_TIME", raising=False)
+    with session_settings(spark, {RUN_TIME: ""}):
+        with pytest.raises(ValueError, match="run_time"):
+            ingest.macro_quote_ingest(spark, odd_dir)
+        monkeypatch.setenv("CANDLEMILL_RUN_TIME", "2001-01-01")
+        assert ingest.macro_quote_ingest(spark, odd_dir).isEmpty()
+
+
+def test_a_late_row_opens_only_the_writes_of_its_own_time(spark, output):
+    def days(*offsets):
+        return local_table(spark, [(hour(24 * at),) for at in offsets], "ts timestamp")
+
+    table = output.table("days", times=["ts"])
+    for at in range(6):
+        table.append(days(at))
+    opened = table.at_times_of(days(0, 5)).inputFiles()
+    assert {int(Path(file).parent.name[:6]) for file in opened} == {0, 5}
+    assert rows_of(table.append_unseen(days(0, 2.5, 5), ["ts"]), "ts") == [(hour(60),)]
 
 
 def test_the_export_has_the_log_headings_and_order(spark, odd_dir, output):
@@ -155,3 +184,10 @@ def test_the_command_line_runs_a_job(spark, odd_dir, output):
     main([*arguments, "--run-time", "2025-03-14T05:30+05:30", "--result", output.path("result")])
     result = spark.read.parquet(output.path("result"))
     assert_same_rows(result, defined("macro_quote_ingest", odd_dir))
+
+
+def test_the_command_line_passes_trading_rules_on(spark, odd_dir, output):
+    main(["signal_decisions", "--input", odd_dir, "--gate", "0.7", "--result", output.root])
+    confidences = rows_of(spark.read.parquet(output.root).where("prediction >= 0"), "confidence")
+    usual = defined("signal_decisions", odd_dir).to_pandas().query("prediction >= 0").confidence
+    assert usual.min() < 0.7 <= confidences[0][0]

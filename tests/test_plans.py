@@ -11,10 +11,10 @@ from candlemill.operators.features import add_features
 from candlemill.plans import indicators, signals, ticks
 from candlemill.plans.common import load_bars, load_macro
 from candlemill.schemas import BLOCK
-from candlemill.settings import BROADCAST_ROWS, DEFAULT_RUN_TIME
+from candlemill.settings import BROADCAST_ROWS
 from candlemill.sources.candles import listed_candles
 from candlemill.sources.inputs import read_input
-from tests.builders import blocks_of, session_settings
+from tests.builders import NOW, blocks_of, session_settings
 
 
 @pytest.fixture
@@ -31,7 +31,7 @@ def count(text, operator):
 
 
 def test_all_features_take_one_shuffle_one_sort_and_one_arrow_pass(spark, tiny_dir, plan):
-    macro = load_macro(spark, tiny_dir, DEFAULT_RUN_TIME)
+    macro = load_macro(spark, tiny_dir, NOW)
     text = plan(add_features(load_bars(spark, tiny_dir), macro).rows())
     assert [count(text, operator) for operator in ("Exchange", "Sort", "MapInArrow")] == [1, 1, 1]
 

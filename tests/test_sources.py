@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from candlemill.execution import local_table
 from candlemill.functions.numbers import fixed_point
 from candlemill.functions.times import local_time_label, parse_instant, parse_time_label
+from candlemill.operators.bars import clean_bars
 from candlemill.sources.candles import decode_candles, failed_fetches, rejected_candles
+from candlemill.sources.files import market_folder
 from candlemill.sources.history_csv import (
     history_bars,
     parse_history_files,
     read_history_csv,
+    read_history_folder,
     rejected_lines,
 )
-from candlemill.sources.log_csv import read_log_csv
+from candlemill.sources.log_csv import read_log_csv, read_log_folder
 from candlemill.sources.quotes import macro_quotes, rejected_quotes
 from tests.builders import NAN, candle, frame, hour, rows_of, session_settings
 
@@ -62,6 +65,7 @@ def test_time_labels_read_back(spark, zone):
 @pytest.mark.parametrize("places", [0, 1, 2])
 def test_numbers_are_printed_by_their_exact_value(spark, places):
     values = [2.675, 0.005, 0.5, 1.5, 2.5, 0.125, 1234567.895, *(n / 200 for n in range(900))]
+    values += [1e15 + 0.125, -1e15 - 1.875, 1e15 + 2.5, 2.0**60]
     printed = evaluated(spark, values, "double", fixed_point(F.col("x"), places))
     assert printed == [f"{value:.{places}f}" for value in values]
 
@@ -103,6 +107,33 @@ def test_a_history_file_is_read_from_disk(spark, tmp_path):
         read_history_csv(spark, str(path), "A")
 
 
+def test_the_later_file_wins_whatever_its_size_and_market(spark, tmp_path):
+    symbols = sorted(["A/B", "_a+b c%2F", "雲/*[?]", ""])
+    for symbol in symbols:
+        folder = tmp_path / market_folder(symbol)
+        folder.mkdir()
+        for close, copies in [(1, 1), (2, 500), (3, 20)]:
+            lines = f"2025-03-14 00:00:00,1,1,1,{close},1\n" * copies
+            (folder / f"0{close}.csv").write_text(f",Open,High,Low,Close,Volume\n{lines}")
+    bars = history_bars(parse_history_files(read_history_folder(spark, str(tmp_path))))
+    assert rows_of(bars, "symbol", "close_price") == [(symbol, 3) for symbol in symbols]
+    one_market = read_history_csv(spark, str(tmp_path / market_folder("A/B")), "A/B")
+    assert rows_of(clean_bars(one_market), "close_price") == [(3,)]
+
+
+def test_each_log_in_a_folder_is_read_by_its_own_header(spark, tmp_path):
+    texts = {"A": 'Price,Datetime\n1,"x, ""y""\nz"\n2,""\n', "B": "Datetime,Low,Price\r\n,4,3\r\n"}
+    for symbol, text in texts.items():
+        (tmp_path / market_folder(symbol)).mkdir()
+        (tmp_path / market_folder(symbol) / "log.csv").write_text(text, newline="")
+    log = read_log_folder(spark, str(tmp_path))
+    assert rows_of(log, "symbol", "entry_id", "time_label", "price", "low_price") == [
+        ("A", 1, 'x, "y"\nz', 1, None),
+        ("A", 2, "", 2, None),
+        ("B", 1, None, 3, 4),
+    ]
+
+
 def test_a_log_file_is_read_by_heading_and_may_be_missing(spark, tmp_path):
     path = tmp_path / "log.csv"
     missing = read_log_csv(spark, str(path), "A")

@@ -17,8 +17,8 @@ from candlemill.schemas import INPUT_SCHEMAS
 from candlemill.settings import FILES_PER_BATCH
 from candlemill.sources.inputs import read_input, stream_input
 from candlemill.sources.tables import OutputFolder
-from candlemill.streaming.ticks import OpenCandles
-from tests.builders import blocks_of, rows_of, session_settings
+from candlemill.streaming.ticks import HourlyBars, OpenCandles
+from tests.builders import blocks_of, hour, rows_of, session_settings, write_table
 from tests.comparison import assert_same_rows, defined
 from tests.faults import stopped_while_writing
 
@@ -50,7 +50,7 @@ def deliveries(source, landing, arrival, cuts=(0.3, 0.35, 0.9, 1)):
 @pytest.mark.parametrize(
     ("name", "arrival", "stopped_table"),
     [
-        ("stream_hourly_bars", {"ticks": "received_at"}, None),
+        ("stream_hourly_bars", {"ticks": "received_at"}, "hourly_bars"),
         ("stream_tick_features", {"ticks": "received_at"}, "feature_state"),
         ("stream_open_candles", {"ticks": ANY_ORDER}, "open_candles"),
         ("stream_open_candles", {"ticks": "received_at"}, "counted_ticks"),
@@ -74,7 +74,7 @@ def test_batches_stops_and_restarts_change_nothing(
         return getattr(streams, name)(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
     for number in deliveries(odd_dir, tmp_path / "in", arrival):
-        if number == 2 and stopped_table:
+        if number == 2:
             with stopped_while_writing(stopped_table):
                 run()
         else:
@@ -82,6 +82,21 @@ def test_batches_stops_and_restarts_change_nothing(
     assert_same_rows(run(), defined(name, odd_dir))
 
 
+@pytest.mark.parametrize("cuts", [(1,), (0.25, 0.5, 0.75, 1)])
+def test_a_trade_stamped_in_the_future_closes_no_hour(spark, tmp_path, cuts):
+    times = [("A", 0.1, 0.1), ("B", 9.5, 0.2), ("A", 0.5, 0.6), ("A", 1.5, 1.5), ("A", 0.9, 2.8)]
+    times += [("A", 0.2, 3), ("A", 2.5, 3.5), ("A", 4.2, 4.2)]
+    ticks = [(n, name, hour(ts), 1.0, 1.0, hour(got)) for n, (name, ts, got) in enumerate(times)]
+    write_table(tmp_path, "ticks", ticks)
+    output = OutputFolder(spark, tmp_path / "out")
+    for _ in deliveries(tmp_path, tmp_path / "in", {"ticks": "received_at"}, cuts):
+        finished = streams.stream_hourly_bars(spark, str(tmp_path / "in"), output.root)
+    assert rows_of(finished, "ts", "tick_count") == [(hour(0), 3), (hour(1), 1)]
+    pending = rows_of(HourlyBars(output).pending(), "ts", "tick_count")
+    assert pending == [(hour(2), 1), (hour(4), 1), (hour(9), 1)]
+    assert rows_of(output.table("set_aside_ticks").read(), "tick_id", "reason") == [(5, "too_late")]
+
+
 def test_a_backlog_is_worked_off_in_limited_batches(spark, odd_dir, tmp_path):
     landing, output = tmp_path / "in", OutputFolder(spark, tmp_path / "out")
     for number in deliveries(odd_dir, landing, {"candle_payloads": "fetch_id"}):
@@ -112,8 +127,7 @@ def test_feature_state_stays_small_and_no_load_is_lost(spark, odd_dir, tmp_path)
         for _ in deliveries(odd_dir, tmp_path / "in", {"bar_history": "load_id"}, (0.1, 1)):
             features = streams.stream_features(spark, str(tmp_path / "in"), output.root)
     assert_same_rows(features, defined("stream_features", odd_dir))
-    state_sizes = output.table("feature_state").read().groupBy("symbol").count()
-    assert max(rows_of(state_sizes, "count")) == (71,)
+    assert max(rows_of(output.table("feature_state", ["symbol"]).read(), F.size("bars"))) == (71,)
     set_aside = output.table("set_aside_loads").read().count()
     assert features.count() + set_aside == read_input(spark, odd_dir, "bar_history").count()
 
@@ -133,7 +147,7 @@ def test_streamed_signals_equal_the_saved_model_in_one_batch(spark, odd_dir, tmp
     assert len(output.table("model").versions()) == 1
 
 
-def test_each_batch_of_new_fetches_is_one_published_run(spark, tiny_dir, tmp_path):
+def test_each_batch_that_changes_a_bar_is_one_published_run(spark, tiny_dir, tmp_path):
     output, landing = OutputFolder(spark, tmp_path / "out"), tmp_path / "in"
 
     def run():
@@ -146,6 +160,7 @@ def test_each_batch_of_new_fetches_is_one_published_run(spark, tiny_dir, tmp_pat
         run()
     redelivered = landing / "candle_payloads.parquet" / "again.parquet"
     redelivered.write_bytes(redelivered.with_name("part-0.parquet").read_bytes())
+    write_table(redelivered.parent, "candle_payloads", [(10**9, "UNKNOWN", hour(-9), None)])
     newest = run()
 
     stitched = spark.createDataFrame(defined("stream_stitch", tiny_dir))
