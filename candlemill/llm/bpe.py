@@ -13,7 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import as_lists, bounds_of, flat_bytes, owners, ranges, run_bounds
+from candlemill.llm.arrays import (
+    as_lists,
+    as_structs,
+    bounds_of,
+    flat_bytes,
+    owners,
+    ranges,
+    run_bounds,
+)
 from candlemill.llm.frames import with_fields
 from candlemill.llm.pretokens import Splitter
 from candlemill.llm.tasks import piecewise, share, whole_text
@@ -45,6 +53,23 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", decoded)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two.
+
+    With ``packed``, ``token_ids`` holds the ids as little-endian unsigned 32-bit integers, the form
+    in which training jobs map them into memory.
+    """
+    codec = share(docs.sparkSession, Codec(vocabulary))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = codec.value.encode(texts)
+        return as_structs(token_ids=_packed(ids) if packed else ids, decoded=codec.value.decode(ids))
+
+    returns = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
+    result = piecewise(there_and_back, returns, whole_text())
+    return with_fields(docs, result, ["token_ids", "decoded"])
+
+
 class Codec:
     """Encodes and decodes one batch inside a task."""
 
@@ -120,6 +145,10 @@ class Codec:
         return np.where(is_pair, self._pair_ranks[found], _NO_MERGE)
 
 
+def _packed(lists: pa.ListArray) -> pa.Array:
+    return pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], pa.binary())
+
+
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 

@@ -1,14 +1,12 @@
 """Each corpus operator applied to the whole of its table in an input folder."""
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.llm.bpe import decode, encode
+from candlemill.llm.bpe import round_trip
 from candlemill.llm.decontamination import contamination_report
 from candlemill.llm.extraction import extract_main_text
 from candlemill.llm.jaccard_join import similarity_classes
@@ -17,7 +15,6 @@ from candlemill.llm.line_dedup import remove_repeated_lines
 from candlemill.llm.neighbours import build_index, search
 from candlemill.llm.quality import fit_quality_model, grade_quality
 from candlemill.llm.tables import over_all_cores, read_table
-from candlemill.llm.tasks import piecewise
 from candlemill.llm.token_counts import count_tokens
 from candlemill.llm.toxicity import fit_toxicity_model, score_toxicity
 from candlemill.llm.vocabulary import Vocabulary, read_vocabulary
@@ -42,12 +39,11 @@ def bpe_round_trip(
     spark: SparkSession, input_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    vocabulary = load_vocabulary(tokenizer_file)
-    rows = decode(encode(_documents(spark, input_dir), vocabulary), vocabulary)
+    rows = round_trip(_documents(spark, input_dir), load_vocabulary(tokenizer_file), packed=True)
     return rows.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        piecewise(_id_digests, "string", F.col("token_ids")).alias("ids_sha256"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -119,9 +115,3 @@ def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _training_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "labels").where(~held_out())
-
-
-def _id_digests(lists: pa.Array) -> pa.Array:
-    """SHA-256 of each list of ids as little-endian unsigned 32-bit integers."""
-    packed = (ids.values.to_numpy().astype("<u4").tobytes() for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
