@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.execution import materialize
-from candlemill.llm.bpe import decode, encode
+from candlemill.llm.bpe import round_trip
 from candlemill.llm.decontamination import decontaminate
 from candlemill.llm.jaccard_join import drop_near_duplicates
 from candlemill.llm.jobs import load_vocabulary
@@ -53,8 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, and say whether decoding them gives it back."""
-    vocabulary = load_vocabulary()
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    return round_trip(docs, load_vocabulary()).select(
         *(name for name in COLUMNS if name != "text"),
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
