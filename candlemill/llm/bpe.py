@@ -63,7 +63,8 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) ->
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         ids = codec.value.encode(texts)
-        return as_structs(token_ids=_packed(ids) if packed else ids, decoded=codec.value.decode(ids))
+        decoded = codec.value.decode(ids)
+        return as_structs(token_ids=_packed(ids) if packed else ids, decoded=decoded)
 
     returns = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
     result = piecewise(there_and_back, returns, whole_text())

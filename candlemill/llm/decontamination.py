@@ -82,7 +82,7 @@ def contamination_report(
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, unchanged, repeated and empty ones included."""
+    """The rows in which ``find_leaks`` finds nothing, repeated and empty ones included."""
     return without_documents(docs, find_leaks(docs, benchmark, rule))
 
 

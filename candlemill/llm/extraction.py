@@ -1,10 +1,10 @@
 """Extracting the main text of web pages with one inferred wrapper per host.
 
 Tasks first overlay the pages of a host that have the same shape, so no HTML is shuffled to learn.
-The distinct shapes are then aligned one after another, in up to 256 strands per host that are merged
-last, so a host may hold any share of the pages. The order is fixed by the shapes' hashes, which makes
-a wrapper independent of how the pages are partitioned. Each page is finally aligned with its host's
-wrapper, which tells which of its blocks are template, menu or article.
+The distinct shapes are then aligned one after another, in up to 256 strands per host that are
+merged last, so a host may hold any share of the pages. The order is fixed by the shapes' hashes,
+which makes a wrapper independent of how the pages are partitioned. Each page is finally aligned
+with its host's wrapper, which tells which of its blocks are template, menu or article.
 """
 
 from collections import defaultdict

@@ -89,7 +89,8 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
 
     sketch = piecewise(sketched, "digest binary, size long, signature binary", whole_text())
-    rows = with_fields(docs.where("doc_id IS NOT NULL").select(*identity(), "text"), sketch, _SKETCH)
+    identified = docs.where("doc_id IS NOT NULL").select(*identity(), "text")
+    rows = with_fields(identified, sketch, _SKETCH)
     chosen = F.min(F.struct("text_hash", *_SKETCH)).alias("chosen")
     by_id = rows.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     return by_id.agg(chosen).select("doc_id", "chosen.*")

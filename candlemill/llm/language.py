@@ -162,7 +162,7 @@ class _Evidence:
         return _Evidence(self.likelihoods.take(at, axis=1), bounds_of(counts))
 
     def fit(self, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Expectation-maximisation: the shares of the allowed components, and the log-likelihood."""
+        """Expectation-maximisation: the allowed components' shares, and the log-likelihood."""
         counts = np.diff(self.bounds)
         shares = (allowed / allowed.sum(axis=0)).astype(np.float32)
         for _ in range(_ITERATIONS):

@@ -124,13 +124,14 @@ def descend(
     rate: float,
     batch_rows: int = 256,
 ) -> None:
-    """Change ``parameters`` in place by Adam, on random batches of row numbers, ever more gently."""
+    """Change ``parameters`` in place by Adam, on random batches of rows, in ever smaller steps."""
     random = np.random.default_rng(SEED)
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     for step in range(1, steps + 1):
         batch = random.choice(n_rows, min(batch_rows, n_rows), replace=False)
         size = rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for values, slope, (mean, square) in zip(parameters, gradients(batch), moments, strict=True):
+        slopes = gradients(batch)
+        for values, slope, (mean, square) in zip(parameters, slopes, moments, strict=True):
             slope = np.asarray(slope, values.dtype)
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)

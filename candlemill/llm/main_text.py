@@ -16,7 +16,7 @@ _SUBSTANTIAL = 200
 
 
 class _Region(NamedTuple):
-    """A node, its usual amount of changing, unlinked text, and its regions that aren't furniture."""
+    """A node, its usual amount of changing, unlinked text, and its parts but for furniture."""
 
     node: Node
     tag: str

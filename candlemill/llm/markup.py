@@ -11,9 +11,9 @@ PLAIN, ARTICLE, MAIN, SUSPECT, FURNITURE = range(5)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The HTML elements that start a new block of text; all others run on within one.
 _BLOCKS = HEADINGS | set(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption
-    figure footer form header hgroup hr iframe li main menu nav noscript ol p pre section summary
-    table tbody td template tfoot th thead tr ul""".split()
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset
+    figcaption figure footer form header hgroup hr iframe li main menu nav noscript ol p pre section
+    summary table tbody td template tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # The open elements that a start tag ends, beside a paragraph.
@@ -28,15 +28,15 @@ _ENDS = {
 }
 # Elements that never hold the article.
 _FURNITURE = frozenset(
-    """aside audio button canvas dialog footer header iframe label menu nav noscript object select svg
-    template video""".split()
+    """aside audio button canvas dialog footer header iframe label menu nav noscript object select
+    svg template video""".split()
 )
 # Words in a class, id or role that usually mark something other than the article.
 _SUSPECT_WORDS = frozenset(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies share sharing sidebar social sponsor
-    sponsored subscribe""".split()
+    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies share sharing sidebar social
+    sponsor sponsored subscribe""".split()
 )
 # Words that make a class say something about its element, as in "has-sidebar", and not what it is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -72,7 +72,7 @@ def tokenize(page: str) -> Iterator[Open | Text | None]:
     """The page's tokens, with None for the end of the innermost open element.
 
     Scripts, styles, comments and inline furniture yield nothing. Missing end tags are supplied, and
-    stray ones ignored. Elements nested over 80 deep dissolve into their parent, but keep their text.
+    stray ones ignored. Elements nested over 80 deep give their text to their parent.
     """
     parts = _TAG.split(page.removeprefix("\N{BOM}"))
     block, tags = _Block(), []

@@ -18,7 +18,7 @@ _WORDS_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts are linked if their sets of shingles have a Jaccard index of at least ``threshold``.
+    """Two texts are linked if the Jaccard index of their shingles is at least ``threshold``.
 
     A shingle is ``shingle_words`` consecutive words between white space, in lower case; a shorter
     text is one shingle. ``tolerance`` bounds the chance that a pair right at the threshold shares

@@ -119,7 +119,8 @@ def _exhaustive(queries: DataFrame, rows: DataFrame, n_rows: int, k: int) -> Dat
 def _learn(sample: DataFrame, recall: float) -> tuple[Router, int]:
     """Fit a router on most of the sample, and see how many parts the rest has to search."""
     table = sample.toArrow().sort_by("vec_id")
-    ids, units = table["vec_id"].to_numpy(), unit_rows(as_matrix(table["embedding"].combine_chunks()))
+    ids = table["vec_id"].to_numpy()
+    units = unit_rows(as_matrix(table["embedding"].combine_chunks()))
     graph = _exhaustive(sample, sample, len(ids), _GRAPH_DEGREE).toArrow()
     graph = graph.sort_by([("query_id", "ascending"), ("rank", "ascending")])
     edges = np.searchsorted(ids, [graph["query_id"].to_numpy(), graph["vec_id"].to_numpy()])

@@ -47,7 +47,7 @@ class QualityModel:
 def fit_quality_model(
     docs: DataFrame, ratings: DataFrame, grade: str = "grade", bound: SampleBound = SampleBound()
 ) -> QualityModel:
-    """Fit on the numeric column ``grade`` of ``ratings``, for a sample of documents within ``bound``.
+    """Fit on the numeric column ``grade`` of ``ratings``, for a sample within ``bound``.
 
     Rows with a null id, text or grade teach nothing, and a repeated rating counts once. With one
     grade only, every text gets it; with no rating at all, that grade is 0.
@@ -126,7 +126,8 @@ def fit_ordinal(
         by_cut = np.bincount(rated, below + squeeze, len(cuts))
         by_cut -= np.bincount(rated + 1, above + squeeze, len(cuts))
         by_spacing = np.cumsum(by_cut[1:-1][::-1])[::-1] * np.append(1, np.exp(spacing[1:]))
-        by_weight = np.bincount(rows.columns, rows.values * rows.spread(above - below), len(columns))
+        slopes = rows.values * rows.spread(above - below)
+        by_weight = np.bincount(rows.columns, slopes, len(columns))
         return by_weight / len(batch) + penalty / len(level) * weights, by_spacing / len(batch)
 
     descend([weights, spacing], gradients, len(level), steps, rate=0.1)

@@ -13,6 +13,7 @@ from candlemill.execution import scatter
 from candlemill.llm.arrays import portions, run_bounds
 
 _BLOCK = ("part", "block")
+_FOUND = "query_id long, vec_id long, score double"
 _NUMBERS_AT_ONCE = 1 << 21
 # A matrix product may round equal cosines differently, so near ties are all scored again.
 _ROUNDING = 1e-12
@@ -31,7 +32,7 @@ def nearest_in_parts(
     every_block = F.explode(F.sequence(F.lit(0), n_blocks - 1))
     asking = queries.withColumn("block", every_block).withColumn("asks", F.lit(1))
     rows = scatter(held.unionByName(asking), _BLOCK).sortWithinPartitions(*_BLOCK, "asks")
-    found = rows.mapInArrow(partial(_search_blocks, k=k), "query_id long, vec_id long, score double")
+    found = rows.mapInArrow(partial(_search_blocks, k=k), _FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -82,5 +83,5 @@ class _Block:
             scores[part] = (left * right).sum(axis=1) / lengths
         order = np.lexsort((self._ids[row], -scores, query))
         best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-        found = {"query_id": ids[query[best]], "vec_id": self._ids[row[best]], "score": scores[best]}
-        return pa.record_batch(found)
+        found = [ids[query[best]], self._ids[row[best]], scores[best]]
+        return pa.record_batch(found, ["query_id", "vec_id", "score"])

@@ -84,7 +84,7 @@ class Canonicaliser:
         self._kinds, self._meanings = np.array(kinds, np.uint8), _word_hashes(meanings)
 
     def item_windows(self, texts: pa.Array, width: int, shortest: int) -> pa.Array:
-        """All windows of ``width`` symbols; a shorter text of at least ``shortest`` is one window."""
+        """All windows of ``width`` symbols; a shorter text, from ``shortest`` on, is one window."""
 
         def chosen(keys: np.ndarray, size: int, n_symbols: np.ndarray) -> np.ndarray:
             return (size == width) | (n_symbols == size)
@@ -115,10 +115,11 @@ class Canonicaliser:
                 at, row = at[picked], row[picked]
 
                 inside = slots[ranges(low, high - low)]
+                fillings = span_hashes(values, stream.cuts[inside], stream.cuts[inside + 1])
                 filled = as_structs(
                     place=stream.cuts[inside] - np.repeat(tokens.bounds[row], high - low),
                     is_name=stream.kinds[inside] == _NAME,
-                    value=_signed(span_hashes(values, stream.cuts[inside], stream.cuts[inside + 1])),
+                    value=_signed(fillings),
                 )
                 first, last = stream.cuts[at], stream.cuts[at + width] - 1
                 windows = as_structs(

@@ -1,7 +1,7 @@
 """Comparing the members of MinHash buckets inside tasks, one tile at a time.
 
-A tile is a small bucket, or one or two blocks of a large one. Its rows arrive sorted by block. Pairs
-exist only as short-lived arrays: a task gives out at most one row for each row that it takes in.
+A tile is a small bucket, or one or two blocks of a large one. Its rows arrive sorted by block.
+Pairs exist only as short-lived arrays: a task gives out at most one row for each that it takes in.
 """
 
 from collections.abc import Iterator

@@ -1,8 +1,8 @@
 """Wrappers: union-free regular expressions over tags and texts (Crescenzi et al., 2001).
 
 A page is a wrapper that matches only itself. Aligning two wrappers gives one that matches both:
-texts that differ make a slot, surplus copies of their neighbours make a repeated group, and whatever
-else only one side has becomes optional. Slots keep a summary of fixed size of what filled them.
+texts that differ make a slot, surplus copies of their neighbours make a repeated group, and
+whatever else only one side has becomes optional. Slots keep a summary of fixed size of their texts.
 """
 
 import json
@@ -43,7 +43,7 @@ class Slot(NamedTuple):
 
 
 class Node(NamedTuple):
-    """An element, a group or a text. Nodes of one ``shape`` differ only in slots and quantifiers."""
+    """An element, group or text. Nodes of one ``shape`` differ only in slots and quantifiers."""
 
     label: str
     role: int
@@ -92,7 +92,8 @@ def generalise(left: Node, right: Node) -> Node:
     """A wrapper that matches what either of two wrappers with the same label matches."""
     if left.shape == right.shape:
         return overlay([left, right])
-    sides = _grouped_like(left.children, right.children), _grouped_like(right.children, left.children)
+    pairs = (left.children, right.children), (right.children, left.children)
+    sides = (_grouped_like(nodes, others) for nodes, others in pairs)
     children = _fold(list(_align(*sides, (_anchor, _shape, _name))))
     optional, repeated = left.optional or right.optional, left.repeated or right.repeated
     return _node(left.label, left.role, children)._replace(optional=optional, repeated=repeated)

@@ -20,7 +20,7 @@ from tests.llm.corpora import (
 )
 
 INSULTS, GROUPS = ["zork", "wump", "yuck"], ["quix", "jolk", "hexy"]
-ODD_ROWS = [(1, None), (2, ""), (None, "a b"), (3, "a b"), (3, "a b"), (4, prose(1, 300_000) + " a")]
+ODD_ROWS = [(1, None), (2, ""), (None, "a b"), *[(3, "a b")] * 2, (4, prose(1, 300_000) + " a")]
 ODD_LABELS = [(1, 1), (2, None), (None, 0), (3, 1), (3, 1), (4, 0), (99, 1)]
 
 
@@ -117,8 +117,10 @@ def test_too_few_labels_give_a_constant(spark, classify, known, expected):
 
 def test_the_jobs_are_right_on_held_out_labels(spark, sample_dir):
     known = read_table(spark, sample_dir, "labels")
-    graded = jobs.quality_grades(spark, sample_dir).where("held_out").join(known, "doc_id").toPandas()
+    graded, scored = (
+        job(spark, sample_dir).where("held_out").join(known, "doc_id").toPandas()
+        for job in (jobs.quality_grades, jobs.toxicity_scores)
+    )
     assert (graded.keep == (graded.quality == 1)).mean() > 0.97
-    scored = jobs.toxicity_scores(spark, sample_dir).where("held_out").join(known, "doc_id").toPandas()
     rates = scored.groupby("toxic").predicted.mean()
     assert rates[0] < 0.03 and rates[1] > 0.6

@@ -1,4 +1,4 @@
-"""The sites, their pages and the readers' comments are made up; some markup is broken on purpose."""
+"""The sites, pages and readers' comments are made up; some markup is broken on purpose."""
 
 import html
 import re
@@ -23,8 +23,9 @@ LAYOUTS = {
     "named": """<form><div class="page sidebar-left"><div class="top">{menu}</div><div class="x1">
         <h1>{title}</h1><div class="x2">{body}</div><p class="x3">Thanks for reading.</p></div>
         <div class="userComments"><p>{noise}</p></div></div></form>""",
-    "nameless": """<div>{menu}</div><div>We use biscuits.</div><div><div><h1>{title}</h1>{body}</div>
-        <div><h3>Also</h3><div>{noise}</div></div></div><div>All rights reserved.</div>""",
+    "nameless": """<div>{menu}</div><div>We use biscuits.</div>
+        <div><div><h1>{title}</h1>{body}</div><div><h3>Also</h3><div>{noise}</div></div></div>
+        <div>All rights reserved.</div>""",
     "table": """<table><tr><td>{menu}<td><h2>{title}</h2>{body}<tr><td>Printed daily.</table>""",
 }
 

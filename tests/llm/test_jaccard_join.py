@@ -16,7 +16,7 @@ from tests.llm.corpora import documents, keeps_clashing_columns, prose, with_cla
 
 def brute_force(texts: dict, threshold: float = 0.8) -> list[tuple]:
     split = {doc_id: text.lower().split() for doc_id, text in texts.items()}
-    sets = {i: {tuple(w[at : at + 5]) for at in range(max(len(w) - 4, 1))} for i, w in split.items()}
+    sets = {i: {tuple(w[n : n + 5]) for n in range(max(len(w) - 4, 1))} for i, w in split.items()}
     links, classes = Counter(), {doc_id: doc_id for doc_id in texts}
     for left, right in combinations(texts, 2):
         common = len(sets[left] & sets[right])
@@ -41,7 +41,8 @@ def family(seed: int, size: int, length: int) -> list[str]:
 @pytest.mark.parametrize(("threshold", "block_size"), [(0.8, 600), (0.8, 7), (0.7, 25)])
 def test_families_and_chains_agree_with_brute_force(spark, threshold, block_size):
     chain = [" ".join(words(4, 400)[start : start + 100]) for start in range(0, 300, 8)]
-    texts = [*family(1, 120, 120), *family(2, 15, 60), *chain, *(prose(n, 50) for n in range(9, 40))]
+    texts = [*family(1, 120, 120), *family(2, 15, 60), *chain]
+    texts += [prose(seed, 50) for seed in range(9, 40)]
     random.Random(0).shuffle(texts)
     found = similarity_classes(documents(spark, texts), Similarity(threshold), block_size)
     assert sorted(found.collect()) == brute_force(dict(enumerate(texts)), threshold)
@@ -69,8 +70,9 @@ def test_signatures_agree_like_independent_draws():
 
 def test_odd_rows(spark):
     long_text = prose(1, 250_000)
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two  WORDS"), (None, "two words")]
-    rows += [(6, "again"), (6, "again"), (7, long_text), (8, long_text + " more")]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two  WORDS")]
+    rows += [(None, "two words"), (6, "again"), (6, "again")]
+    rows += [(7, long_text), (8, long_text + " more")]
     docs = with_clashing_columns(documents(spark, rows))
     classes = sorted(similarity_classes(docs).collect())
     assert [row.class_id for row in classes] == [1, 2, 3, 4, 4, 6, 7, 7]

@@ -51,10 +51,11 @@ def test_an_unknown_script_gets_a_learned_language_with_a_low_score(spark, model
 
 
 def test_odd_rows(spark, model):
-    rows = [(1, None), (2, ""), (3, "12 \N{COMBINING ACUTE ACCENT}!"), *[(None, spoken("cc", 9))] * 2]
+    rows = [(1, None), (2, ""), (3, "12 \N{COMBINING ACUTE ACCENT}!")]
+    rows += [(None, spoken("cc", 9))] * 2
     docs = with_clashing_columns(documents(spark, rows), "lang", "lang_pred", "mixture")
     found = identify_languages(docs, model).collect()
-    assert [(row.lang_pred, row.lang_score, row.mixture) for row in found[:3]] == [("und", 0, [])] * 3
+    assert all((row.lang_pred, row.lang_score, row.mixture) == ("und", 0, []) for row in found[:3])
     assert found[3] == found[4] and found[3].lang_pred == "cc" and keeps_clashing_columns(found)
 
 

@@ -39,7 +39,7 @@ def test_the_job_agrees_with_the_sql_and_runs_no_python(spark, sample_dir, capsy
 
 
 def test_odd_rows_all_stay(spark):
-    rows = [(None, "a\nb\nc"), (1, "a\nb\nc\nd"), (2, "x\ny\nz"), (2, "x\ny\nz"), (3, None), (4, "")]
+    rows = [(None, "a\nb\nc"), (1, "a\nb\nc\nd"), *[(2, "x\ny\nz")] * 2, (3, None), (4, "")]
     docs = with_clashing_columns(documents(spark, rows), "n_removed_lines")
     cleaned = remove_repeated_lines(docs).orderBy("doc_id").collect()
     assert [row.text for row in cleaned] == ["a\nb\nc", "d", "x\ny\nz", "x\ny\nz", None, ""]
