@@ -45,11 +45,11 @@ def _parser() -> argparse.ArgumentParser:
         parameters = inspect.signature(job).parameters
         for folder, about in _FOLDERS.items():
             if parameter := parameters.get(f"{folder}_dir"):
-                needed = parameter.default is parameter.empty
-                command.add_argument(f"--{folder}", dest=parameter.name, required=needed, help=about)
+                flag, needed = f"--{folder}", parameter.default is parameter.empty
+                command.add_argument(flag, dest=parameter.name, required=needed, help=about)
         for rule, default in _RULES.items() if "rules" in parameters else ():
-            kind = int if rule == "horizon" else float
-            command.add_argument(f"--{rule.replace('_', '-')}", type=kind, help=f"default: {default}")
+            flag, kind = f"--{rule.replace('_', '-')}", int if rule == "horizon" else float
+            command.add_argument(flag, type=kind, help=f"default: {default}")
         if "run_time" in parameters:
             command.add_argument(
                 "--run-time",

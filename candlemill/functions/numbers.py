@@ -63,7 +63,8 @@ def fixed_point(value: Column, places: int) -> Column:
     # Only 17 digits are ever printed, so the last ones of a large number are rounded on their own.
     rest = value % 2
     in_parts = (value - rest).try_cast("long") + printed(rest).try_cast(f"decimal(18,{places})")
-    return F.when(F.abs(value).between(1e12, 9e18), in_parts.cast("string")).otherwise(printed(value))
+    is_large = F.abs(value).between(1e12, 9e18)
+    return F.when(is_large, in_parts.cast("string")).otherwise(printed(value))
 
 
 def percent(share: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The features of each market's newest bar, continued from a saved point instead of from bar one."""
+"""The features of each market's newest bar, continued from a saved point."""
 
 from datetime import datetime, timedelta
 
@@ -25,7 +25,7 @@ SETTLING_TIME = timedelta(days=14)
 
 
 def resume_point(history: DataFrame, macro: DataFrame, run_time: datetime) -> DataFrame:
-    """Each market's last feature rows before ``settled_until``, from loads up to ``last_load_id``."""
+    """Each market's last features before ``settled_until``, from loads up to ``last_load_id``."""
     until = F.lit(run_time - SETTLING_TIME)
     last_load_id = F.lit(history.agg(F.max("load_id")).first()[0]).cast("long")
     features = add_features(bar_series(history.where(F.col("ts") < until)), macro).rows()

@@ -18,6 +18,7 @@ WITH settings(setting_name, gate, size, horizon, rise, gain_points, stop_points)
     LEFT JOIN markets m ON m.symbol = f.symbol
     LEFT JOIN clean_bar_series later
         ON later.symbol = f.symbol AND later.bar_index = f.bar_index + horizon
+    WHERE is_latest
 )
 SELECT setting_name, symbol, ts, buying_price, is_hit,
        if(price > 0 AND lot > 0 AND tick > 0,

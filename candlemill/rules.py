@@ -24,7 +24,7 @@ class TradingRules:
         if not (0 <= self.gate <= 1 and self.trade_size > 0 and self.horizon > 0):
             raise ValueError("the gate must be a probability, and trade size and horizon positive")
         if not (0 < self.stop < 1 < self.take_profit and self.rise >= 1):
-            raise ValueError("rise, take_profit and stop are factors, such as 1.001, 1.01 and 0.995")
+            raise ValueError("rise, take_profit and stop are factors, like 1.001, 1.01 and 0.995")
 
 
 def exact(number: float) -> Decimal:

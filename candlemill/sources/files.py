@@ -1,4 +1,4 @@
-"""Files on any storage that Spark reads: listing them, and what their paths say about their rows."""
+"""Files on any storage that Spark reads: listing them, and what their paths say."""
 
 from urllib.parse import quote
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
+from operator import ge, le, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,5 +57,5 @@ class Periods:
                 return F.col(column).isNotNull()
             return holds(F.col(column), F.timestamp_micros(F.lit(micros)))
 
-        inside = (compared(operator.ge, low) & compared(operator.le, high) for low, high in self.spans)
-        return reduce(operator.or_, inside, F.lit(False))
+        inside = (compared(ge, low) & compared(le, high) for low, high in self.spans)
+        return reduce(or_, inside, F.lit(False))

@@ -93,7 +93,8 @@ class VersionedFolder:
         return Version(number, kind, path)
 
     def _version(self, number: int) -> Version | None:
-        found = next((each for each in self._newest_first(number + 1) if each.kind != "merged"), None)
+        writes = (each for each in self._newest_first(number + 1) if each.kind != "merged")
+        found = next(writes, None)
         return found if found and found.number == number else None
 
     def _newest_first(self, before: int | None = None) -> Iterator[Version]:
@@ -155,7 +156,9 @@ class Table(VersionedFolder):
         """Append the :meth:`unseen` among ``rows``, and return those as read back."""
         return self.append(self.unseen(rows, identity, version), version)
 
-    def unseen(self, rows: DataFrame, identity: Sequence[str], before: int | None = None) -> DataFrame:
+    def unseen(
+        self, rows: DataFrame, identity: Sequence[str], before: int | None = None
+    ) -> DataFrame:
         """Those of ``rows`` whose ``identity`` the table lacks; equal ones have an equal time."""
         if not self.is_begun(before):
             return rows

@@ -32,7 +32,8 @@ class FeatureFeed:
         self._output = output
         self._macro = macro
         self._features = output.table("streamed_features", schema=_schema(stored_columns()))
-        state = f"symbol string, reached timestamp, bars array<struct<{_schema(context_columns())}>>"
+        bar = _schema(context_columns())
+        state = f"symbol string, reached timestamp, bars array<struct<{bar}>>"
         self._state = output.table("feature_state", ["symbol"], state)
         self._set_aside = output.table("set_aside_loads")
 
@@ -70,7 +71,8 @@ class FeatureFeed:
         return written
 
     def _state_of(self, rows: DataFrame, version: int) -> DataFrame:
-        return self._state.read(version).join(rows.select("symbol").distinct(), "symbol", "left_semi")
+        symbols = rows.select("symbol").distinct()
+        return self._state.read(version).join(symbols, "symbol", "left_semi")
 
     def _mark_advancing(self, loads: DataFrame, version: int) -> DataFrame:
         """The valid loads; one ``advances`` if it is later than all of its symbol's before it."""

@@ -40,7 +40,8 @@ class ForecastOutcomes:
         self._output = output
         self._loads = output.table("seen_closes", times=["ts"])
         self._forecasts = output.table("seen_forecasts", times=["ts"])
-        self._times = output.table("last_times", ["symbol"], "symbol string, times array<timestamp>")
+        last_times = "symbol string, times array<timestamp>"
+        self._times = output.table("last_times", ["symbol"], last_times)
         self._outcomes = output.table("forecast_outcomes", BAR_KEY, self._SCHEMA)
 
     def start(

@@ -89,9 +89,11 @@ class HourlyBars:
 
     def _first_open_hour(self, before: int) -> float:
         """The epoch microsecond up to which the batches before this version finished all hours."""
-        slower = floor_hours(F.min(F.least("ts", "received_at")))
+        slower = F.min(F.least("ts", "received_at"))
         reached = self._clocks.read(before).agg(F.unix_micros(slower)).first()[0]
-        return -math.inf if reached is None else (reached - MAX_DELAY_SECONDS * SECOND) // HOUR * HOUR
+        if reached is None:
+            return -math.inf
+        return (reached - MAX_DELAY_SECONDS * SECOND) // HOUR * HOUR
 
     def _candles(self, start: float, end: float, before: int) -> DataFrame:
         hours = Periods(((start, end - 1),) if start < end else ())

@@ -16,7 +16,8 @@ RELATIVE_ERROR = 1e-9
 
 # Differences of nearly equal numbers can only be as exact as those numbers are large.
 ABSOLUTE_ERRORS = {"obv": 1e-5, "macd": 1e-9, "macd_histogram": 1e-9, "mean_value": 1e-9}
-ABSOLUTE_ERRORS |= dict.fromkeys("invested open_profit realized_profit equity drawdown".split(), 1e-7)
+MONEY = ("invested", "open_profit", "realized_profit", "equity", "drawdown")
+ABSOLUTE_ERRORS |= dict.fromkeys(MONEY, 1e-7)
 ABSOLUTE_ERROR = 1e-11
 
 

@@ -6,11 +6,20 @@ import pytest
 from candlemill.session import build_session
 from candlemill.settings import RUN_TIME
 from tests.builders import NOW, write_odd_tables
+from tests.full_fits import JOBS, FullFit
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: "full_fits" in item.fixturenames)
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("local[*]", settings)
     session.conf.set(RUN_TIME, NOW.isoformat())
     session.sparkContext.setLogLevel("ERROR")
@@ -41,3 +50,20 @@ def odd_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_fits(request, tmp_path_factory):
+    """Start the full fits before the first test, if one of the chosen tests will wait for them."""
+    is_needed = any("full_fits" in item.fixturenames for item in request.session.items)
+    data = os.environ.get("TEST_DATA_DIR")
+    jobs = JOBS if is_needed and data else ()
+    fits = {job: FullFit(job, Path(data, "sf0.01"), tmp_path_factory.mktemp(job)) for job in jobs}
+    yield fits
+    for fit in fits.values():
+        fit.stop()
+
+
+@pytest.fixture(scope="session")
+def full_fits(started_fits, sample_dir):
+    return started_fits

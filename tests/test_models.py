@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.execution import concurrently, local_table, materialize
+from candlemill.execution import local_table, materialize
 from candlemill.functions.decisions import BUY, UNSURE
 from candlemill.models.boosting import BoostedTrees, Examples
 from candlemill.models.direction import DirectionModel, ModelStore
@@ -67,21 +67,9 @@ def assert_recalibrated(fitted, forecasts):
 
 
 @pytest.fixture(scope="module")
-def full_fits(spark, sample_dir, tmp_path_factory):
-    """The jobs with all 500 trees, side by side: on few rows each of them keeps one core busy."""
-    output = OutputFolder(spark, tmp_path_factory.mktemp("model"))
-    scores, grid, folds = concurrently(
-        spark,
-        lambda: as_pandas(models.direction_model_train(spark, sample_dir, output.root)),
-        lambda: as_pandas(models.hyperparameter_search(spark, sample_dir)),
-        lambda: as_pandas(models.walk_forward_validation(spark, sample_dir)),
-    )
-    return {"trained": (output, scores), "grid": grid, "folds": folds}
-
-
-@pytest.fixture(scope="module")
-def trained(full_fits):
-    return full_fits["trained"]
+def trained(spark, full_fits):
+    fit = full_fits["direction_model_train"]
+    return OutputFolder(spark, fit.output_dir), fit.result()
 
 
 @pytest.fixture(scope="module")
@@ -98,7 +86,8 @@ def test_the_classifier_beats_chance_on_held_out_rows(trained, sample_dir):
 
 
 def test_the_whole_grid_is_searched_and_its_best_beats_chance(full_fits):
-    grid = full_fits["grid"].set_index(["max_depth", "learning_rate", "tree_count"])
+    grid = full_fits["hyperparameter_search"].result()
+    grid = grid.set_index(["max_depth", "learning_rate", "tree_count"])
     assert sorted(grid.index) == list(product((4, 6), (0.01, 0.05), (100, 500)))
     assert grid.auc.nunique() == 8
     assert 0.52 < grid.auc[grid.is_best].item() == grid.auc.max() < 0.85
@@ -215,7 +204,7 @@ def test_the_grid_search_marks_the_best_combination(odd_training, odd_dir):
 
 
 def test_folds_train_only_on_labels_known_at_their_cutoff(full_fits, sample_dir):
-    scored = full_fits["folds"]
+    scored = full_fits["walk_forward_validation"].result()
     complete = defined("split_rows", sample_dir).to_pandas()
     for fold, days in [(1, 12), (2, 8), (3, 4)]:
         cutoff, end = hour(-24 * days), hour(-24 * (days - 4))

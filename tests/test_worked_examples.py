@@ -39,7 +39,7 @@ def trend(closes):
 TABLES = {
     "bar_history": [
         (0, A, at(3), 7, 7, 7, 7, 1),
-        *((1 + n, A, at(n), close, close + 1, close - 1, close, 1) for n, close in enumerate(CLOSES)),
+        *((1 + n, A, at(n), x, x + 1, x - 1, x, 1) for n, x in enumerate(CLOSES)),
         (50, A, at(5), 0, 0, 0, 0, 1),
     ],
     "candle_payloads": [
@@ -75,10 +75,16 @@ EXPECTED = {
         "true",
         [(A, at(0), 105, 105, 99.5, 101, 0.5, 3), (A, at(22), 50, 50, 50, 50, 1, 1)],
     ),
-    "hour_encoding": ("hour_of_day IN (2, 18)", [(A, at(2), 2, 0.5, 0.75**0.5), (A, at(18), 18, -1, 0)]),
+    "hour_encoding": (
+        "hour_of_day IN (2, 18)",
+        [(A, at(2), 2, 0.5, 0.75**0.5), (A, at(18), 18, -1, 0)],
+    ),
     "multi_interval_bars": (
         "open_price > 100 OR interval_hours = 24",
-        [(A, 4, at(16), 104, 105, 99, 100, 4, 4, True), (A, 24, at(0), 100, 109, 99, 108, 22, 22, False)],
+        [
+            (A, 4, at(16), 104, 105, 99, 100, 4, 4, True),
+            (A, 24, at(0), 100, 109, 99, 108, 22, 22, False),
+        ],
     ),
     "tick_bar_reconciliation": (
         "true",
@@ -116,7 +122,11 @@ EXPECTED = {
     "log_forward_test": ("true", [(A, "LONG", 1, 1, 1, 1, 0.04), (A, "SHORT", 1, 1, 0, 0, -0.3)]),
     "forecast_calibration": (
         "true",
-        [(7, 1, 1, 0.35, 1, 0.65**2), (11, 1, 0, 0.5615, 0, 0.5615**2), (15, 1, 0, 0.75, 0, 0.5625)],
+        [
+            (7, 1, 1, 0.35, 1, 0.65**2),
+            (11, 1, 0, 0.5615, 0, 0.5615**2),
+            (15, 1, 0, 0.75, 0, 0.75**2),
+        ],
     ),
     "threshold_sweep": (
         "threshold_pct = 60",
@@ -177,7 +187,8 @@ def training(spark):
         for n, (split, x, target) in enumerate(sides)
     ]
     features = ", ".join(f"{name} double" for name in FEATURES)
-    bars = local_table(spark, rows, f"symbol string, ts timestamp, split string, target int, {features}")
+    schema = f"symbol string, ts timestamp, split string, target int, {features}"
+    bars = local_table(spark, rows, schema)
     return TrainingSet(Keyed.bounded(bars), fit_scaler(bars.where(is_train())))
 
 
