@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.execution import materialize
+from candlemill.execution import materialize, with_costly_columns
 from candlemill.llm.arrays import as_lists, bounds_of
 from candlemill.llm.frames import bounded_sample
 from candlemill.llm.learning import SEED
@@ -20,8 +20,8 @@ from candlemill.llm.reranking import as_matrix, nearest_in_parts, unit_rows
 from candlemill.llm.routing import Router, balanced_parts, fit_router
 from candlemill.llm.tasks import piecewise, share
 
-BLOCK_ROWS = 4096
-
+# A task holds vectors of this many numbers in all, 32 MB.
+_BLOCK_NUMBERS = 1 << 22
 _GRAPH_DEGREE = 10
 _SAMPLES_PER_PART = 24
 _MAX_HELD_OUT = 500
@@ -64,7 +64,7 @@ def build_index(vectors: DataFrame, recall: float = 0.97, sample_rows: int = 16_
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS
+    index: VectorIndex, queries: DataFrame, k: int = 5, block_rows: int | None = None
 ) -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -82,14 +82,16 @@ def search(
         is_needed &= sizes[parts] > 0
         return as_lists(parts[is_needed].astype(np.int32), bounds_of(is_needed.sum(axis=1)))
 
-    parts = F.explode(piecewise(routed, "array<int>", F.col("embedding")))
-    asking = _queries(index, queries).withColumn("part", parts)
+    parts = piecewise(routed, "array<int>", F.col("embedding"))
+    asking = with_costly_columns(_queries(index, queries), {"parts": parts})
+    block_rows = block_rows or _block_rows(len(index.router.weights))
     return nearest_in_parts(asking, index.rows, sizes, k, block_rows)
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 5) -> float:
     """The share of the queries' true ``k`` nearest that ``search`` finds; 1 if there are none."""
-    truth = _exhaustive(_queries(index, queries), index.rows, index.part_sizes.sum(), k)
+    shape = index.part_sizes.sum(), len(index.router.weights)
+    truth = _exhaustive(_queries(index, queries), index.rows, shape, k)
     found = search(index, queries, k).select("query_id", "vec_id", F.lit(1).alias("hit"))
     both = truth.join(found, ["query_id", "vec_id"], "left")
     hits, total = both.agg(F.count("hit"), F.count("*")).first()
@@ -111,9 +113,13 @@ def _queries(index: VectorIndex, queries: DataFrame) -> DataFrame:
     return _one_per_id(_usable(queries), len(index.router.weights))
 
 
-def _exhaustive(queries: DataFrame, rows: DataFrame, n_rows: int, k: int) -> DataFrame:
-    queries, rows = (each.withColumn("part", F.lit(0)) for each in (queries, rows))
-    return nearest_in_parts(queries, rows, np.array([n_rows]), k, BLOCK_ROWS)
+def _block_rows(length: int) -> int:
+    return _BLOCK_NUMBERS // max(length, 1) + 1
+
+
+def _exhaustive(queries: DataFrame, rows: DataFrame, shape: tuple[int, int], k: int) -> DataFrame:
+    queries, rows = queries.withColumn("parts", F.lit([0])), rows.withColumn("part", F.lit(0))
+    return nearest_in_parts(queries, rows, np.array(shape[:1]), k, _block_rows(shape[1]))
 
 
 def _learn(sample: DataFrame, recall: float) -> tuple[Router, int]:
@@ -121,7 +127,7 @@ def _learn(sample: DataFrame, recall: float) -> tuple[Router, int]:
     table = sample.toArrow().sort_by("vec_id")
     ids = table["vec_id"].to_numpy()
     units = unit_rows(as_matrix(table["embedding"].combine_chunks()))
-    graph = _exhaustive(sample, sample, len(ids), _GRAPH_DEGREE).toArrow()
+    graph = _exhaustive(sample, sample, units.shape, _GRAPH_DEGREE).toArrow()
     graph = graph.sort_by([("query_id", "ascending"), ("rank", "ascending")])
     edges = np.searchsorted(ids, [graph["query_id"].to_numpy(), graph["vec_id"].to_numpy()])
 

@@ -1,8 +1,9 @@
 """Exact cosine ranking of queries against the vectors of the parts that they were sent to."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.execution import scatter
-from candlemill.llm.arrays import portions, run_bounds
+from candlemill.llm.arrays import bounds_of, owners, portions, run_bounds
 
-_BLOCK = ("part", "block")
 _FOUND = "query_id long, vec_id long, score double"
 _NUMBERS_AT_ONCE = 1 << 21
 # A matrix product may round equal cosines differently, so near ties are all scored again.
@@ -22,16 +22,27 @@ _ROUNDING = 1e-12
 def nearest_in_parts(
     queries: DataFrame, vectors: DataFrame, part_sizes: np.ndarray, k: int, block_rows: int
 ) -> DataFrame:
-    """Each query's ``k`` nearest among the vectors of its parts, leaving out its own id.
+    """Each query's ``k`` nearest among the vectors of its ``parts``, leaving out its own id.
 
-    Both sides have ``vec_id``, ``embedding`` and ``part``, with one query row per part to search. A
-    part is cut into blocks of about ``block_rows``; a task holds one block, and queries stream by.
+    Both sides have ``vec_id`` and ``embedding``, and each vector has its ``part``. The parts are
+    laid end to end and cut into blocks of about ``block_rows``, which splits the large and joins
+    the small. A task holds one block while its queries stream by, each sent there only once.
     """
-    n_blocks = F.lit(np.maximum(-(-part_sizes // block_rows), 1).tolist())[F.col("part")]
-    held = vectors.withColumns({"block": F.pmod(F.hash("vec_id"), n_blocks), "asks": F.lit(0)})
-    every_block = F.explode(F.sequence(F.lit(0), n_blocks - 1))
-    asking = queries.withColumn("block", every_block).withColumn("asks", F.lit(1))
-    rows = scatter(held.unionByName(asking), _BLOCK).sortWithinPartitions(*_BLOCK, "asks")
+    bounds = bounds_of(part_sizes)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    block_rows = min(block_rows, int(bounds[-1]) // cores + 1)
+    tables = bounds, part_sizes, bounds[:-1] // block_rows, (bounds[1:] - 1) // block_rows
+    start, size, first, last = (F.lit(table.tolist()) for table in tables)
+
+    place = start[F.col("part")] + F.pmod(F.xxhash64("vec_id"), size[F.col("part")])
+    held = vectors.withColumns({"block": F.floor(place / block_rows), "asks": F.lit(0)})
+    blocks = F.flatten(F.transform("parts", lambda part: F.sequence(first[part], last[part])))
+    in_block = F.filter("parts", lambda part: F.col("block").between(first[part], last[part]))
+    asking = queries.withColumn("block", F.explode(F.array_distinct(blocks)))
+    asking = asking.withColumns({"parts": in_block, "asks": F.lit(1)})
+
+    rows = scatter(held.unionByName(asking, allowMissingColumns=True), ["block"])
+    rows = rows.sortWithinPartitions("block", "asks", "part")
     found = rows.mapInArrow(partial(_search_blocks, k=k), _FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -48,40 +59,62 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 
 def _search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    def runs() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bounds = run_bounds(*(batch[key].to_numpy() for key in (*_BLOCK, "asks")))
-            yield from (batch[start:end] for start, end in pairwise(bounds))
-
-    for _, block_runs in groupby(runs(), lambda run: [run[key][0] for key in _BLOCK]):
-        block = None
-        for asks, rows in groupby(block_runs, lambda run: run["asks"][0].as_py()):
+    runs = (run for batch in batches for run in _runs(batch, "block", "asks"))
+    for _, block in groupby(runs, lambda run: run["block"][0]):
+        parts = {}
+        for asks, rows in groupby(block, lambda run: run["asks"][0].as_py()):
             if not asks:
-                block = _Block(pa.concat_batches(list(rows)))
-            elif block:
-                yield from (found for queries in rows for found in block.search(queries, k))
+                held = _runs(pa.concat_batches(list(rows)), "part")
+                parts = {run["part"][0].as_py(): _Part(run) for run in held}
+            elif parts:
+                yield from (_search(queries, parts, k) for queries in rows)
 
 
-class _Block:
+def _runs(rows: pa.RecordBatch, *keys: str) -> Iterator[pa.RecordBatch]:
+    bounds = run_bounds(*(rows[key].to_numpy() for key in keys))
+    return (rows[start:end] for start, end in pairwise(bounds))
+
+
+class _Matches(NamedTuple):
+    query_id: np.ndarray
+    vec_id: np.ndarray
+    score: np.ndarray
+
+    def best(self, k: int) -> "_Matches":
+        order = np.lexsort((self.vec_id, -self.score, self.query_id))
+        queries = self.query_id[order]
+        kept = order[np.arange(len(order)) - np.searchsorted(queries, queries) < k]
+        return _Matches(*(column[kept] for column in self))
+
+
+class _Part:
     def __init__(self, rows: pa.RecordBatch):
         self._ids, self._vectors = rows["vec_id"].to_numpy(), as_matrix(rows["embedding"])
         self._units = unit_rows(self._vectors)
 
-    def search(self, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
-        ids, vectors = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"])
-        for part in portions(np.full(len(ids), len(self._ids)), _NUMBERS_AT_ONCE):
-            yield self._nearest(ids[part], vectors[part], min(k, len(self._ids)))
+    def search(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[_Matches]:
+        for some in portions(np.full(len(ids), len(self._ids)), _NUMBERS_AT_ONCE):
+            yield self._nearest(ids[some], vectors[some], min(k, len(self._ids)))
 
-    def _nearest(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.RecordBatch:
+    def _nearest(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> _Matches:
         rough = unit_rows(vectors) @ self._units.T
         rough[ids[:, None] == self._ids] = -np.inf
         query, row = np.nonzero(rough > np.partition(rough, -k, axis=1)[:, -k, None] - _ROUNDING)
         scores = np.zeros(len(row))
-        for part in portions(np.full(len(row), vectors.shape[1]), _NUMBERS_AT_ONCE):
-            left, right = vectors[query[part]], self._vectors[row[part]]
+        for some in portions(np.full(len(row), vectors.shape[1]), _NUMBERS_AT_ONCE):
+            left, right = vectors[query[some]], self._vectors[row[some]]
             lengths = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1)
-            scores[part] = (left * right).sum(axis=1) / lengths
-        order = np.lexsort((self._ids[row], -scores, query))
-        best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-        found = [ids[query[best]], self._ids[row[best]], scores[best]]
-        return pa.record_batch(found, ["query_id", "vec_id", "score"])
+            scores[some] = (left * right).sum(axis=1) / lengths
+        return _Matches(ids[query], self._ids[row], scores).best(k)
+
+
+def _search(queries: pa.RecordBatch, parts: Mapping[int, _Part], k: int) -> pa.RecordBatch:
+    ids, vectors = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"])
+    asked = queries["parts"].flatten().to_numpy()
+    asker = owners(bounds_of(queries["parts"].value_lengths().to_numpy()))
+    found = [_Matches(ids[:0], ids[:0], np.zeros(0))]
+    for number, part in parts.items():
+        chosen = asker[asked == number]
+        found.extend(part.search(ids[chosen], vectors[chosen], k))
+    best = _Matches(*map(np.concatenate, zip(*found, strict=True))).best(k)
+    return pa.record_batch(best._asdict())
