@@ -31,8 +31,11 @@ def pieces(values: pa.Array) -> Iterator[pa.Array]:
 def piecewise(compute: Callable[[pa.Array], pa.Array], returns: str, values: Column) -> Column:
     """A column that ``compute`` makes from ``values``; no other column travels to Python."""
 
-    def in_pieces(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(piece) for piece in pieces(batch)])
+    def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(compute, pieces(batch))
+            # Workers outlive tasks, and Arrow's allocator would keep their peak for good.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_pieces, returns)(values)
 
