@@ -41,7 +41,9 @@ class TrainingSet:
     scaler: DataFrame
 
     @classmethod
-    def build(cls, bars: Series, macro: DataFrame, rules: TradingRules) -> TrainingSet:
+    def build(
+        cls, bars: Series, macro: DataFrame, rules: TradingRules = TradingRules()
+    ) -> TrainingSet:
         """Compute the features once, store them, and fit the scaler."""
         label = forward_label(rules.horizon, rules.rise)
         labelled = add_features(bars, macro, label, newest_marker()).keep(
