@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import relative_change
 from candlemill.functions.times import hour_of_day
 from candlemill.operators.series import Running, Series, WindowColumns
-from candlemill.operators.smoothing import Average, prior
+from candlemill.operators.smoothing import Average, Held, Step, prior
 from candlemill.rules import TradingRules
 from candlemill.schemas import POSITION
 
@@ -35,7 +35,7 @@ class Indicator:
     before: int = 0
     after: int = 0
     running: tuple[Running, ...] = ()
-    averages: tuple[Average, ...] = ()
+    averages: tuple[Step, ...] = ()
     outputs: Mapping[str, Column] = field(default_factory=dict)
 
 
@@ -142,26 +142,27 @@ def obv(price: str = "close_price", volume: str = "volume") -> Indicator:
 
 
 def rsi(periods: int = 14) -> Indicator:
-    """The relative strength index (Wilder, 1978); null until the close has changed."""
-    sides = ("gain", "loss")
+    """The relative strength index (Wilder, 1978); null until the close has changed.
+
+    An unchanged close shrinks both averages alike, and thousands of them would shrink both to zero.
+    Their ratio is therefore taken from the last bar that moved.
+    """
 
     def windows(w: WindowSpec) -> dict[str, Column]:
         change = F.col("close_price") - F.lag("close_price").over(w)
-        return {"_gain": F.greatest(change, F.lit(0.0)), "_loss": F.greatest(-change, F.lit(0.0))}
-
-    # Thousands of flat bars would shrink an average to zero; once positive, it stays positive.
-    gain, loss = (
-        F.greatest(F.col(f"mean_{side}_{periods}"), F.signum(f"peak_{side}") * math.ulp(0.0))
-        for side in sides
-    )
+        up, down = (F.greatest(move, F.lit(0.0)) for move in (change, -change))
+        return {"_gain": up, "_loss": down, "_moved": change != 0}
+
+    means = [
+        Average(f"mean_{side}_{periods}", f"_{side}", 1 / periods, warmup=periods, start=1)
+        for side in ("gain", "loss")
+    ]
+    held = [Held(f"{mean.name}_at_move", mean.name, "_moved") for mean in means]
+    gain, loss = (F.col(step.name) for step in held)
     return Indicator(
         windows,
         before=1,
-        running=tuple(Running(f"peak_{side}", F.col(f"_{side}"), "max") for side in sides),
-        averages=tuple(
-            Average(f"mean_{side}_{periods}", f"_{side}", 1 / periods, warmup=periods, start=1)
-            for side in sides
-        ),
+        averages=(*means, *held),
         outputs={f"rsi_{periods}": _from_position(periods, F.try_divide(gain, gain + loss) * 100)},
     )
 

@@ -24,7 +24,8 @@ from candlemill.execution import broadcast_if_small, materialize, scatter
 from candlemill.operators.keyed import Keyed, per_group
 from candlemill.operators.smoothing import (
     OPENS_BLOCK,
-    Average,
+    Held,
+    Step,
     block_ends,
     link_blocks,
     prior,
@@ -163,7 +164,7 @@ class Series:
         parts = self.blocks().transform(within_blocks, across_blocks)
         return replace(self, parts=parts, has_copies=False, is_gathered=True)
 
-    def smoothed(self, *averages: Average) -> Series:
+    def smoothed(self, *averages: Step) -> Series:
         """Add exponential averages, all in one pass through Arrow.
 
         A series continues from earlier values if its first row has them in ``prior`` columns.
@@ -179,10 +180,12 @@ class Series:
 
         def across_blocks(rows: DataFrame) -> DataFrame:
             rows = self._gather_once(rows)
-            sources = {average.source for average in averages}
+            held = [step for step in averages if isinstance(step, Held)]
+            sources = {average.source for average in averages} | {step.when for step in held}
             needed = {*key, *self.order, BLOCK, POSITION, *sources, *map(prior, names)}
             narrow = rows.select(*(name for name in rows.columns if name in needed))
-            ends = self._through_arrow(narrow, block_ends, averages, [*key, BLOCK])
+            steps = [*averages, *(step.position for step in held)]
+            ends = self._through_arrow(narrow, block_ends, steps, [*key, BLOCK])
             carries = per_group(
                 ends, key, lambda table: link_blocks(table, averages, size), ends.schema
             ).select(*key, (F.col(BLOCK) + 1).alias(BLOCK), F.struct(*names).alias("_carry"))
@@ -214,7 +217,7 @@ class Series:
             )
 
     def _through_arrow(
-        self, rows: DataFrame, kernel: Callable, averages: Sequence[Average], kept: list[str]
+        self, rows: DataFrame, kernel: Callable, averages: Sequence[Step], kept: list[str]
     ) -> DataFrame:
         added = [StructField(average.name, DoubleType()) for average in averages]
         schema = StructType([*(rows.schema[name] for name in kept), *added]).toNullable()

@@ -8,6 +8,7 @@ apart and then be linked by one carried value each.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -41,38 +42,63 @@ class Average:
         return self.start + self.warmup - 1
 
 
+@dataclass(frozen=True)
+class Held:
+    """What the earlier average ``source`` was on the last row where the column ``when`` is true."""
+
+    name: str
+    source: str
+    when: str
+    ready_at: ClassVar[int] = 0
+
+    @property
+    def position(self) -> "Held":
+        """The step that gives that row's position, which linking blocks needs."""
+        return Held(f"_position_{self.name}", POSITION, self.when)
+
+
+Step = Average | Held
+
+
 def prior(name: str) -> str:
     """The column that tells a block's first row the value of ``name`` on the row before it."""
     return f"_prior_{name}"
 
 
 def smooth(
-    batches: Iterable[pa.RecordBatch], averages: Sequence[Average], keep: Sequence[str]
+    batches: Iterable[pa.RecordBatch], steps: Sequence[Step], keep: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """The ``keep`` columns and the averages of every row, for rows sorted into blocks."""
+    """The ``keep`` columns and the steps' values of every row, for rows sorted into blocks."""
     for rows in _whole_blocks(batches):
-        yield from _with_averages(rows, averages, keep).to_batches()
+        yield from _with_steps(rows, steps, keep).to_batches()
 
 
 def block_ends(
-    batches: Iterable[pa.RecordBatch], averages: Sequence[Average], keep: Sequence[str]
+    batches: Iterable[pa.RecordBatch], steps: Sequence[Step], keep: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     """Like :func:`smooth`, but only for the last row of each block."""
     for rows in _whole_blocks(batches):
         closes_block = np.append(rows[OPENS_BLOCK].to_numpy()[1:], True)
-        yield from _with_averages(rows, averages, keep).filter(closes_block).to_batches()
+        yield from _with_steps(rows, steps, keep).filter(closes_block).to_batches()
 
 
-def link_blocks(ends: pa.Table, averages: Sequence[Average], block_rows: int) -> pa.Table:
+def link_blocks(ends: pa.Table, steps: Sequence[Step], block_rows: int) -> pa.Table:
     """Correct one series' block ends, each computed from zero, for the blocks before them."""
     ends = ends.sort_by(BLOCK)
-    names = [average.name for average in averages]
-    values = np.column_stack([ends[name].to_numpy() for name in names])
-    across_block = np.linalg.matrix_power(_decay_per_row(averages), block_rows)
+    averages = {step.name: step for step in steps if isinstance(step, Average)}
+    values = np.column_stack([ends[name].to_numpy() for name in averages])
+    across_block = np.linalg.matrix_power(_decay_per_row([*averages.values()]), block_rows)
     for block in range(1, len(values)):
         values[block] += across_block @ values[block - 1]
-    for name, linked in zip(names, values.T):
-        ends = ends.set_column(ends.column_names.index(name), name, pa.array(linked))
+    linked = dict(zip(averages, values.T))
+
+    for held in (step for step in steps if isinstance(step, Held)):
+        rows_in = ends[held.position.name].to_numpy() + 1 - ends[BLOCK].to_numpy() * block_rows
+        decay = (1 - averages[held.source].alpha) ** np.maximum(rows_in, 0)
+        own = ends[held.name].to_numpy() + decay * np.append(0.0, linked[held.source][:-1])
+        linked[held.name] = own[_last_marked(rows_in > 0)]
+    for name, column in linked.items():
+        ends = ends.set_column(ends.column_names.index(name), name, pa.array(column))
     return ends
 
 
@@ -117,24 +143,38 @@ def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def _with_averages(rows: pa.Table, averages: Sequence[Average], keep: Sequence[str]) -> pa.Table:
-    def column(name: str) -> np.ndarray | float:
-        return rows[name].fill_null(0.0).to_numpy() if name in rows.column_names else 0.0
-
+def _with_steps(rows: pa.Table, steps: Sequence[Step], keep: Sequence[str]) -> pa.Table:
     position, opens_block = rows[POSITION].to_numpy(), rows[OPENS_BLOCK].to_numpy()
     result, computed = rows.select(keep), {}
-    for average in averages:
-        if isinstance(average.source, str):
-            inputs = column(average.source)
-        else:
-            inputs = computed[average.source[0]] - computed[average.source[1]]
-        seen = np.maximum(position - average.start + 1, 1)
-        decay = 1 - np.where(seen <= average.warmup, 1 / seen, average.alpha)
-        computed[average.name] = _scan(inputs, decay, opens_block, column(prior(average.name)))
-        result = result.append_column(average.name, pa.array(computed[average.name]))
+
+    def column(name: str) -> np.ndarray | float:
+        if name in computed:
+            return computed[name]
+        return rows[name].fill_null(0).to_numpy() if name in rows.column_names else 0.0
+
+    def averaged(step: Average) -> np.ndarray:
+        is_pair = not isinstance(step.source, str)
+        inputs = np.subtract(*map(column, step.source)) if is_pair else column(step.source)
+        seen = np.maximum(position - step.start + 1, 1)
+        decay = 1 - np.where(seen <= step.warmup, 1 / seen, step.alpha)
+        return _scan(inputs, decay, opens_block, column(prior(step.name)))
+
+    def held(step: Held) -> np.ndarray:
+        is_taken = rows[step.when].fill_null(False).to_numpy()
+        values = np.where(is_taken, column(step.source), column(prior(step.name)))
+        return values[_last_marked(is_taken | opens_block)]
+
+    for step in steps:
+        computed[step.name] = held(step) if isinstance(step, Held) else averaged(step)
+        result = result.append_column(step.name, pa.array(computed[step.name]))
     return result
 
 
+def _last_marked(marks: np.ndarray) -> np.ndarray:
+    """For each index, the last marked one up to it, or 0."""
+    return np.maximum.accumulate(np.where(marks, np.arange(len(marks)), 0))
+
+
 def _scan(
     inputs: np.ndarray, decay: np.ndarray, opens_block: np.ndarray, carried: np.ndarray | float
 ) -> np.ndarray:

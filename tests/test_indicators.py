@@ -103,6 +103,27 @@ def test_strength_index_outlives_a_very_long_flat_stretch(spark):
     assert set(rows_of(rows.where(F.col(POSITION) >= 14), "rsi_14")) == {(100,)}
 
 
+@pytest.mark.parametrize("block", [16, 5000, 200_000])
+def test_strength_index_keeps_its_value_until_the_close_moves_again(spark, block):
+    closes = [10] * 15 + [24, 20] + [20] * 12_000 + [19]
+    with blocks_of(spark, block):
+        rows = computed(spark, loads("A", closes), [indicators.rsi()])
+        values = rows.orderBy("ts").toArrow()["rsi_14"].to_pylist()
+    # A gain of 14 and then a loss of 4 leave the averages at 13/14 and 4/14.
+    assert values[14:] == pytest.approx([None, 100] + [100 * 13 / 17] * 12_001 + [0], abs=1e-9)
+
+
+def test_strength_index_resumes_within_a_very_long_flat_stretch(spark):
+    rsi = indicators.rsi()
+    whole = computed(spark, loads("A", [10, 13, 12] + [12] * 12_000), [rsi])
+    is_context = F.col(POSITION) < 12_000
+    state = (F.when(is_context, F.col(name)).alias(name) for name in state_columns(rsi))
+    last = whole.where(F.col(POSITION) >= 12_000 - context_rows(rsi))
+    rows = last.select("symbol", "ts", "close_price", is_context.alias(IS_CONTEXT), *state)
+    resumed = add_indicators(Series.of(rows), rsi, resume=True).rows()
+    assert resumed.toArrow()["rsi_14"].to_pylist() == pytest.approx([75] * 3)
+
+
 def test_later_bars_and_other_symbols_change_no_bit(spark):
     closes = wandering(260)
     alone = computed(spark, loads("B", closes[:200]))
