@@ -1,15 +1,18 @@
 """Removing runs of lines that occurred earlier in the corpus, with built-in functions only.
 
-Every window of consecutive lines is hashed. An aggregation finds the first place of each repeated
-window, so a window that half the corpus shares shrinks to one row per task before the shuffle.
-Only hashes and positions are shuffled until the covered spans are joined back to their texts.
+Every window of consecutive lines is hashed. An aggregation finds the first place of each, so a
+window that half the corpus shares shrinks to one row per task before the shuffle. Each document is
+then told which of its windows came first, and knows all its others to be repeats. Nothing is ever
+joined on a window's hash, so no task receives the occurrences of a common one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.execution import with_costly_columns
-from candlemill.llm.frames import IDENTITY, identity, unused_name, with_fields, with_findings
+from candlemill.llm.frames import IDENTITY, identity, unused_name, with_findings
 
 _PADDING = " \t\r"
 
@@ -55,52 +58,69 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """
     if window < 1:
         raise ValueError("a window needs at least one line")
-    name = unused_name(docs, "_repeats")
-    docs = with_findings(docs, _later_occurrences(_windows(docs, window)), name)
-    goes = _covered(F.coalesce(F.col(name)["spans"], F.array()))
-    lines = F.zip_with(F.split("text", "\n"), goes, _unless_covered)
-    cleaned = F.array_join(lines, "\n")
-    result = F.struct(
-        F.when(F.col(name).isNull(), F.col("text")).otherwise(cleaned).alias("text"),
-        F.size(F.filter(goes, lambda covered: covered)).cast("long").alias("n_removed_lines"),
-    )
-    return with_fields(docs, result, ["text", "n_removed_lines"]).drop(name)
+    steps = [unused_name(docs, name) for name in ("_firsts", "_places", "_spans", "_goes")]
+    firsts, places, spans, goes = steps
+    docs = with_findings(docs, _first_occurrences(_windows(docs, window)), firsts)
+    docs = with_costly_columns(docs, {places: _per_line(lambda _, place: place)})
+    repeats = _repeated_spans(F.col(places), F.col(firsts)["starts"], window)
+    docs = with_costly_columns(docs, {spans: repeats})
+    docs = with_costly_columns(docs, {goes: _covered(F.col(spans))})
+    cleaned = F.array_join(F.zip_with(F.split("text", "\n"), goes, _unless_covered), "\n")
+    results = {
+        "text": F.when(F.size(goes) > 0, cleaned).otherwise(F.col("text")),
+        "n_removed_lines": F.size(F.array_remove(goes, False)).cast("long"),
+    }
+    return docs.withColumns(results).drop(*steps)
+
+
+def _per_line(describe: Callable[[Column, Column], Column]) -> Column:
+    """A value for each line that isn't blank, made from its bare text and its number."""
+
+    def unless_blank(bare: Column, place: Column) -> Column:
+        return F.when(bare != "", describe(bare, place))
+
+    lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
+    return F.array_compact(F.transform(lines, unless_blank))
+
+
+def _starts(lines: Column, size: int) -> Column:
+    """The indexes in ``lines`` at which a window starts."""
+    count = F.size(lines)
+    return F.when(count >= size, F.sequence(F.lit(0), count - size)).otherwise(F.array())
 
 
 def _windows(docs: DataFrame, size: int) -> DataFrame:
-    """A 128-bit hash of every window, with the numbers of its first and last line."""
+    """A 128-bit hash of every window, with its ``start`` among the lines that aren't blank."""
 
-    def described(line: Column, place: Column) -> Column:
-        bare = F.btrim(line, F.lit(_PADDING))
-        hashes = F.xxhash64(bare).alias("high"), F.xxhash64(F.lit(1), bare).alias("low")
-        return F.when(bare != "", F.struct(place.alias("place"), *hashes))
+    def hashed(bare: Column, _: Column) -> Column:
+        return F.struct(F.xxhash64(bare).alias("high"), F.xxhash64(F.lit(1), bare).alias("low"))
 
     def window_at(start: Column) -> Column:
         members = [F.col("lines")[start + step] for step in range(size)]
         return F.struct(
             F.xxhash64(*(line["high"] for line in members)).alias("high"),
             F.xxhash64(*(line["low"] for line in members)).alias("low"),
-            members[0]["place"].alias("first"),
-            members[-1]["place"].alias("last"),
+            start.alias("start"),
         )
 
-    lines = F.array_compact(F.transform(F.split("text", "\n"), described))
-    rows = with_costly_columns(docs.select(*identity(), "text"), {"lines": lines})
-    starts = F.when(F.size("lines") >= size, F.sequence(F.lit(0), F.size("lines") - size))
-    return rows.select(*IDENTITY, F.inline(F.transform(starts, window_at)))
-
-
-def _later_occurrences(windows: DataFrame) -> DataFrame:
-    """For each document that has any, the sorted spans of its windows that occurred before."""
-    place = F.struct(*IDENTITY, "first")
-    repeated = (
-        windows.groupBy("high", "low")
-        .agg(F.min(place).alias("origin"), F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
-    later = windows.join(repeated, ["high", "low"]).where(place > F.col("origin"))
-    spans = F.sort_array(F.collect_set(F.struct("first", "last")))
-    return later.groupBy(*IDENTITY).agg(spans.alias("spans"))
+    rows = with_costly_columns(docs.select(*identity(), "text"), {"lines": _per_line(hashed)})
+    return rows.select(*IDENTITY, F.inline(F.transform(_starts(F.col("lines"), size), window_at)))
+
+
+def _first_occurrences(windows: DataFrame) -> DataFrame:
+    """For each document that has any, the ``starts`` of its windows that hadn't occurred before."""
+    origins = windows.groupBy("high", "low").agg(F.min(F.struct(*IDENTITY, "start")).alias("at"))
+    return origins.select("at.*").groupBy(*IDENTITY).agg(F.collect_list("start").alias("starts"))
+
+
+def _repeated_spans(places: Column, first_starts: Column, size: int) -> Column:
+    """The numbers of the first and last line of each of a document's other windows, in order."""
+
+    def span(start: Column) -> Column:
+        return F.struct(places[start].alias("first"), places[start + size - 1].alias("last"))
+
+    repeats = F.array_except(_starts(places, size), F.coalesce(first_starts, F.array()))
+    return F.transform(F.sort_array(repeats), span)
 
 
 def _covered(spans: Column) -> Column:

@@ -1,6 +1,7 @@
 import random
 
 import duckdb
+import pytest
 
 from candlemill.llm import jobs
 from candlemill.llm.line_dedup import DEDUPLICATED_LINES_SQL, remove_repeated_lines
@@ -50,3 +51,18 @@ def test_very_long_texts_are_read_to_the_end(spark):
     body = "\n".join(f"line {number}" for number in range(60_000))
     cleaned = by_id(remove_repeated_lines(documents(spark, [body, f"new\n{body}\nend"])))
     assert (cleaned[0].text, cleaned[1].text) == (body, "new\nend")
+
+
+def test_a_window_that_every_document_has_is_never_a_join_key(spark, capsys):
+    docs = documents(spark, [f"own {number}\na\nb\nc" for number in range(3000)])
+    cleaned = remove_repeated_lines(docs)
+    cleaned.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert len(joins) == 1 and "doc_id" in joins[0]
+    assert [row.n_removed_lines for row in sorted(cleaned.collect())] == [0] + [3] * 2999
+
+
+@pytest.mark.parametrize(("window", "left"), [(1, "x"), (2, "x\nd"), (3, "a\nb\nx\nd")])
+def test_other_window_sizes(spark, window, left):
+    cleaned = remove_repeated_lines(documents(spark, ["a\nb\nc\nd", "a\nb\nx\nd"]), window)
+    assert [row.text for row in sorted(cleaned.collect())] == ["a\nb\nc\nd", left]
