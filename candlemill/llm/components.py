@@ -4,33 +4,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.execution import materialize
+from candlemill.operators.keyed import Keyed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges in two columns, each ``node`` with ``root``, the smallest node of its component.
 
-    Roots themselves aren't listed. Minima come from aggregations and joins, so a node may have any
-    number of neighbours. The number of passes is logarithmic, and each is stored.
+    Roots themselves aren't listed. Minima come from aggregations, and the edges of a hub get theirs
+    where they lie, so a node may have any number of neighbours. The number of passes is
+    logarithmic, and each is stored.
     """
     ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
     edges = materialize(edges.select(*ends).where("node > root").distinct())
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        by_node = Keyed.of(edges, ["node"])
+        edges = materialize(_small_star(by_node.like(_large_star(edges))))
     return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest one."""
     lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    moved = edges.join(lowest, "root", "left")
+    moved = Keyed.of(edges, ["root"]).join(lowest, "left").rows()
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: Keyed) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    lowest = edges.rows().groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    attached = edges.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root"))
+    attached = edges.join(lowest).rows().select(moved.alias("node"), F.col("lowest").alias("root"))
     return attached.distinct()
 
 

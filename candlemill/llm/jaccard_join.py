@@ -27,6 +27,7 @@ from candlemill.llm.frames import IDENTITY, identity, with_fields
 from candlemill.llm.minhash import ShingleSets, Similarity
 from candlemill.llm.tasks import piecewise, whole_text
 from candlemill.llm.tiles import LINKS, TILE, TileJoin
+from candlemill.operators.keyed import Keyed
 
 _SKETCH = ("digest", "size", "signature")
 # A text of this many shingles takes the room of one more member of a block.
@@ -58,7 +59,8 @@ def similarity_classes(
             (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
         )
     )
-    return sketches.join(classes, "digest", "left").select(
+    members = Keyed.of(sketches.select("doc_id", "digest"), ["digest"]).join(classes, "left")
+    return members.rows().select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),

@@ -11,6 +11,7 @@ from candlemill.llm.components import connected_components
 from candlemill.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from candlemill.llm.minhash import ShingleSets, Similarity
 from candlemill.llm.tables import read_table
+from tests.builders import blocks_of
 from tests.llm.corpora import documents, keeps_clashing_columns, prose, with_clashing_columns, words
 
 
@@ -89,6 +90,20 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert found == dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(201, 250), 300], 200)
 
 
+def test_hubs_on_either_end_of_their_edges_are_set_apart(spark):
+    edges = [(hub, leaf) for hub in (5, 900) for leaf in range(10, 60)] + [(1, 5), (70, 71)]
+    with blocks_of(spark, 10):
+        found = dict(connected_components(local_table(spark, edges, "a long, b long")).collect())
+    assert found == dict.fromkeys([5, *range(10, 60), 900], 1) | {71: 70}
+
+
+def test_large_groups_of_copies_and_of_empty_texts_are_set_apart(spark):
+    texts = [prose(1, 104)] * 30 + [prose(1, 100), prose(2, 100)] + [""] * 20
+    with blocks_of(spark, 10):
+        found = sorted(similarity_classes(documents(spark, texts)).collect())
+    assert found == [(at, 0, 30) for at in range(31)] + [(at, at, 0) for at in range(31, 52)]
+
+
 def test_the_job_agrees_with_brute_force(spark, sample_dir):
     texts = dict(read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     assert sorted(jobs.jaccard_classes(spark, sample_dir).collect()) == brute_force(texts)
