@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.execution import materialize
-from candlemill.llm.frames import unused_name, with_fields
+from candlemill.llm.frames import salted_lookup, unused_name, with_fields
 from candlemill.llm.main_text import main_text
 from candlemill.llm.tasks import whole_text
 from candlemill.llm.wrappers import Node, from_json, generalise, overlay, read_page, to_json
@@ -42,12 +42,16 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def extract_main_text(
-    pages: DataFrame, wrappers: DataFrame | None = None, broadcast_bytes: int = 32 << 20
+    pages: DataFrame,
+    wrappers: DataFrame | None = None,
+    broadcast_bytes: int = 32 << 20,
+    pages_per_task: int = 5000,
 ) -> DataFrame:
     """Add ``text``: the article's blocks in page order, with a blank line between them.
 
     Character references are decoded, and white space in a block becomes one blank. Wrappers are
     inferred from ``pages`` unless given, and broadcast only if they fit in ``broadcast_bytes``.
+    Beyond that the pages are shuffled, those of a large host in groups of ``pages_per_task``.
 
     Every row stays, repeated ones too. Null or empty HTML, or a page without an article, gives the
     empty text. A page whose URL is null or names no host is judged by its own markup alone.
@@ -56,8 +60,11 @@ def extract_main_text(
     size = wrappers.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0
     name = unused_name(pages, "_site")
     sites = wrappers.select(F.struct("host", "wrapper").alias(name))
-    sites = sites.hint("broadcast" if size <= broadcast_bytes else "merge")
-    joined = pages.join(sites, _host() == F.col(name)["host"], "left")
+    if size <= broadcast_bytes:
+        joined = pages.join(F.broadcast(sites), _host() == F.col(name)["host"], "left")
+    else:
+        content = F.xxhash64("url", "html")
+        joined = salted_lookup(pages, _host(), content, sites, F.col(name)["host"], pages_per_task)
     text = F.arrow_udf(_main_texts, "string")(whole_text("html"), F.col(name)["wrapper"])
     return with_fields(joined, F.struct(text.alias("text")), ["text"]).drop(name)
 

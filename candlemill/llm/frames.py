@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.execution import broadcast_if_small, with_costly_columns
+from candlemill.execution import broadcast_if_small, checkpoint, with_costly_columns
+from candlemill.settings import broadcast_rows
 
 # A document is known by its id and a hash of its text, so that null or repeated ids mix nothing up.
 IDENTITY = ("doc_id", "text_hash")
@@ -45,6 +46,30 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(keys), _is_about(name), "left_anti")
 
 
+def salted_lookup(
+    rows: DataFrame, key: Column, draw: Column, lookup: DataFrame, lookup_key: Column, size: int
+) -> DataFrame:
+    """Left-join ``lookup`` by a shuffle in which no group has much more than ``size`` rows.
+
+    A large key, null included, is dealt out by the hash ``draw``, and its lookup row is copied to
+    each group. Only the numbers of groups are broadcast, for at most ``broadcastRows`` keys; any
+    further key holds less than one part in that many of the rows.
+    """
+    hashed, groups, salt = (unused_name(rows, name) for name in ("_hashed", "_groups", "_salt"))
+    sizes = rows.groupBy(F.xxhash64(key).alias(hashed)).agg(F.ceil(F.count("*") / size))
+    large = sizes.toDF(hashed, groups).where(F.col(groups) > 1).orderBy(F.desc(groups))
+    large = F.broadcast(checkpoint(large.limit(broadcast_rows(rows.sparkSession))))
+    count = F.coalesce(groups, F.lit(1))
+
+    def salted(table: DataFrame, by: Column, value: Column) -> DataFrame:
+        sized = table.withColumn(hashed, F.xxhash64(by)).join(large, hashed, "left")
+        return sized.withColumn(salt, value).drop(hashed, groups)
+
+    left = salted(rows, key, F.pmod(draw, count))
+    right = salted(lookup, lookup_key, F.explode(F.sequence(F.lit(0), count - 1))).hint("merge")
+    return left.join(right, (key == lookup_key) & (left[salt] == right[salt]), "left").drop(salt)
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """At most ``limit`` rows, drawn by a hash of ``key``, so that a rerun draws the same."""
     draw = F.pmod(F.xxhash64(key), F.lit(_DRAWS)) / _DRAWS

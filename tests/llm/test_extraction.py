@@ -70,6 +70,17 @@ def test_the_article_is_found_in_every_layout(spark, broadcast_bytes):
     assert [row.text for row in found] == [text for *_, text in made]
 
 
+def test_a_large_host_keeps_its_wrapper_when_its_pages_are_dealt_out(spark):
+    made = [("https://large.test/", *page) for page in site("named", 40)]
+    made += [("https://small.test/", *page) for page in site("named", 4)]
+    made += [(None, *page) for page in site("declared", 12)]
+    rows = [(number, url, page) for number, (url, page, _) in enumerate(made)]
+    pages = with_clashing_columns(local_table(spark, rows, SCHEMAS["pages"]), "_salt")
+    found = extract_main_text(pages, broadcast_bytes=0, pages_per_task=5)
+    assert found.columns == [*pages.columns, "text"]
+    assert [row.text for row in found.orderBy("page_id").collect()] == [text for *_, text in made]
+
+
 def test_only_the_wrapper_can_tell_unmarked_template_text():
     pages = site("named")
     page, text = pages[1]
