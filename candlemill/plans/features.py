@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.execution import concurrently
 from candlemill.operators.features import (
     add_features,
     feature_changes,
@@ -13,7 +14,7 @@ from candlemill.operators.features import (
     stored_columns,
 )
 from candlemill.operators.indicators import atr, ema, forward_label
-from candlemill.operators.training import is_complete, is_train, scaler_by_feature, split_bounds
+from candlemill.operators.training import is_complete, scaler_by_feature, split_bounds
 from candlemill.plans.common import (
     load_bars,
     load_feature_inputs,
@@ -102,12 +103,15 @@ def training_set_build(
     output_dir: str | None = None,
     run_time: datetime | None = None,
 ) -> DataFrame:
-    """Write the labelled, standardized train and test sets, and the scaler for later scoring."""
+    """Write the labelled, standardized train and test sets, and the scaler for later scoring.
+
+    The sets are the folders ``split=train`` and ``split=test`` of the table ``training_set``.
+    """
+    output = OutputFolder(spark, output_dir)
     training = load_training_set(spark, input_dir, run_time)
-    scaled = training.scaled()
-    written = OutputFolder(spark, output_dir).replace_tables(
-        train_set=scaled.where(is_train()),
-        test_set=scaled.where(~is_train()),
-        scaler=training.scaler,
+    written, _ = concurrently(
+        spark,
+        lambda: output.table("training_set").replace_partitioned(training.scaled(), "split"),
+        lambda: output.table("scaler").replace(training.scaler),
     )
-    return written["train_set"].unionByName(written["test_set"])
+    return written

@@ -144,6 +144,11 @@ class Table(VersionedFolder):
         """Make ``rows`` the table's whole content, and return them as read back."""
         return self._write_rows(rows, "full", version)
 
+    def replace_partitioned(self, rows: DataFrame, column: str) -> DataFrame:
+        """Like :meth:`replace`, with a folder for each value of ``column``, in one pass."""
+        version = self.write(self._writer(rows).partitionBy(column), "full")
+        return self.spark.read.schema(rows.schema).parquet(version.path).select(*rows.columns)
+
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows`` to a table without a key, and return them as read back."""
         if self.key:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from candlemill.__main__ import main
 from candlemill.execution import local_table, shared_folder
 from candlemill.plans import features, ingest, signals
-from candlemill.schemas import BAR, BAR_KEY, INDICATORS
+from candlemill.schemas import BAR, BAR_KEY, FEATURES, INDICATORS
 from candlemill.settings import RUN_TIME
 from candlemill.sources.inputs import read_input
 from candlemill.sources.log_csv import LogExport
@@ -191,3 +191,13 @@ def test_the_command_line_passes_trading_rules_on(spark, odd_dir, output):
     confidences = rows_of(spark.read.parquet(output.root).where("prediction >= 0"), "confidence")
     usual = defined("signal_decisions", odd_dir).to_pandas().query("prediction >= 0").confidence
     assert usual.min() < 0.7 <= confidences[0][0]
+
+
+def test_train_and_test_sets_are_folders_of_one_table(spark, output, odd_dir):
+    returned = features.training_set_build(spark, odd_dir, output.root)
+    (version,) = output.table("training_set").versions()
+    for split in ("train", "test"):
+        stored = spark.read.parquet(f"{version.path}/split={split}")
+        assert stored.columns == [*BAR_KEY, *FEATURES, "target"]
+        assert_same_rows(stored, returned.where(F.col("split") == split).drop("split"))
+    assert output.table("scaler").read().count() == returned.select("symbol").distinct().count()
