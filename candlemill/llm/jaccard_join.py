@@ -8,8 +8,9 @@
 4. Only the survivors' texts are fetched, and their similarity is computed exactly.
 5. Tiles give out counts of links and a spanning forest, never pairs, and the forests are merged.
 
-Rows and shuffles grow with the documents. Counting the links among m near copies that all differ
-takes m * m / 2 comparisons of bit sets, spread over tiles of bounded size.
+Counting the links among m near copies that all differ takes m * m / 2 comparisons of bit sets,
+spread over tiles of bounded size, and each of them travels to a tile for every block. Classes alone
+need no link inside what is already connected, so for such a family their cost is linear in m.
 """
 
 import hashlib
@@ -17,11 +18,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.execution import broadcast_if_small, materialize, scatter
 from candlemill.llm.arrays import as_structs
+from candlemill.llm.buckets import Buckets
 from candlemill.llm.components import connected_components
 from candlemill.llm.frames import IDENTITY, identity, with_fields
 from candlemill.llm.minhash import ShingleSets, Similarity
@@ -30,8 +32,6 @@ from candlemill.llm.tiles import LINKS, TILE, TileJoin
 from candlemill.operators.keyed import Keyed
 
 _SKETCH = ("digest", "size", "signature")
-# A text of this many shingles takes the room of one more member of a block.
-_SHINGLES_PER_PLACE = 1000
 
 
 def similarity_classes(
@@ -46,25 +46,35 @@ def similarity_classes(
     """
     sketches = materialize(_sketches(docs, similarity))
     sets = materialize(_distinct_sets(sketches))
-    links = materialize(_links(docs, sets, similarity, block_size))
+    links = _links(docs, sets, Buckets.of(sets, similarity).all_tiles(block_size), similarity)
     roots = connected_components(links.select("doc_id", "root_id"))
 
     totals = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-    classes = (
-        sets.join(totals, "doc_id", "left")
-        .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select(
-            "digest",
-            F.coalesce("root", "doc_id").alias("class_id"),
-            (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
-        )
-    )
-    members = Keyed.of(sketches.select("doc_id", "digest"), ["digest"]).join(classes, "left")
-    return members.rows().select(
-        "doc_id",
-        F.coalesce("class_id", "doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    n_links = F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))
+    counted = sets.join(totals, "doc_id", "left").withColumn("n_links", n_links)
+    return _by_document(sketches, counted, roots, "n_links").fillna(0, "n_links")
+
+
+def near_duplicate_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 600
+) -> DataFrame:
+    """The ``doc_id`` and ``class_id`` of ``similarity_classes``, odd rows included, without counts.
+
+    A first pass connects each family through a few comparisons per member. A second makes every
+    comparison that could still merge two classes, so that no class is split.
+    """
+    sketches = materialize(_sketches(docs, similarity))
+    sets = materialize(_distinct_sets(sketches))
+    buckets = Buckets.of(sets, similarity).materialized()
+
+    def edges(tiles: DataFrame) -> DataFrame:
+        return _links(docs, sets, tiles, similarity).select("doc_id", "root_id")
+
+    roots = connected_components(edges(buckets.spanning_tiles(block_size)))
+    remaining = materialize(buckets.remaining_tiles(roots, block_size))
+    if not remaining.isEmpty():
+        roots = connected_components(roots.union(edges(remaining)))
+    return _by_document(sketches, sets, roots)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -72,7 +82,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows with a null id or no words stay, and rows that share an id stay or go together.
     """
-    surplus = similarity_classes(docs, similarity).where("doc_id <> class_id").select("doc_id")
+    surplus = near_duplicate_classes(docs, similarity).where("doc_id <> class_id").select("doc_id")
     kept, gone = docs.alias("kept"), broadcast_if_small(surplus).alias("gone")
     return kept.join(gone, F.col("kept.doc_id") == F.col("gone.doc_id"), "left_anti")
 
@@ -110,10 +120,10 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _links(docs: DataFrame, sets: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+def _links(docs: DataFrame, sets: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """For each representative and tile, its number of links there and a member it leads to."""
     join = TileJoin(similarity)
-    members = _tile_members(sets, similarity, block_size)
+    members = tiles.join(sets.drop("digest").hint("merge"), "doc_id")
     survivors = materialize(_by_tile(members).mapInArrow(join.prune, members.schema))
     needed = broadcast_if_small(survivors.select(*IDENTITY).distinct())
     texts = (
@@ -122,34 +132,15 @@ def _links(docs: DataFrame, sets: DataFrame, similarity: Similarity, block_size:
         .select("doc_id", whole_text().alias("text"))
         .distinct()
     )
-    return _by_tile(survivors.join(texts, "doc_id")).mapInArrow(join.verify, LINKS)
-
+    return materialize(_by_tile(survivors.join(texts, "doc_id")).mapInArrow(join.verify, LINKS))
 
-def _tile_members(sets: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """Each set once for every tile that it is in; buckets of one member are left out."""
-    bands, width = similarity.bands, similarity.band_size
 
-    def bucket(band: Column) -> Column:
-        values = F.substr("signature", band * width + 1, F.lit(width))
-        return F.shiftrightunsigned(F.xxhash64(values), 1 + bands.bit_length()) * bands + band
-
-    banded = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-    places = banded.select("doc_id", "size", bucket(F.col("band")).alias("bucket"))
-    room = F.sum(1 + F.floor(F.col("size") / _SHINGLES_PER_PLACE))
-    shared = (
-        places.groupBy("bucket")
-        .agg(F.count("*").alias("members"), F.ceil(room / block_size).cast("int").alias("blocks"))
-        .where("members > 1")
-    )
-    block = F.pmod(F.hash("doc_id"), "blocks").alias("block")
-    members = places.join(shared, "bucket").select("doc_id", "bucket", "blocks", block)
-    blocks = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    return (
-        members.join(sets.drop("digest"), "doc_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns(blocks)
-        .drop("blocks", "other")
-    )
+def _by_document(sketches: DataFrame, sets: DataFrame, roots: DataFrame, *more: str) -> DataFrame:
+    """Hand each representative's class, and ``more`` of its columns, on to its copies."""
+    rooted = sets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    classes = rooted.select("digest", F.coalesce("root", "doc_id").alias("class_id"), *more)
+    members = Keyed.of(sketches.select("doc_id", "digest"), ["digest"]).join(classes, "left").rows()
+    return members.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), *more)
 
 
 def _by_tile(members: DataFrame) -> DataFrame:

@@ -4,13 +4,20 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from candlemill.execution import local_table
 from candlemill.llm import jobs
+from candlemill.llm.buckets import Buckets
 from candlemill.llm.components import connected_components
-from candlemill.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from candlemill.llm.jaccard_join import (
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similarity_classes,
+)
 from candlemill.llm.minhash import ShingleSets, Similarity
 from candlemill.llm.tables import read_table
+from candlemill.llm.tiles import TILE
 from tests.builders import blocks_of
 from tests.llm.corpora import documents, keeps_clashing_columns, prose, with_clashing_columns, words
 
@@ -49,6 +56,38 @@ def test_families_and_chains_agree_with_brute_force(spark, threshold, block_size
     assert sorted(found.collect()) == brute_force(dict(enumerate(texts)), threshold)
 
 
+@pytest.mark.parametrize(("block_size", "hot_rows"), [(600, 1000), (2, 40)])
+def test_classes_without_counts_agree_with_brute_force(spark, block_size, hot_rows):
+    # Each text with a long ending links to a single member of the family, and to nothing else.
+    members = [f"{prose(1, 100)} {prose(seed, 8)}" for seed in range(100, 250)]
+    strays = [f"{member} {prose(seed, 20)}" for seed, member in enumerate(members[:8], 300)]
+    texts = [*strays, *members, *family(2, 15, 60), members[0], prose(3, 50)]
+    expected = brute_force(dict(enumerate(texts)))
+    assert [n_links for _, _, n_links in expected[1:8]] == [1] * 7
+    with blocks_of(spark, hot_rows):
+        found = near_duplicate_classes(documents(spark, texts), block_size=block_size).collect()
+    assert sorted(found) == [row[:2] for row in expected]
+
+
+def test_the_tiles_that_connect_a_family_grow_with_its_size(spark):
+    size, identical = 50_000, Similarity(threshold=1.0)
+    signature = F.lit(bytes(identical.bands * identical.band_size)).alias("signature")
+    sets = spark.range(size).select(F.col("id").alias("doc_id"), F.lit(9).alias("size"), signature)
+    buckets = Buckets.of(sets, identical)
+
+    def rows_and_largest(tiles):
+        return tiles.groupBy(*TILE).count().agg(F.sum("count"), F.max("count")).first()
+
+    def connected(count):
+        return spark.range(1, count).selectExpr("id AS node", "0L AS root")
+
+    rows, largest = rows_and_largest(buckets.spanning_tiles(600))
+    assert size < rows < 3 * size and largest < 200
+    rows, largest = rows_and_largest(buckets.remaining_tiles(connected(size - 5), 600))
+    assert size < rows < 1.1 * size and largest < 750
+    assert buckets.remaining_tiles(connected(size), 600).isEmpty()
+
+
 def test_the_threshold_itself_links(spark):
     texts = [prose(1, 104), prose(1, 84), prose(2, 104), prose(2, 83)]
     found = similarity_classes(documents(spark, texts)).collect()
