@@ -2,16 +2,18 @@
 
 Tasks first overlay the pages of a host that have the same shape, so no HTML is shuffled to learn.
 The distinct shapes are then aligned one after another, in up to 256 strands per host that are
-merged last, so a host may hold any share of the pages. The order is fixed by the shapes' hashes,
-which makes a wrapper independent of how the pages are partitioned. Each page is finally aligned
-with its host's wrapper, which tells which of its blocks are template, menu or article.
+merged last, so a host may hold any share of the pages. A shape that doesn't fit into a wrapper
+begins a further one. The order is fixed by the shapes' hashes, which makes the wrappers independent
+of how the pages are partitioned. Each page is finally aligned with the wrapper that holds its
+shape, which tells which of its blocks are template, menu or article.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,25 +29,36 @@ MAX_WRAPPER_NODES = 2000
 
 _STRANDS = 256
 _PAGES_AT_ONCE = 1000
-_PARTIAL = "host string, strand long, shape long, wrapper string"
+_BROADCAST_BYTES = 32 << 20
+_ROWS_PER_TASK = 5000
+_PARTIAL = "host string, strand long, shape long, wrapper string, shapes array<long>, largest long"
+
+
+class _Part(NamedTuple):
+    """A wrapper, the shapes that it holds, and the number of nodes of the largest of them."""
+
+    wrapper: Node
+    shapes: list[int]
+    largest: int
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One ``wrapper`` in JSON for each ``host``, from all of its pages (``url``, ``html``).
+    """One or more rows of ``wrapper`` in JSON for each ``host``, from all of its pages.
 
-    A shape that would take a wrapper beyond ``MAX_WRAPPER_NODES`` isn't merged into it. Its pages
-    lose nothing: extraction aligns each page anew and adds whatever the wrapper lacks.
+    A wrapper grows to ``MAX_WRAPPER_NODES``, or to twice its largest page if that is more. Further
+    wrappers of a host list the ``shapes`` that they hold; the first has null and takes all others.
     """
     hosted = pages.select(_host().alias("host"), whole_text("html").alias("html")).dropna()
-    strands = _merged(hosted.mapInArrow(_shapes, _PARTIAL))
-    return _merged(strands.withColumn("strand", F.lit(0))).select("host", "wrapper")
+    strands = _in_order(hosted.mapInArrow(_shapes, _PARTIAL), "host", "strand")
+    hosts = _in_order(strands.mapInArrow(_merge_strands, _PARTIAL), "host")
+    return hosts.mapInArrow(_merge_hosts, "host string, wrapper string, shapes array<long>")
 
 
 def extract_main_text(
     pages: DataFrame,
     wrappers: DataFrame | None = None,
-    broadcast_bytes: int = 32 << 20,
-    pages_per_task: int = 5000,
+    broadcast_bytes: int = _BROADCAST_BYTES,
+    pages_per_task: int = _ROWS_PER_TASK,
 ) -> DataFrame:
     """Add ``text``: the article's blocks in page order, with a blank line between them.
 
@@ -57,16 +70,57 @@ def extract_main_text(
     empty text. A page whose URL is null or names no host is judged by its own markup alone.
     """
     wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers
-    size = wrappers.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0
-    name = unused_name(pages, "_site")
-    sites = wrappers.select(F.struct("host", "wrapper").alias(name))
+    name, content = unused_name(pages, "_site"), F.xxhash64("url", "html")
+
+    def with_value(rows: DataFrame, key: Column, entries: DataFrame) -> DataFrame:
+        return _with_value(rows, name, key, entries, content, broadcast_bytes, pages_per_task)
+
+    site, further = _host(), wrappers.dropna(subset="shapes")
+    if not further.isEmpty():
+        # Only the pages of hosts with several wrappers are read for their shape.
+        pages = with_value(pages, _host(), further.select("host", F.lit("")).distinct())
+        shape = F.arrow_udf(_page_shapes, "long")(F.when(F.isnotnull(name), whole_text("html")))
+        pages = with_value(pages.withColumn(name, shape), _site(_host(), name), _routes(wrappers))
+        site = F.coalesce(name, _host())
+    joined = with_value(pages, site, _sites(wrappers))
+    text = F.arrow_udf(_main_texts, "string")(whole_text("html"), F.col(name))
+    return with_fields(joined, F.struct(text.alias("text")), ["text"]).drop(name)
+
+
+def _with_value(
+    rows: DataFrame,
+    name: str,
+    key: Column,
+    entries: DataFrame,
+    draw: Column,
+    broadcast_bytes: int,
+    rows_per_task: int,
+) -> DataFrame:
+    """Set ``name`` to the value that ``entries``, which are pairs of texts, have for ``key``."""
+    entries, entry = entries.toDF("key", "value"), unused_name(rows, "_entry")
+    size = entries.agg(F.sum(F.octet_length("key") + F.octet_length("value"))).first()[0] or 0
+    entries, entry_key = entries.select(F.struct("key", "value").alias(entry)), F.col(entry)["key"]
     if size <= broadcast_bytes:
-        joined = pages.join(F.broadcast(sites), _host() == F.col(name)["host"], "left")
+        joined = rows.join(F.broadcast(entries), key == entry_key, "left")
     else:
-        content = F.xxhash64("url", "html")
-        joined = salted_lookup(pages, _host(), content, sites, F.col(name)["host"], pages_per_task)
-    text = F.arrow_udf(_main_texts, "string")(whole_text("html"), F.col(name)["wrapper"])
-    return with_fields(joined, F.struct(text.alias("text")), ["text"]).drop(name)
+        joined = salted_lookup(rows, key, draw, entries, entry_key, rows_per_task)
+    return joined.withColumn(name, F.col(entry)["value"]).drop(entry)
+
+
+def _site(host: Column | str, shape: Column | str) -> Column:
+    """The name of one of a host's shapes; without a shape, the host's own."""
+    return F.concat_ws("/", host, shape)
+
+
+def _sites(wrappers: DataFrame) -> DataFrame:
+    """Each wrapper under its name: the host's for its first, else that of its first shape."""
+    return wrappers.select(_site("host", F.get("shapes", 0)), "wrapper")
+
+
+def _routes(wrappers: DataFrame) -> DataFrame:
+    """The name of each shape that a further wrapper holds, and the name of that wrapper."""
+    held = wrappers.select("host", F.get("shapes", 0).alias("first"), F.explode("shapes"))
+    return held.select(_site("host", "col"), _site("host", "first"))
 
 
 def _host() -> Column:
@@ -81,30 +135,62 @@ def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for page in batch.slice(start, _PAGES_AT_ONCE).to_pylist():
                 wrapper, _ = read_page(page["html"])
                 alike[page["host"], wrapper.shape].append(wrapper)
-            rows = [_partial(host, shape, overlay(nodes)) for (host, shape), nodes in alike.items()]
+            rows = [
+                _partial(host, _Part(overlay(nodes), [shape], nodes[0].size()))
+                for (host, shape), nodes in alike.items()
+            ]
             yield pa.RecordBatch.from_pylist(rows)
 
 
-def _partial(host: str, shape: int, wrapper: Node) -> dict:
-    return {"host": host, "strand": shape % _STRANDS, "shape": shape, "wrapper": to_json(wrapper)}
+def _partial(host: str, part: _Part) -> dict:
+    shape = part.shapes[0]
+    place = {"host": host, "strand": shape % _STRANDS, "shape": shape}
+    return place | part._asdict() | {"wrapper": to_json(part.wrapper)}
+
+
+def _in_order(partial: DataFrame, *group: str) -> DataFrame:
+    return partial.repartition(*group).sortWithinPartitions(*group, "shape")
 
 
-def _merged(partial: DataFrame) -> DataFrame:
-    ordered = partial.repartition("host", "strand").sortWithinPartitions("host", "strand", "shape")
-    return ordered.mapInArrow(_merge_strands, _PARTIAL)
+def _groups(batches: Iterator[pa.RecordBatch], *group: str) -> Iterator[tuple]:
+    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*group))
 
 
 def _merge_strands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for (host, _), strand in groupby(rows, itemgetter("host", "strand")):
-        merged = None
-        for shape, alike in groupby(strand, itemgetter("shape")):
-            wrapper = reduce(generalise, (from_json(row["wrapper"]) for row in alike))
-            wrapper = generalise(merged[1], wrapper) if merged else wrapper
-            if wrapper.size() <= MAX_WRAPPER_NODES:
-                merged = shape, wrapper
-        if merged:
-            yield pa.RecordBatch.from_pylist([_partial(host, *merged)])
+    for (host, _), rows in _groups(batches, "host", "strand"):
+        for part in _packed(rows):
+            yield pa.RecordBatch.from_pylist([_partial(host, part)])
+
+
+def _merge_hosts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for host, rows in _groups(batches, "host"):
+        for number, part in enumerate(_packed(rows)):
+            shapes = pa.array([part.shapes if number else None], pa.list_(pa.int64()))
+            row = {"host": [host], "wrapper": [to_json(part.wrapper)], "shapes": shapes}
+            yield pa.RecordBatch.from_pydict(row)
+
+
+def _packed(rows: Iterable[dict]) -> Iterator[_Part]:
+    """Merge partial wrappers in order, beginning a new part whenever one is full."""
+    part = None
+    for _, alike in groupby(rows, itemgetter("shape")):
+        first = next(alike)
+        others = (from_json(row["wrapper"]) for row in alike)
+        wrapper = reduce(generalise, others, from_json(first["wrapper"]))
+        if part:
+            merged, largest = generalise(part.wrapper, wrapper), max(part.largest, first["largest"])
+            if merged.size() <= max(MAX_WRAPPER_NODES, 2 * largest):
+                part.shapes.extend(first["shapes"])
+                part = _Part(merged, part.shapes, largest)
+                continue
+            yield part
+        part = _Part(wrapper, first["shapes"], first["largest"])
+    yield part
+
+
+def _page_shapes(pages: pa.Array) -> pa.Array:
+    shapes = [read_page(page.as_py())[0].shape if page.is_valid else None for page in pages]
+    return pa.array(shapes, pa.int64())
 
 
 def _main_texts(pages: pa.Array, wrappers: pa.Array) -> pa.Array:

@@ -8,11 +8,11 @@ import pytest
 
 from candlemill.execution import local_table
 from candlemill.llm import jobs
-from candlemill.llm.extraction import extract_main_text, infer_wrappers
+from candlemill.llm.extraction import MAX_WRAPPER_NODES, extract_main_text, infer_wrappers
 from candlemill.llm.main_text import main_text
 from candlemill.llm.tables import SCHEMAS, read_table
 from candlemill.llm.wrappers import from_json, generalise, read_page, to_json
-from tests.llm.corpora import by_id, keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.corpora import by_id, keeps_clashing_columns, prose, with_clashing_columns, words
 
 LAYOUTS = {
     "declared": """<header><h1>Site</h1><nav>{menu}</nav></header><div class="cookie-bar">OK?</div>
@@ -43,6 +43,18 @@ def site(layout: str, count: int = 8) -> list[tuple[str, str]]:
     return made
 
 
+def boxes(seed: int, count: int) -> str:
+    """A side bar of two nodes per box, with class names that no other seed gives."""
+    names = ("".join(words(seed * count + box, 3)) for box in range(count))
+    links = "".join(f'<div class="{name}"><a href="/">more</a></div>' for name in names)
+    return f"<aside>{links}</aside>"
+
+
+def one_host(spark, made):
+    rows = [(number, "https://one.test/", page) for number, (page, _) in enumerate(made)]
+    return local_table(spark, rows, SCHEMAS["pages"])
+
+
 def wrapper_of(*pages: str):
     return from_json(to_json(reduce(generalise, (read_page(page)[0] for page in pages))))
 
@@ -81,6 +93,33 @@ def test_a_large_host_keeps_its_wrapper_when_its_pages_are_dealt_out(spark):
     assert [row.text for row in found.orderBy("page_id").collect()] == [text for *_, text in made]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_layouts_that_overflow_a_wrapper_go_into_further_ones(spark, broadcast_bytes):
+    made = [
+        (page.replace("x3", "".join(words(layout, 3))) + boxes(layout, 100), text)
+        for layout in range(30)
+        for page, text in site("named", 3)
+    ]
+    pages = with_clashing_columns(one_host(spark, made), "_entry")
+    found = extract_main_text(pages, broadcast_bytes=broadcast_bytes, pages_per_task=20)
+    assert found.columns == [*pages.columns, "text"]
+    assert [row.text for row in found.orderBy("page_id").collect()] == [text for _, text in made]
+
+
+def test_further_wrappers_are_bounded_and_do_not_depend_on_partitioning(spark):
+    pages = one_host(spark, [(boxes(seed, 100), "") for seed in range(30)])
+    first, second = (infer_wrappers(pages.repartition(count)).collect() for count in (1, 5))
+    assert len(first) > 1 and sorted(first) == sorted(second)
+    assert all(from_json(row.wrapper).size() <= MAX_WRAPPER_NODES for row in first)
+
+
+def test_very_large_pages_share_a_wrapper(spark):
+    bar = boxes(9, MAX_WRAPPER_NODES // 2)
+    made = [(page + bar + boxes(n, 1), text) for n, (page, text) in enumerate(site("named", 4))]
+    found = extract_main_text(one_host(spark, made)).orderBy("page_id").collect()
+    assert [row.text for row in found] == [text for _, text in made]
+
+
 def test_only_the_wrapper_can_tell_unmarked_template_text():
     pages = site("named")
     page, text = pages[1]
