@@ -1,29 +1,42 @@
-"""Extracting the main text of web pages with one inferred wrapper per host.
+"""Extracting the main text of web pages with wrappers inferred for each host.
 
 Tasks first overlay the pages of a host that have the same shape, so no HTML is shuffled to learn.
 The distinct shapes are then aligned one after another, in up to 256 strands per host that are
 merged last, so a host may hold any share of the pages. A shape that doesn't fit into a wrapper
 begins a further one. The order is fixed by the shapes' hashes, which makes the wrappers independent
-of how the pages are partitioned. Each page is finally aligned with the wrapper that holds its
-shape, which tells which of its blocks are template, menu or article.
+of how the pages are partitioned. An aggregation then counts each slot's distinct texts and pages.
+Each page is finally aligned with the wrapper that holds its shape, which tells which of its blocks
+are template, menu or article.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, reduce
-from itertools import groupby
+from itertools import count, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from candlemill.execution import materialize
 from candlemill.llm.frames import salted_lookup, unused_name, with_fields
 from candlemill.llm.main_text import main_text
 from candlemill.llm.tasks import whole_text
-from candlemill.llm.wrappers import Node, from_json, generalise, overlay, read_page, to_json
+from candlemill.llm.wrappers import (
+    Node,
+    aligned_keys,
+    from_json,
+    generalise,
+    overlay,
+    read_page,
+    text_hashes,
+    to_json,
+    with_counts,
+    with_keys,
+)
 
 MAX_WRAPPER_NODES = 2000
 
@@ -31,7 +44,12 @@ _STRANDS = 256
 _PAGES_AT_ONCE = 1000
 _BROADCAST_BYTES = 32 << 20
 _ROWS_PER_TASK = 5000
-_PARTIAL = "host string, strand long, shape long, wrapper string, shapes array<long>, largest long"
+_LONG, _LONGS, _TEXT = pa.int64(), pa.list_(pa.int64()), pa.string()
+_PARTIAL = pa.schema(
+    dict(host=_TEXT, strand=_LONG, shape=_LONG, wrapper=_TEXT, shapes=_LONGS, largest=_LONG)
+)
+_SEEN = pa.schema([*_PARTIAL, ("pages", _LONGS), ("texts", pa.list_(_LONGS))])
+_MERGED = pa.schema(dict(host=_TEXT, wrapper=_TEXT, shapes=_LONGS, keys=_LONGS))
 
 
 class _Part(NamedTuple):
@@ -49,9 +67,16 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     wrappers of a host list the ``shapes`` that they hold; the first has null and takes all others.
     """
     hosted = pages.select(_host().alias("host"), whole_text("html").alias("html")).dropna()
-    strands = _in_order(hosted.mapInArrow(_shapes, _PARTIAL), "host", "strand")
-    hosts = _in_order(strands.mapInArrow(_merge_strands, _PARTIAL), "host")
-    return hosts.mapInArrow(_merge_hosts, "host string, wrapper string, shapes array<long>")
+    seen = materialize(hosted.mapInArrow(_shapes, from_arrow_schema(_SEEN)))
+    strands = _in_order(seen.drop("pages", "texts"), "host", "strand")
+    hosts = _in_order(strands.mapInArrow(_merge_strands, from_arrow_schema(_PARTIAL)), "host")
+    merged = hosts.mapInArrow(_merge_hosts, from_arrow_schema(_MERGED))
+    merged = materialize(merged.withColumn("site", _own_site()))
+    slots = merged.select("host", "site", F.explode("keys").alias("key"))
+    by_site = slots.join(_slot_counts(seen, merged), ["host", "key"]).groupBy("site")
+    counts = by_site.agg(F.collect_list(F.struct("key", "n_texts", "n_pages")).alias("counts"))
+    counted = F.arrow_udf(_counted, "string")("wrapper", "counts").alias("wrapper")
+    return merged.join(counts, "site", "left").select("host", counted, "shapes")
 
 
 def extract_main_text(
@@ -87,6 +112,25 @@ def extract_main_text(
     return with_fields(joined, F.struct(text.alias("text")), ["text"]).drop(name)
 
 
+def _slot_counts(seen: DataFrame, merged: DataFrame) -> DataFrame:
+    """The numbers of distinct texts and pages for each ``host`` and slot ``key``."""
+    draw, bounds = F.xxhash64("shape", "pages"), (_BROADCAST_BYTES, _ROWS_PER_TASK)
+    routed = _with_value(seen, "site", _site("host", "shape"), _routes(merged), draw, *bounds)
+    placed = _with_value(routed, "home", F.coalesce("site", "host"), _sites(merged), draw, *bounds)
+    keyed = placed.withColumn("key", F.arrow_udf(_slot_keys, "array<long>")("wrapper", "home"))
+    slots = keyed.select("host", "pages", F.inline(F.arrays_zip("key", "texts")))
+    hashes = (
+        slots.dropna(subset="key")
+        .select("host", "key", F.posexplode(F.array("texts", "pages")).alias("kind", "hashes"))
+        .select("host", "key", "kind", F.explode("hashes"))
+        .distinct()
+    )
+    is_text = F.col("kind") == 0
+    return hashes.groupBy("host", "key").agg(
+        F.count_if(is_text).alias("n_texts"), F.count_if(~is_text).alias("n_pages")
+    )
+
+
 def _with_value(
     rows: DataFrame,
     name: str,
@@ -112,15 +156,19 @@ def _site(host: Column | str, shape: Column | str) -> Column:
     return F.concat_ws("/", host, shape)
 
 
+def _own_site() -> Column:
+    """A wrapper's name: the host's for its first wrapper, else that of its first shape."""
+    return _site("host", F.get("shapes", 0))
+
+
 def _sites(wrappers: DataFrame) -> DataFrame:
-    """Each wrapper under its name: the host's for its first, else that of its first shape."""
-    return wrappers.select(_site("host", F.get("shapes", 0)), "wrapper")
+    return wrappers.select(_own_site(), "wrapper")
 
 
 def _routes(wrappers: DataFrame) -> DataFrame:
     """The name of each shape that a further wrapper holds, and the name of that wrapper."""
-    held = wrappers.select("host", F.get("shapes", 0).alias("first"), F.explode("shapes"))
-    return held.select(_site("host", "col"), _site("host", "first"))
+    held = wrappers.select("host", _own_site().alias("site"), F.explode("shapes").alias("shape"))
+    return held.select(_site("host", "shape"), "site")
 
 
 def _host() -> Column:
@@ -133,13 +181,18 @@ def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(batch), _PAGES_AT_ONCE):
             alike = defaultdict(list)
             for page in batch.slice(start, _PAGES_AT_ONCE).to_pylist():
-                wrapper, _ = read_page(page["html"])
-                alike[page["host"], wrapper.shape].append(wrapper)
-            rows = [
-                _partial(host, _Part(overlay(nodes), [shape], nodes[0].size()))
-                for (host, shape), nodes in alike.items()
-            ]
-            yield pa.RecordBatch.from_pylist(rows)
+                wrapper, blocks = read_page(page["html"])
+                alike[page["host"], wrapper.shape].append((wrapper, text_hashes(wrapper, blocks)))
+            rows = [_seen(host, *zip(*read, strict=True)) for (host, _), read in alike.items()]
+            yield pa.RecordBatch.from_pylist(rows, _SEEN)
+
+
+def _seen(host: str, nodes: Sequence[Node], hashes: Sequence[list[set[int]]]) -> dict:
+    """Pages of one shape as a partial wrapper, with the hashes of all its pages and slot texts."""
+    pages = {slot.pages[0] for node in nodes for slot in islice(node.slots(), 1)}
+    texts = [list(set().union(*each)) for each in zip(*hashes, strict=True)]
+    part = _Part(overlay(nodes), [nodes[0].shape], nodes[0].size())
+    return _partial(host, part) | {"pages": list(pages), "texts": texts}
 
 
 def _partial(host: str, part: _Part) -> dict:
@@ -164,10 +217,15 @@ def _merge_strands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _merge_hosts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for host, rows in _groups(batches, "host"):
-        for number, part in enumerate(_packed(rows)):
-            shapes = pa.array([part.shapes if number else None], pa.list_(pa.int64()))
-            row = {"host": [host], "wrapper": [to_json(part.wrapper)], "shapes": shapes}
-            yield pa.RecordBatch.from_pydict(row)
+        # A slot that the first or the preceding wrapper has too is counted together with that one.
+        relatives, unused = [], count(1)
+        for part in _packed(rows):
+            wrapper = with_keys(part.wrapper, relatives, unused)
+            keys = list({slot.key for slot in wrapper.slots()})
+            shapes = part.shapes if relatives else None
+            row = {"host": host, "wrapper": to_json(wrapper), "shapes": shapes, "keys": keys}
+            yield pa.RecordBatch.from_pylist([row], _MERGED)
+            relatives = [*relatives[:1], wrapper]
 
 
 def _packed(rows: Iterable[dict]) -> Iterator[_Part]:
@@ -188,6 +246,19 @@ def _packed(rows: Iterable[dict]) -> Iterator[_Part]:
     yield part
 
 
+def _slot_keys(partial: pa.Array, wrappers: pa.Array) -> pa.Array:
+    parsed = lru_cache(256)(from_json)
+    rows = zip(partial, wrappers, strict=True)
+    keys = [aligned_keys(from_json(own.as_py()), parsed(wrapper.as_py())) for own, wrapper in rows]
+    return pa.array(keys, _LONGS)
+
+
+def _counted(wrappers: pa.Array, counts: pa.Array) -> pa.Array:
+    rows = zip(wrappers, counts, strict=True)
+    nodes = (with_counts(from_json(wrapper.as_py()), own.as_py() or ()) for wrapper, own in rows)
+    return pa.array(list(map(to_json, nodes)), pa.string())
+
+
 def _page_shapes(pages: pa.Array) -> pa.Array:
     shapes = [read_page(page.as_py())[0].shape if page.is_valid else None for page in pages]
     return pa.array(shapes, pa.int64())

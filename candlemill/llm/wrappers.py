@@ -7,9 +7,9 @@ whatever else only one side has becomes optional. Slots keep a summary of fixed
 
 import json
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
-from itertools import chain
+from itertools import chain, count
 from typing import NamedTuple
 
 from candlemill.llm.markup import PLAIN, SUSPECT, Open, Text, tokenize
@@ -27,7 +27,9 @@ _LONG_RUN = 64
 class Slot(NamedTuple):
     """The smallest hashes of a slot's distinct texts and pages, and totals over its ``uses``.
 
-    ``blocks`` are the numbers of its texts on the page that is being read.
+    The hashes guide alignment. ``n_texts`` and ``n_pages`` are the full counts, taken over all of
+    the host's slots that have this ``key``; they are 0 until counted. ``blocks`` are the numbers of
+    its texts on the page that is being read.
     """
 
     texts: Sequence[int]
@@ -35,11 +37,14 @@ class Slot(NamedTuple):
     uses: int
     characters: int
     linked: int
+    key: int | None = None
+    n_texts: int = 0
+    n_pages: int = 0
     blocks: Sequence[int] = ()
 
     def is_template(self) -> bool:
         """Whether it shows the same few texts on at least three times as many different pages."""
-        return 3 * len(self.texts) <= len(self.pages)
+        return 3 * max(self.n_texts, len(self.texts)) <= max(self.n_pages, len(self.pages))
 
 
 class Node(NamedTuple):
@@ -57,6 +62,19 @@ class Node(NamedTuple):
         """The number of nodes."""
         return 1 + sum(child.size() for child in self.children)
 
+    def slots(self) -> Iterator[Slot]:
+        """The slots in page order."""
+        if self.slot:
+            yield self.slot
+        for child in self.children:
+            yield from child.slots()
+
+    def with_slots(self, changed: Callable[[Slot], Slot]) -> "Node":
+        """The wrapper with each slot ``changed``, in page order."""
+        if self.slot:
+            return self._replace(slot=changed(self.slot))
+        return self._replace(children=[child.with_slots(changed) for child in self.children])
+
     def expression(self) -> str:
         """The wrapper in writing, with ``#text`` for a slot and ``#fixed`` for unchanging text."""
         body = "".join(child.expression() for child in self.children)
@@ -80,7 +98,7 @@ def read_page(page: str) -> tuple[Node, list[str]]:
                 stack[-1][1].append(_node(*element, _fold(children)))
         elif isinstance(token, Text):
             text = token.content
-            slot = Slot([_hash(text)], identity, 1, len(text), token.linked, [len(blocks)])
+            slot = Slot([_hash(text)], identity, 1, len(text), token.linked, blocks=[len(blocks)])
             stack[-1][1].append(Node(TEXT, PLAIN, 0, (), slot))
             blocks.append(text)
         else:
@@ -88,6 +106,11 @@ def read_page(page: str) -> tuple[Node, list[str]]:
     return _node(GROUP, PLAIN, _fold(stack[0][1])), blocks
 
 
+def text_hashes(page: Node, blocks: Sequence[str]) -> list[set[int]]:
+    """The hashes of all texts of each slot, for what ``read_page`` returned."""
+    return [{_hash(blocks[number]) for number in slot.blocks} for slot in page.slots()]
+
+
 def generalise(left: Node, right: Node) -> Node:
     """A wrapper that matches what either of two wrappers with the same label matches."""
     if left.shape == right.shape:
@@ -104,12 +127,40 @@ def overlay(nodes: Sequence[Node], uses: Callable[[Iterable[int]], int] = sum) -
     labels, roles, shapes, children, slots, optional, repeated = zip(*nodes, strict=True)
     merged, slot = [overlay(each, uses) for each in zip(*children, strict=True)], None
     if slots[0]:
-        texts, pages, counts, characters, linked, blocks = zip(*slots, strict=True)
-        texts, pages = (sorted(set(chain(*hashes)))[:_SAMPLES] for hashes in (texts, pages))
-        slot = Slot(texts, pages, uses(counts), sum(characters), sum(linked), list(chain(*blocks)))
+        each = Slot(*zip(*slots, strict=True))
+        texts, pages = (sorted(set(chain(*hashes)))[:_SAMPLES] for hashes in each[:2])
+        totals = uses(each.uses), sum(each.characters), sum(each.linked)
+        counts = next(filter(None, each.key), None), max(each.n_texts), max(each.n_pages)
+        slot = Slot(texts, pages, *totals, *counts, list(chain(*each.blocks)))
     return Node(labels[0], roles[0], shapes[0], merged, slot, any(optional), any(repeated))
 
 
+def aligned_keys(own: Node, wrapper: Node) -> list[int | None]:
+    """For each slot of ``own``, the key of the slot of ``wrapper`` that it aligns with, if any."""
+    if own.shape == wrapper.shape:
+        return [slot.key for slot in wrapper.slots()]
+    numbers = count()
+    merged = generalise(wrapper, own.with_slots(lambda slot: slot._replace(blocks=[next(numbers)])))
+    keys = {number: slot.key for slot in merged.slots() for number in slot.blocks}
+    return [keys[number] for number in range(len(keys))]
+
+
+def with_keys(wrapper: Node, relatives: Sequence[Node], unused: Iterator[int]) -> Node:
+    """Give each slot the key that it has in one of ``relatives``, or else an ``unused`` one."""
+    known = zip(*(aligned_keys(wrapper, relative) for relative in relatives), strict=True)
+
+    def keyed(slot: Slot) -> Slot:
+        return slot._replace(key=next(filter(None, chain(next(known, ()), unused))))
+
+    return wrapper.with_slots(keyed)
+
+
+def with_counts(wrapper: Node, counts: Iterable[Mapping[str, int]]) -> Node:
+    """Enter each ``n_texts`` and ``n_pages`` of ``counts`` into the slots that have its ``key``."""
+    by_key = {each["key"]: each for each in counts}
+    return wrapper.with_slots(lambda slot: slot._replace(**by_key.get(slot.key, {})))
+
+
 def to_json(wrapper: Node) -> str:
     """The wrapper as text, without the blocks of any one page."""
 

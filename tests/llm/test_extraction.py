@@ -120,6 +120,30 @@ def test_very_large_pages_share_a_wrapper(spark):
     assert [row.text for row in found] == [text for _, text in made]
 
 
+def with_notices(count: int, n_notices: int) -> list[tuple[str, str]]:
+    return [
+        (page.replace("Thanks for reading.", f"Offer {number % n_notices}."), text)
+        for number, (page, text) in enumerate(site("named", count))
+    ]
+
+
+def test_rotating_notices_are_template_from_exactly_three_pages_each(spark):
+    rows, texts = [], []
+    for count, n_notices in [(35, 12), (36, 12), (119, 40), (120, 40)]:
+        for number, (page, text) in [*enumerate(with_notices(count, n_notices))] * 2:
+            rows.append((len(rows), f"https://of{count}.test/", page))
+            stays = count < 3 * n_notices
+            texts.append(f"{text}\n\nOffer {number % n_notices}." if stays else text)
+    pages = local_table(spark, rows, SCHEMAS["pages"]).repartition(3)
+    assert [row.text for row in extract_main_text(pages).orderBy("page_id").collect()] == texts
+
+
+def test_notices_are_counted_across_the_wrappers_of_a_host(spark):
+    made = [(page + boxes(n, 100), text) for n, (page, text) in enumerate(with_notices(36, 12))]
+    found = extract_main_text(one_host(spark, made)).orderBy("page_id").collect()
+    assert [row.text for row in found] == [text for _, text in made]
+
+
 def test_only_the_wrapper_can_tell_unmarked_template_text():
     pages = site("named")
     page, text = pages[1]
