@@ -27,9 +27,10 @@ class LeakRule:
     """What counts as an occurrence of an item.
 
     Texts are compared in runs of ``window`` tokens. An item has leaked if ``min_verbatim`` of its
-    tokens or the share ``min_coverage`` of them match as written. It has also leaked if that share
-    matches as a template, with the share ``min_consistency`` of the slots free of conflict. Items
-    of under ``min_tokens`` tokens would match harmless text, and match nothing.
+    tokens or the share ``min_coverage`` of them match as written. It has also leaked if
+    ``min_template`` tokens or that share match as a template, with the share ``min_consistency`` of
+    the slots free of conflict; a template needs more tokens because its slots match any value.
+    Items of under ``min_tokens`` tokens would match harmless text, and match nothing.
     """
 
     window: int = 8
@@ -37,6 +38,7 @@ class LeakRule:
     min_verbatim: int = 13
     min_coverage: float = 0.7
     min_consistency: float = 0.9
+    min_template: int = 20
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -51,9 +53,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     matches = _candidate_windows(docs, items, rule).join(items, "key")
     found = _occurrences(matches, rule)
     coverage = F.col("n_matched") / F.col("n_tokens")
-    enough = F.least(F.lit(rule.min_verbatim), rule.min_coverage * F.col("n_tokens"))
-    is_copied = F.col("n_verbatim") >= enough
-    is_refilled = (coverage >= rule.min_coverage) & (F.col("consistency") >= rule.min_consistency)
+    most = rule.min_coverage * F.col("n_tokens")
+    is_copied = F.col("n_verbatim") >= F.least(F.lit(rule.min_verbatim), most)
+    is_matched = (coverage >= rule.min_coverage) | (F.col("n_matched") >= rule.min_template)
+    is_refilled = is_matched & (F.col("consistency") >= rule.min_consistency)
     is_changed = is_refilled & (F.col("n_matched") > F.col("n_verbatim"))
     kind = F.when(is_changed, "reparameterised").otherwise("verbatim").alias("kind")
     return found.where(is_copied | is_refilled).select(

@@ -63,6 +63,14 @@ def test_a_leak_has_its_span_and_item(report, texts):
     assert (leak.item_id, leak.coverage, leak.consistency) == (1, 1.0, 1.0)
 
 
+def test_the_restated_question_of_a_long_item_is_a_leak(spark):
+    passages = [REFILLED, CASES["roles mixed up"][0], " ".join(REFILLED.split()[:14])]
+    docs = documents(spark, [f"{prose(1, 30)}. {passage} {prose(2, 30)}" for passage in passages])
+    (leak,) = find_leaks(docs, benchmark(spark, [(1, f"{ITEM} {prose(4, 70)}")])).collect()
+    assert (leak.doc_id, leak.kind, leak.consistency) == (0, "reparameterised", 1.0)
+    assert leak.coverage < 0.4
+
+
 def test_odd_rows_on_both_sides(spark):
     long_leak = f"{prose(3, 300_000)} {ITEM}"
     rows = [(1, None), (2, ""), (None, ITEM), (None, "clean"), (3, "same"), (3, "same"), (3, ITEM)]
