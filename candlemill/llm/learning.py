@@ -1,7 +1,7 @@
 """What the text classifiers share: hashed features, a bounded training sample and an optimiser.
 
 Executors make the features, for training and for scoring alike. Only the features of a sample with
-a stated bound are collected for the fit, and a fitted model has a fixed size.
+a stated bound are collected for the fit, and that bound also limits a model's size.
 """
 
 from collections.abc import Callable, Sequence
@@ -72,11 +72,10 @@ def hashed_counts(n_rows: int, *terms: tuple[np.ndarray, np.ndarray]) -> SparseR
     return SparseRows(bounds, columns.astype(np.int32), np.diff(runs).astype(np.float32))
 
 
-def commonest_columns(features: SparseRows, limit: int) -> np.ndarray:
-    """The at most ``limit`` columns that occur in most rows, of those that occur in two or more."""
+def recurring_columns(features: SparseRows) -> np.ndarray:
+    """All columns that occur in two or more rows; any other could only memorise its one row."""
     columns, counts = np.unique(features.columns, return_counts=True)
-    top = np.argsort(-counts, kind="stable")[:limit]
-    return np.sort(columns[top[counts[top] > 1]])
+    return columns[counts > 1]
 
 
 def training_sample(

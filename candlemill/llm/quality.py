@@ -16,9 +16,9 @@ from candlemill.llm.frames import with_fields
 from candlemill.llm.learning import (
     SampleBound,
     SparseRows,
-    commonest_columns,
     descend,
     hashed_counts,
+    recurring_columns,
     sigmoid,
     training_sample,
 )
@@ -96,7 +96,6 @@ def text_features(texts: pa.Array) -> SparseRows:
 def fit_ordinal(
     features: SparseRows,
     ratings: np.ndarray,
-    max_terms: int = 1 << 17,
     penalty: float = 0.1,
     steps: int = 300,
 ) -> QualityModel:
@@ -106,7 +105,7 @@ def fit_ordinal(
         raise ValueError(f"the ratings have {len(grades)} distinct values; round them to grades")
     if len(grades) < 2:
         return QualityModel(np.zeros(0, int), np.zeros(0), np.append(grades, 0.0)[:1], np.zeros(0))
-    columns = commonest_columns(features, max_terms)
+    columns = recurring_columns(features)
     features = features.restricted_to(columns)
     weights = np.zeros(len(columns), np.float32)
     at_most = np.cumsum(np.bincount(level))[:-1] / len(level)

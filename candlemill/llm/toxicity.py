@@ -18,9 +18,9 @@ from candlemill.llm.learning import (
     SEED,
     SampleBound,
     SparseRows,
-    commonest_columns,
     descend,
     hashed_counts,
+    recurring_columns,
     sigmoid,
     training_sample,
 )
@@ -96,13 +96,12 @@ def fit_machine(
     features: SparseRows,
     toxic: np.ndarray,
     rank: int,
-    max_terms: int = 1 << 16,
     penalty: float = 0.03,
     pair_penalty: float = 2.0,
     steps: int = 200,
 ) -> ToxicityModel:
     """Minimise the log loss plus L2 penalties on the weights and on the factors."""
-    columns = commonest_columns(features, max_terms)
+    columns = recurring_columns(features)
     features, n_rows = features.restricted_to(columns), len(toxic)
     salience = _salience(features, toxic, len(columns))
     bias = np.log([(toxic.sum() + 0.5) / (n_rows - toxic.sum() + 0.5)])

@@ -1,16 +1,18 @@
 """The ratings, the insults and the groups that they are aimed at are all made up."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from candlemill.execution import local_table
 from candlemill.llm import jobs
 from candlemill.llm.learning import SampleBound, training_sample
-from candlemill.llm.quality import fit_quality_model, grade_quality
+from candlemill.llm.quality import fit_ordinal, fit_quality_model, grade_quality, text_features
 from candlemill.llm.tables import read_table
-from candlemill.llm.toxicity import fit_toxicity_model, score_toxicity, term_features
+from candlemill.llm.toxicity import fit_machine, fit_toxicity_model, score_toxicity, term_features
 from tests.llm.corpora import (
     documents,
     keeps_clashing_columns,
@@ -75,6 +77,31 @@ def test_pairs_of_terms_are_learned_where_additive_weights_fail(spark):
     assert accuracy(rank=4) > 0.95
 
 
+@pytest.fixture(scope="module")
+def rare_insult():
+    """Texts with 150,000 words that occur three times each, and two marked ones with an insult."""
+    draw = random.Random(3)
+    common = [
+        " ".join("".join(draw.choices(ascii_lowercase[:20], k=8)) for _ in range(1500))
+        for _ in range(100)
+    ]
+    return pa.array([*common * 3, INSULTS[0], INSULTS[0]]), np.arange(302) >= 300
+
+
+def test_a_rare_term_adds_toxicity_among_very_many_commoner_ones(rare_insult):
+    texts, marked = rare_insult
+    model = fit_machine(term_features(texts), marked, rank=0)
+    known, unknown = model.probabilities(pa.array(INSULTS[:2]))
+    assert known > unknown
+
+
+def test_a_rare_term_lowers_the_grade_among_very_many_commoner_ones(rare_insult):
+    texts, marked = rare_insult
+    model = fit_ordinal(text_features(texts), 1.0 - marked)
+    known, unknown = model.tails(pa.array(INSULTS[:2]))[:, 1]
+    assert known < unknown
+
+
 def test_the_sample_keeps_its_bounds_and_ignores_partitioning(spark):
     docs = documents(spark, [prose(seed, 20) for seed in range(400)])
     known = labels(spark, ((number, number % 2) for number in range(400)), "toxic")
