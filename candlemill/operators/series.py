@@ -89,7 +89,7 @@ class Series:
         number = F.row_number().over(Window.partitionBy(*keyed.key).orderBy(*order))
         parts = keyed.transform(
             lambda small: small.withColumn(POSITION, number.cast("long") - 1),
-            lambda large: _numbered(large, keyed.key, order).withColumn(BLOCK, _home_block(size)),
+            lambda large: numbered(large, keyed.key, order).withColumn(BLOCK, _home_block(size)),
         )
         return cls(parts, tuple(order), size)
 
@@ -259,22 +259,8 @@ def count_earlier(events: Keyed, probes: DataFrame, at: Column, tie: str, name:
     )
 
 
-def _block_size(keyed: Keyed) -> int:
-    """The configured block size, or less if the long series would otherwise leave cores idle."""
-    spark = keyed.small.sparkSession
-    limit = block_rows(spark)
-    if keyed.large_keys is None:
-        return limit
-    per_core = limit * keyed.large_keys.block_count // spark.sparkContext.defaultParallelism
-    return min(limit, max(per_core // 2, _SMALLEST_WORTHWHILE_BLOCK))
-
-
-def _home_block(size: int) -> Column:
-    return F.floor(F.col(POSITION) / size)
-
-
-def _numbered(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number each key's rows without gathering them: sort by range, then offset each range.
+def numbered(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``POSITION`` without gathering its key: sort by range, then offset each range.
 
     The sorted rows are written down first, so that their numbers survive a lost executor.
     """
@@ -294,3 +280,17 @@ def _numbered(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
         .withColumn(POSITION, F.col("_row") + F.col("_offset"))
         .drop("_range", "_row", "_offset")
     )
+
+
+def _block_size(keyed: Keyed) -> int:
+    """The configured block size, or less if the long series would otherwise leave cores idle."""
+    spark = keyed.small.sparkSession
+    limit = block_rows(spark)
+    if keyed.large_keys is None:
+        return limit
+    per_core = limit * keyed.large_keys.block_count // spark.sparkContext.defaultParallelism
+    return min(limit, max(per_core // 2, _SMALLEST_WORTHWHILE_BLOCK))
+
+
+def _home_block(size: int) -> Column:
+    return F.floor(F.col(POSITION) / size)
