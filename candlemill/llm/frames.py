@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.execution import broadcast_if_small, checkpoint, with_costly_columns
+from candlemill.operators.keyed import Keyed
 from candlemill.settings import broadcast_rows
 
 # A document is known by its id and a hash of its text, so that null or repeated ids mix nothing up.
@@ -41,9 +42,19 @@ def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """Drop the documents that ``unwanted`` identifies; if they are few, no text is shuffled."""
-    name = unused_name(docs, "_unwanted")
-    keys = unwanted.select(*IDENTITY).distinct().select(F.struct("*").alias(name))
-    return docs.join(broadcast_if_small(keys), _is_about(name), "left_anti")
+    return _filtered(docs, unwanted, "left_anti")
+
+
+def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the documents that ``wanted`` identifies; if they are few, no text is shuffled."""
+    return _filtered(docs, wanted, "left_semi")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join a stored table with one row per key: broadcast if small, else with hot keys apart."""
+    if lookup.count() <= broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(key))
+    return Keyed.of(rows, key).join(lookup.hint("merge")).rows()
 
 
 def salted_lookup(
@@ -78,6 +89,12 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.where(draw < share).orderBy(draw, key).limit(limit)
 
 
+def _filtered(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    name = unused_name(docs, "_listed")
+    keys = listed.select(*IDENTITY).distinct().select(F.struct("*").alias(name))
+    return docs.join(broadcast_if_small(keys), _is_about(name), how)
+
+
 def _is_about(name: str) -> Column:
     doc_id, text_hash = F.col(name)["doc_id"], F.col(name)["text_hash"]
     return F.col("doc_id").eqNullSafe(doc_id) & (F.xxhash64("text") == text_hash)

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.bpe import round_trip
 from candlemill.llm.decontamination import contamination_report
+from candlemill.llm.divergence import audit_sources
 from candlemill.llm.extraction import extract_main_text
 from candlemill.llm.jaccard_join import similarity_classes
 from candlemill.llm.language import fit_language_model, identify_languages
 from candlemill.llm.line_dedup import remove_repeated_lines
 from candlemill.llm.neighbours import build_index, search
+from candlemill.llm.packing import pack_documents
 from candlemill.llm.quality import fit_quality_model, grade_quality
+from candlemill.llm.resampling import draw_documents, fit_importance
 from candlemill.llm.tables import over_all_cores, read_table
 from candlemill.llm.token_counts import count_tokens
 from candlemill.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -98,6 +101,29 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def source_divergence(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How far each source is from every other of its language, and its 200 most telling terms."""
+    return audit_sources(_documents(spark, input_dir))
+
+
+def importance_resampling(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark's texts, and draw 5% by weight."""
+    docs = _documents(spark, input_dir)
+    drawn = draw_documents(docs, fit_importance(docs, read_table(spark, input_dir, "benchmark")))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_pieces(
+    spark: SparkSession, input_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Where each piece of every document lies in sequences of 2,048 tokens, and its checksum."""
+    docs = read_table(spark, input_dir, "documents")
+    pieces = pack_documents(docs, tokenizer_file or _tokenizer("word_bpe_49k.json"), packed=True)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    place = ("doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, *place)
+
+
 def held_out() -> Column:
     """True for the fifth of the ids, and for null ids, that these jobs never learn from."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
@@ -106,7 +132,11 @@ def held_out() -> Column:
 
 def load_vocabulary(tokenizer_file: str | None = None) -> Vocabulary:
     """Read a tokenizer file; by default ``byte_bpe_50k.json`` in the folder ``$TOKENIZER_DIR``."""
-    return read_vocabulary(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return read_vocabulary(tokenizer_file or _tokenizer("byte_bpe_50k.json"))
+
+
+def _tokenizer(name: str) -> Path:
+    return Path(os.environ["TOKENIZER_DIR"], name)
 
 
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ VOCABULARY = ["".join(parts) for parts in product("bdfgklnprstv", "aeiou", "lmnr
 CLASHING = (
     *("text_hash", "lines", "spans", "first", "key", "item", "doc", "size", "digest", "bucket"),
     *("label", "draw", "count", "part", "host", "wrapper", "class_id", "_result", "_repeats"),
-    *("_unwanted", "_site", "kept", "odd.name"),
+    *("_listed", "_site", "kept", "odd.name"),
 )
 
 
