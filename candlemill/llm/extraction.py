@@ -4,15 +4,15 @@ Tasks first overlay the pages of a host that have the same shape, so no HTML is
 The distinct shapes are then aligned one after another, in up to 256 strands per host that are
 merged last, so a host may hold any share of the pages. A shape that doesn't fit into a wrapper
 begins a further one. The order is fixed by the shapes' hashes, which makes the wrappers independent
-of how the pages are partitioned. An aggregation then counts each slot's distinct texts and pages.
-Each page is finally aligned with the wrapper that holds its shape, which tells which of its blocks
-are template, menu or article.
+of how the pages are partitioned. An aggregation then counts each slot's distinct texts and pages,
+and the pages of each text. Each page is finally aligned with the wrapper that holds its shape,
+which tells which of its blocks are template, notice, menu or article.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, reduce
-from itertools import count, groupby, islice
+from itertools import count, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -21,18 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from candlemill.execution import materialize
-from candlemill.llm.frames import salted_lookup, unused_name, with_fields
+from candlemill.execution import checkpoint, materialize
+from candlemill.llm.frames import join_lookup, salted_lookup, unused_name, with_fields
 from candlemill.llm.main_text import main_text
 from candlemill.llm.tasks import whole_text
 from candlemill.llm.wrappers import (
+    TEXT_BITS,
     Node,
     aligned_keys,
     from_json,
     generalise,
     overlay,
     read_page,
-    text_hashes,
+    sightings,
     to_json,
     with_counts,
     with_keys,
@@ -40,6 +41,8 @@ from candlemill.llm.wrappers import (
 
 MAX_WRAPPER_NODES = 2000
 
+# Among changing texts, one is a notice if this many pages and half of the slot's pages show it.
+_FEWEST_NOTICE_PAGES = 5
 _STRANDS = 256
 _PAGES_AT_ONCE = 1000
 _BROADCAST_BYTES = 32 << 20
@@ -48,7 +51,7 @@ _LONG, _LONGS, _TEXT = pa.int64(), pa.list_(pa.int64()), pa.string()
 _PARTIAL = pa.schema(
     dict(host=_TEXT, strand=_LONG, shape=_LONG, wrapper=_TEXT, shapes=_LONGS, largest=_LONG)
 )
-_SEEN = pa.schema([*_PARTIAL, ("pages", _LONGS), ("texts", pa.list_(_LONGS))])
+_SEEN = pa.schema([*_PARTIAL, ("sightings", pa.list_(_LONGS))])
 _MERGED = pa.schema(dict(host=_TEXT, wrapper=_TEXT, shapes=_LONGS, keys=_LONGS))
 
 
@@ -74,7 +77,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     merged = materialize(merged.withColumn("site", _own_site()))
     slots = merged.select("host", "site", F.explode("keys").alias("key"))
     by_site = slots.join(_slot_counts(seen, merged), ["host", "key"]).groupBy("site")
-    counts = by_site.agg(F.collect_list(F.struct("key", "n_texts", "n_pages")).alias("counts"))
+    found = F.struct("key", "n_texts", "n_pages", "notices")
+    counts = by_site.agg(F.collect_list(found).alias("counts"))
     counted = F.arrow_udf(_counted, "string")("wrapper", "counts").alias("wrapper")
     return merged.join(counts, "site", "left").select("host", counted, "shapes")
 
@@ -113,22 +117,23 @@ def extract_main_text(
 
 
 def _slot_counts(seen: DataFrame, merged: DataFrame) -> DataFrame:
-    """The numbers of distinct texts and pages for each ``host`` and slot ``key``."""
-    draw, bounds = F.xxhash64("shape", "pages"), (_BROADCAST_BYTES, _ROWS_PER_TASK)
+    """For each ``host`` and slot ``key``, its distinct texts and pages, and its ``notices``."""
+    draw, bounds = F.xxhash64("wrapper"), (_BROADCAST_BYTES, _ROWS_PER_TASK)
     routed = _with_value(seen, "site", _site("host", "shape"), _routes(merged), draw, *bounds)
     placed = _with_value(routed, "home", F.coalesce("site", "host"), _sites(merged), draw, *bounds)
     keyed = placed.withColumn("key", F.arrow_udf(_slot_keys, "array<long>")("wrapper", "home"))
-    slots = keyed.select("host", "pages", F.inline(F.arrays_zip("key", "texts")))
-    hashes = (
-        slots.dropna(subset="key")
-        .select("host", "key", F.posexplode(F.array("texts", "pages")).alias("kind", "hashes"))
-        .select("host", "key", "kind", F.explode("hashes"))
-        .distinct()
-    )
-    is_text = F.col("kind") == 0
-    return hashes.groupBy("host", "key").agg(
-        F.count_if(is_text).alias("n_texts"), F.count_if(~is_text).alias("n_pages")
-    )
+    slots = keyed.select("host", F.inline(F.arrays_zip("key", "sightings"))).dropna(subset="key")
+    slot, sighting = ["host", "key"], F.col("sighting")
+    distinct = slots.select(*slot, F.explode("sightings").alias("sighting")).distinct()
+    text_and_page = F.array(sighting % 2**TEXT_BITS, F.shiftright(sighting, TEXT_BITS))
+    halves = distinct.select(*slot, F.posexplode(text_and_page).alias("kind", "hash"))
+    uses, is_text = materialize(halves.groupBy(*halves.columns).count()), F.col("kind") == 0
+    counts = F.count_if(is_text).alias("n_texts"), F.count_if(~is_text).alias("n_pages")
+    totals = checkpoint(uses.groupBy(*slot).agg(*counts))
+    repeated = uses.where(is_text & (F.col("count") >= _FEWEST_NOTICE_PAGES))
+    common = join_lookup(repeated, totals, slot).where("2 * count >= n_pages")
+    notices = common.groupBy(*slot).agg(F.sort_array(F.collect_list("hash")).alias("notices"))
+    return totals.join(notices, slot, "left").withColumn("notices", F.nvl("notices", F.array()))
 
 
 def _with_value(
@@ -182,17 +187,16 @@ def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             alike = defaultdict(list)
             for page in batch.slice(start, _PAGES_AT_ONCE).to_pylist():
                 wrapper, blocks = read_page(page["html"])
-                alike[page["host"], wrapper.shape].append((wrapper, text_hashes(wrapper, blocks)))
+                alike[page["host"], wrapper.shape].append((wrapper, sightings(wrapper, blocks)))
             rows = [_seen(host, *zip(*read, strict=True)) for (host, _), read in alike.items()]
             yield pa.RecordBatch.from_pylist(rows, _SEEN)
 
 
 def _seen(host: str, nodes: Sequence[Node], hashes: Sequence[list[set[int]]]) -> dict:
-    """Pages of one shape as a partial wrapper, with the hashes of all its pages and slot texts."""
-    pages = {slot.pages[0] for node in nodes for slot in islice(node.slots(), 1)}
-    texts = [list(set().union(*each)) for each in zip(*hashes, strict=True)]
+    """Pages of one shape as a partial wrapper, with all that was sighted in each of its slots."""
     part = _Part(overlay(nodes), [nodes[0].shape], nodes[0].size())
-    return _partial(host, part) | {"pages": list(pages), "texts": texts}
+    by_slot = [list(set().union(*each)) for each in zip(*hashes, strict=True)]
+    return _partial(host, part) | {"sightings": by_slot}
 
 
 def _partial(host: str, part: _Part) -> dict:

@@ -50,11 +50,13 @@ def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return _filtered(docs, wanted, "left_semi")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join a stored table with one row per key: broadcast if small, else with hot keys apart."""
     if lookup.count() <= broadcast_rows(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(key))
-    return Keyed.of(rows, key).join(lookup.hint("merge")).rows()
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return Keyed.of(rows, key).join(lookup.hint("merge"), how).rows()
 
 
 def salted_lookup(

@@ -1,18 +1,27 @@
 """Choosing the slots of a wrapper that hold a page's article."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
+from operator import attrgetter
 from typing import NamedTuple
 
-from candlemill.llm.markup import ARTICLE, FURNITURE, HEADINGS, MAIN, SUSPECT
+from candlemill.llm.markup import ARTICLE, DOUBTFUL, FURNITURE, HEADINGS, MAIN
+from candlemill.llm.trees import bottom_up, top_down
 from candlemill.llm.wrappers import GROUP, TEXT, Node, generalise, read_page
 
 # What an article consists of, as opposed to what it lies in.
 _PROSE = HEADINGS | {TEXT, "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 # Captions belong to the content beside them, even if they never change.
 _CAPTIONS = HEADINGS | {"caption", "dt", "th", "thead"}
+# Entries of lists and tables, which many pages may share without being notices.
+_ENTRIES = frozenset(("dd", "li", "td"))
 _DOMINANT_SHARE = 0.6
 _ARTICLE_SHARE = 0.25
-_SUBSTANTIAL = 200
+
+# What a region may hold: text of this page, a changing title, a declared article or main part, and
+# a title in an element that was left out.
+_BLOCKS, _TITLE, _ARTICLE, _MAIN, _LOST_TITLE = (1 << bit for bit in range(5))
+_DECLARED = {ARTICLE: _ARTICLE, MAIN: _MAIN}
 
 
 class _Region(NamedTuple):
@@ -22,57 +31,81 @@ class _Region(NamedTuple):
     tag: str
     weight: float
     parts: Sequence["_Region"]
-
-    def walk(self) -> Iterator["_Region"]:
-        yield self
-        for part in self.parts:
-            yield from part.walk()
+    holds: int
+    is_prose: bool
 
     def is_on_page(self) -> bool:
-        slots = (region.node.slot for region in self.walk())
-        return not self.node.optional or any(slot and slot.blocks for slot in slots)
+        return not self.node.optional or bool(self.holds & _BLOCKS)
 
     def has_title(self) -> bool:
-        return any(region.tag == "h1" and region.weight for region in self.walk())
-
-    def is_prose(self) -> bool:
-        return any(map(_Region.is_prose, self.parts)) if self.tag == GROUP else self.tag in _PROSE
+        return bool(self.holds & _TITLE)
 
 
 def main_text(page: str, wrapper: Node | None) -> str:
     """The article's blocks joined by blank lines; what the wrapper lacks is judged by the page."""
     own, blocks = read_page(page)
-    root = _region(generalise(wrapper, own) if wrapper else own)
-    return "\n\n".join(blocks[number] for number in sorted(_content(_article(root))))
+    aligned = generalise(wrapper, own) if wrapper else own
+    root = bottom_up(aligned, _without_furniture, partial(_region, None))
+    if root.holds & _LOST_TITLE:
+        root = bottom_up(aligned, _without_furniture, partial(_region, root))
+    found = sorted(_content(_article(root), blocks))
+    whole = [blocks[number] for number, _ in found]
+    changing = [blocks[number] for number, is_notice in found if not is_notice]
+    # A page that is mostly texts that other pages have too is a reprint, and they are its article.
+    is_reprint = 2 * len(changing) < len(whole) and 2 * _length(changing) < _length(whole)
+    return "\n\n".join(whole if is_reprint else changing)
 
 
-def _region(node: Node) -> _Region:
-    tag = node.label.partition(".")[0]
-    if slot := node.slot:
-        is_content = not slot.is_template() and slot.linked < _DOMINANT_SHARE * slot.characters
-        return _Region(node, tag, is_content * (slot.characters - slot.linked) / slot.uses, ())
-    parts = (_region(child) for child in node.children if child.role != FURNITURE)
-    parts = [part for part in parts if part.node.role != SUSPECT or _holds_the_page(part)]
-    return _Region(node, tag, sum(part.weight for part in parts), parts)
+def _length(texts: Sequence[str]) -> int:
+    return sum(map(len, texts))
 
 
-def _holds_the_page(region: _Region) -> bool:
+def _without_furniture(node: Node) -> list[Node]:
+    return [child for child in node.children if child.role != FURNITURE]
+
+
+def _region(rest: _Region | None, node: Node, parts: list[_Region]) -> _Region:
+    """``rest`` is the page without its suspect elements, once that is known."""
+    if slot := node.slot:
+        is_content = not slot.is_template() and slot.linked < _DOMINANT_SHARE * slot.characters
+        weight = is_content * (slot.characters - slot.linked) / slot.uses
+        return _Region(node, TEXT, weight, (), _BLOCKS if slot.blocks else 0, True)
+    tag, kept, weight, holds = node.label.partition(".")[0], [], 0, _DECLARED.get(node.role, 0)
+    # Amid changing prose, the wrapper's evidence counts for more than one word in a name.
+    amid_prose = any(part.is_prose and part.weight and part.node.role < DOUBTFUL for part in parts)
+    for part in parts:
+        role = part.node.role
+        if role < DOUBTFUL or (role == DOUBTFUL and amid_prose) or _holds_the_page(part, rest):
+            kept.append(part)
+            weight, holds = weight + part.weight, holds | part.holds
+        elif part.holds & (_TITLE | _LOST_TITLE):
+            holds |= _LOST_TITLE
+    holds |= _TITLE if tag == "h1" and weight else 0
+    is_prose = any(part.is_prose for part in kept) if tag == GROUP else tag in _PROSE
+    return _Region(node, tag, weight, kept, holds, is_prose)
+
+
+def _holds_the_page(region: _Region, rest: _Region | None) -> bool:
     """Whether a form, or an element with a misleading name, is wrapped around the article."""
-    has_main = any(part.node.role == MAIN for part in region.walk())
-    return has_main or (region.weight >= _SUBSTANTIAL and region.has_title())
+    if region.holds & _MAIN:
+        return True
+    if not (rest and region.has_title()):
+        return False
+    return region.weight >= rest.weight or bool(region.holds & _ARTICLE and not rest.has_title())
 
 
 def _article(region: _Region) -> _Region:
     """The declared article; failing that, the innermost container of most of the changing text."""
     for role in (MAIN, ARTICLE):
-        declared = [part for part in region.walk() if part.node.role == role and part.is_on_page()]
+        inner = top_down(region, attrgetter("parts")) if region.holds & _DECLARED[role] else ()
+        declared = [part for part in inner if part.node.role == role and part.is_on_page()]
         enough = _ARTICLE_SHARE * region.weight
         credible = (part for part in declared if part.has_title() or part.weight >= enough)
         region = max(credible, key=lambda part: (part.has_title(), part.weight), default=region)
 
     while region.node.role != ARTICLE:
         parts = [part for part in region.parts if part.weight and part.is_on_page()]
-        if not parts or any(part.is_prose() for part in parts):
+        if not parts or any(part.is_prose for part in parts):
             break
         *others, heaviest = sorted(parts, key=lambda part: part.weight)
         leaves_title = any(map(_Region.has_title, others)) and not heaviest.has_title()
@@ -82,10 +115,15 @@ def _article(region: _Region) -> _Region:
     return region
 
 
-def _content(region: _Region, is_caption: bool = False) -> Iterator[int]:
-    """The numbers of the page's blocks in the region, without template text and menus."""
-    is_caption = is_caption or region.tag in _CAPTIONS
-    if region.weight or is_caption or region.tag in ("header", GROUP):
-        yield from region.node.slot.blocks if region.node.slot else ()
-        for part in region.parts:
-            yield from _content(part, is_caption)
+def _content(article: _Region, blocks: Sequence[str]) -> Iterator[tuple[int, bool]]:
+    """The numbers of the article's blocks but for template and menus, and which are notices."""
+    stack = [(article, "", False)]
+    while stack:
+        region, parent, is_caption = stack.pop()
+        is_caption = is_caption or region.tag in _CAPTIONS
+        if not (region.weight or is_caption or region.tag in ("header", GROUP)):
+            continue
+        stack += ((part, region.tag, is_caption) for part in region.parts)
+        if slot := region.node.slot:
+            may_go = not is_caption and parent not in _ENTRIES
+            yield from ((at, may_go and slot.is_notice(blocks[at])) for at in slot.blocks)

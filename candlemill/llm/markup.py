@@ -2,11 +2,13 @@
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-# What the markup itself says an element is.
-PLAIN, ARTICLE, MAIN, SUSPECT, FURNITURE = range(5)
+# What the markup itself says an element is. It is suspect if one of its names is that of furniture,
+# like "cookie-bar", and doubtful if a name only has such a word in it, like "share-price".
+PLAIN, ARTICLE, MAIN, DOUBTFUL, SUSPECT, FURNITURE = range(6)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The HTML elements that start a new block of text; all others run on within one.
@@ -38,9 +40,15 @@ _SUSPECT_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies share sharing sidebar social
     sponsor sponsored subscribe""".split()
 )
+# Words that only say which part of such a thing an element is, or where it lies.
+_LAYOUT_WORDS = frozenset(
+    """area article articles author bar block body bottom box btn button buttons col column
+    container content entry form global icon icons inline inner item items leaderboard left link
+    links list main meta outer page panel post posts primary reader right secondary section signup
+    site slot stories text thread tools top unit user widget wrap wrapper""".split()
+)
 # Words that make a class say something about its element, as in "has-sidebar", and not what it is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
-_MAX_DEPTH = 80
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
@@ -72,44 +80,66 @@ def tokenize(page: str) -> Iterator[Open | Text | None]:
     """The page's tokens, with None for the end of the innermost open element.
 
     Scripts, styles, comments and inline furniture yield nothing. Missing end tags are supplied, and
-    stray ones ignored. Elements nested over 80 deep give their text to their parent.
+    stray ones ignored. A custom element is a block only if it has one inside.
     """
     parts = _TAG.split(page.removeprefix("\N{BOM}"))
-    block, tags = _Block(), []
+    closing, names, attributes, texts = (parts[at::5] for at in range(2, 6))
+    names = [(name or "").lower() for name in names]
+    custom_blocks = _custom_blocks(closing, names) if "-" in "".join(names) else ()
+    block, elements = _Block(), _OpenElements()
     block.add(parts[0])
-    for closes, tag, attributes, text in zip(*(parts[at::5] for at in range(2, 6)), strict=True):
-        tag = (tag or "").lower()
-        if tag in _BLOCKS or "-" in tag:
+    for at, tag in enumerate(names):
+        if tag in _BLOCKS or at in custom_blocks:
             yield from block.finish()
-            if closes:
-                yield from _close(tags, tag)
-            else:
-                yield from _open(tags, tag, attributes)
-        elif closes:
+            yield from elements.end(tag) if closing[at] else elements.start(tag, attributes[at])
+        elif closing[at]:
             block.leave(tag)
         elif tag:
-            block.enter(tag, "" if "pre" in tags else attributes)
-        if text:
-            block.add(text)
+            block.enter(tag, "" if elements.counts["pre"] else attributes[at])
+        if texts[at]:
+            block.add(texts[at])
     yield from block.finish()
-    yield from [None] * len(tags)
+    yield from [None] * len(elements.tags)
+
 
+def _custom_blocks(closing: Sequence[str], names: Sequence[str]) -> set[int]:
+    """The places of the start and end tags of the custom elements that have a block inside."""
+    found, starts, last_block = set(), defaultdict(list), -1
+    for at, name in enumerate(names):
+        if name in _BLOCKS:
+            last_block = at
+        elif "-" in name and not closing[at]:
+            starts[name].append(at)
+        elif starts.get(name) and (start := starts[name].pop()) < last_block:
+            found |= {start, at}
+    return found
 
-def _open(tags: list[str], tag: str, attributes: str) -> Iterator[Open | None]:
-    while tags and (tags[-1] == "p" or tags[-1] in _ENDS.get(tag, ())):
-        tags.pop()
-        yield None
-    if tag not in _VOID and len(tags) < _MAX_DEPTH:
-        heads_article = tag == "header" and ("article" in tags or "main" in tags)
-        tags.append(tag)
-        yield Open(tag, PLAIN) if heads_article else _described(tag, attributes)
 
+class _OpenElements:
+    """The block elements around the present place, outermost first."""
+
+    def __init__(self):
+        self.tags, self.counts = [], defaultdict(int)
 
-def _close(tags: list[str], tag: str) -> Iterator[None]:
-    while tag in tags:
-        yield None
-        if tags.pop() == tag:
+    def start(self, tag: str, attributes: str) -> Iterator[Open | None]:
+        while self.tags and (self.tags[-1] == "p" or self.tags[-1] in _ENDS.get(tag, ())):
+            yield from self.end(self.tags[-1])
+        if tag in _VOID:
             return
+        element = _described(tag, attributes)
+        if tag == "header" and (self.counts["article"] or self.counts["main"]):
+            element = Open(tag, PLAIN)
+        elif element.role == DOUBTFUL and self.counts["article"]:
+            element = element._replace(role=PLAIN)
+        self.tags.append(tag)
+        self.counts[tag] += 1
+        yield element
+
+    def end(self, tag: str) -> Iterator[None]:
+        remaining = max(self.counts[tag] - 1, 0)
+        while self.counts[tag] > remaining:
+            self.counts[self.tags.pop()] -= 1
+            yield None
 
 
 def _described(tag: str, attributes: str) -> Open:
@@ -122,13 +152,16 @@ def _described(tag: str, attributes: str) -> Open:
     own_id = "" if tag in HEADINGS else values.get("id", "")
     names = f"{values.get('class', '')} {own_id} {values.get('role', '')}".split()
     words = [[word.lower() for word in _WORD.findall(name)] for name in names]
-    telling = {word for name in words if _QUALIFIERS.isdisjoint(name) for word in name}
+    stated = (set(name) for name in words if _QUALIFIERS.isdisjoint(name))
+    telling = [name - _SUSPECT_WORDS for name in stated if name & _SUSPECT_WORDS]
     if role == FURNITURE or "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         role = FURNITURE
     elif role == MAIN or values.get("role") == "main":
         role = MAIN
-    elif telling & _SUSPECT_WORDS:
+    elif any(other_words <= _LAYOUT_WORDS for other_words in telling):
         role = SUSPECT
+    elif telling and role == PLAIN:
+        role = DOUBTFUL
     return Open(".".join([tag, *words[0]]) if words else tag, role)
 
 

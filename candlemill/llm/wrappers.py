@@ -3,33 +3,38 @@
 A page is a wrapper that matches only itself. Aligning two wrappers gives one that matches both:
 texts that differ make a slot, surplus copies of their neighbours make a repeated group, and
 whatever else only one side has becomes optional. Slots keep a summary of fixed size of their texts.
+Nothing here depends on how deep a page is, or on how long its runs and groups are.
 """
 
 import json
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from difflib import SequenceMatcher
 from itertools import chain, count
-from typing import NamedTuple
+from operator import attrgetter
+from typing import Any, NamedTuple
 
-from candlemill.llm.markup import PLAIN, SUSPECT, Open, Text, tokenize
+from candlemill.llm.alignment import matches, square_lengths
+from candlemill.llm.markup import HEADINGS, PLAIN, SUSPECT, Open, Text, tokenize
+from candlemill.llm.trees import bottom_up, top_down
 
 TEXT, GROUP = "#text", "#group"
+# A sighting is the hash of a page, followed by this many bits for that of one of its texts.
+TEXT_BITS = 32
 
 _SAMPLES = 24
-_LONGEST_GROUP = 4
 # Look-alike containers without a name may be menu, article and footer. A run of them is a
-# repetition only once pages differ in its length, or if it is too long to be anything else.
+# repetition only once pages differ in its length.
 _NAMELESS = frozenset(("div", "section", "table", "td", "tr"))
-_LONG_RUN = 64
+
+_children, _shape, _name = attrgetter("children"), attrgetter("shape"), attrgetter("label", "role")
 
 
 class Slot(NamedTuple):
     """The smallest hashes of a slot's distinct texts and pages, and totals over its ``uses``.
 
     The hashes guide alignment. ``n_texts`` and ``n_pages`` are the full counts, taken over all of
-    the host's slots that have this ``key``; they are 0 until counted. ``blocks`` are the numbers of
-    its texts on the page that is being read.
+    the host's slots that have this ``key``, and ``notices`` the texts that most of those pages show
+    there; all are empty until counted. ``blocks`` are the numbers of its texts on the page at hand.
     """
 
     texts: Sequence[int]
@@ -40,12 +45,17 @@ class Slot(NamedTuple):
     key: int | None = None
     n_texts: int = 0
     n_pages: int = 0
+    notices: Sequence[int] = ()
     blocks: Sequence[int] = ()
 
     def is_template(self) -> bool:
         """Whether it shows the same few texts on at least three times as many different pages."""
         return 3 * max(self.n_texts, len(self.texts)) <= max(self.n_pages, len(self.pages))
 
+    def is_notice(self, text: str) -> bool:
+        """Whether ``text`` is a fixed one among the slot's changing texts."""
+        return bool(self.notices) and _hash(text) in self.notices
+
 
 class Node(NamedTuple):
     """An element, group or text. Nodes of one ``shape`` differ only in slots and quantifiers."""
@@ -54,36 +64,41 @@ class Node(NamedTuple):
     role: int
     shape: int
     children: Sequence["Node"]
-    slot: Slot | None = None
-    optional: bool = False
-    repeated: bool = False
+    slot: Slot | None
+    optional: bool
+    repeated: bool
+    first_slot: Slot | None
 
     def size(self) -> int:
         """The number of nodes."""
-        return 1 + sum(child.size() for child in self.children)
+        return sum(1 for _ in top_down(self, _children))
 
     def slots(self) -> Iterator[Slot]:
         """The slots in page order."""
-        if self.slot:
-            yield self.slot
-        for child in self.children:
-            yield from child.slots()
+        return (node.slot for node in top_down(self, _children) if node.slot)
 
     def with_slots(self, changed: Callable[[Slot], Slot]) -> "Node":
         """The wrapper with each slot ``changed``, in page order."""
-        if self.slot:
-            return self._replace(slot=changed(self.slot))
-        return self._replace(children=[child.with_slots(changed) for child in self.children])
+
+        def rebuilt(node: Node, children: list[Node]) -> Node:
+            slot = node.slot and changed(node.slot)
+            return _like(node, children, slot, node.optional, node.repeated)
+
+        return bottom_up(self, _children, rebuilt)
 
     def expression(self) -> str:
         """The wrapper in writing, with ``#text`` for a slot and ``#fixed`` for unchanging text."""
-        body = "".join(child.expression() for child in self.children)
-        if self.slot:
-            body = TEXT if len(self.slot.texts) > 1 else "#fixed"
-        elif self.label != GROUP:
-            body = f"<{self.label}>{body}</>"
-        quantifier = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
-        return f"({body}){quantifier}" if quantifier else body
+
+        def written(node: Node, children: list[str]) -> str:
+            body = "".join(children)
+            if node.slot:
+                body = TEXT if len(node.slot.texts) > 1 else "#fixed"
+            elif node.label != GROUP:
+                body = f"<{node.label}>{body}</>"
+            quantifier = ("", "?", "+", "*")[node.optional + 2 * node.repeated]
+            return f"({body}){quantifier}" if quantifier else body
+
+        return bottom_up(self, _children, written)
 
 
 def read_page(page: str) -> tuple[Node, list[str]]:
@@ -99,40 +114,38 @@ def read_page(page: str) -> tuple[Node, list[str]]:
         elif isinstance(token, Text):
             text = token.content
             slot = Slot([_hash(text)], identity, 1, len(text), token.linked, blocks=[len(blocks)])
-            stack[-1][1].append(Node(TEXT, PLAIN, 0, (), slot))
+            stack[-1][1].append(Node(TEXT, PLAIN, 0, (), slot, False, False, slot))
             blocks.append(text)
         else:
             stack.append((token, []))
     return _node(GROUP, PLAIN, _fold(stack[0][1])), blocks
 
 
-def text_hashes(page: Node, blocks: Sequence[str]) -> list[set[int]]:
-    """The hashes of all texts of each slot, for what ``read_page`` returned."""
-    return [{_hash(blocks[number]) for number in slot.blocks} for slot in page.slots()]
+def sightings(page: Node, blocks: Sequence[str]) -> list[set[int]]:
+    """Which texts the page shows in each slot, for what ``read_page`` returned."""
+    return [
+        {slot.pages[0] << TEXT_BITS | _hash(blocks[number]) for number in slot.blocks}
+        for slot in page.slots()
+    ]
 
 
 def generalise(left: Node, right: Node) -> Node:
     """A wrapper that matches what either of two wrappers with the same label matches."""
-    if left.shape == right.shape:
-        return overlay([left, right])
-    pairs = (left.children, right.children), (right.children, left.children)
-    sides = (_grouped_like(nodes, others) for nodes, others in pairs)
-    children = _fold(list(_align(*sides, (_anchor, _shape, _name))))
-    optional, repeated = left.optional or right.optional, left.repeated or right.repeated
-    return _node(left.label, left.role, children)._replace(optional=optional, repeated=repeated)
+    return bottom_up((left, right), _facing_children, _merged)
 
 
 def overlay(nodes: Sequence[Node], uses: Callable[[Iterable[int]], int] = sum) -> Node:
     """Merge nodes of one shape; the order doesn't matter."""
-    labels, roles, shapes, children, slots, optional, repeated = zip(*nodes, strict=True)
-    merged, slot = [overlay(each, uses) for each in zip(*children, strict=True)], None
-    if slots[0]:
-        each = Slot(*zip(*slots, strict=True))
-        texts, pages = (sorted(set(chain(*hashes)))[:_SAMPLES] for hashes in each[:2])
-        totals = uses(each.uses), sum(each.characters), sum(each.linked)
-        counts = next(filter(None, each.key), None), max(each.n_texts), max(each.n_pages)
-        slot = Slot(texts, pages, *totals, *counts, list(chain(*each.blocks)))
-    return Node(labels[0], roles[0], shapes[0], merged, slot, any(optional), any(repeated))
+
+    def facing(alike: Sequence[Node]) -> Sequence[Sequence[Node]]:
+        return alike[0].children and list(zip(*map(_children, alike), strict=True))
+
+    def merged(alike: Sequence[Node], children: list[Node]) -> Node:
+        *_, slots, optional, repeated, _ = zip(*alike, strict=True)
+        slot = slots[0] and _merged_slot(slots, uses)
+        return _like(alike[0], children, slot, any(optional), any(repeated))
+
+    return bottom_up(nodes, facing, merged)
 
 
 def aligned_keys(own: Node, wrapper: Node) -> list[int | None]:
@@ -155,118 +168,165 @@ def with_keys(wrapper: Node, relatives: Sequence[Node], unused: Iterator[int]) -
     return wrapper.with_slots(keyed)
 
 
-def with_counts(wrapper: Node, counts: Iterable[Mapping[str, int]]) -> Node:
-    """Enter each ``n_texts`` and ``n_pages`` of ``counts`` into the slots that have its ``key``."""
+def with_counts(wrapper: Node, counts: Iterable[Mapping[str, Any]]) -> Node:
+    """Enter the other fields of each of ``counts`` into the slots that have its ``key``."""
     by_key = {each["key"]: each for each in counts}
     return wrapper.with_slots(lambda slot: slot._replace(**by_key.get(slot.key, {})))
 
 
 def to_json(wrapper: Node) -> str:
-    """The wrapper as text, without the blocks of any one page."""
+    """The wrapper as a flat list of nodes in text, without the blocks of any one page."""
 
     def fields(node: Node) -> list:
-        children, slot = list(map(fields, node.children)), node.slot and node.slot[:-1]
-        return [node.label, node.role, children, slot, node.optional, node.repeated]
+        slot = node.slot and node.slot[:-1]
+        return [node.label, node.role, len(node.children), slot, node.optional, node.repeated]
 
-    return json.dumps(fields(wrapper), separators=(",", ":"))
+    return json.dumps(list(map(fields, top_down(wrapper, _children))), separators=(",", ":"))
 
 
 def from_json(text: str) -> Node:
     """The inverse of ``to_json``."""
-
-    def built(label: str, role: int, children: list, slot: list | None, *flags: bool) -> Node:
-        if slot:
-            return Node(label, role, 0, (), Slot(*slot), *flags)
-        return Node(*_node(label, role, [built(*child) for child in children])[:5], *flags)
-
-    return built(*json.loads(text))
+    built = []
+    for label, role, n_children, fields, *flags in reversed(json.loads(text)):
+        if slot := fields and Slot(*fields):
+            built.append(Node(label, role, 0, (), slot, *flags, slot))
+        else:
+            built.append(_node(label, role, [built.pop() for _ in range(n_children)], *flags))
+    return built[0]
 
 
 def _hash(text: str) -> int:
     return zlib.crc32(text.encode())
 
 
-def _node(label: str, role: int, children: Sequence[Node]) -> Node:
-    return Node(label, role, hash((_hash(label), role, *map(_shape, children))), children)
+def _node(
+    label: str, role: int, children: Sequence[Node], optional: bool = False, repeated: bool = False
+) -> Node:
+    shape = hash((_hash(label), role, *map(_shape, children)))
+    return Node(label, role, shape, children, None, optional, repeated, _first_slot(children))
 
 
-def _identity(tokens: Sequence[Open | Text | None]) -> int:
-    """A hash of the longest text with the least furniture around it, so reprints are one page."""
-    doubts, candidates = [0], []
-    for token in tokens:
-        if token is None:
-            doubts.pop()
-        elif isinstance(token, Open):
-            doubts.append(doubts[-1] + (token.role >= SUSPECT))
-        elif token.linked < len(token.content) / 2:
-            candidates.append((doubts[-1], -len(token.content), token.content))
-    return _hash(min(candidates)[-1]) if candidates else 0
+def _like(node: Node, children: Sequence[Node], slot: Slot | None, *flags: bool) -> Node:
+    return Node(*node[:3], children, slot, *flags, slot or _first_slot(children))
 
 
-def _first_slot(node: Node) -> Slot | None:
-    return node.slot or next(filter(None, map(_first_slot, node.children)), None)
+def _first_slot(nodes: Sequence[Node]) -> Slot | None:
+    for node in nodes:
+        if node.first_slot:
+            return node.first_slot
+    return None
 
 
-def _anchor(node: Node) -> tuple:
-    slot = _first_slot(node)
-    return node.label, node.role, slot and slot.texts[0]
+def _merged_slot(slots: Sequence[Slot], uses: Callable[[Iterable[int]], int]) -> Slot:
+    each = Slot(*zip(*slots, strict=True))
+    texts, pages = (sorted(set(chain(*hashes)))[:_SAMPLES] for hashes in each[:2])
+    totals = uses(each.uses), sum(each.characters), sum(each.linked)
+    counts = next(filter(None, each.key), None), max(each.n_texts), max(each.n_pages)
+    notices = sorted(set(chain(*each.notices)))
+    return Slot(texts, pages, *totals, *counts, notices, list(chain(*each.blocks)))
 
 
-def _shape(node: Node) -> int:
-    return node.shape
+def _identity(tokens: Sequence[Open | Text | None]) -> int:
+    """A 31-bit hash of the texts with the least furniture around them.
 
+    Of those it takes the headings and the longer half. Reprints with another date line are thus one
+    page, while a long disclaimer that all pages share doesn't make them one.
+    """
+    around, candidates = [(0, False)], []
+    for token in tokens:
+        if token is None:
+            around.pop()
+        elif isinstance(token, Open):
+            around.append((around[-1][0] + (token.role >= SUSPECT), token.label[:2] in HEADINGS))
+        elif token.linked < len(token.content) / 2:
+            candidates.append((around[-1][0], -len(token.content), token.content, around[-1][1]))
+    candidates.sort()
+    plainest = [each[2:] for each in candidates if each[0] == candidates[0][0]]
+    half = len(plainest) // 2
+    telling = (text for at, (text, is_heading) in enumerate(plainest) if is_heading or at <= half)
+    return _hash("\n".join(telling)) >> 1
+
+
+def _facing_children(pair: tuple[Node, ...]) -> list[tuple[Node, ...]]:
+    """The children of two nodes that differ, in pairs or alone."""
+    if pair[0].shape == pair[-1].shape:
+        return []
+    left, right = map(_children, pair)
+    sides = _grouped_like(left, right), _grouped_like(right, left)
+    return list(_align(*sides, (_anchor, _shape, _name)))
+
+
+def _merged(pair: tuple[Node, ...], children: list[Node]) -> Node:
+    if len(pair) == 1:
+        return pair[0]._replace(optional=True)
+    left, right = pair
+    if left.shape == right.shape:
+        return overlay(pair)
+    optional, repeated = left.optional or right.optional, left.repeated or right.repeated
+    return _node(left.label, left.role, _fold(children), optional, repeated)
 
-def _name(node: Node) -> tuple[str, int]:
-    return node.label, node.role
+
+def _anchor(node: Node) -> tuple:
+    return node.label, node.role, node.first_slot and node.first_slot.texts[0]
 
 
 def _grouped_like(nodes: Sequence[Node], others: Sequence[Node]) -> list[Node]:
     """Make a group of each single occurrence of what is a group among ``others``."""
-    bodies = [list(map(_shape, other.children)) for other in others if other.label == GROUP]
+    groups = (other for other in others if other.label == GROUP)
+    bodies = dict.fromkeys(tuple(map(_shape, group.children)) for group in groups)
     grouped = []
     for node in nodes:
         grouped.append(node)
         for body in bodies:
-            if list(map(_shape, grouped[-len(body) :])) == body:
+            if tuple(map(_shape, grouped[-len(body) :])) == body:
                 grouped[-len(body) :] = [_node(GROUP, PLAIN, grouped[-len(body) :])]
     return grouped
 
 
-def _align(left: Sequence[Node], right: Sequence[Node], keys: Sequence[Callable]) -> Iterator[Node]:
+def _align(
+    left: Sequence[Node], right: Sequence[Node], keys: Sequence[Callable]
+) -> Iterator[tuple[Node, ...]]:
     """Pair the nodes that agree in the first key, and those between them by the weaker keys."""
     if not (left and right and keys):
-        yield from (node._replace(optional=True) for node in (*left, *right))
+        yield from zip((*left, *right))
         return
-    matcher = SequenceMatcher(None, list(map(keys[0], left)), list(map(keys[0], right)))
     left_end = right_end = 0
-    for left_start, right_start, size in matcher.get_matching_blocks():
-        yield from _align(left[left_end:left_start], right[right_end:right_start], keys[1:])
-        left_end, right_end = left_start + size, right_start + size
-        yield from map(generalise, left[left_start:left_end], right[right_start:right_end])
+    for at, other in matches(list(map(keys[0], left)), list(map(keys[0], right))):
+        yield from _align(left[left_end:at], right[right_end:other], keys[1:])
+        yield left[at], right[other]
+        left_end, right_end = at + 1, other + 1
+    yield from _align(left[left_end:], right[right_end:], keys[1:])
 
 
 def _fold(nodes: list[Node]) -> list[Node]:
-    """Replace each run of copies of one to four nodes by one repeated node or group."""
-    for period in range(1, _LONGEST_GROUP + 1):
-        if len(nodes) < 2:
+    """Replace each run of copies of some nodes by one repeated node or group, short ones first."""
+    period = 0
+    while len(nodes) > 1:
+        periods = square_lengths(list(map(_shape, nodes)))
+        periods.update(len(node.children) for node in nodes if node.label == GROUP)
+        period = min((each for each in periods if each > period), default=0)
+        if not period:
             break
-        folded, start = [], 0
-        while start < len(nodes):
-            copies, end = _copies(nodes, start, period)
-            if len(copies) > 1 and _may_repeat(nodes[start:end]):
-                body = [overlay(each, max) for each in zip(*copies, strict=True)]
-                body = [node._replace(optional=False) for node in body]
-                node = body[0] if period == 1 else _node(GROUP, PLAIN, body)
-                optional = all(each.optional for each in nodes[start:end])
-                folded.append(node._replace(optional=optional, repeated=True))
-                start = end
-            else:
-                folded.append(nodes[start])
-                start += 1
-        nodes = folded
+        nodes = list(_folded(nodes, period))
     return nodes
 
 
+def _folded(nodes: list[Node], period: int) -> Iterator[Node]:
+    start = 0
+    while start < len(nodes):
+        copies, end = _copies(nodes, start, period)
+        if len(copies) > 1 and any(map(_may_repeat, nodes[start:end])):
+            body = [overlay(each, max) for each in zip(*copies, strict=True)]
+            body = [node._replace(optional=False) for node in body]
+            node = body[0] if period == 1 else _node(GROUP, PLAIN, body)
+            optional = all(each.optional for each in nodes[start:end])
+            yield node._replace(optional=optional, repeated=True)
+        else:
+            end = max(start, end - period) + 1
+            yield from nodes[start:end]
+        start = end
+
+
 def _copies(nodes: Sequence[Node], start: int, period: int) -> tuple[list[Sequence[Node]], int]:
     """The units of ``period`` nodes from ``start`` on that have the same shapes, and their end."""
     copies, shapes = [], None
@@ -283,10 +343,9 @@ def _copies(nodes: Sequence[Node], start: int, period: int) -> tuple[list[Sequen
 
 def _is_landmark(node: Node) -> bool:
     """Whether this nameless container starts with the same text on several pages."""
-    slot = node.label in _NAMELESS and _first_slot(node)
+    slot = node.label in _NAMELESS and node.first_slot
     return bool(slot) and len(slot.texts) == 1 < len(slot.pages)
 
 
-def _may_repeat(run: Sequence[Node]) -> bool:
-    varies = any(node.label not in _NAMELESS or node.optional or node.repeated for node in run)
-    return varies or len(run) > _LONG_RUN
+def _may_repeat(node: Node) -> bool:
+    return node.label not in _NAMELESS or node.optional or node.repeated

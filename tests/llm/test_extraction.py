@@ -14,6 +14,7 @@ from candlemill.llm.tables import SCHEMAS, read_table
 from candlemill.llm.wrappers import from_json, generalise, read_page, to_json
 from tests.llm.corpora import by_id, keeps_clashing_columns, prose, with_clashing_columns, words
 
+SIX_HEADINGS = [f"<h{level}>" for level in range(1, 7)]
 LAYOUTS = {
     "declared": """<header><h1>Site</h1><nav>{menu}</nav></header><div class="cookie-bar">OK?</div>
         <main><article class="post has-comments"><header><h1>{title}</h1></header>{body}
@@ -67,6 +68,7 @@ def wrapper_of(*pages: str):
         (["<div>a</div>", "<div>b</div><div>c</div>"], "(<div>#text</>)+"),
         (["<dt>a<dd>b", "<dt>c<dd>d<dt>e<dd>f"], "(<dt>#text</><dd>#text</>)+"),
         (["<h1>a</h1>", "<h1>b</h1><p>x<p>y"], "<h1>#text</>(<p>#text</>)*"),
+        (["<h1>a<h2>b<h3>c<h4>d<h5>e<h6>f" * 2], f"({'#fixed</>'.join(SIX_HEADINGS)}#fixed</>)+"),
     ],
 )
 def test_mismatches_become_slots_options_and_repetitions(pages, expression):
@@ -178,13 +180,62 @@ def test_wrappers_do_not_depend_on_partitioning(spark):
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
+        ('<article class="post comments-open"><p>Short.</article><p class="ad">no', "Short."),
+        ("<form><article><h1>A</h1><p>b</article></form><div>a long imprint</div>", "A\n\nb"),
+        ('<p>The <span class="share-price">12 dollars</span> quote.', "The 12 dollars quote."),
+        ('<article><section id="related-work">a</section><div id="social-history">b', "a\n\nb"),
+        ('<h1>A</h1><section id="related-work">b</section><div class="related-posts">no', "A\n\nb"),
+        ("<div><relative-time>Today</relative-time> we <x-icon/>met.</div>", "Today we met."),
+        ('<my-page>a<p>b</p><my-box class="sidebar"><p>no</my-box></my-page>', "a\n\nb"),
     ],
-    ids=["references", "unbalanced", "raw text", "inline", "no article", "deep", "long number"],
+    ids=lambda text: text[:30],
 )
 def test_odd_markup(page, text):
     assert main_text(page, wrapper_of(page)) == text
 
 
+@pytest.mark.parametrize("depth", [10, 80, 5000])
+@pytest.mark.parametrize("end_tag", ["</div>", ""])
+def test_the_depth_of_a_page_changes_nothing(depth, end_tag):
+    thread = '<div class="comment"><p>a reply</p>' * depth + "</div>" * depth
+    made = site("declared", 3)
+    pages = (page.replace("</article>", f"{thread}</article>", 1) for page, _ in made)
+    pages = ["<div>" * depth + page + end_tag * depth for page in pages]
+    assert main_text(pages[2], None) == main_text(pages[2], wrapper_of(*pages)) == made[2][1]
+
+
+@pytest.mark.parametrize("siblings", [64, 65, 300])
+@pytest.mark.parametrize("growth", [0, 1])
+def test_the_length_of_a_run_changes_nothing(siblings, growth):
+    seeds = (range(1000 * n, 1000 * n + siblings - 2 + growth * n) for n in range(4))
+    articles = [[prose(seed, 9) for seed in own] for own in seeds]
+    pages = [
+        "".join(f"<div>{text}</div>" for text in ("We use biscuits.", *blocks, "Imprint"))
+        for blocks in articles
+    ]
+    assert main_text(pages[1], wrapper_of(*pages)) == "\n\n".join(articles[1])
+
+
+def test_the_job_needs_its_wrappers_for_notices_among_the_paragraphs(spark, tmp_path):
+    endings = {"letter": "Subscribe to our letter.", "legal": prose(-1, 400)}
+    rows, texts = [], []
+    for host, ending in endings.items():
+        for page, text in site("declared", 12):
+            with_ending = page.replace('<div class="ad">', f'<p>{ending}</p><div class="ad">')
+            assert main_text(with_ending, None) == f"{text}\n\n{ending}"
+            rows.append((len(rows), f"https://{host}.test/", with_ending))
+            texts.append(text)
+    for number in range(12):
+        edited = ["Same title", *(prose(at, 30) for at in range(4)), prose(100 + number, 40)]
+        listed = [prose(200 + number, 9), "Yes", prose(300 + number, 9)]
+        rows.append((len(rows), "https://reprints.test/", "<p>" + "<p>".join(edited)))
+        rows.append((len(rows), "https://lists.test/", "<ul><li>" + "<li>".join(listed)))
+        texts += map("\n\n".join, (edited, listed))
+    local_table(spark, rows, SCHEMAS["pages"]).write.parquet(f"{tmp_path}/pages.parquet")
+    found = jobs.page_texts(spark, str(tmp_path)).orderBy("page_id").collect()
+    assert [row.text for row in found] == texts
+
+
 def test_odd_rows(spark):
     blocks = [prose(number, 10) for number in range(30_000)]
     rows = [(1, "http://a.test", None), (2, "http://a.test", ""), (3, "no url", "x")]
