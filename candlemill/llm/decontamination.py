@@ -14,12 +14,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.execution import materialize
-from candlemill.llm.frames import IDENTITY, identity, without_documents
+from candlemill.execution import checkpoint, materialize
+from candlemill.llm.benchmark_windows import distinct_items, telling_windows
+from candlemill.llm.frames import IDENTITY, identity, join_lookup, without_documents
 from candlemill.llm.tasks import piecewise, share, whole_text
 from candlemill.llm.templates import WINDOWS, Canonicaliser, WindowFilter
+from candlemill.operators.keyed import Keyed
+from candlemill.settings import broadcast_rows
+
+SHORT = "short"
 
 _MAX_FILTER_WORDS = 1 << 22
+_PLACE = (*IDENTITY, "template", "occurrence")
 
 
 @dataclass(frozen=True)
@@ -30,7 +36,10 @@ class LeakRule:
     tokens or the share ``min_coverage`` of them match as written. It has also leaked if
     ``min_template`` tokens or that share match as a template, with the share ``min_consistency`` of
     the slots free of conflict; a template needs more tokens because its slots match any value.
-    Items of under ``min_tokens`` tokens would match harmless text, and match nothing.
+
+    Wording that more than ``max_sharing`` different items have, such as an instruction, counts
+    toward none of this. Items of under ``min_tokens`` tokens also occur in harmless text, so their
+    occurrences are reported as ``short`` and condemn no document.
     """
 
     window: int = 8
@@ -39,71 +48,80 @@ class LeakRule:
     min_coverage: float = 0.7
     min_consistency: float = 0.9
     min_template: int = 20
+    max_sharing: int = 3
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row per occurrence in ``docs`` of an item of ``benchmark`` (``item_id``, ``text``).
 
-    It has the document's ``doc_id`` and ``text_hash``, the ``item_id``, the ``kind`` (``verbatim``
-    or ``reparameterised``), the item's ``coverage``, the slots' ``consistency``, and the characters
-    from ``start`` up to ``end``, counted from 0. Null and empty texts match nothing. Null ids are
-    reported as null, and rows that repeat both id and text count once, on either side.
+    It has the document's ``doc_id`` and ``text_hash``, the ``item_id``, the ``kind`` (``verbatim``,
+    ``reparameterised`` or ``short``), the item's ``coverage``, the slots' ``consistency``, and the
+    characters from ``start`` up to ``end``, counted from 0. Of items with one template, only the
+    closest is named. Null and empty texts match nothing. Null ids are reported as null, and rows
+    that repeat both id and text count once, on either side.
     """
-    items = materialize(_item_windows(benchmark, rule))
-    matches = _candidate_windows(docs, items, rule).join(items, "key")
-    found = _occurrences(matches, rule)
-    coverage = F.col("n_matched") / F.col("n_tokens")
-    most = rule.min_coverage * F.col("n_tokens")
-    is_copied = F.col("n_verbatim") >= F.least(F.lit(rule.min_verbatim), most)
-    is_matched = (coverage >= rule.min_coverage) | (F.col("n_matched") >= rule.min_template)
-    is_refilled = is_matched & (F.col("consistency") >= rule.min_consistency)
-    is_changed = is_refilled & (F.col("n_matched") > F.col("n_verbatim"))
-    kind = F.when(is_changed, "reparameterised").otherwise("verbatim").alias("kind")
-    return found.where(is_copied | is_refilled).select(
-        *IDENTITY, "item_id", kind, coverage.alias("coverage"), "consistency", "start", "end"
+    items = checkpoint(distinct_items(benchmark))
+    windows = materialize(telling_windows(items, rule.window, rule.min_tokens, rule.max_sharing))
+
+    def is_enough(evidence: str, tokens: int) -> Column:
+        def reaches(found: str, total: str) -> Column:
+            most = rule.min_coverage * F.col(evidence)[total]
+            return F.col(evidence)[found] >= F.least(most, F.lit(tokens))
+
+        # Less than a window of an item's own tokens also needs the shared ones around them.
+        stands_alone = F.col(evidence)["own"] >= rule.window
+        return reaches("own", "n_own") & (stands_alone | reaches("tokens", "n_reach"))
+
+    is_consistent = F.col("consistency") >= rule.min_consistency
+    is_refilled = is_enough("matched", rule.min_template) & is_consistent
+    copied = F.expr("zeroifnull(copied.tokens / copied.n_reach)")
+    coverage = F.greatest(copied, F.expr("least(matched.tokens / matched.n_reach, 1)"))
+    is_changed = is_refilled & (copied < 1) & F.expr("matched.tokens > copied.tokens")
+    is_short = F.col("n_tokens") < min(rule.min_tokens, rule.window)
+    kind = F.when(is_short, SHORT).when(is_changed, "reparameterised").otherwise("verbatim")
+    leak = F.struct(
+        "item_hash", kind.alias("kind"), coverage.alias("coverage"), "consistency", "start", "end"
     )
+    closest = (
+        _occurrences(_matches(docs, windows, rule), rule)
+        .where(is_enough("copied", rule.min_verbatim) | is_refilled)
+        .groupBy(*_PLACE)
+        .agg(F.max_by(leak, F.struct(coverage, copied, "consistency", "item_hash")).alias("leak"))
+    )
+    leaks, ids = closest.select("*", "leak.item_hash"), items.select("item_hash", "ids")
+    named = join_lookup(leaks, ids, ["item_hash"]).select(*IDENTITY, F.inline("ids"), "leak.*")
+    return named.drop("item_hash")
 
 
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
-    """Each row's ``doc_id``, whether it is ``contaminated``, its ``item_ids`` and their ``leaks``.
+    """Each row's ``doc_id``, if it is ``contaminated``, by which ``item_ids``, and its ``leaks``.
 
-    Odd rows are treated as in ``find_leaks``, and each of them is reported.
+    Short items are only among the leaks. Odd rows are treated as in ``find_leaks``, each of them is
+    reported, and no other column is read.
     """
     leak = F.struct("start", "end", "item_id", "kind", "coverage", "consistency")
     by_document = find_leaks(docs, benchmark, rule).groupBy(F.struct(*IDENTITY).alias("document"))
     found = by_document.agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
     leaks = F.coalesce("leaks", F.array())
+    item_ids = F.filter(leaks, lambda each: each["kind"] != SHORT)["item_id"]
     rows = docs.select(F.struct(*identity()).alias("document")).join(found, "document", "left")
     return rows.select(
         "document.doc_id",
-        F.col("leaks").isNotNull().alias("contaminated"),
-        F.sort_array(F.array_distinct(leaks["item_id"])).alias("item_ids"),
+        (F.size(item_ids) > 0).alias("contaminated"),
+        F.sort_array(F.array_distinct(item_ids)).alias("item_ids"),
         leaks.alias("leaks"),
     )
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, repeated and empty ones included."""
-    return without_documents(docs, find_leaks(docs, benchmark, rule))
-
-
-def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    canonicaliser, width = Canonicaliser(), rule.window
-    shortest = min(rule.min_tokens, width)
-
-    def cut(texts: pa.Array) -> pa.Array:
-        return canonicaliser.item_windows(texts, width, shortest)
-
-    windows = F.explode(piecewise(cut, WINDOWS, whole_text())).alias("item")
-    items = benchmark.select("item_id", "text").distinct()
-    rows = items.select("item_id", F.xxhash64("text").alias("item_hash"), windows)
-    return rows.withColumn("key", F.col("item.key"))
+    """The rows that hold no item but short ones, repeated and empty rows included."""
+    return without_documents(docs, find_leaks(docs, benchmark, rule).where(F.col("kind") != SHORT))
 
 
-def _candidate_windows(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """The documents' windows that may be among those of ``items``."""
+def _matches(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    """The documents' windows that pass the filter, joined with the equal ones of ``items``."""
     n_windows, widths = items.agg(F.count("*"), F.collect_set("item.width")).first()
     widths = sorted({*widths, rule.window})
     canonicaliser, known = Canonicaliser(), share(docs.sparkSession, _filter_of(items, n_windows))
@@ -112,7 +130,13 @@ def _candidate_windows(docs: DataFrame, items: DataFrame, rule: LeakRule) -> Dat
         return canonicaliser.matching_windows(texts, widths, known.value)
 
     windows = F.explode(piecewise(cut, WINDOWS, whole_text())).alias("doc")
-    return docs.select(*identity(), windows).withColumn("key", F.col("doc.key"))
+    candidates = docs.select(*identity(), windows).withColumn("key", F.col("doc.key"))
+    if n_windows <= broadcast_rows(docs.sparkSession):
+        return candidates.join(F.broadcast(items), "key")
+    # One item may have leaked into a third of all documents, so such windows are set apart.
+    by_key = items.groupBy("key").agg(F.collect_list(F.struct(*items.columns[1:])).alias("held"))
+    joined = Keyed.of(materialize(candidates), ["key"]).join(by_key).rows()
+    return joined.select(*IDENTITY, "doc", F.inline("held"))
 
 
 def _filter_of(items: DataFrame, n_windows: int) -> WindowFilter:
@@ -126,9 +150,8 @@ def _filter_of(items: DataFrame, n_windows: int) -> WindowFilter:
 
 def _occurrences(matches: DataFrame, rule: LeakRule) -> DataFrame:
     """Gather the windows that put an item at about the same place in a document."""
-    pair = [*IDENTITY, "item_id", "item_hash"]
     offset = F.col("doc.first") - F.col("item.first")
-    by_offset = Window.partitionBy(*pair).orderBy("offset")
+    by_offset = Window.partitionBy(*IDENTITY, "template").orderBy("offset")
     step = F.col("offset") - F.lag("offset").over(by_offset)
     is_new = step >= F.least(F.lit(rule.window), F.col("item.n_tokens"))
     numbered = (
@@ -141,11 +164,21 @@ def _occurrences(matches: DataFrame, rule: LeakRule) -> DataFrame:
         values = item["value"].alias("old"), doc["value"].alias("new")
         return F.struct(item["place"].alias("place"), item["is_name"].alias("is_name"), *values)
 
-    tokens = F.sequence("item.first", "item.last")
-    gathered = numbered.groupBy(*pair, "occurrence").agg(
+    def evidence(counts: Column) -> Column:
+        sizes = (
+            F.max_by(name, F.when(counts, F.col("item.is_template"))).alias(name)
+            for name in ("n_own", "n_reach")
+        )
+        return F.struct(
+            F.size(_union(F.when(counts, F.sequence("item.first", "item.last")))).alias("tokens"),
+            F.size(_union(F.when(counts, F.col("own")))).alias("own"),
+            *sizes,
+        )
+
+    gathered = numbered.groupBy(*_PLACE, "item_hash").agg(
         F.max("item.n_tokens").alias("n_tokens"),
-        F.size(_union(tokens)).alias("n_matched"),
-        F.size(_union(F.when(~F.col("item.is_template"), tokens))).alias("n_verbatim"),
+        evidence(F.lit(True)).alias("matched"),
+        evidence(~F.col("item.is_template")).alias("copied"),
         _union(F.zip_with("item.slots", "doc.slots", binding)).alias("bindings"),
         F.min("doc.start").alias("start"),
         F.max("doc.end").alias("end"),

@@ -21,6 +21,7 @@ WINDOWS = """array<struct<
     key long, width int, first long, last long, n_tokens long, start long, end long,
     slots array<struct<place long, is_name boolean, value long>>, is_template boolean
 >>"""
+FINGERPRINT = ("item_hash", "template", "pattern")
 
 # Numbers in words.
 _NUMBERS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen
@@ -83,13 +84,31 @@ class Canonicaliser:
         self._known = pa.array(_word_hashes(list(entries)))
         self._kinds, self._meanings = np.array(kinds, np.uint8), _word_hashes(meanings)
 
-    def item_windows(self, texts: pa.Array, width: int, shortest: int) -> pa.Array:
-        """All windows of ``width`` symbols; a shorter text, from ``shortest`` on, is one window."""
+    def fingerprints(self, texts: pa.Array) -> pa.Array:
+        """Hashes of each whole text, of its template, and of which of its slots are equal."""
+        characters = Characters(texts)
+        tokens, kinds, values = self._tokens(characters)
+        _, stream = _streams(characters, tokens, kinds, values)
+        bounds = np.searchsorted(stream.cuts, tokens.bounds)
+        fillings = span_hashes(values, stream.cuts[:-1], stream.cuts[1:])
+        slots = np.flatnonzero(stream.kinds != _WORD)
+        in_text = fillings[slots] + owners(bounds)[slots].astype(np.uint64)
+        _, firsts, same = np.unique(in_text, return_index=True, return_inverse=True)
+        repeats = np.zeros(len(fillings), np.uint64)
+        repeats[slots] = slots - slots[firsts[same]]
+        template = span_hashes(stream.symbols, bounds[:-1], bounds[1:])
+        pattern = span_hashes(repeats, bounds[:-1], bounds[1:])
+        wording = span_hashes(tokens.hashes, tokens.bounds[:-1], tokens.bounds[1:])
+        hashes = mix(mix(wording) + template) + pattern, template, pattern
+        return as_structs(**dict(zip(FINGERPRINT, map(_signed, hashes), strict=True)))
+
+    def item_windows(self, texts: pa.Array, width: int) -> pa.Array:
+        """All windows of ``width`` symbols; a shorter text is one window."""
 
         def chosen(keys: np.ndarray, size: int, n_symbols: np.ndarray) -> np.ndarray:
             return (size == width) | (n_symbols == size)
 
-        return self._windows(texts, range(shortest, width + 1), chosen)
+        return self._windows(texts, range(1, width + 1), chosen)
 
     def matching_windows(
         self, texts: pa.Array, widths: Sequence[int], known: WindowFilter
@@ -110,7 +129,7 @@ class Canonicaliser:
                 keys = span_hashes(stream.symbols, at, at + width) + np.uint64(is_template)
                 picked = np.flatnonzero(chosen(keys, width, np.diff(bounds)[row]))
                 low, high = np.searchsorted(slots, [at[picked], at[picked] + width])
-                is_telling = width - (high - low) >= _MIN_PLAIN_WORDS
+                is_telling = width - (high - low) >= min(_MIN_PLAIN_WORDS, width)
                 picked, low, high = picked[is_telling], low[is_telling], high[is_telling]
                 at, row = at[picked], row[picked]
 

@@ -1,13 +1,18 @@
 """The questions and the people in them are made up."""
 
+import random
+import re
 from collections import Counter
 
 import pytest
 
 from candlemill.execution import local_table
 from candlemill.llm import jobs
+from candlemill.llm.benchmark_windows import distinct_items, telling_windows
 from candlemill.llm.decontamination import contamination_report, decontaminate, find_leaks
 from candlemill.llm.tables import SCHEMAS, read_table
+from candlemill.settings import BLOCK_ROWS, BROADCAST_ROWS
+from tests.builders import session_settings
 from tests.llm.corpora import by_id, documents, keeps_clashing_columns, prose, with_clashing_columns
 
 QUESTION = (
@@ -17,6 +22,10 @@ QUESTION = (
 ITEM = QUESTION("Ann", 12, "miles", "Bob", "Ann", "her", "miles", "Bob")
 REFILLED = QUESTION("Mary Jo", "twenty-two", "km", "Li", "Mary Jo", "her", "kilometres", "Li")
 SHORT_ITEM = "What is 17 times 23?"
+INSTRUCTION = (
+    "Read the following question from the Harbour exam with great care, think about it for two "
+    "minutes, and then write down nothing but the final answer."
+)
 CASES = {
     "copied": (ITEM, ["verbatim"]),
     "in capitals": (ITEM.upper().replace(" ", "\n"), ["verbatim"]),
@@ -77,12 +86,71 @@ def test_odd_rows_on_both_sides(spark):
     docs = with_clashing_columns(documents(spark, [*rows, (3, ITEM), (4, long_leak)]))
     items = benchmark(spark, [(None, ITEM), (None, ITEM), (5, None), (6, ""), (7, "same")])
     items = with_clashing_columns(items, "doc_id")
-    assert Counter(row.doc_id for row in find_leaks(docs, items).collect()) == {None: 1, 3: 1, 4: 1}
+    report = contamination_report(docs, items).collect()
+    found = Counter((*row[:2], *(leak.kind for leak in row.leaks)) for row in report)
+    clean = {(1, False): 1, (2, False): 1, (None, False): 1, (3, False, "short"): 2}
+    assert found == clean | {(i, True, "verbatim"): n for i, n in [(None, 1), (3, 2), (4, 1)]}
     kept = decontaminate(docs, items).collect()
     assert Counter(row.text for row in kept) == {None: 1, "": 1, "clean": 1, "same": 2}
     assert keeps_clashing_columns(kept)
 
 
+def test_a_short_item_is_reported_but_condemns_nothing(spark):
+    docs = documents(spark, ["They asked: who wrote Hamlet?", "Who wrote Faust?"])
+    report = by_id(contamination_report(docs, benchmark(spark, [(9, "Who wrote Hamlet?")])))
+    assert [leak[:4] for leak in report[0].leaks] == [(12, 28, 9, "short")]
+    assert not (report[0].contaminated or report[0].item_ids or report[1].leaks)
+
+
+@pytest.fixture(scope="module")
+def instructed():
+    """Items with one instruction: a hundred own questions, and a hundred that differ in numbers."""
+    crates = "If one crate holds {} pears and another {}, how many are there?".format
+    questions = [prose(n, 12) for n in range(100)] + [crates(n, n + 200) for n in range(100)]
+    return [f"{INSTRUCTION} {question}" for question in questions]
+
+
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_ROWS: "9", BLOCK_ROWS: "50"}])
+def test_a_shared_instruction_is_no_evidence(spark, instructed, settings):
+    restated = instructed[100].replace(" 0 ", " 777 ").replace("200", "888")
+    leaked = [instructed[7], instructed[7].removeprefix(INSTRUCTION), instructed[157], restated]
+    passages = [*leaked, *[instructed[7]] * 60, *[INSTRUCTION] * 40]
+    texts = [f"{prose(n, 20)}. {text} {prose(2 * n, 20)}" for n, text in enumerate(passages, 500)]
+    with session_settings(spark, settings):
+        leaks = find_leaks(documents(spark, texts), benchmark(spark, enumerate(instructed)))
+        found = sorted(leaks.select("doc_id", "item_id", "kind").collect())
+    expected = {2: (157, "verbatim"), 3: (100, "reparameterised")}
+    assert found == [(n, *expected.get(n, (7, "verbatim"))) for n in range(64)]
+
+
+def test_no_window_pairs_a_document_with_many_items(spark, instructed):
+    windows = telling_windows(distinct_items(benchmark(spark, enumerate(instructed))), 8, 4, 3)
+    rows = windows.select("key", "item_hash").collect()
+    assert max(Counter(row.key for row in rows).values()) <= 3
+    assert len({row.item_hash for row in rows}) == len(instructed)
+
+
+def test_refilled_items_agree_with_a_search_by_regular_expression(spark):
+    draw, names = random.Random(1), ["Eve", "Tom", "Kim", "Joe"]
+
+    def filled(form, first, second, first_again, second_again):
+        return form.format(first, draw.randrange(99), second, first_again, second_again)
+
+    forms = [" {} ".join(prose(10 * n + at, 3) for at in range(6)) for n in range(12)]
+    people = [draw.sample(names, 2) * 2 if n % 2 else draw.choices(names, k=4) for n in range(80)]
+    texts = [f"{prose(-1, 9)} {filled(draw.choice(forms), *own)}" for own in people]
+    items = [filled(form, "Ann", "Bob", "Ann", "Bob") for form in forms[:8]]
+    slots = ("([A-Z][a-z]+)", r"\d+", r"(?!\1 )([A-Z][a-z]+)", r"\1", r"\2")
+    expected = [
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, form in enumerate(forms[:8])
+        if re.search(form.format(*slots), text)
+    ]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, enumerate(items)))
+    assert 15 < len(expected) < 45 and sorted(leaks[["doc_id", "item_id"]].collect()) == expected
+
+
 def test_an_empty_benchmark_removes_nothing(spark):
     assert decontaminate(documents(spark, [ITEM]), benchmark(spark, [])).count() == 1
 
