@@ -1,20 +1,26 @@
 """Token ids from any file of the tokenizers library, with each distinct word encoded only once."""
 
-import struct
+import re
+import string
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-ID_BYTES = 4
+from candlemill.llm.arrays import as_lists
 
-# A full cache takes about 100 MB.
-_CACHED_WORDS = 600_000
-_LONGEST_CACHED = 64
-_SPACING_PROBE = " It's 12 3,  a\tB.\r\n\ncafé ́x ' s \v! ?\f- ".encode()
+_IDS = pa.list_(pa.int32())
+_CACHE_BYTES = 64 << 20
+_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,]?)")
+# What a tokenizer does with these decides which short cuts it allows.
+_SPACING_PROBE = " It's 12 3,  a\tB.\r\n\ncafé \N{COMBINING ACUTE ACCENT}x ' s \v! ?\f- "
+_PLAIN_PROBES = ("a", "The", "unheardOF.", "Yes,", string.ascii_letters)
 
 
-class CachedEncoder(dict):
-    """Maps a word in UTF-8 to its ids, as little-endian unsigned 32-bit integers.
+class CachedEncoder:
+    """Encodes batches of texts in a worker, and remembers the ids of their words.
 
     A tokenizer that drops white space gives a text the ids of its words one after another, so most
     of its work is looked up. Any other tokenizer is given whole texts. Frequent words come early in
@@ -22,25 +28,43 @@ class CachedEncoder(dict):
     """
 
     def __init__(self, tokenizer_file: str | Path):
-        super().__init__()
         self._tokenizer = Tokenizer.from_file(str(tokenizer_file))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._drops_spaces = self._by_words(_SPACING_PROBE) == self._whole(_SPACING_PROBE)
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        self._endings = {ending: self._whole(ending) for ending in ("", ".", ",")}
+        by_words = [each for word in _SPACING_PROBE.split() for each in self._whole(word)]
+        self._drops_spaces = by_words == self._whole(_SPACING_PROBE)
+        self._only_lowers = all(self._plain(word) == self._whole(word) for word in _PLAIN_PROBES)
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a text in UTF-8, without added special tokens."""
-        return self._by_words(text) if self._drops_spaces else self._whole(text)
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text, without added special tokens; no text may be null."""
+        if not self._drops_spaces:
+            return pa.array(map(self._whole, texts.to_pylist()), _IDS)
+        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        coded = words.flatten().dictionary_encode()
+        ids = self._looked_up(coded.dictionary).take(coded.indices)
+        return as_lists(ids.values, ids.offsets.to_numpy()[words.offsets.to_numpy()])
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._whole(word)
-        if len(self) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED:
-            self[word] = ids
-        return ids
+    def _looked_up(self, words: pa.Array) -> pa.ListArray:
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new_words, encode = words.take(unknown), self._plain if self._only_lowers else self._whole
+        new_ids = pa.array([encode(word) for word in new_words.to_numpy(False)], _IDS)
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
+        if self._words.nbytes + self._ids.nbytes < _CACHE_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
 
-    def _by_words(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def _plain(self, word: str) -> list[int]:
+        """Hand a word of ASCII letters straight to the model, which is five times as fast."""
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return self._whole(word)
+        tokens = self._tokenizer.model.tokenize(plain[1].lower())
+        return [token.id for token in tokens] + self._endings[plain[2]]
 
-    def _whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids

@@ -12,21 +12,20 @@ tokenizes and packs one pool at a time, and the result doesn't depend on how the
 
 import heapq
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from itertools import groupby, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.execution import scatter
-from candlemill.llm.arrays import as_lists, flat_bytes
-from candlemill.llm.cached_tokens import ID_BYTES, CachedEncoder
+from candlemill.llm.arrays import as_lists, bounds_of, portions, run_bounds
+from candlemill.llm.cached_tokens import CachedEncoder
 from candlemill.llm.tasks import share, whole_text
 
 # A sequence's id is its pool's number, followed by this many bits for its number in the pool.
@@ -35,6 +34,7 @@ _SEQUENCE_BITS = 32
 _ROW_BYTES = 64
 # A pool that chance or repeated rows make this many times too large is packed in parts.
 _OVERSIZE = 4
+_POOLS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -88,19 +88,24 @@ def pack_documents(
     rest. Repeated rows and null ids are packed like any others, equally long pieces in order of id.
     Other columns are dropped. Only the machine that calls this needs the tokenizer file.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    spark = docs.sparkSession
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 1
-    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(size / packing.pool_bytes)))
-    dealt = scatter(texts.select(pool.alias("pool"), "*"), ["pool"])
-    encoder = share(docs.sparkSession, CachedEncoder(tokenizer_file))
+    pools = math.ceil(size / packing.pool_bytes)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), pools // _POOLS_PER_TASK)
+    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)))
+    dealt = pooled.repartitionById(min(tasks, pools), F.col("pool").cast("int"))
+    encoder = share(spark, CachedEncoder(tokenizer_file))
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, rows in groupby(_rows(batches), itemgetter(0)):
-            next_id = number << _SEQUENCE_BITS
-            for ids, encoded in _tokenized_parts(rows, encoder.value, packing):
-                found = _pieces(ids, encoded, next_id, packing, packed)
-                next_id = int(found["sequence_id"].to_numpy().max()) + 1
+        for pool, runs in groupby(_runs(batches), lambda run: run["pool"][0].as_py()):
+            next_id = pool << _SEQUENCE_BITS
+            for part in _parts(runs, _OVERSIZE * packing.pool_bytes):
+                encoded = encoder.value.encode(part["text"])
+                found = _pieces(part["doc_id"], encoded, next_id, packing, packed)
+                next_id = found["sequence_id"][-1].as_py() + 1
                 yield found
+        pa.default_memory_pool().release_unused()
 
     schema = (
         "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -172,48 +177,45 @@ def place(lengths: Sequence[int], packing: Packing) -> Iterator[Placement]:
             heapq.heappush(by_room, (filled[sequence], cost + packing.cost(length), sequence))
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, bytes]]:
-    for batch in batches:
-        texts = (text.as_py() for text in batch["text"])
-        yield from zip(batch["pool"].to_pylist(), batch["doc_id"].to_pylist(), texts, strict=True)
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        bounds = run_bounds(batch["pool"].to_numpy())
+        yield from (batch[start:end] for start, end in pairwise(bounds))
 
 
-def _tokenized_parts(
-    rows: Iterable[tuple], encoder: CachedEncoder, packing: Packing
-) -> Iterator[tuple[list[int | None], list[bytes]]]:
-    """The ids and tokens of a pool's documents; in several parts only if it is far too large."""
-    end = packing.end_id.to_bytes(ID_BYTES, "little")
-    ids, encoded, size = [], [], 0
-    for _, doc_id, text in rows:
-        ids.append(doc_id)
-        encoded.append(encoder.encode(text) + end)
-        size += len(text) + _ROW_BYTES
-        if size > _OVERSIZE * packing.pool_bytes:
-            yield ids, encoded
-            ids, encoded, size = [], [], 0
-    if ids:
-        yield ids, encoded
+def _parts(runs: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """A pool's documents in one batch, or in several if they exceed ``limit`` bytes."""
+    held = []
+    for run in runs:
+        rows = pa.concat_batches([*held, run])
+        *full, rest = portions(pc.binary_length(rows["text"]).to_numpy() + _ROW_BYTES, limit)
+        yield from (rows[part] for part in full)
+        held = [rows[rest]]
+    yield from held
 
 
 def _pieces(
-    ids: list[int | None], encoded: list[bytes], first_id: int, packing: Packing, packed: bool
+    ids: pa.Array, encoded: pa.ListArray, first_id: int, packing: Packing, packed: bool
 ) -> pa.RecordBatch:
-    lengths = [len(tokens) // ID_BYTES for tokens in encoded]
-    placed = sorted(place(lengths, packing), key=lambda piece: (piece.sequence, piece.offset))
-    cut = [encoded[at][start * ID_BYTES : (start + n) * ID_BYTES] for at, start, n, _, _ in placed]
-    tokens = pa.array(cut, pa.binary())
-    if not packed:
-        data, bounds = flat_bytes(tokens)
-        tokens = as_lists(data.view("<i4"), bounds // ID_BYTES)
+    bounds = encoded.offsets.to_numpy()
+    tokens = np.insert(encoded.values.to_numpy(), bounds[1:], packing.end_id)
+    lengths = np.diff(bounds) + 1
+    placed = sorted(place(lengths.tolist(), packing), key=lambda at: (at.sequence, at.offset))
     columns = Placement(*np.array(placed, np.int64).T)
+    starts = bounds_of(lengths)[columns.document] + columns.start
+    cut = [tokens[start : start + n] for start, n in zip(starts, columns.length, strict=True)]
+    if packed:
+        token_ids = pa.array([piece.astype("<u4").tobytes() for piece in cut], pa.binary())
+    else:
+        token_ids = as_lists(np.concatenate(cut), bounds_of(columns.length))
     return pa.record_batch(
         {
-            "doc_id": pa.array(ids, pa.int64()).take(columns.document),
+            "doc_id": ids.take(columns.document),
             "start": columns.start,
             "length": columns.length,
-            "doc_tokens": np.array(lengths, np.int64)[columns.document],
+            "doc_tokens": lengths[columns.document].astype(np.int64),
             "sequence_id": first_id + columns.sequence,
             "offset": columns.offset,
-            "token_ids": tokens,
+            "token_ids": token_ids,
         }
     )

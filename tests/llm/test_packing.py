@@ -7,6 +7,7 @@ from collections import Counter
 from pathlib import Path
 from statistics import pstdev
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,7 +19,8 @@ from candlemill.llm.packing import Packing, assemble_sequences, pack_documents,
 from candlemill.llm.tables import read_table
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
-FRAGMENTS = [*" \t\n\v\x1c\x85\xa0́aZΣİ1.'", "'s", "<|endoftext|>", "<|end", "\U0001f600"]
+FRAGMENTS = [*" \t\n\v\x1c\x85\xa0aZΣİ1.,'", "'s", "<|endoftext|>", "<|END", "\U0001f600"]
+FRAGMENTS += ["\N{COMBINING ACUTE ACCENT}", "Word"]
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +82,7 @@ def sequence_sizes(pieces):
 def test_cached_words_give_the_librarys_ids(encoders, text):
     encoder, library = encoders
     expected = library.encode(text, add_special_tokens=False).ids
-    assert encoder.encode(text.encode()) == as_bytes(expected)
+    assert encoder.encode(pa.array([text, "", text])).to_pylist() == [expected, [], expected]
 
 
 @settings(deadline=None)
