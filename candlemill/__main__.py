@@ -50,6 +50,9 @@ def _parser() -> argparse.ArgumentParser:
         for rule, default in _RULES.items() if "rules" in parameters else ():
             flag, kind = f"--{rule.replace('_', '-')}", int if rule == "horizon" else float
             command.add_argument(flag, type=kind, help=f"default: {default}")
+        if "cutoffs" in parameters:
+            about = "the ISO times of the refits"
+            command.add_argument("--cutoffs", nargs="+", type=datetime.fromisoformat, help=about)
         if "run_time" in parameters:
             command.add_argument(
                 "--run-time",

@@ -2,8 +2,10 @@
 
 import sys
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +19,7 @@ from candlemill.settings import LOCAL_DIR, broadcast_rows, setting
 
 _MAX_CONCURRENT_ACTIONS = 8
 _TASKS_PER_CORE = 3
+_SCRATCH_FOLDER: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +40,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/candlemill/{uuid.uuid4().hex}"
+    folder = _SCRATCH_FOLDER.get() or f"{shared_folder(spark).rstrip('/')}/candlemill"
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch tables into a new folder, and remove that folder afterwards."""
+    folder = scratch_path(spark)
+    token = _SCRATCH_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _SCRATCH_FOLDER.reset(token)
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path object of ``path``; PySpark has no API for files."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
@@ -100,7 +123,8 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        started = [pool.submit(copy_context().run, target) for target in targets]
         return tuple(action.result() for action in started)
 
 

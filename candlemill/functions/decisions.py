@@ -32,9 +32,9 @@ def is_trade() -> Column:
     return F.col("prediction") != NO_TRADE
 
 
-def trend_side() -> Column:
+def trend_side(price: str = "close_price") -> Column:
     """Whether the close is ``above``, ``below`` or ``level`` with the 200-bar trend line."""
-    close, line = F.col("close_price"), F.col("ema_200")
+    close, line = F.col(price), F.col("ema_200")
     is_level = nearly_equal(close, line, 1e-12)
     return F.when(is_level, "level").when(close > line, "above").otherwise("below")
 

@@ -102,6 +102,12 @@ def ema(span: int, price: str = "close_price") -> Indicator:
     )
 
 
+def next_ema(span: int, price: str) -> Column:
+    """The column ``ema_<span>`` after one more price; without an average yet, that price."""
+    average = F.coalesce(f"ema_{span}", price)
+    return average + (F.col(price) - average) * _alpha(span)
+
+
 def atr(periods: int = 14) -> Indicator:
     """``true_range``, its plain mean ``atr_<periods>``, and that as a share of the close."""
     name = f"atr_{periods}"

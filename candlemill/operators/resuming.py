@@ -1,66 +1,160 @@
-"""The features of each market's newest bar, continued from a saved point."""
+"""The features of each market's newest bar, continued from a point that a training run saved.
 
+The point holds each market's last rows before it, with the indicators' running values. It comes out
+of the pass that computes the training set, and is trusted only as far as its inputs still stand.
+"""
+
+import operator
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.execution import broadcast_if_small, concurrently
-from candlemill.operators.bars import bar_series, newest_bars, valid_loads
+from candlemill.execution import broadcast_if_small, checkpoint, concurrently
+from candlemill.functions.times import SECOND
+from candlemill.operators.bars import newest_bars, valid_loads
 from candlemill.operators.features import (
-    add_features,
     context_columns,
     continue_features,
     feature_indicators,
     stored_columns,
 )
-from candlemill.operators.indicators import context_rows
+from candlemill.operators.indicators import Indicator, context_rows
 from candlemill.operators.keyed import Keyed
-from candlemill.operators.stitch import stitch
-from candlemill.schemas import BAR_KEY
+from candlemill.operators.macro import returns_by_time
+from candlemill.operators.series import Running
+from candlemill.operators.stitch import stitch, stitched_series
+from candlemill.operators.training import TrainingSet
+from candlemill.rules import TradingRules
+from candlemill.schemas import BAR_KEY, INDICATORS, SIGNAL_PRICES
 from candlemill.sources.candles import listed_candles, newest_fetches
+from candlemill.sources.quotes import MACRO_SERIES, macro_quotes
 
 # Well beyond what a fetch reaches back, so that new candles rarely touch the saved point.
 SETTLING_TIME = timedelta(days=14)
 
+_SAVED = "resume_state"
+_LAST_IDS = ("last_load_id", "last_quote_id")
+
+
+class FeatureInputs:
+    """The loaded history, landed fetches and raw macro quotes that a run at ``run_time`` sees."""
+
+    def __init__(
+        self, history: DataFrame, payloads: DataFrame, quotes: DataFrame, run_time: datetime
+    ):
+        self._history, self._payloads, self._quotes = history, payloads, quotes
+        self._run_time, self._spark = run_time, history.sparkSession
+
+    def training_set_and_point(self, rules: TradingRules) -> tuple[TrainingSet, DataFrame]:
+        """The training set and the point to resume from, by one pass over history."""
+        until = F.lit(self._run_time - SETTLING_TIME)
+        bars, macro, *last_ids = concurrently(
+            self._spark,
+            lambda: stitched_series(self._history, self._payloads),
+            self._macro,
+            lambda: _greatest(self._history, "load_id"),
+            lambda: _greatest(self._quotes, "quote_id"),
+        )
+        training = TrainingSet.build(bars, macro, rules, _state_before(until))
+        saved = training.bars.rows().dropna(subset=_SAVED)
+        point = saved.select(*BAR_KEY, *SIGNAL_PRICES, *INDICATORS, f"{_SAVED}.*").withColumns(
+            {"settled_until": until, **dict(zip(_LAST_IDS, last_ids, strict=True))}
+        )
+        return training, point
+
+    def newest_features(self, point: DataFrame) -> DataFrame:
+        """Each market's newest feature row, as a run over all of history would give it.
+
+        Only recent times and new loads are read, except for markets whose saved rows are outdated.
+        """
+        about = point.selectExpr("unix_micros(settled_until) AS until", *_LAST_IDS)
+        saved, macro = concurrently(self._spark, about.first, self._macro)
+        # A run from before the point was saved would see older quotes than the point has.
+        if not saved or saved.until // SECOND > (self._run_time - SETTLING_TIME).timestamp():
+            return _newest(point.limit(0), stitch(self._history, self._payloads), macro)
+        is_recent = F.col("ts") >= F.timestamp_micros(F.lit(saved.until))
+        recent = self._history.where(is_recent)
+        outdated = self._with_revised_bars(point, ~is_recent, saved.last_load_id).union(
+            self._with_revised_returns(point, macro, ~is_recent, saved.last_quote_id)
+        )
+        # Nearly always nothing is outdated, so the features don't wait for the answer.
+        is_intact, continued = concurrently(
+            self._spark,
+            outdated.isEmpty,
+            lambda: _newest(point, stitch(recent, self._payloads), macro),
+        )
+        if is_intact:
+            return continued
+        outdated = broadcast_if_small(outdated.distinct())
+        history, payloads = (
+            rows.join(outdated, "symbol", "left_semi") for rows in (self._history, self._payloads)
+        )
+        redone = _newest(point.limit(0), stitch(history, payloads), macro)
+        return continued.join(outdated, "symbol", "left_anti").unionByName(redone)
+
+    def _macro(self) -> DataFrame:
+        return returns_by_time(macro_quotes(self._quotes, self._run_time))
 
-def resume_point(history: DataFrame, macro: DataFrame, run_time: datetime) -> DataFrame:
-    """Each market's last features before ``settled_until``, from loads up to ``last_load_id``."""
-    until = F.lit(run_time - SETTLING_TIME)
-    last_load_id = F.lit(history.agg(F.max("load_id")).first()[0]).cast("long")
-    features = add_features(bar_series(history.where(F.col("ts") < until)), macro).rows()
-    last = newest_bars(features.select(*stored_columns()), context_rows(*feature_indicators()))
-    return last.withColumns({"settled_until": until, "last_load_id": last_load_id})
-
-
-def bars_since(
-    point: DataFrame, history: DataFrame, payloads: DataFrame
-) -> tuple[DataFrame, Keyed]:
-    """The part of ``point`` that still holds, and the stitched bars that follow it.
-
-    Only recent times and new loads are read. A market whose settled bars have since been corrected
-    or refetched loses its saved rows, and gets its whole history instead.
-    """
-    saved = point.select(F.unix_micros("settled_until"), "last_load_id").first()
-    if saved is None:
-        return point, stitch(history, payloads)
-    is_recent = F.col("ts") >= F.timestamp_micros(F.lit(saved[0]))
-    new_loads = valid_loads(history.where(F.col("load_id") > saved.last_load_id))
-    arrived = new_loads.select(*BAR_KEY).union(listed_candles(newest_fetches(payloads))[[*BAR_KEY]])
-    revised = arrived.where(~is_recent).select("symbol")
-    is_intact, recent = concurrently(
-        point.sparkSession, revised.isEmpty, lambda: stitch(history.where(is_recent), payloads)
+    def _with_revised_bars(self, point: DataFrame, is_settled: Column, last_id: int) -> DataFrame:
+        """The symbols whose settled bars have been reloaded, or came or now come from a fetch."""
+        loaded = valid_loads(self._history.where(F.col("load_id") > last_id)).select(*BAR_KEY)
+        fetched = listed_candles(newest_fetches(self._payloads)).select(*BAR_KEY)
+        were_fetched = point.where("origin = 'live'").select(*BAR_KEY)
+        return loaded.union(fetched).union(were_fetched).where(is_settled).select("symbol")
+
+    def _with_revised_returns(
+        self, point: DataFrame, macro: DataFrame, is_settled: Column, last_id: int
+    ) -> DataFrame:
+        """The symbols that would now carry another macro return past the point.
+
+        Either the return that they carry has changed or is gone, as when its quote or the one
+        before is restated or grows too old, or a new quote may have come between it and the point.
+        """
+        new_quotes = macro_quotes(self._quotes.where(F.col("quote_id") > last_id), self._run_time)
+        span = F.struct(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        new = new_quotes.where(is_settled).agg(span).scalar()
+        rows, doubts = point.where("is_last_saved").withColumn("new", new), []
+        for prefix in MACRO_SERIES.values():
+            quoted_at = f"{prefix}_quoted_at"
+            since, now = F.col(quoted_at), F.col(f"{prefix}_quoted")
+            rows = rows.join(macro.select(F.col("ts").alias(quoted_at), now), quoted_at, "left")
+            doubts.append(since.isNotNull() & ~now.eqNullSafe(F.col(f"{prefix}_return")))
+            is_later = since.isNull() | (F.col("new.last") > since)
+            doubts.append(is_later & (F.col("new.first") <= F.col("ts")))
+        return rows.where(reduce(operator.or_, doubts)).select("symbol")
+
+
+def _state_before(until: Column) -> Indicator:
+    """On each series' last rows before ``until``, what they need beside their features to go on."""
+    count, prefixes = context_rows(*feature_indicators()), MACRO_SERIES.values()
+    quoted_at = [
+        Running(f"{prefix}_quoted_at", F.when(F.isnotnull(f"{prefix}_quoted"), F.col("ts")), "max")
+        for prefix in prefixes
+    ]
+    kept = {*BAR_KEY, *SIGNAL_PRICES, *INDICATORS}
+    state = F.struct(
+        *(name for name in stored_columns() if name not in kept),
+        *(step.name for step in quoted_at),
+        "origin",
+        (F.coalesce("_next_ts", until) >= until).alias("is_last_saved"),
     )
-    if is_intact:
-        return point, recent
-    revised = broadcast_if_small(revised.distinct())
-    reopened = history.where(~is_recent).join(revised, "symbol", "left_semi")
-    needed = history.where(is_recent).unionByName(reopened)
-    return point.join(revised, "symbol", "left_anti"), stitch(needed, payloads)
+    is_saved = (F.col("ts") < until) & (F.coalesce("_far_ts", until) >= until)
+    return Indicator(
+        lambda w: {"_next_ts": F.lead("ts").over(w), "_far_ts": F.lead("ts", count).over(w)},
+        after=count,
+        running=tuple(quoted_at),
+        outputs={_SAVED: F.when(is_saved, state)},
+    )
+
+
+def _greatest(rows: DataFrame, column: str) -> Column:
+    return F.lit(rows.agg(F.coalesce(F.max(column), F.lit(-(2**63)))).first()[0]).cast("long")
 
 
-def newest_features(point: DataFrame, bars: Keyed, macro: DataFrame) -> DataFrame:
-    """Each market's newest feature row: that of its last bar, or its last saved one."""
+def _newest(point: DataFrame, bars: Keyed, macro: DataFrame) -> DataFrame:
+    """The feature row of each market's last bar, or its last saved one."""
     continued = continue_features(point.select(*context_columns()), bars, macro)
-    last_saved = point.where(F.col("recency") == 1).select(*stored_columns())
-    return newest_bars(continued.unionByName(last_saved), 1).drop("recency")
+    last_saved = point.where("is_last_saved").select(*stored_columns())
+    return checkpoint(newest_bars(continued.unionByName(last_saved), 1).drop("recency"))

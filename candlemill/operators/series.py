@@ -230,9 +230,12 @@ class Series:
         )
 
 
-def count_earlier(events: Keyed, probes: DataFrame, at: Column, tie: str, name: str) -> Keyed:
+def count_earlier(
+    events: Keyed, probes: DataFrame, at: Column, tie: str, name: str, *latest: str
+) -> Keyed:
     """Give each probe the number of its key's ``events`` with a ``ts`` strictly before ``at``.
 
+    It also gets the ``latest`` columns of the last of those events, which makes this an as-of join.
     A null ``at`` is later than everything, and column ``tie`` tells a key's probes apart. Probes
     and events are merged into one series, so that no probe is ever paired with an event. That
     series is split like ``events``, so a key with very many probes must count as large there.
@@ -248,14 +251,19 @@ def count_earlier(events: Keyed, probes: DataFrame, at: Column, tie: str, name:
         carried.alias("_probe"),
     )
     counted = events.rows().select(
-        *key, F.lit(False).alias("_never"), F.col("ts").alias("_time"), F.lit(1).alias("_is_event")
+        *key,
+        F.lit(False).alias("_never"),
+        F.col("ts").alias("_time"),
+        F.lit(1).alias("_is_event"),
+        *latest,
     )
     merged = events.like(asked.unionByName(counted, allowMissingColumns=True))
+    last_values = (Running(column, F.col(column), "last") for column in latest)
     return (
         Series.of(merged, ["_never", "_time", "_is_event", "_tie"])
-        .running(Running(name, F.col("_is_event"), "sum"))
+        .running(Running(name, F.col("_is_event"), "sum"), *last_values)
         .keyed()
-        .transform(lambda rows: rows.where(F.col("_is_event") == 0).select(*key, "_probe.*", name))
+        .transform(lambda rows: rows.where("_is_event = 0").select(*key, "_probe.*", name, *latest))
     )
 
 

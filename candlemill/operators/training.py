@@ -42,12 +42,13 @@ class TrainingSet:
 
     @classmethod
     def build(
-        cls, bars: Series, macro: DataFrame, rules: TradingRules = TradingRules()
+        cls, bars: Series, macro: DataFrame, rules: TradingRules = TradingRules(), *extra: Indicator
     ) -> TrainingSet:
-        """Compute the features once, store them, and fit the scaler."""
+        """Compute the features and any ``extra`` outputs once, store them, and fit the scaler."""
         label = forward_label(rules.horizon, rules.rise)
-        labelled = add_features(bars, macro, label, newest_marker()).keep(
-            *SIGNAL_PRICES, *INDICATORS, "future_ts", "target", "is_newest"
+        outputs = (name for indicator in extra for name in indicator.outputs)
+        labelled = add_features(bars, macro, label, newest_marker(), *extra).keep(
+            *SIGNAL_PRICES, *INDICATORS, "future_ts", "target", "is_newest", *outputs
         )
         split = split_by_time(labelled.settled(), is_complete()).materialized()
         return cls(split, materialize(fit_scaler(split.where(is_train()).rows())))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.operators import macro, profiles, quality, stitch
 from candlemill.operators.bars import clean_bars
 from candlemill.operators.features import add_features
-from candlemill.operators.signal_log import run_cadence
+from candlemill.operators.signal_log import audit_rules, run_cadence
 from candlemill.operators.training import is_train
 from candlemill.plans.common import (
     load_closes,
@@ -16,6 +16,7 @@ from candlemill.plans.common import (
     load_stitched,
     load_training_set,
 )
+from candlemill.rules import TradingRules
 from candlemill.settings import time_of_run
 from candlemill.sources.inputs import read_input
 
@@ -52,6 +53,14 @@ def run_cadence_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return run_cadence(read_input(spark, input_dir, "signal_log"))
 
 
+def trading_rule_audit(
+    spark: SparkSession, input_dir: str, rules: TradingRules = TradingRules()
+) -> DataFrame:
+    """Replay the log on history: why each no-trade stayed out, and which calls broke a rule."""
+    log, history = (read_input(spark, input_dir, name) for name in ("signal_log", "bar_history"))
+    return audit_rules(log, history, rules.gate)
+
+
 def label_balance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each market's monthly labels, showing how many "down" labels are really flat prices."""
     return profiles.label_balance(load_closes(spark, input_dir))

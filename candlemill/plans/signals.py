@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill import publishing
+from candlemill.durable_log import DurableLog
 from candlemill.functions.decisions import is_trade
 from candlemill.operators import alerts, signal_log
 from candlemill.operators.bars import newest_bars
@@ -17,6 +18,7 @@ from candlemill.rules import TradingRules
 from candlemill.schemas import BAR_KEY, DECISION, LOG_FIELDS, SIGNAL_KEY
 from candlemill.settings import time_of_run
 from candlemill.sources.inputs import read_input
+from candlemill.sources.log_csv import read_log_folder
 from candlemill.sources.tables import OutputFolder
 
 
@@ -105,12 +107,29 @@ def signal_log_update(
     """Log each market's newest signal, and return the CSV export of its last 100 entries."""
     output = OutputFolder(spark, output_dir)
     signals = _stored_signals(output, input_dir, run_time, rules)
-    lines = publishing.update_log(output, signals, read_input(spark, input_dir, "signal_log"))
-    own = publishing.log_tail(output).read().join(signals, list(SIGNAL_KEY), "left_semi")
+    log = DurableLog(output)
+    lines = log.update(read_input(spark, input_dir, "signal_log"), signals)
+    own = log.exported().join(signals, list(SIGNAL_KEY), "left_semi")
     marked = lines.join(own.select("symbol", "line_no", "run_ts"), ["symbol", "line_no"], "left")
     return marked.select("symbol", "line_no", *LOG_FIELDS, F.isnotnull("run_ts").alias("is_new"))
 
 
+def rolling_log_takeover(
+    spark: SparkSession, log_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the overlapping copies of each market's rolling CSV log into one permanent log.
+
+    The copies are ``symbol=<percent-encoded symbol>/<number>.csv`` in ``log_dir``, and stay as they
+    are. True repeats are kept, and ``possible_gap`` marks where a copy overlaps nothing. Later runs
+    with the same ``output_dir`` take over only what is new, and each exports the last 100 entries.
+    """
+    log = DurableLog(OutputFolder(spark, output_dir))
+    log.update(read_log_folder(spark, log_dir))
+    numbers = F.col("entry_id").alias("entry_no"), F.col("copy_no").try_cast("int").alias("copy_no")
+    taken_over = log.entries().dropna(subset="copy_no")
+    return taken_over.select("symbol", *numbers, *LOG_FIELDS, "possible_gap")
+
+
 def signal_publish(
     spark: SparkSession,
     input_dir: str,

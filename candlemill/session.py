@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A fit makes thousands of tiny broadcasts, and each allocates a whole block.
     "spark.broadcast.blockSize": "256k",
+    # Otherwise a stream that keeps running would fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # By default, listing a few years of day partitions takes a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -5,7 +5,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlemill.execution import broadcast_if_small
+from candlemill.execution import broadcast_if_small, locate
 
 # Spark numbers the rows of a partition in the low bits of an id.
 _ROW_BITS = 33
@@ -13,13 +13,13 @@ _ROW_BITS = 33
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, by one listing; none if it is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
@@ -28,12 +28,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path in joined.splitlines()]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, unless there is one."""
-    file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
-
-
 def market_folder(symbol: str) -> str:
     """The name of the folder that holds a market's files, such as ``symbol=ABC%2FUSD``."""
     return f"symbol={quote(symbol, safe='')}"
@@ -46,6 +40,11 @@ def symbol_of_file() -> Column:
     return _decoded(_decoded(encoded))
 
 
+def number_of_file() -> Column:
+    """The number that the digits in the name of a row's file make, as in ``2025-03-14.csv``."""
+    return F.regexp_replace("_metadata.file_name", r"\D", "").try_cast("long")
+
+
 def csv_files(spark: SparkSession) -> DataFrameReader:
     """A reader of all ``.csv`` files at any depth below a folder."""
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
@@ -66,9 +65,3 @@ def in_file_order(scan: DataFrame, name: str) -> DataFrame:
 
 def _decoded(text: Column) -> Column:
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system and path object of ``path``; PySpark has no API for listing files."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

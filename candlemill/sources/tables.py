@@ -5,11 +5,10 @@ there. Nothing is renamed, overwritten or deleted, so this also holds on object
 whose number is already there is skipped, which makes reruns and replayed batches harmless. Only
 one job at a time may write to a table.
 
-A table with time columns notes each write's span of time in the name of an empty file. One listing
-then tells a batch which few writes it has to open, however many there are.
+A table that grows with time is written with ``partitionBy`` on the day or hour. A batch filters on
+that column, and Spark's partition pruning leaves all other files unopened.
 """
 
-import math
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -17,36 +16,42 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from candlemill.execution import checkpoint, concurrently, local_table, parquet_writer, scratch_path
 from candlemill.operators.keyed import latest_per
-from candlemill.sources.files import names_in, path_exists, touch
-from candlemill.sources.periods import Periods, Span
+from candlemill.sources.files import names_in
+from candlemill.sources.partitions import EPOCH_HOUR, UTC_DAY, ByDay, Partitioning
 
-_FOLDER = re.compile(r"(\d+)-(added|changed|full|merged)-[0-9a-f]+")
-_SPAN = re.compile(r"(.+)\.from(-?\d+)to(-?\d+)")
-_VERSION = "_version"
-_DELETED = "_deleted"
-_MOST_UNMERGED = 8
+MOST_UNMERGED = 8
+
+_WRITE, _DELETED = "write", "_deleted"
+_BOOKKEEPING = (_WRITE, _DELETED, UTC_DAY, EPOCH_HOUR)
+_FOLDER = re.compile(rf"{_WRITE}=(\d+)-(added|changed|full|merged|tidied)-[0-9a-f]+")
+# Spark's name for the partition of null values.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Version(NamedTuple):
-    """A finished folder of a table.
+    """A folder of a table.
 
-    It holds ``added`` rows, rows ``changed`` by key, the ``full`` content, or all writes up to its
-    number ``merged``.
+    It holds ``added`` rows, rows ``changed`` by key, or the ``full`` content. A compaction holds
+    all writes up to its number, ``merged`` for the whole table or ``tidied`` for some partitions.
     """
 
     number: int
     kind: str
     path: str
-    span: Span = (-math.inf, math.inf)
 
     @property
-    def is_full(self) -> bool:
-        """Whether it supersedes everything before it."""
-        return self.kind in ("full", "merged")
+    def is_increment(self) -> bool:
+        """Whether it only adds to or changes what was there."""
+        return self.kind in ("added", "changed")
+
+    @property
+    def is_compaction(self) -> bool:
+        """Whether it only restates earlier writes."""
+        return self.kind in ("merged", "tidied")
 
 
 class VersionedFolder:
@@ -55,23 +60,29 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        # The partitions of each finished folder, which never changes and so is listed only once.
+        self._partitions: dict[Version, list[str]] = {}
 
-    def versions(self, before: int | None = None) -> list[Version]:
-        """The finished writes, oldest first; with ``before``, only those numbered below it."""
-        return [version for version in self._newest_first(before) if version.kind != "merged"][::-1]
+    def versions(self, since: int = 0) -> list[Version]:
+        """The finished writes from the number ``since`` on, oldest first."""
+        writes = (each for each in self._newest_first() if not each.is_compaction)
+        return [each for each in writes if each.number >= since and self._is_finished(each)][::-1]
 
     def current(self, before: int | None = None) -> list[Version]:
-        """The writes that make up the content, oldest first: the last full one and all since."""
-        found = []
+        """The folders that make up the content, oldest first; optionally ``before`` a number."""
+        found, is_tidied = [], False
         for version in self._newest_first(before):
+            if (is_tidied and version.is_increment) or not self._is_finished(version):
+                continue
             found.append(version)
-            if version.is_full:
+            is_tidied |= version.kind == "tidied"
+            if version.kind in ("full", "merged"):
                 break
         return found[::-1]
 
     def is_begun(self, before: int | None = None) -> bool:
         """Whether anything has been written; with ``before``, under a number below it."""
-        return any(self._newest_first(before))
+        return any(map(self._is_finished, self._newest_first(before)))
 
     def has_version(self, number: int) -> bool:
         """Whether the write with this number is finished."""
@@ -79,7 +90,8 @@ class VersionedFolder:
 
     def next_number(self) -> int:
         """The number after that of the newest finished write; at first 0."""
-        return next((version.number + 1 for version in self._newest_first()), 0)
+        finished = filter(self._is_finished, self._newest_first())
+        return next((version.number + 1 for version in finished), 0)
 
     def write(self, writer: DataFrameWriter, kind: str, number: int | None = None) -> Version:
         """Run ``writer`` as write ``number``, by default the next one, unless that is finished."""
@@ -88,36 +100,35 @@ class VersionedFolder:
         return self._version(number) or self._save(writer, kind, number)
 
     def _save(self, writer: DataFrameWriter, kind: str, number: int) -> Version:
-        path = f"{self.path}/{number:06d}-{kind}-{uuid.uuid4().hex}"
+        path = f"{self.path}/{_WRITE}={number:06d}-{kind}-{uuid.uuid4().hex}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return Version(number, kind, path)
 
     def _version(self, number: int) -> Version | None:
-        writes = (each for each in self._newest_first(number + 1) if each.kind != "merged")
-        found = next(writes, None)
-        return found if found and found.number == number else None
+        writes = (each for each in self._newest_first() if not each.is_compaction)
+        tries = (each for each in writes if each.number == number)
+        return next(filter(self._is_finished, tries), None)
 
     def _newest_first(self, before: int | None = None) -> Iterator[Version]:
-        """The finished folders; their markers are looked for only as far as the caller reads."""
-        names = names_in(self.spark, self.path)
-        notes = filter(None, map(_SPAN.fullmatch, names))
-        spans = {note[1]: (int(note[2]), int(note[3])) for note in notes}
-        folders = filter(None, map(_FOLDER.fullmatch, names))
-        for number, kind, name in sorted(((int(f[1]), f[2], f[0]) for f in folders), reverse=True):
-            if before is not None and number >= before:
-                continue
-            if name in spans:
-                yield Version(number, kind, f"{self.path}/{name}", spans[name])
-            elif path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                yield Version(number, kind, f"{self.path}/{name}")
+        """All folders, finished or not, by one listing."""
+        folders = filter(None, map(_FOLDER.fullmatch, names_in(self.spark, self.path)))
+        found = (Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in folders)
+        return reversed(sorted(each for each in found if before is None or each.number < before))
+
+    def _is_finished(self, version: Version) -> bool:
+        if version not in self._partitions:
+            entries = names_in(self.spark, version.path)
+            if "_SUCCESS" in entries:
+                self._partitions[version] = [name for name in entries if "=" in name]
+        return version in self._partitions
 
 
 class Table(VersionedFolder):
     """A Parquet table that is replaced whole, appended to or, given a ``key``, upserted into.
 
-    Appends and upserts write only the rows that change; :meth:`read` puts them together. A
-    table with a declared ``schema`` is empty before its first write, rather than missing. A table
-    with ``times`` is sorted by the first of those columns, and can be read by periods.
+    Appends and upserts write only the rows that change; :meth:`read` puts them together. A table
+    with a declared ``schema`` is empty before its first write, rather than missing. A writer names
+    the ``partitioning``, whose time must follow from the key; a reader needs it only to prune.
     """
 
     def __init__(
@@ -126,34 +137,35 @@ class Table(VersionedFolder):
         path: str,
         key: Sequence[str] = (),
         schema: str | None = None,
-        times: Sequence[str] = (),
+        partitioning: Partitioning | None = None,
     ):
         super().__init__(spark, path)
         self.key = list(key)
-        self.times = list(times)
+        self.partitioning = partitioning
         self.schema = StructType.fromDDL(schema) if schema else None
-        # Knowing what it wrote spares reads a job that infers the schema.
-        self._schema_by_kind: dict[str, StructType] = {}
+        # Knowing what it wrote spares reads a job that infers the schema. Upserts may be wider.
+        self._schemas = {False: self.schema, True: self.schema}
+        self._last_base: tuple[list[Version], DataFrame | None] = [], None
 
     def start_as(self, content: Callable[[], DataFrame]) -> None:
         """Write the table's first content as version 0, unless an earlier run has begun it."""
         if not self.is_begun():
-            self.replace(content(), 0)
+            self._write_rows(content(), "full", 0)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as read back."""
-        return self._write_rows(rows, "full", version)
+        return self._rows_of([self._write_rows(rows, "full", version)])
 
     def replace_partitioned(self, rows: DataFrame, column: str) -> DataFrame:
         """Like :meth:`replace`, with a folder for each value of ``column``, in one pass."""
-        version = self.write(self._writer(rows).partitionBy(column), "full")
+        version = self.write(parquet_writer(rows).partitionBy(column), "full")
         return self.spark.read.schema(rows.schema).parquet(version.path).select(*rows.columns)
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows`` to a table without a key, and return them as read back."""
         if self.key:
             raise ValueError(f"{self.path} has a key; use upsert")
-        return self._write_rows(rows, "added", version)
+        return self._rows_of([self._write_rows(rows, "added", version)])
 
     def append_unseen(
         self, rows: DataFrame, identity: Sequence[str], version: int | None = None
@@ -161,25 +173,6 @@ class Table(VersionedFolder):
         """Append the :meth:`unseen` among ``rows``, and return those as read back."""
         return self.append(self.unseen(rows, identity, version), version)
 
-    def unseen(
-        self, rows: DataFrame, identity: Sequence[str], before: int | None = None
-    ) -> DataFrame:
-        """Those of ``rows`` whose ``identity`` the table lacks; equal ones have an equal time."""
-        if not self.is_begun(before):
-            return rows
-        rows = checkpoint(rows)
-        stored = self.at_times_of(rows, before)
-        return rows.join(stored, list(identity), "left_anti").select(*rows.columns)
-
-    def matching(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """The stored rows that have the ``identity`` of one of ``rows``."""
-        return self.at_times_of(rows).join(rows, list(identity), "left_semi")
-
-    def at_times_of(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows from the periods that ``rows`` lie in."""
-        periods = Periods.of(rows, self.times[0])
-        return self.read(before, periods).where(periods.hold(self.times[0]))
-
     def upsert(
         self, rows: DataFrame, version: int | None = None, deleted: Column | None = None
     ) -> DataFrame:
@@ -190,81 +183,144 @@ class Table(VersionedFolder):
         if not self.key:
             raise ValueError(f"{self.path} has no key; use append")
         marked = rows.withColumn(_DELETED, F.lit(False) if deleted is None else deleted)
-        return self._write_rows(marked, "changed", version).drop(_DELETED)
+        return self._rows_of([self._write_rows(marked, "changed", version)])
+
+    def update_state(self, rows: DataFrame, version: int) -> None:
+        """Upsert into a table that doesn't grow with time, merging it now and then."""
+        self.upsert(rows, version)
+        if self.is_fragmented():
+            self.compact()
 
-    def read(self, before: int | None = None, within: Periods | None = None) -> DataFrame:
+    def read(self, before: int | None = None, partitions: Column | None = None) -> DataFrame:
         """The table's content, optionally as it was ``before`` a version.
 
-        ``within`` skips the writes that have no time in those periods; the caller filters the rest.
+        ``partitions`` is a filter on the partition column, as the ``partitioning`` makes them.
         """
         versions = self.current(before)
-        if not versions:
-            if self.schema is None:
-                raise FileNotFoundError(f"nothing has been written to {self.path}")
-            return local_table(self.spark, [], self.schema)
-        current = [each for each in versions if within is None or within.overlap(each.span)]
-        if not current:
-            return self._read_versions(versions[-1:]).drop(_DELETED).limit(0)
-        upserts = [version for version in current if version.kind == "changed"]
-        if not upserts:
-            return self._read_versions(current)
-        if not self.key:
-            raise ValueError(f"{self.path} has been upserted into; open it with its key")
-
-        changes = self._read_versions(upserts)
-        if len(upserts) > 1:
-            number = F.regexp_extract("_metadata.file_path", rf"/{_FOLDER.pattern}/[^/]+$", 1)
-            numbered = changes.withColumn(_VERSION, number.cast("long"))
-            changes = latest_per(numbered, self.key, _VERSION).drop(_VERSION)
-        written = changes.where(~F.col(_DELETED)).drop(_DELETED)
-        if not current[0].is_full:
-            return written
-        base = self._read_versions(current[:1])
-        untouched = base.join(changes, self.key, "left_anti")
-        return untouched.unionByName(written.select(*base.columns))
+        if versions:
+            return _undeleted(self._content(versions, partitions)).drop(*_BOOKKEEPING)
+        if self.schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return local_table(self.spark, [], self.schema)
+
+    def at_times_of(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` belong in."""
+        return self.read(before, self.partitioning.holding(rows))
+
+    def unseen(
+        self, rows: DataFrame, identity: Sequence[str], before: int | None = None
+    ) -> DataFrame:
+        """Those of ``rows`` whose ``identity`` the table lacks; equal ones have an equal time."""
+        if not self.is_begun(before):
+            return rows
+        rows = checkpoint(rows)
+        stored = self.at_times_of(rows, before)
+        return rows.join(stored, list(identity), "left_anti").select(*rows.columns)
+
+    def matching(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """The stored rows that have the ``identity`` of one of ``rows``."""
+        return self.at_times_of(rows).join(rows, list(identity), "left_semi")
 
     def read_version(self, number: int) -> DataFrame:
         """The rows of one finished write."""
-        return self._read_versions([self._version(number)])
+        return self._rows_of([self._version(number)])
 
     def added_since(self, number: int) -> DataFrame:
         """The rows appended under this number or a higher one."""
-        added = [version for version in self.versions() if version.number >= number]
-        return self._read_versions(added) if added else local_table(self.spark, [], self.schema)
+        added = self.versions(since=number)
+        return self._rows_of(added) if added else local_table(self.spark, [], self.schema)
 
-    def update_state(self, rows: DataFrame, version: int) -> None:
-        """Upsert into a table that doesn't grow with time, merging it now and then."""
-        self.upsert(rows, version)
-        if len(self.current()) > _MOST_UNMERGED:
-            self.compact()
+    def is_fragmented(self) -> bool:
+        """Whether enough small writes have piled up to be worth a compaction."""
+        return sum(version.is_increment for version in self.current()) > MOST_UNMERGED
 
-    def compact(self) -> None:
-        """Merge the versions so far into one folder, which later reads start from.
+    def compact(self, needed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge the rows that are still ``needed`` into one folder, which later reads start from.
 
         It takes no number of its own, so a stream that numbers its writes can carry on.
         """
         number = self.next_number()
-        self._save(self._writer(self.read(number)), "merged", number - 1)
+        self._save(self._writer(needed(self.read(number))), "merged", number - 1)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return parquet_writer(rows.sortWithinPartitions(self.times[0]) if self.times else rows)
+    def tidy(self) -> None:
+        """Compact just the partitions with new writes; a table of days does so by itself.
 
-    def _write_rows(self, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
+        The marks of deleted rows are written along, so that an emptied partition is replaced too.
+        """
+        versions = self.current()
+        increments = [version for version in versions if version.is_increment]
+        if not increments:
+            return
+        touched = self.partitioning.holding(self._rows_of(increments))
+        column = self.partitioning.field.name
+        if any(f"{column}={_NULL_PARTITION}" in self._partitions[each] for each in increments):
+            touched |= F.isnull(column)
+        self._save(self._writer(self._content(versions, touched)), "tidied", versions[-1].number)
+
+    def _write_rows(self, rows: DataFrame, kind: str, number: int | None) -> Version:
         version = self.write(self._writer(rows), kind, number)
-        self._schema_by_kind[kind] = rows.schema
-        written = self._read_versions([version])
-        if self.times and math.isinf(version.span[0]):
-            times = written.select(F.explode(F.array(*map(F.unix_micros, self.times))).alias("at"))
-            first, last = times.agg(F.min("at"), F.max("at")).first()
-            first, last = (1, 0) if first is None else (first, last)
-            touch(self.spark, f"{version.path}.from{first}to{last}")
-        return written
-
-    def _read_versions(self, versions: Sequence[Version]) -> DataFrame:
-        kind = versions[-1].kind
-        schema = self._schema_by_kind.get(kind, None if kind == "changed" else self.schema)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*(version.path for version in versions))
+        self._schemas[kind == "changed"] = rows.drop(_DELETED).schema
+        if self.partitioning and self._is_finished(version):
+            if not self._partitions[version]:
+                # Spark writes no file for no rows here, and a reader needs one for the schema.
+                empty = f"{self.partitioning.field.name}={_NULL_PARTITION}"
+                rows.limit(0).write.parquet(f"{version.path}/{empty}")
+                self._partitions[version].append(empty)
+            if isinstance(self.partitioning, ByDay) and self.is_fragmented():
+                self.tidy()
+        return version
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self.partitioning:
+            return parquet_writer(rows)
+        column = self.partitioning.field.name
+        # Rebalancing gives a small partition one file, and splits a large one over tasks.
+        placed = rows.withColumn(column, self.partitioning.value()).hint("rebalance", column)
+        return parquet_writer(placed.sortWithinPartitions(column, *self.key)).partitionBy(column)
+
+    def _content(self, versions: list[Version], partitions: Column | None) -> DataFrame:
+        """The rows of ``versions``, including those that the newest upserts mark as deleted."""
+        bases = [version for version in versions if not version.is_increment]
+        increments = versions[len(bases) :]
+        parts = [_undeleted(self._pruned(self._base(bases), partitions))] if bases else []
+        if increments:
+            parts.append(self._pruned(self._scan(increments), partitions))
+        if versions[-1].kind == "changed":
+            if not self.key:
+                raise ValueError(f"{self.path} has been upserted into; open it with its key")
+            changes = parts.pop()
+            if len(increments) > 1:
+                number = F.substring_index(_WRITE, "-", 1).cast("long")
+                changes = latest_per(changes, self.key, number)
+            parts = [*(base.join(changes, self.key, "left_anti") for base in parts), changes]
+        columns = parts[0].drop(_WRITE, UTC_DAY, EPOCH_HOUR).columns
+        first, last = parts[0].select(*columns), parts[-1].select(*columns)
+        return first.union(last) if len(parts) > 1 else first
+
+    def _base(self, versions: list[Version]) -> DataFrame:
+        """The content as of the last compaction; Spark lists its files once for many batches."""
+        listed, scan = self._last_base
+        if listed != versions:
+            newest = {name: each.path for each in versions for name in self._partitions[each]}
+            paths = [f"{folder}/{name}" for name, folder in newest.items()]
+            scan = self._scan(versions, paths if len(versions) > 1 else ())
+            self._last_base = versions, scan
+        return scan
+
+    def _pruned(self, scan: DataFrame, partitions: Column | None) -> DataFrame:
+        return scan if partitions is None else scan.where(partitions)
+
+    def _rows_of(self, versions: list[Version]) -> DataFrame:
+        return self._scan(versions).drop(*_BOOKKEEPING)
+
+    def _scan(self, versions: list[Version], paths: Sequence[str] = ()) -> DataFrame:
+        paths = paths or [version.path for version in versions]
+        reader = self.spark.read.option("basePath", self.path)
+        known = self._schemas[versions[-1].kind == "changed"]
+        schema = known or reader.parquet(*paths).drop(*_BOOKKEEPING).schema
+        added = [StructField(_DELETED, BooleanType()), StructField(_WRITE, StringType())]
+        added += [self.partitioning.field] if self.partitioning else []
+        return reader.schema(StructType([*schema, *added])).parquet(*paths)
 
 
 class OutputFolder:
@@ -283,12 +339,16 @@ class OutputFolder:
         name: str,
         key: Sequence[str] = (),
         schema: str | None = None,
-        times: Sequence[str] = (),
+        partitioning: Partitioning | None = None,
     ) -> Table:
         """The table of this name."""
-        return Table(self.spark, self.path(name), key, schema, times)
+        return Table(self.spark, self.path(name), key, schema, partitioning)
 
     def replace_tables(self, **contents: DataFrame) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return each as read back."""
         writes = (lambda name=name: self.table(name).replace(contents[name]) for name in contents)
         return dict(zip(contents, concurrently(self.spark, *writes)))
+
+
+def _undeleted(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_DELETED).eqNullSafe(True))

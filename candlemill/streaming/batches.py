@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from candlemill.execution import short_lived_scratch
 from candlemill.sources.tables import OutputFolder
 
 # The arguments of DataStreamWriter.trigger. Pass {"processingTime": "1 minute"} to keep running.
@@ -27,7 +28,12 @@ def for_each_batch(
     trigger: Trigger,
 ) -> StreamingQuery:
     """Start calling ``apply`` with each batch and its version; 0 is kept for starting content."""
-    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, number + 1))
+
+    def apply_and_clean_up(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(output.spark):
+            apply(batch, number + 1)
+
+    writer = stream.writeStream.foreachBatch(apply_and_clean_up)
     resumable = writer.option("checkpointLocation", output.path(f"progress/{name}"))
     return resumable.trigger(**trigger).start()
 

@@ -11,11 +11,12 @@ from candlemill.operators.keyed import Keyed, latest_per
 from candlemill.operators.series import Running, Series
 from candlemill.schemas import BAR, BAR_KEY, BAR_SCHEMA
 from candlemill.sources.candles import candles_by_symbol, failed_fetches, is_closed, listed_candles
-from candlemill.sources.periods import Periods
-from candlemill.sources.tables import OutputFolder
+from candlemill.sources.partitions import ByDay
+from candlemill.sources.tables import OutputFolder, Table
 from candlemill.streaming.batches import AVAILABLE_NOW, Trigger, for_each_batch
 
 _FETCHED_BAR = (*BAR, "fetch_id", "fetched_at")
+_FETCHED_BAR_SCHEMA = f"{BAR_SCHEMA}, fetch_id bigint, fetched_at timestamp"
 
 
 class ClosedCandles:
@@ -23,8 +24,7 @@ class ClosedCandles:
 
     def __init__(self, output: OutputFolder):
         self._output = output
-        schema = f"{BAR_SCHEMA}, fetch_id bigint, fetched_at timestamp"
-        self._candles = output.table("closed_candles", schema=schema, times=["ts"])
+        self._candles = output.table("closed_candles", (), _FETCHED_BAR_SCHEMA, ByDay())
 
     def start(self, payloads: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Start the query; fetches must arrive in order of ``fetch_id``."""
@@ -46,18 +46,26 @@ class StitchedBars:
 
     Fetches take effect in the order in which they were made, not in which they arrive. A bar
     therefore survives exactly if no newer fetch has a candle at or before its time.
+
+    The table is partitioned by day. For each market, a batch opens only the days from that market's
+    cut to its last bar, so a fetch for a long-stale market adds its own days and none since.
     """
 
     def __init__(self, output: OutputFolder, history: Callable[[], DataFrame]):
         """Open the table; if it is new, it starts as the clean bars that ``history`` returns."""
         self._output = output
-        self._bars = output.table("stitched_bars", BAR_KEY, times=["ts", "fetched_at"])
-        self._failed = output.table("quarantined_fetches", times=["fetched_at"])
+        self._bars = output.table("stitched_bars", BAR_KEY, _FETCHED_BAR_SCHEMA, ByDay())
+        self._failed = output.table("quarantined_fetches", partitioning=ByDay("fetched_at"))
+        cuts = "symbol string, fetch_id bigint, fetched_at timestamp, ts timestamp"
+        self._cuts = output.table("fetch_cuts", (), cuts, ByDay("fetched_at"))
+        ends = "symbol string, last_ts timestamp, last_fetch timestamp"
+        self._ends = output.table("market_ends", ["symbol"], ends)
         unfetched = {
             "fetch_id": F.lit(None).cast("long"),
             "fetched_at": F.lit(None).cast("timestamp"),
         }
         self._bars.start_as(lambda: history().withColumns(unfetched).select(*_FETCHED_BAR))
+        self._ends.start_as(lambda: _ends_of(self._bars.read(before=1)))
 
     def start(self, payloads: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Start the query."""
@@ -69,13 +77,26 @@ class StitchedBars:
 
     def apply(self, payloads: DataFrame, version: int) -> None:
         """Apply one batch of fetches; its deletes and inserts are a single write."""
-        failed = failed_fetches(payloads)
-        concurrently(
-            payloads.sparkSession,
+        spark, failed = payloads.sparkSession, failed_fetches(payloads)
+        in_batch = _judged(candles_by_symbol(payloads), "candle_no")
+        offered, _ = concurrently(
+            spark,
+            lambda: checkpoint(in_batch.where("survives").select(*_FETCHED_BAR)),
             lambda: self._failed.append_unseen(failed, ["fetch_id"], version),
-            lambda: self._bars.upsert(
-                self._changes(payloads, version), version, deleted=F.col("close_price").isNull()
-            ),
+        )
+        cuts = offered.groupBy("symbol", "fetch_id", "fetched_at").agg(F.min("ts").alias("ts"))
+        winners, _ = concurrently(
+            spark,
+            lambda: checkpoint(self._winners(offered, version)),
+            lambda: self._cuts.append(cuts, version),
+        )
+        # A bar that doesn't survive is written without values, and marked as deleted.
+        values = (F.when(F.col("survives"), F.col(name)).alias(name) for name in _FETCHED_BAR[2:])
+        changes = winners.where("NOT (is_stored AND survives)").select(*BAR_KEY, *values)
+        concurrently(
+            spark,
+            lambda: self._bars.upsert(changes, version, deleted=F.isnull("close_price")),
+            lambda: self._ends.update_state(_ends_of(winners.where("survives")), version),
         )
 
     def has_changed(self, version: int) -> bool:
@@ -84,26 +105,37 @@ class StitchedBars:
         earlier = self._bars.at_times_of(written, before=version)
         return not written.join(earlier, list(BAR), "left_anti").isEmpty()
 
-    def _changes(self, payloads: DataFrame, version: int) -> DataFrame:
-        """The candles that survive, and a row without values for each bar that doesn't."""
-        in_batch = _judged(candles_by_symbol(payloads), "candle_no")
-        offered = checkpoint(in_batch.where("survives").select(*_FETCHED_BAR))
-
-        # A stored bar matters if the batch can remove it, or if it can overrule the batch.
+    def _winners(self, offered: DataFrame, version: int) -> DataFrame:
+        """For each time from a market's cut on, the newest candle or bar, and if it survives."""
         reach = offered.groupBy("symbol").agg(
             F.min("ts").alias("cut_ts"), F.min("fetched_at").alias("oldest_fetch")
         )
-        matters = (F.col("ts") >= F.col("cut_ts")) | (F.col("fetched_at") >= F.col("oldest_fetch"))
-        since = Periods.since(offered, F.least("ts", "fetched_at"))
-        recent = self._bars.read(version, since).where(since.hold() | since.hold("fetched_at"))
-        stored = Keyed.of(recent).join(reach).rows().where(matters)
+        reach = checkpoint(reach.join(self._ends.read(version), "symbol"))
 
-        rivals = stored.select(*_FETCHED_BAR, F.lit(True).alias("is_stored")).unionByName(
+        def stored(table: Table, first: str, last: str) -> DataFrame:
+            days = table.partitioning
+            rows = table.read(version, days.spanning(reach, days.number(first), days.number(last)))
+            return Keyed.of(rows).join(reach).rows()
+
+        bars, cuts = concurrently(
+            offered.sparkSession,
+            lambda: stored(self._bars, "cut_ts", "last_ts"),
+            lambda: stored(self._cuts, "oldest_fetch", "last_fetch"),
+        )
+        # A fetch that was made later and began earlier overrules the batch, wherever its bars lie.
+        overruling = cuts.where("ts < cut_ts AND fetched_at >= oldest_fetch")
+        earlier = bars.where("ts >= cut_ts").unionByName(overruling, allowMissingColumns=True)
+        rivals = earlier.select(*_FETCHED_BAR, F.lit(True).alias("is_stored")).unionByName(
             offered.withColumn("is_stored", F.lit(False))
         )
-        winners = _judged(Keyed.of(checkpoint(rivals)), "is_stored")
-        values = (F.when(F.col("survives"), F.col(name)).alias(name) for name in _FETCHED_BAR[2:])
-        return winners.where(~(F.col("is_stored") & F.col("survives"))).select(*BAR_KEY, *values)
+        judged = _judged(Keyed.of(checkpoint(rivals)), "is_stored").dropna(subset="close_price")
+        return judged.select(*_FETCHED_BAR, "is_stored", "survives")
+
+
+def _ends_of(bars: DataFrame) -> DataFrame:
+    """Each market's last bar and newest fetch; that fetch's candles always survive."""
+    ends = F.max("ts").alias("last_ts"), F.max("fetched_at").alias("last_fetch")
+    return bars.groupBy("symbol").agg(*ends)
 
 
 def _judged(candidates: Keyed, tie: str) -> DataFrame:

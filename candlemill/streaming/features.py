@@ -49,19 +49,23 @@ class FeatureFeed:
 
     def apply_loads(self, loads: DataFrame, version: int) -> DataFrame:
         """Take a batch of raw bars; invalid rows, late ones and corrections are set aside."""
-        marked = checkpoint(self._mark_advancing(loads, version))
+        state = self._state_of(loads, version)
+        marked = checkpoint(_mark_advancing(loads, state))
         ignored = marked.where(~F.col("advances")).withColumn("reason", F.lit("not_newer"))
         set_aside = rejected(loads, bar_rules()).unionByName(ignored.drop("advances"))
         features, _ = concurrently(
             loads.sparkSession,
-            lambda: self.apply_bars(marked.where("advances"), version),
+            lambda: self._advance(marked.where("advances"), state, version),
             lambda: self._set_aside.append(set_aside, version),
         )
         return features
 
     def apply_bars(self, bars: DataFrame, version: int) -> DataFrame:
         """Take a batch of bars that follow all earlier ones, and return their feature rows."""
-        context = self._state_of(bars, version).select(F.inline("bars"))
+        return self._advance(bars, self._state_of(bars, version), version)
+
+    def _advance(self, bars: DataFrame, state: DataFrame, version: int) -> DataFrame:
+        context = _of_symbols(state, bars).select(F.inline("bars"))
         features = continue_features(context, Keyed.of(bars), self._macro)
         written = self._features.append(features, version)
         last = feature_context(context.unionByName(written.select(*context.columns)))
@@ -71,19 +75,24 @@ class FeatureFeed:
         return written
 
     def _state_of(self, rows: DataFrame, version: int) -> DataFrame:
-        symbols = rows.select("symbol").distinct()
-        return self._state.read(version).join(symbols, "symbol", "left_semi")
-
-    def _mark_advancing(self, loads: DataFrame, version: int) -> DataFrame:
-        """The valid loads; one ``advances`` if it is later than all of its symbol's before it."""
-        reached = self._state_of(loads, version).select("symbol", "reached")
-        valid = Keyed.of(loads).like(valid_loads(loads)).join(reached, "left")
-        # Of loads with equal times the earliest ranks highest, so a reload never takes the lead.
-        rank = F.struct("ts", F.bitwise_not("load_id"))
-        ranked = Series.of(valid, ["load_id"]).running(Running("leader", rank, "max")).rows()
-        is_new = F.col("reached").isNull() | (F.col("ts") > F.col("reached"))
-        advances = is_new & (rank == F.col("leader"))
-        return ranked.select("load_id", *BAR, advances.alias("advances"))
+        """The stored state of the rows' symbols, merged once for the whole batch."""
+        state = self._state.read(version)
+        return checkpoint(_of_symbols(state, rows)) if self._state.is_begun(version) else state
+
+
+def _of_symbols(state: DataFrame, rows: DataFrame) -> DataFrame:
+    return state.join(rows.select("symbol").distinct(), "symbol", "left_semi")
+
+
+def _mark_advancing(loads: DataFrame, state: DataFrame) -> DataFrame:
+    """The valid loads; one ``advances`` if it is later than all of its symbol's before it."""
+    valid = Keyed.of(loads).like(valid_loads(loads)).join(state.select("symbol", "reached"), "left")
+    # Of loads with equal times the earliest ranks highest, so a reload never takes the lead.
+    rank = F.struct("ts", F.bitwise_not("load_id"))
+    ranked = Series.of(valid, ["load_id"]).running(Running("leader", rank, "max")).rows()
+    is_new = F.col("reached").isNull() | (F.col("ts") > F.col("reached"))
+    advances = is_new & (rank == F.col("leader"))
+    return ranked.select("load_id", *BAR, advances.alias("advances"))
 
 
 def _schema(columns: list[str]) -> str:

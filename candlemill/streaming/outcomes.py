@@ -1,34 +1,36 @@
 """Marking forecasts right or wrong as their bars arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.execution import checkpoint, concurrently
 from candlemill.functions.validity import accepted, forecast_rules
-from candlemill.operators.bars import newest_bars, valid_loads
+from candlemill.operators.bars import valid_loads
 from candlemill.operators.evaluation import predicts_up
-from candlemill.operators.indicators import forward_label
+from candlemill.operators.indicators import Indicator, forward_label
 from candlemill.operators.keyed import Keyed, latest_per
 from candlemill.operators.series import Series
 from candlemill.operators.signals import forecast_bars
 from candlemill.rules import TradingRules
 from candlemill.schemas import BAR_KEY
-from candlemill.sources.periods import Periods
+from candlemill.sources.partitions import ByDay
 from candlemill.sources.tables import OutputFolder
 from candlemill.streaming.batches import AVAILABLE_NOW, Trigger, for_each_batch
 
-# Enough bar times per symbol to place a new bar, or a correction of the last two days' bars.
-_KEPT_TIMES = 56
+_DAYS = ByDay()
+_HORIZON = TradingRules.horizon
+# By how much a search for neighbouring bars widens each time it comes up short.
+_WIDENING = 8
 
 
 class ForecastOutcomes:
     """Keeps one outcome per forecast bar, revising it for late bars, corrections and new forecasts.
 
     A stream-stream join can't do this: "six bars later" has no bound in time, and it can't take a
-    row back. Both streams are therefore recorded, and each batch recomputes only the stretch of
-    each symbol that its rows can affect. The times of a symbol's last bars say where that begins,
-    so that older writes are opened only for a late row.
+    row back. Both streams are therefore recorded by day. A new row concerns only the six bars on
+    either side of it, so a batch opens its rows' days and their neighbours, and searches further
+    only across a market's gaps. A late row costs no more than a timely one.
     """
 
     _SCHEMA = (
@@ -38,11 +40,11 @@ class ForecastOutcomes:
 
     def __init__(self, output: OutputFolder):
         self._output = output
-        self._loads = output.table("seen_closes", times=["ts"])
-        self._forecasts = output.table("seen_forecasts", times=["ts"])
-        last_times = "symbol string, times array<timestamp>"
-        self._times = output.table("last_times", ["symbol"], last_times)
-        self._outcomes = output.table("forecast_outcomes", BAR_KEY, self._SCHEMA)
+        self._loads = output.table("seen_closes", partitioning=_DAYS)
+        self._forecasts = output.table("seen_forecasts", partitioning=_DAYS)
+        ends = "symbol string, first_ts timestamp, last_ts timestamp"
+        self._ends = output.table("series_ends", ["symbol"], ends)
+        self._outcomes = output.table("forecast_outcomes", BAR_KEY, self._SCHEMA, _DAYS)
 
     def start(
         self, forecasts: DataFrame, loads: DataFrame, trigger: Trigger = AVAILABLE_NOW
@@ -61,55 +63,69 @@ class ForecastOutcomes:
         loads = events.select(*BAR_KEY, "close_price", "load_id").dropna()
         loads = latest_per(loads, BAR_KEY, "load_id")
         forecasts = events.select(*BAR_KEY, "forecast_id", "p_down", "p_up").dropna()
-        starts, loads, _ = concurrently(
+        concurrently(
             events.sparkSession,
-            lambda: self._affected_from(events, version),
             lambda: self._loads.append(loads, version),
             lambda: self._forecasts.append(forecasts, version),
+            lambda: self._extend_series(events.dropna(subset="load_id"), version),
         )
-        concurrently(
-            events.sparkSession,
-            lambda: self._judge(starts, version),
-            lambda: self._remember_times(loads, version),
-        )
+        new = events.select(*BAR_KEY).distinct()
+        days = self._days_around(new, version + 1) if self._loads.is_begun(version) else None
+        self._outcomes.upsert(self._judged(new, days, version + 1), version)
+
+    def _extend_series(self, loads: DataFrame, version: int) -> None:
+        known = self._ends.read(version).join(_symbols(loads), "symbol", "left_semi")
+        times = known.union(loads.select("symbol", "ts", "ts")).groupBy("symbol")
+        ends = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+        self._ends.update_state(times.agg(*ends), version)
+
+    def _days_around(self, new: DataFrame, before: int) -> Column:
+        """A filter for the days of the ``new`` rows and of the six bars on either side of each."""
+        day, first, last = F.col("day"), _DAYS.number("first_ts"), _DAYS.number("last_ts")
+        new_days = new.select("symbol", _DAYS.number("ts").alias("day")).distinct()
+        unsure = new_days.join(self._ends.read(before), "symbol").where(day.between(first, last))
+        unsure, found, reach = checkpoint(unsure), F.lit(False), 1
+        while not unsure.isEmpty():
+            start, end = F.greatest(day - reach, first), F.least(day + reach, last)
+            days = _DAYS.spanning(unsure, start, end)
+            loads = self._loads.read(before, days).withColumn("day", _DAYS.number("ts"))
+            counts = loads.groupBy("symbol", "day").agg(F.count_distinct("ts").alias("bars"))
+            has_earlier = (day - reach <= first) | _has_enough_bars(-reach, -1)
+            has_later = (day + reach >= last) | _has_enough_bars(1, reach)
+            both = unsure.join(counts, ["symbol", "day"], "full")
+            marked = both.withColumn("is_sure", has_earlier & has_later).dropna(subset="first_ts")
+            unsure = checkpoint(marked.where("NOT is_sure").select(*unsure.columns))
+            found, reach = found | days, reach * _WIDENING
+        return found
 
-    def _judge(self, starts: DataFrame, version: int) -> None:
-        since = Periods.since(starts, "from_ts")
-        loads, forecasts = (
-            table.read(version + 1, since).where(since.hold())
-            for table in (self._loads, self._forecasts)
+    def _judged(self, new: DataFrame, days: Column | None, before: int) -> DataFrame:
+        """The outcomes of the bars that are ``new`` or have a new one among their next six.
+
+        The days need not be adjacent, since each such bar's next six are among them.
+        """
+        marked = new.withColumn("is_new", F.lit(True))
+        loads = Keyed.of(self._loads.read(before, days)).join(_symbols(new))
+        loads = loads.transform(lambda rows: rows.join(marked, list(BAR_KEY), "left"))
+        affected = Indicator(
+            lambda w: {"is_affected": F.max("is_new").over(w.rowsBetween(0, _HORIZON))},
+            after=_HORIZON,
         )
-        affected = Keyed.of(loads).join(starts).where(F.col("ts") >= F.col("from_ts"))
         matched = forecast_bars(
-            forecasts,
-            Series.of(affected.latest(["ts"], "load_id")),
-            [forward_label()],
-        ).rows()
+            self._forecasts.read(before, days),
+            Series.of(loads.latest(["ts"], "load_id")),
+            [forward_label(), affected],
+        )
         target = F.when(F.col("future_close").isNotNull(), F.col("target"))
-        is_correct = predicts_up() == (target == 1)
-        judged = matched.withColumns({"target": target, "is_correct": is_correct})
-        self._outcomes.upsert(judged.select(*self._outcomes.schema.names), version)
-
-    def _remember_times(self, loads: DataFrame, version: int) -> None:
-        kept = self._times.read(version).join(loads.select("symbol").distinct(), "symbol")
-        times = kept.select("symbol", F.explode("times").alias("ts")).union(loads.select(*BAR_KEY))
-        last = newest_bars(times.distinct(), _KEPT_TIMES).groupBy("symbol")
-        self._times.update_state(last.agg(F.collect_list("ts").alias("times")), version)
-
-    def _affected_from(self, events: DataFrame, version: int) -> DataFrame:
-        """Per symbol in the batch, the time of the sixth known bar before its earliest new row."""
-        starts = events.groupBy("symbol").agg(F.min("ts").alias("from_ts"))
-        if not self._loads.is_begun(before=version):
-            return checkpoint(starts)
-        before = F.sort_array(F.filter("times", lambda ts: ts < F.col("from_ts")), asc=False)
-        nearest = F.slice(before, 1, TradingRules.horizon)
-        is_late = (F.size(nearest) < TradingRules.horizon) & (F.size("times") == _KEPT_TIMES)
-        known = starts.join(self._times.read(version), "symbol", "left")
-        known = checkpoint(known.withColumns({"ts": F.array_min(nearest), "is_late": is_late}))
-        earlier, late = known.select(*BAR_KEY), known.where("is_late").select("symbol", "from_ts")
-        if not late.isEmpty():
-            times = Keyed.of(self._loads.read(version).select(*BAR_KEY)).join(late).rows()
-            times = times.where(F.col("ts") < F.col("from_ts")).distinct()
-            earlier = earlier.union(newest_bars(times, TradingRules.horizon).select(*BAR_KEY))
-        candidates = known.select("symbol", "from_ts").union(earlier)
-        return checkpoint(candidates.groupBy("symbol").agg(F.min("from_ts").alias("from_ts")))
+        verdict = {"target": target, "is_correct": predicts_up() == (target == 1)}
+        judged = matched.rows().where("is_affected").withColumns(verdict)
+        return judged.select(*self._outcomes.schema.names)
+
+
+def _symbols(rows: DataFrame) -> DataFrame:
+    return rows.select("symbol").distinct()
+
+
+def _has_enough_bars(start: int, end: int) -> Column:
+    """Whether a market has six ``bars`` within these distances in days; it has one row per day."""
+    nearby = Window.partitionBy("symbol").orderBy("day").rangeBetween(start, end)
+    return F.zeroifnull(F.sum("bars").over(nearby)) >= _HORIZON

@@ -23,6 +23,7 @@ from candlemill.operators.training import TrainingSet
 from candlemill.publishing import newest_signals
 from candlemill.rules import TradingRules
 from candlemill.schemas import BAR, BAR_KEY, SIGNAL_KEY, SIGNAL_PRICES
+from candlemill.sources.partitions import ByDay
 from candlemill.sources.quotes import macro_quotes
 from candlemill.sources.tables import OutputFolder
 from candlemill.streaming.batches import AVAILABLE_NOW, Trigger, for_each_batch
@@ -42,9 +43,9 @@ class DecisionLog:
         """Open the log; if it is new, the trend line of ``bars`` is computed and stored once."""
         self._output = output
         self._rules = rules
-        self._log = output.table("decision_log", schema=self._SCHEMA, times=["ts"])
+        self._log = output.table("decision_log", (), self._SCHEMA, ByDay())
         self._quarantine = output.table("quarantined_forecasts")
-        self._bars = output.table("trend_bars", times=["ts"])
+        self._bars = output.table("trend_bars", partitioning=ByDay())
         columns = [*BAR_KEY, *SIGNAL_PRICES, "ema_200"]
         self._bars.start_as(lambda: add_indicators(bars(), ema(200)).rows().select(*columns))
 

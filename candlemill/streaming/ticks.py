@@ -1,16 +1,15 @@
 """Candles from the stream of single trades."""
 
-import math
 from collections.abc import Callable
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.execution import broadcast_if_small, concurrently
-from candlemill.functions.times import HOUR, SECOND, floor_hours, micros_between
+from candlemill.functions.times import HOUR, SECOND, floor_hours, hour_number, micros_between
 from candlemill.functions.validity import accepted, rejected, tick_rules
 from candlemill.operators.keyed import Keyed
 from candlemill.operators.ticks import (
@@ -21,12 +20,14 @@ from candlemill.operators.ticks import (
     candle_aggregates,
     hourly_candles,
 )
-from candlemill.schemas import BAR_KEY, OHLCV
-from candlemill.sources.periods import Periods
+from candlemill.schemas import BAR_KEY, INPUT_SCHEMAS, OHLCV
+from candlemill.sources.partitions import EPOCH_HOUR, ByHour
 from candlemill.sources.tables import OutputFolder
 from candlemill.streaming.batches import AVAILABLE_NOW, Trigger, for_each_batch
 
 _VALUES = ", ".join([*(f"{name} double" for name in OHLCV), "tick_count bigint"])
+# An hour number beyond that of any timestamp.
+_NEVER = 1 << 40
 
 
 class HourlyBars:
@@ -36,11 +37,14 @@ class HourlyBars:
     watermark on ``ts`` alone would let one trade stamped in the future close hours that can still
     get timely trades. Trades wait in a table until their hour is finished, so in order of receipt
     the result doesn't depend on batch boundaries. Every trade is counted, pending or set aside.
+
+    That table is partitioned by hour, and a batch reads only the hours that it finishes. Their
+    trades are left out when the table is next compacted.
     """
 
     def __init__(self, output: OutputFolder):
         self._output = output
-        self._trades = output.table("counted_ticks", times=["ts"])
+        self._trades = output.table("waiting_ticks", (), INPUT_SCHEMAS["ticks"], ByHour())
         self._set_aside = output.table("set_aside_ticks")
         self._clocks = output.table("feed_clocks", schema="ts timestamp, received_at timestamp")
         self._bars = output.table("hourly_bars", schema=f"symbol string, ts timestamp, {_VALUES}")
@@ -62,42 +66,40 @@ class HourlyBars:
     def pending(self) -> DataFrame:
         """The candles of the hours that are still open, as they stand."""
         version = self._clocks.next_number()
-        if not version:
-            return self.read()
-        return self._candles(self._first_open_hour(version), math.inf, version)
+        return _candles(self._waiting(self._first_open_hour(version), _NEVER, version))
 
     def _apply(self, ticks: DataFrame, version: int, then: Callable | None) -> None:
-        start = self._first_open_hour(version)
+        spark, start = ticks.sparkSession, self._first_open_hour(version)
         rules = {
             **tick_rules(),
             "too_late": micros_between("ts", "received_at") <= MAX_DELAY_SECONDS * SECOND,
             # Only a trade that is delivered out of order can fail this.
-            "hour_finished": Periods(((start, math.inf),)).hold(),
+            "hour_finished": _is_from(start),
         }
-        counted, _ = concurrently(
-            ticks.sparkSession,
-            lambda: self._trades.append(accepted(ticks, rules), version),
-            lambda: self._set_aside.append(rejected(ticks, rules), version),
-        )
-        clocks = self._clocks.schema.names
+        counted, clocks = accepted(ticks, rules), self._clocks.schema.names
         times = self._clocks.read(version).union(counted.select(*clocks))
         self._clocks.replace(times.agg(*(F.max(name).alias(name) for name in clocks)), version)
-        finished = self._candles(start, self._first_open_hour(version + 1), version + 1)
-        written = self._bars.append(finished, version)
+        end = self._first_open_hour(version + 1)
+        finished = self._waiting(start, end, version).unionByName(counted.where(~_is_from(end)))
+        written, *_ = concurrently(
+            spark,
+            lambda: self._bars.append(_candles(finished), version),
+            lambda: self._trades.append(counted.where(_is_from(end)), version),
+            lambda: self._set_aside.append(rejected(ticks, rules), version),
+        )
+        if start < end and self._trades.is_fragmented():
+            self._trades.compact(lambda trades: trades.where(_is_from(end)))
         if then:
             then(written, version)
 
-    def _first_open_hour(self, before: int) -> float:
-        """The epoch microsecond up to which the batches before this version finished all hours."""
+    def _first_open_hour(self, before: int) -> int:
+        """The number of the first hour that the batches before this version didn't finish."""
         slower = F.min(F.least("ts", "received_at"))
         reached = self._clocks.read(before).agg(F.unix_micros(slower)).first()[0]
-        if reached is None:
-            return -math.inf
-        return (reached - MAX_DELAY_SECONDS * SECOND) // HOUR * HOUR
+        return -_NEVER if reached is None else (reached - MAX_DELAY_SECONDS * SECOND) // HOUR
 
-    def _candles(self, start: float, end: float, before: int) -> DataFrame:
-        hours = Periods(((start, end - 1),) if start < end else ())
-        return hourly_candles(self._trades.read(before, hours).where(hours.hold())).select(*CANDLE)
+    def _waiting(self, start: int, end: int, before: int) -> DataFrame:
+        return self._trades.read(before, F.col(EPOCH_HOUR).between(start, end - 1))
 
 
 class OpenCandles:
@@ -108,7 +110,7 @@ class OpenCandles:
 
     def __init__(self, output: OutputFolder):
         self._output = output
-        self._trades = output.table("counted_ticks", times=["hour"])
+        self._trades = output.table("counted_ticks", partitioning=ByHour("hour"))
         self._candles = output.table(
             "open_candles",
             ["symbol"],
@@ -141,3 +143,17 @@ class OpenCandles:
             .agg(F.max("ts").alias("last_tick_ts"), *candle_aggregates())
         )
         self._candles.update_state(candles.withColumnRenamed("hour", "ts"), version)
+        if self._trades.is_fragmented():
+            self._trades.compact(self._of_open_hours)
+
+    def _of_open_hours(self, trades: DataFrame) -> DataFrame:
+        hours = self._candles.read().select("symbol", F.col("ts").alias("open_hour"))
+        return Keyed.of(trades).join(hours).rows().where("hour = open_hour").select(*trades.columns)
+
+
+def _is_from(hour: int) -> Column:
+    return hour_number("ts") >= hour
+
+
+def _candles(trades: DataFrame) -> DataFrame:
+    return hourly_candles(trades).select(*CANDLE)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 import random
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -84,6 +85,16 @@ def write_table(folder, name, rows):
     pq.write_table(table, Path(folder, f"{name}.parquet"))
 
 
+def land(folder, name, rows):
+    """Add ``rows`` to a streamed input table, as a file that is newer than all before it."""
+    table, staging = folder / f"{name}.parquet", folder / "staging"
+    for each in (table, staging):
+        each.mkdir(parents=True, exist_ok=True)
+    number = len(list(table.iterdir()))
+    write_table(staging, name, rows)
+    os.utime((staging / table.name).rename(table / f"{number}.parquet"), (number, number))
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change session settings for the length of a block."""

@@ -1,4 +1,4 @@
-"""Stopping a job in the middle of a write."""
+"""Stopping a job in the middle of a write, and damaging files that it shouldn't need."""
 
 from contextlib import contextmanager
 from pathlib import Path
@@ -19,7 +19,7 @@ def stopped_while_writing(table_name, version=None):
         if Path(folder.path).name != table_name or version not in (None, chosen):
             return write(folder, writer, kind, number)
         # A made-up fragment of a file, as a killed task would leave it.
-        remains = Path(folder.path, f"{chosen:06d}-full-dead")
+        remains = Path(folder.path, f"write={chosen:06d}-full-dead")
         remains.mkdir(parents=True, exist_ok=True)
         (remains / "part-00000.parquet").write_text("cut off")
         raise InterruptedError("stopped by the test")
@@ -27,3 +27,16 @@ def stopped_while_writing(table_name, version=None):
     with patch.object(VersionedFolder, "write", fail):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextmanager
+def unreadable_except(table_dir, *partitions):
+    """Damage a table's files in all other partitions, so that opening one fails the block."""
+    files = [file for file in table_dir.rglob("*.parquet") if file.parent.name not in partitions]
+    contents = [file.read_bytes() for file in files]
+    assert files
+    for file, content in zip(files, contents):
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in zip(files, contents):
+        file.write_bytes(content)

@@ -1,7 +1,6 @@
 """A stream's batch costs what it brings, however many batches came before it."""
 
 import json
-import os
 from collections import Counter
 from functools import partial
 from pathlib import Path
@@ -13,18 +12,25 @@ import pytest
 from candlemill.execution import concurrently
 from candlemill.plans import streams
 from candlemill.settings import FILES_PER_BATCH
+from candlemill.sources import tables
 from candlemill.sources.tables import Table
-from tests.builders import candle, hour, loads, session_settings, write_table
+from tests.builders import candle, hour, land, loads, session_settings, write_table
+from tests.comparison import assert_same_rows, defined
 
-BATCHES = 20
+# Tables are compacted every third batch here, so the early and the late batches see that twice.
+BATCHES, MOST_UNMERGED = 14, 2
 MARKETS = [f"M{number}" for number in range(20)]
 
 
 def bars(batch):
-    """Eighty bars of every market at first, and then eighty more of one market."""
-    hours = range(80 * batch, 80 * batch + 80)
+    """Four days of bars of every market at first, and then four more of one market."""
+    hours = range(96 * batch, 96 * batch + 96)
     markets = MARKETS[:1] if batch else MARKETS
-    return [row for name in markets for row in loads(name, [1.0] * 80, hours, hours[0])]
+    return [row for name in markets for row in loads(name, [1.0] * 96, hours, hours[0])]
+
+
+def bars_and_a_late_one(batch):
+    return bars(batch) + loads("M0", [2.0 + batch], [30], 10_000 + batch)
 
 
 def ticks(batch):
@@ -32,11 +38,14 @@ def ticks(batch):
 
 
 def fetches(batch):
-    return [(batch, "M0", hour(batch), json.dumps([candle(batch - 1, 2), candle(batch, 1)]))]
+    """A day's candles of one market, and the same old candle of a stale one."""
+    now, day = hour(24 * batch + 23), [candle(24 * batch + at, 1 + batch) for at in range(-1, 24)]
+    stale = json.dumps([candle(-100, 1 + batch)])
+    return [(2 * batch, "M0", now, json.dumps(day)), (2 * batch + 1, "stale", now, stale)]
 
 
 def forecasts(batch):
-    return [(batch, "M0", hour(80 * batch), hour(80 * batch), 0.4, 0.6)]
+    return [(batch, "M0", hour(96 * batch + 28), hour(96 * batch), 0.4, 0.6)]
 
 
 FEEDS = {
@@ -44,54 +53,57 @@ FEEDS = {
     "stream_hourly_bars": {"ticks": ticks},
     "stream_open_candles": {"ticks": ticks},
     "stream_stitch": {"candle_payloads": fetches},
-    "stream_forecast_outcomes": {"bar_history": bars, "forecasts": forecasts},
+    "stream_forecast_outcomes": {"bar_history": bars_and_a_late_one, "forecasts": forecasts},
 }
 
 
-def land(folder, feeds):
-    for name, rows_of_batch in feeds.items():
-        (folder / "next").mkdir(parents=True, exist_ok=True)
-        (folder / f"{name}.parquet").mkdir()
-        for batch in range(BATCHES):
-            write_table(folder / "next", name, rows_of_batch(batch))
-            file = folder / "next" / f"{name}.parquet"
-            os.utime(file.rename(folder / file.name / f"{batch}.parquet"), (batch, batch))
-    for name in {"macro_quotes", "bar_history"} - set(feeds):
-        write_table(folder, name, [])
-
-
 def rows_in(folders):
     return sum(ds.dataset(folder).count_rows() for folder in folders)
 
 
 @pytest.fixture(scope="module")
-def costs(spark, tmp_path_factory):
-    """Per stream and batch, the rows in the stored files that it opened and that it wrote."""
-    root, opened, read_versions = tmp_path_factory.mktemp("costs"), Counter(), Table._read_versions
+def runs(spark, tmp_path_factory):
+    """Per stream, its input and result, and the stored rows that each batch opened and wrote."""
+    root, opened, pruned = tmp_path_factory.mktemp("costs"), Counter(), Table._pruned
 
-    def counted(table, versions):
-        output = Path(table.path).parent
-        batch = len(list(output.glob("progress/*/commits/[0-9]*")))
-        opened[output.name, batch] += rows_in(version.path for version in versions)
-        return read_versions(table, versions)
+    def counted(table, scan, partitions):
+        output, rows = Path(table.path).parent, pruned(table, scan, partitions)
+        batch, count = len(list(output.glob("progress/*/commits/[0-9]*"))), rows.count()
+        opened[output.name, batch] += count
+        return rows
 
     def run(name):
-        land(root / "in" / name, FEEDS[name])
-        getattr(streams, name)(spark, str(root / "in" / name), str(root / name))
-        written = [rows_in(root.glob(f"{name}/*/{batch + 1:06d}-*/")) for batch in range(BATCHES)]
-        return name, ([opened[name, batch] for batch in range(BATCHES)], written)
-
-    settings = {FILES_PER_BATCH: "1", "spark.sql.shuffle.partitions": "1"}
-    with session_settings(spark, settings), patch.object(Table, "_read_versions", counted):
+        folder = root / "in" / name
+        for table, rows_of_batch in FEEDS[name].items():
+            for batch in range(BATCHES):
+                land(folder, table, rows_of_batch(batch))
+        for table in {"macro_quotes", "bar_history"} - set(FEEDS[name]):
+            write_table(folder, table, [])
+        result = getattr(streams, name)(spark, str(folder), str(root / name))
+        writes = (root.glob(f"{name}/*/write={batch + 1:06d}-*/") for batch in range(BATCHES))
+        costs = [opened[name, batch] for batch in range(BATCHES)], list(map(rows_in, writes))
+        return name, (str(folder), result, costs)
+
+    with (
+        session_settings(spark, {FILES_PER_BATCH: "1", "spark.sql.shuffle.partitions": "1"}),
+        patch.object(Table, "_pruned", counted),
+        patch.object(tables, "MOST_UNMERGED", MOST_UNMERGED),
+    ):
         return dict(concurrently(spark, *(partial(run, name) for name in FEEDS)))
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_late_batches_read_and_write_no_more_than_early_ones(costs, name):
-    for per_batch in costs[name]:
-        assert 0 < max(per_batch[10:]) <= max(per_batch[1:10])
+def test_late_batches_read_and_write_no_more_than_early_ones(runs, name):
+    for per_batch in runs[name][-1]:
+        assert 0 < max(per_batch[7:]) <= max(per_batch[1:7]), per_batch
+
+
+@pytest.mark.parametrize("name", FEEDS)
+def test_compactions_leave_the_result_as_defined(runs, name):
+    folder, result, _ = runs[name]
+    assert_same_rows(result, defined(name, folder))
 
 
-def test_a_batch_rewrites_the_state_of_its_own_markets_only(costs):
-    _, written = costs["stream_features"]
-    assert written[1] == 80 + 1
+def test_a_batch_rewrites_the_state_of_its_own_markets_only(runs):
+    _, written = runs["stream_features"][-1]
+    assert written[1] == 96 + 1

@@ -1,6 +1,5 @@
 """Models, judged on held-out rows and against slow exact solutions."""
 
-import json
 from dataclasses import replace
 from itertools import product
 
@@ -9,26 +8,22 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.execution import local_table, materialize
+from candlemill.execution import local_table
 from candlemill.functions.decisions import BUY, UNSURE
 from candlemill.models.boosting import BoostedTrees, Examples
 from candlemill.models.direction import DirectionModel, ModelStore
 from candlemill.models.recalibration import recalibrate
 from candlemill.models.settings import BoostingSettings
 from candlemill.models.validation import grid_search
-from candlemill.operators.bars import newest_bars
-from candlemill.operators.features import add_features
-from candlemill.operators.resuming import bars_since, newest_features, resume_point
-from candlemill.operators.stitch import stitched_series
 from candlemill.operators.training import is_train
 from candlemill.plans import backtests, models
-from candlemill.plans.common import load_macro, load_training_set
+from candlemill.plans.common import load_training_set
 from candlemill.rules import TradingRules
 from candlemill.schemas import FEATURES
 from candlemill.sources.files import market_folder
 from candlemill.sources.log_csv import LogExport
 from candlemill.sources.tables import OutputFolder
-from tests.builders import NOW, blocks_of, candle, frame, hour, loads, rows_of, write_table
+from tests.builders import NOW, hour, rows_of, write_table
 from tests.comparison import assert_same_rows, defined
 from tests.faults import stopped_while_writing
 
@@ -124,29 +119,6 @@ def test_nothing_is_fitted_where_a_saved_model_is_expected(spark, odd_dir, tmp_p
         models.newest_bar_signals(spark, odd_dir, str(tmp_path))
 
 
-@pytest.mark.parametrize("block", [90, 1000])
-def test_inference_reads_old_bars_only_where_they_changed(spark, odd_dir, block):
-    closes, symbols = [100 + at * at % 17 for at in range(500)], ["plain", "corrected", "refetched"]
-    stored = loads("stale", closes[:90], range(-999, 0))
-    for number, symbol in enumerate(symbols, 1):
-        stored += loads(symbol, closes, range(-500, 0), 1000 * number)
-    macro = load_macro(spark, odd_dir, NOW)
-    point = materialize(resume_point(frame(spark, "bar_history", stored), macro, NOW))
-
-    added = loads("corrected", [7], [-400], 9000) + loads("new", closes[:3], None, 9001)
-    history = frame(spark, "bar_history", stored + added)
-    fetched = {"plain": [candle(-1, 90), candle(0, 95)], "refetched": [candle(-450, 80)]}
-    fetches = [(at, name, NOW, json.dumps(fetched[name])) for at, name in enumerate(fetched)]
-    payloads = frame(spark, "candle_payloads", fetches)
-    with blocks_of(spark, block):
-        point, bars = bars_since(point, history, payloads)
-        newest = newest_features(point, bars, macro)
-    counts = dict(bars.rows().groupBy("symbol").count().collect())
-    assert counts == {"plain": 14 * 24 + 1, "corrected": 500, "refetched": 51, "new": 3}
-    recomputed = add_features(stitched_series(history, payloads), macro).rows()
-    assert_same_rows(newest, newest_bars(recomputed, 1).select(newest.columns))
-
-
 def test_trend_features_matter_more_than_the_clock(spark, trained):
     ranked = as_pandas(models.feature_importance(spark, trained[0].root))
     share = ranked.set_index("feature_name").importance
@@ -298,5 +270,6 @@ def test_runs_from_csv_folders_learn_a_planted_cycle_and_follow_the_rules(spark,
 
     second = run(output.path("log_export"), 1, TradingRules(gate=1, horizon=12))
     assert second.direction == UNSURE and second[-3:] == ((424 - 83) * 85 // 100, 3, 2)
-    exported = LogExport(spark, output.path("log_export")).read()
-    assert rows_of(exported, "line_no", "prediction") == list(enumerate(["LONG", "NONE"] * 2, 1))
+    export = LogExport(spark, output.path("log_export"))
+    calls = ["LONG", "NONE"] * 2
+    assert rows_of(export.read(), "line_no", "prediction") == list(enumerate(calls, 1))

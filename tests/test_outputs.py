@@ -154,18 +154,6 @@ def test_a_job_without_a_run_time_is_refused(spark, odd_dir, monkeypatch):
         assert ingest.macro_quote_ingest(spark, odd_dir).isEmpty()
 
 
-def test_a_late_row_opens_only_the_writes_of_its_own_time(spark, output):
-    def days(*offsets):
-        return local_table(spark, [(hour(24 * at),) for at in offsets], "ts timestamp")
-
-    table = output.table("days", times=["ts"])
-    for at in range(6):
-        table.append(days(at))
-    opened = table.at_times_of(days(0, 5)).inputFiles()
-    assert {int(Path(file).parent.name[:6]) for file in opened} == {0, 5}
-    assert rows_of(table.append_unseen(days(0, 2.5, 5), ["ts"]), "ts") == [(hour(60),)]
-
-
 def test_the_export_has_the_log_headings_and_order(spark, odd_dir, output):
     lines = signals.signal_log_update(spark, odd_dir, output.root)
     export, seen = LogExport(spark, output.path("log_export")), {}
