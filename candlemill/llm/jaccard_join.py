@@ -32,6 +32,8 @@ from candlemill.llm.tiles import LINKS, TILE, TileJoin
 from candlemill.operators.keyed import Keyed
 
 _SKETCH = ("digest", "size", "signature")
+# Flipping these bits gives a former text an id that no counted id, below 2 ** 62 in size, can have.
+_EARLIER_VERSION = 0x5555_5555_5555_5555
 
 
 def similarity_classes(
@@ -77,16 +79,35 @@ def near_duplicate_classes(
     return _by_document(sketches, sets, roots)
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), earlier: DataFrame | None = None
+) -> DataFrame:
     """Keep the document with the smallest id of each class, with all its columns.
 
-    Rows with a null id or no words stay, and rows that share an id stay or go together.
+    ``earlier`` may have a former ``text`` for any ``doc_id``, from before a cleaning step cut out
+    what near copies have in common. Both texts then take part, and a document goes if either is in
+    a class with a smaller id. Rows with a null id or no words stay, and rows that share an id stay
+    or go together.
     """
-    surplus = near_duplicate_classes(docs, similarity).where("doc_id <> class_id").select("doc_id")
-    kept, gone = docs.alias("kept"), broadcast_if_small(surplus).alias("gone")
+    if earlier is None:
+        surplus = near_duplicate_classes(docs, similarity).where("doc_id <> class_id")
+    else:
+        versions = _as_version(docs, 0).union(_as_version(earlier, _EARLIER_VERSION))
+        classes = materialize(near_duplicate_classes(versions, similarity))
+        linked = classes.where("doc_id <> class_id")
+        linked = linked.union(linked.select("class_id", "class_id").distinct())
+        owned = materialize(linked.join(versions.select("doc_id", "owner").distinct(), "doc_id"))
+        firsts = Keyed.of(owned, ["class_id"]).with_totals({"first": F.min("owner")}).rows()
+        surplus = firsts.where("owner > first").select(F.col("owner").alias("doc_id"))
+    kept, gone = docs.alias("kept"), broadcast_if_small(surplus.select("doc_id")).alias("gone")
     return kept.join(gone, F.col("kept.doc_id") == F.col("gone.doc_id"), "left_anti")
 
 
+def _as_version(docs: DataFrame, mask: int) -> DataFrame:
+    owner = F.col("doc_id").cast("long")
+    return docs.select(owner.bitwiseXOR(mask).alias("doc_id"), "text", owner.alias("owner"))
+
+
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each id, a digest of its set of shingles, the set's size and its signature."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.execution import with_costly_columns
-from candlemill.llm.frames import IDENTITY, identity, unused_name, with_findings
+from candlemill.llm.frames import IDENTITY, identity, only_documents, unused_name, with_findings
 
 _PADDING = " \t\r"
 
@@ -73,6 +73,19 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     return docs.withColumns(results).drop(*steps)
 
 
+def texts_before_cut(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the ``originals`` of which ``docs`` have only some lines left."""
+
+    def line_hashes(rows: DataFrame, name: str) -> DataFrame:
+        hashes = F.transform(F.split("text", "\n"), lambda line: F.hash(line))
+        return rows.select(*identity(), hashes.alias(name)).distinct()
+
+    left = line_hashes(docs, "left").drop("text_hash")
+    is_cut = (F.size("left") < F.size("all")) & (F.size(F.array_except("left", "all")) == 0)
+    cut = line_hashes(originals, "all").join(left, "doc_id").where(is_cut)
+    return only_documents(originals.select("doc_id", "text"), cut)
+
+
 def _per_line(describe: Callable[[Column, Column], Column]) -> Column:
     """A value for each line that isn't blank, made from its bare text and its number."""
 

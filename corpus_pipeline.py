@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a clean training corpus, in five stages.
 
 Each stage takes what the one before kept, and its result is stored in the shared folder before the
-next begins. All but the last return the columns of ``documents``. Rows with nulls, repeated rows
-and extra columns are treated as each stage's operator says, and no documents give no rows.
+next begins. All but the last return the columns of ``documents``. Rows with nulls and repeated
+rows are treated as each stage says, extra columns are dropped, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,10 @@ from candlemill.llm.decontamination import decontaminate
 from candlemill.llm.jaccard_join import drop_near_duplicates
 from candlemill.llm.jobs import load_vocabulary
 from candlemill.llm.language import fit_language_model, identify_languages
-from candlemill.llm.line_dedup import remove_repeated_lines
+from candlemill.llm.line_dedup import remove_repeated_lines, texts_before_cut
 from candlemill.llm.tables import over_all_cores, read_table
 from candlemill.llm.tasks import whole_text
+from candlemill.sources.files import path_exists
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
@@ -26,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Set ``lang`` to the main language, and drop documents that aren't at least half in one.
 
     The languages are learned from the documents' own labels. With no label at all nothing can be
-    judged, and only texts without a letter go.
+    judged, and only texts without a letter go, as null and empty ones always do.
     """
     model = fit_language_model(docs)
     if not model.languages:
@@ -36,23 +37,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove later occurrences of three-line runs, and the documents that have nothing else."""
+    """Remove later occurrences of three-line runs, and the documents that have nothing else.
+
+    Null and blank texts go too. Rows that repeat both id and text are treated alike.
+    """
     kept = remove_repeated_lines(docs).where(F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of copies and near copies, keep the document with the smallest id."""
-    return drop_near_duplicates(docs).select(*COLUMNS)
+    """Of every group of copies and near copies, keep the document with the smallest id.
+
+    The stage before cuts out the very lines that near copies share, and leaves a stub of the later
+    one. A document that was cut is therefore compared both as it is and as ``documents`` has it.
+    Rows with a null id or without words stay, and repeated rows stay or go together.
+    """
+    uncut = None
+    if path_exists(spark, f"{sf_dir}/documents.parquet"):
+        uncut = materialize(texts_before_cut(docs, read_table(spark, sf_dir, "documents")))
+    return drop_near_duplicates(docs, earlier=uncut).select(*COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``."""
+    """Drop the documents that hold an item of ``benchmark``; null and empty texts hold none."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark")).select(*COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and say whether decoding them gives it back."""
+    """Replace each text, null as empty, by its token ids, and say if decoding gives it back."""
     return round_trip(docs, load_vocabulary()).select(
         *(name for name in COLUMNS if name != "text"),
         "token_ids",

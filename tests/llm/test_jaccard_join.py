@@ -19,7 +19,14 @@ from candlemill.llm.minhash import ShingleSets, Similarity
 from candlemill.llm.tables import read_table
 from candlemill.llm.tiles import TILE
 from tests.builders import blocks_of
-from tests.llm.corpora import documents, keeps_clashing_columns, prose, with_clashing_columns, words
+from tests.llm.corpora import (
+    by_id,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    with_clashing_columns,
+    words,
+)
 
 
 def brute_force(texts: dict, threshold: float = 0.8) -> list[tuple]:
@@ -88,6 +95,12 @@ def test_the_tiles_that_connect_a_family_grow_with_its_size(spark):
     assert buckets.remaining_tiles(connected(size), 600).isEmpty()
 
 
+def test_earlier_texts_link_documents_as_present_ones_do(spark):
+    docs = documents(spark, [(-5, prose(1, 100)), (2, "stub"), (3, "other stub"), (4, "stub")])
+    earlier = documents(spark, [(2, prose(2, 100)), (3, prose(1, 98)), (4, prose(3, 100))])
+    assert sorted(by_id(drop_near_duplicates(docs, earlier=earlier))) == [-5, 2]
+
+
 def test_the_threshold_itself_links(spark):
     texts = [prose(1, 104), prose(1, 84), prose(2, 104), prose(2, 83)]
     found = similarity_classes(documents(spark, texts)).collect()
