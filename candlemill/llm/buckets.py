@@ -1,7 +1,8 @@
 """Dealing the members of MinHash buckets out to tiles of bounded size.
 
 A bucket is cut into blocks, and a tile is one block or a pair of them. Which tiles are needed
-depends on the question: counting links takes all, and finding classes takes only a few.
+depends on the question: counting links takes all, and finding classes takes only a few. A large
+family of near copies fills a bucket in every band, so for counting it is tiled once, by itself.
 """
 
 from dataclasses import dataclass
@@ -31,7 +32,7 @@ class Buckets:
         bands, width = similarity.bands, similarity.band_size
         band = F.col("band")
         values = F.substr("signature", band * width + 1, F.lit(width))
-        bucket = F.shiftrightunsigned(F.xxhash64(values), 1 + bands.bit_length()) * bands + band
+        bucket = _bucket_hash(values, bands) * bands + band
         room = (1 + F.floor(F.col("size") / _SHINGLES_PER_PLACE)).alias("room")
         banded = sets.withColumn("band", F.explode(_numbers_below(F.lit(bands))))
         places = banded.select("doc_id", bucket.alias("bucket"), room)
@@ -46,10 +47,38 @@ class Buckets:
         """The buckets computed once, for more than one choice of tiles."""
         return Buckets(self.members.materialized())
 
-    def all_tiles(self, block_size: int) -> DataFrame:
-        """Every block with itself and with every other, so that all members of a bucket meet."""
+    def dense_families(self, block_size: int) -> DataFrame:
+        """The ``root`` and ``total`` of each member of a family that is best tiled as a whole.
+
+        A family has all whose smallest companion in a bucket of several blocks is the same. It
+        counts if its own tiles have fewer rows than its members would have in those buckets'. This
+        is only a guess at who is alike: it decides where two texts meet, never whether they do.
+        """
+        large = self.members.where(F.col("total") > block_size)
+        led = large.with_totals({"leader": F.min("doc_id")}).rows()
+        tile_rows = F.sum(_blocks(F.col("total"), block_size)).alias("tile_rows")
+        leader = F.min("leader").alias("leader")
+        members = materialize(led.groupBy("doc_id", "room").agg(leader, tile_rows))
+        totals = {
+            "root": F.min("doc_id"),
+            "total": F.sum("room"),
+            "usual_blocks": F.avg("tile_rows"),
+        }
+        families = Keyed.of(members, ["leader"]).with_totals(totals).rows()
+        is_cheaper = _blocks(F.col("total"), block_size) < F.col("usual_blocks")
+        return families.where(is_cheaper).select("doc_id", "root", "total")
+
+    def counting_tiles(self, families: DataFrame, block_size: int, bands: int) -> DataFrame:
+        """Tiles in which all members of a family meet, and all of a bucket that are not of one.
+
+        A family's bucket has a negative number in the first band, so none of its pairs met before.
+        """
+        own_bucket = -bands * (_bucket_hash(F.col("root"), bands) + 1)
+        small = self.members.rows().where(F.col("total") <= block_size)
+        whole = small.unionByName(families.withColumn("bucket", own_bucket), True)
         blocks = _blocks(F.col("total"), block_size)
-        return _tiles(self.members.rows(), _dealt(blocks), _numbers_below(blocks))
+        tiles = _tiles(whole, _dealt(blocks), _numbers_below(blocks))
+        return tiles.union(self._between_classes(families.drop("total"), block_size, block_size))
 
     def spanning_tiles(self, block_size: int) -> DataFrame:
         """Every block with its parent in a binary tree, which puts a member in at most three tiles.
@@ -62,15 +91,20 @@ class Buckets:
         return _tiles(self.members.rows(), block, F.filter(relatives, lambda other: other < blocks))
 
     def remaining_tiles(self, roots: DataFrame, block_size: int) -> DataFrame:
-        """The tiles that can still merge classes, after the spanning tiles have led to ``roots``.
+        """The tiles that can still merge classes, after the spanning tiles led to ``roots``."""
+        roots = roots.withColumnRenamed("node", "doc_id")
+        return self._between_classes(roots, min(block_size, _SPANNING_BLOCK), block_size)
+
+    def _between_classes(self, roots: DataFrame, above: int, block_size: int) -> DataFrame:
+        """Tiles in which members of different ``roots`` meet, for the buckets ``above`` a size.
 
         The members of a bucket's largest class needn't meet each other. All others, the strays,
         fill the first blocks and meet everyone. A bucket without strays has no tiles.
         """
         members = (
             self.members.rows()
-            .where(F.col("total") > min(block_size, _SPANNING_BLOCK))
-            .join(roots.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left")
+            .where(F.col("total") > above)
+            .join(roots.hint("merge"), "doc_id", "left")
             .withColumn("root", F.coalesce("root", "doc_id"))
         )
         classes = members.groupBy("bucket", "root").agg(F.sum("room").alias("room"))
@@ -87,6 +121,11 @@ class Buckets:
         )
 
 
+def _bucket_hash(values: Column, bands: int) -> Column:
+    """A hash that leaves room to be multiplied by the number of bands."""
+    return F.shiftrightunsigned(F.xxhash64(values), 1 + bands.bit_length())
+
+
 def _blocks(room: Column, block_size: int) -> Column:
     return F.ceil(room / block_size).cast("int")
 

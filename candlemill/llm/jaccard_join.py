@@ -9,8 +9,9 @@
 5. Tiles give out counts of links and a spanning forest, never pairs, and the forests are merged.
 
 Counting the links among m near copies that all differ takes m * m / 2 comparisons of bit sets,
-spread over tiles of bounded size, and each of them travels to a tile for every block. Classes alone
-need no link inside what is already connected, so for such a family their cost is linear in m.
+spread over tiles of bounded size, and each of them travels to a tile for every block, whatever the
+number of bands. Classes alone need no link inside what is already connected, so for such a family
+their cost is linear in m.
 """
 
 import hashlib
@@ -48,7 +49,12 @@ def similarity_classes(
     """
     sketches = materialize(_sketches(docs, similarity))
     sets = materialize(_distinct_sets(sketches))
-    links = _links(docs, sets, Buckets.of(sets, similarity).all_tiles(block_size), similarity)
+    buckets = Buckets.of(sets, similarity).materialized()
+    families = materialize(buckets.dense_families(block_size))
+    in_families = sets.join(families.drop("total"), "doc_id", "left")
+    in_families = in_families.withColumn("family", F.coalesce("root", "family")).drop("root")
+    tiles = buckets.counting_tiles(families, block_size, similarity.bands)
+    links = _links(docs, in_families, tiles, similarity)
     roots = connected_components(links.select("doc_id", "root_id"))
 
     totals = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
@@ -130,6 +136,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """One representative of each set of shingles, at first as a family of its own."""
     return (
         sketches.where("size > 0")
         .groupBy(*_SKETCH)
@@ -138,6 +145,7 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
             F.min_by("text_hash", "doc_id").alias("text_hash"),
             F.count("*").alias("copies"),
         )
+        .withColumn("family", F.col("doc_id"))
     )
 
 

@@ -52,7 +52,8 @@ class TileJoin:
     def plausible_pairs(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The row numbers of the candidates that survive every look at a few more values.
 
-        A pair belongs to the first band in which it agrees, so that only one tile has it.
+        A pair belongs to its ``family`` if it has one in common, and else to the first band in
+        which it agrees, so that only one tile has it.
         """
         similarity = self._similarity
         values, _ = flat_bytes(rows["signature"])
@@ -60,10 +61,12 @@ class TileJoin:
         keys = span_hashes(values, starts, starts + similarity.band_size).reshape(len(rows), -1)
         values = values.reshape(len(rows), similarity.bands, -1)
         band, size = rows["bucket"].to_numpy() % similarity.bands, rows["size"].to_numpy()
+        family, is_of_family = rows["family"].to_numpy(), rows["bucket"].to_numpy() < 0
 
         for left, right in _candidates(rows):
             best = np.minimum(size[left], size[right]) / np.maximum(size[left], size[right])
             stays, matches = best >= similarity.threshold, np.zeros(len(left), int)
+            stays &= is_of_family[left] | (family[left] != family[right])
             for start, end, fewest in self._looks:
                 left, right, matches = left[stays], right[stays], matches[stays]
                 matches += (values[left, start:end] == values[right, start:end]).sum(axis=(1, 2))

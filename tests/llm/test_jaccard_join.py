@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +96,17 @@ def test_the_tiles_that_connect_a_family_grow_with_its_size(spark):
     assert buckets.remaining_tiles(connected(size), 600).isEmpty()
 
 
+def test_a_large_family_is_tiled_once_and_not_in_every_band(spark):
+    size, usual, draw = 15_000, Similarity(), np.random.default_rng(1)
+    shape = size, usual.bands * usual.band_size
+    signatures = draw.integers(256, size=shape, dtype=np.uint8) * (draw.random(shape) < 0.04)
+    rows = [(doc_id, 200, signature.tobytes()) for doc_id, signature in enumerate(signatures)]
+    sets = local_table(spark, rows, "doc_id long, size long, signature binary")
+    buckets = Buckets.of(sets, usual).materialized()
+    tiles = buckets.counting_tiles(buckets.dense_families(600), 600, usual.bands)
+    assert size * size / 600 <= tiles.count() < 500_000
+
+
 def test_earlier_texts_link_documents_as_present_ones_do(spark):
     docs = documents(spark, [(-5, prose(1, 100)), (2, "stub"), (3, "other stub"), (4, "stub")])
     earlier = documents(spark, [(2, prose(2, 100)), (3, prose(1, 98)), (4, prose(3, 100))])
