@@ -1,66 +1,77 @@
 """Approximate nearest neighbours by cosine, over partitions learned from a neighbour graph.
 
-A classifier fitted on a bounded sample puts every vector into one part. A query goes to its most
-probable parts and is ranked exactly there. The number of parts to search is measured on held-out
-vectors, so clustered data is searched narrowly and shapeless data as widely as recall demands.
+A classifier fitted on a bounded sample puts every vector into one part. Where the table is much
+larger than that sample, each part is split again by a classifier of its own, fitted in a task. A
+query goes to its most probable parts and is ranked exactly there. The number of parts to search is
+measured on held-out vectors, so clustered data is searched narrowly and shapeless data as widely as
+recall demands. Vectors of each length are indexed and searched among themselves.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from candlemill.execution import materialize, with_costly_columns
+from candlemill.execution import materialize, scatter, with_costly_columns
 from candlemill.llm.arrays import as_lists, bounds_of
 from candlemill.llm.frames import bounded_sample
 from candlemill.llm.learning import SEED
 from candlemill.llm.reranking import as_matrix, nearest_in_parts, unit_rows
-from candlemill.llm.routing import Router, balanced_parts, fit_router
+from candlemill.llm.routing import (
+    GRAPH_DEGREE,
+    SAMPLES_PER_PART,
+    Partition,
+    Router,
+    router_of_graph,
+    router_of_points,
+)
 from candlemill.llm.tasks import piecewise, share
+from candlemill.operators.keyed import per_group, top_per
 
-# A task holds vectors of this many numbers in all, 32 MB.
+# A task holds vectors of this many numbers in all, 32 MB, and so do the second level's classifiers.
 _BLOCK_NUMBERS = 1 << 22
-_GRAPH_DEGREE = 10
-_SAMPLES_PER_PART = 24
 _MAX_HELD_OUT = 500
+_FEWEST_SUBPARTS, _MOST_SUBPARTS = 4, 128
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector with its ``part``, the router, and how many parts a query searches."""
+    """Every usable vector with its ``part``, the parts' sizes, and the partition of each length.
+
+    The parts of the partitions are numbered one after another.
+    """
 
     rows: DataFrame
-    router: Router
+    partitions: Mapping[int, Partition]
     part_sizes: np.ndarray
-    probes: int
 
 
 def build_index(vectors: DataFrame, recall: float = 0.97, sample_rows: int = 16_000) -> VectorIndex:
-    """Index all of ``vectors`` (``vec_id``, ``embedding``), fitting on at most ``sample_rows``.
+    """Index all of ``vectors`` (``vec_id``, ``embedding``).
 
-    Rows take no part if their id is null, or their vector is null, zero, holds a null or non-finite
-    number, or hasn't the commonest length. Of rows that share an id, the smallest vector counts.
+    The first level is fitted on at most ``sample_rows`` of each length, and the second on at most
+    3,072 of each part. Rows take no part if their id is null, or their vector is null, zero, or
+    holds a null or non-finite number. Of rows that share an id, the smallest vector counts.
     """
-    usable = _usable(vectors)
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    rows = materialize(_one_per_id(usable, commonest.length if commonest else 0))
-    router, probes = Router(np.zeros((0, 1)), np.zeros(1)), 1
-    if commonest:
-        router, probes = _learn(materialize(bounded_sample(rows, "vec_id", sample_rows)), recall)
-    shared = share(vectors.sparkSession, router)
-
-    def home(embeddings: pa.Array) -> pa.Array:
-        logits = shared.value.logits(unit_rows(as_matrix(embeddings)))
-        return pa.array(logits.argmax(axis=1), pa.int32())
-
-    rows = rows.withColumn("part", piecewise(home, "int", F.col("embedding")))
+    rows, partitions = materialize(_usable(vectors)), {}
+    for length, count in _counts_by_length(rows).items():
+        partitions[length] = Partition.whole(length)
+        if count >= 2 * SAMPLES_PER_PART:
+            alike = rows.where(F.size("embedding") == length)
+            partitions[length] = _learn(alike, count, recall, sample_rows)
+
+    def home(partition: Partition, units: np.ndarray, first: int) -> pa.Array:
+        return pa.array(first + partition.homes(units), pa.int32())
+
+    rows = materialize(rows.withColumn("part", _per_length(rows, partitions, home, "int")))
     counts = rows.groupBy("part").count().toArrow()
-    sizes = np.zeros(len(router.bias), int)
+    sizes = np.zeros(sum(each.n_parts for each in partitions.values()) or 1, int)
     sizes[counts["part"].to_numpy()] = counts["count"].to_numpy()
-    return VectorIndex(rows, router, sizes, probes)
+    return VectorIndex(rows, partitions, sizes)
 
 
 def search(
@@ -72,26 +83,25 @@ def search(
     its own id, and searches further parts until it has ``k`` candidates or all that there are.
     Queries that ``build_index`` would leave out get no rows. ``block_rows`` changes only the plan.
     """
-    shared = share(queries.sparkSession, index.router)
-    sizes, probes = index.part_sizes, index.probes
+    block_rows = block_rows or _block_rows(index.partitions)
+    return nearest_in_parts(route(index, queries, k), index.rows, index.part_sizes, k, block_rows)
+
+
+def route(index: VectorIndex, queries: DataFrame, k: int = 5) -> DataFrame:
+    """Each usable query with the ``parts`` that a search for ``k`` neighbours compares it with."""
+    sizes = index.part_sizes
 
-    def routed(embeddings: pa.Array) -> pa.Array:
-        parts = shared.value.ranked_parts(unit_rows(as_matrix(embeddings)))
-        is_needed = np.cumsum(sizes[parts], axis=1) - sizes[parts] <= k
-        is_needed[:, :probes] = True
-        is_needed &= sizes[parts] > 0
-        return as_lists(parts[is_needed].astype(np.int32), bounds_of(is_needed.sum(axis=1)))
+    def parts(partition: Partition, units: np.ndarray, first: int) -> pa.Array:
+        found, counts = partition.parts_for(units, sizes[first : first + partition.n_parts], k)
+        return as_lists((first + found).astype(np.int32), bounds_of(counts))
 
-    parts = piecewise(routed, "array<int>", F.col("embedding"))
-    asking = with_costly_columns(_queries(index, queries), {"parts": parts})
-    block_rows = block_rows or _block_rows(len(index.router.weights))
-    return nearest_in_parts(asking, index.rows, sizes, k, block_rows)
+    routed = _per_length(queries, index.partitions, parts, "array<int>")
+    return with_costly_columns(_queries(index, queries), {"parts": routed})
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 5) -> float:
     """The share of the queries' true ``k`` nearest that ``search`` finds; 1 if there are none."""
-    shape = index.part_sizes.sum(), len(index.router.weights)
-    truth = _exhaustive(_queries(index, queries), index.rows, shape, k)
+    truth = _exhaustive(_queries(index, queries), index.rows, _counts_by_length(index.rows), k)
     found = search(index, queries, k).select("query_id", "vec_id", F.lit(1).alias("hit"))
     both = truth.join(found, ["query_id", "vec_id"], "left")
     hits, total = both.agg(F.count("hit"), F.count("*")).first()
@@ -100,41 +110,102 @@ def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 5) -> float:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    square = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value * value)
-    return rows.where(F.col("vec_id").isNotNull() & square.between(5e-324, np.finfo(float).max))
+    is_finite = F.forall("embedding", lambda value: F.abs(value) < np.inf)
+    has_direction = F.exists("embedding", lambda value: value != 0)
+    usable = rows.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
+    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _one_per_id(rows: DataFrame, length: int) -> DataFrame:
-    fitting = rows.where(F.size("embedding") == length)
-    return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+def _counts_by_length(rows: DataFrame) -> dict[int, int]:
+    return dict(sorted(rows.groupBy(F.size("embedding")).count().collect()))
 
 
 def _queries(index: VectorIndex, queries: DataFrame) -> DataFrame:
-    return _one_per_id(_usable(queries), len(index.router.weights))
+    return _usable(queries).where(F.size("embedding").isin(*index.partitions))
+
+
+def _per_length(
+    rows: DataFrame, partitions: Mapping[int, Partition], compute: Callable, returns: str
+) -> Column:
+    """What ``compute`` makes of each embedding, given its partition and that one's first part."""
+    shared = share(rows.sparkSession, partitions)
+    firsts = dict(zip(partitions, bounds_of([each.n_parts for each in partitions.values()])))
+
+    def by_length(embeddings: pa.Array) -> pa.Array:
+        lengths = embeddings.value_lengths().to_numpy()
+        results = [
+            compute(shared.value[n], _units(embeddings.filter(lengths == n)), firsts[n])
+            for n in np.unique(lengths)
+        ]
+        return pa.concat_arrays(results).take(np.argsort(np.argsort(lengths, kind="stable")))
+
+    return piecewise(by_length, returns, F.col("embedding"))
+
+
+def _units(embeddings: pa.Array) -> np.ndarray:
+    return unit_rows(as_matrix(embeddings))
 
 
-def _block_rows(length: int) -> int:
-    return _BLOCK_NUMBERS // max(length, 1) + 1
+def _block_rows(by_length: Mapping[int, object]) -> int:
+    return _BLOCK_NUMBERS // max(by_length, default=1) + 1
 
 
-def _exhaustive(queries: DataFrame, rows: DataFrame, shape: tuple[int, int], k: int) -> DataFrame:
-    queries, rows = queries.withColumn("parts", F.lit([0])), rows.withColumn("part", F.lit(0))
-    return nearest_in_parts(queries, rows, np.array(shape[:1]), k, _block_rows(shape[1]))
+def _exhaustive(queries: DataFrame, rows: DataFrame, counts: dict[int, int], k: int) -> DataFrame:
+    """The true nearest, by taking all rows of a length as one part."""
+    lengths = F.lit(list(counts)).cast("array<int>")
+    part = (F.array_position(lengths, F.size("embedding")) - 1).cast("int")
+    queries, rows = queries.withColumn("parts", F.array(part)), rows.withColumn("part", part)
+    return nearest_in_parts(queries, rows, np.array([*counts.values(), 0]), k, _block_rows(counts))
 
 
-def _learn(sample: DataFrame, recall: float) -> tuple[Router, int]:
-    """Fit a router on most of the sample, and see how many parts the rest has to search."""
+def _learn(rows: DataFrame, count: int, recall: float, sample_rows: int) -> Partition:
+    """Fit on most of a sample of equally long ``rows``; the rest shows how widely to search."""
+    sample = materialize(bounded_sample(rows, "vec_id", sample_rows))
     table = sample.toArrow().sort_by("vec_id")
-    ids = table["vec_id"].to_numpy()
-    units = unit_rows(as_matrix(table["embedding"].combine_chunks()))
-    graph = _exhaustive(sample, sample, units.shape, _GRAPH_DEGREE).toArrow()
+    ids, units = table["vec_id"].to_numpy(), _units(table["embedding"].combine_chunks())
+    graph = _exhaustive(sample, sample, {units.shape[1]: len(ids)}, GRAPH_DEGREE).toArrow()
     graph = graph.sort_by([("query_id", "ascending"), ("rank", "ascending")])
     edges = np.searchsorted(ids, [graph["query_id"].to_numpy(), graph["vec_id"].to_numpy()])
 
     draws = np.random.default_rng(SEED).permutation(len(ids))
     is_fitted = draws >= min(len(ids) // 5, _MAX_HELD_OUT)
     inner = (np.cumsum(is_fitted) - 1)[edges[:, is_fitted[edges].all(axis=0)]]
-    levels = int(np.log2(max(is_fitted.sum() / _SAMPLES_PER_PART, 1)))
-    router = fit_router(units[is_fitted], inner, balanced_parts(units[is_fitted], inner, levels))
     query, neighbour = edges[:, ~is_fitted[edges[0]]]
-    return router, router.probes_for(recall, units[query], units[neighbour])
+    coarse = Partition(router_of_graph(units[is_fitted], inner), {})
+    coarse = coarse.reaching(recall, units[query], units[neighbour])
+
+    # Finer parts help only if these are large, and if the vectors have a shape to follow.
+    is_large = count >= coarse.n_parts * _FEWEST_SUBPARTS * SAMPLES_PER_PART
+    if not is_large or coarse.probes > coarse.n_parts / 4:
+        return coarse
+    is_held_out = F.expr(f"vec_id IN ({', '.join(map(str, ids[~is_fitted]))})")
+    fine = replace(coarse, inner=_inner_routers(rows.where(~is_held_out), count, coarse))
+    truth = _exhaustive(sample.where(is_held_out), rows, {units.shape[1]: count}, GRAPH_DEGREE)
+    found = rows.join(F.broadcast(truth), "vec_id").toArrow()
+    asking = units[np.searchsorted(ids, found["query_id"].to_numpy())]
+    return fine.reaching(recall, asking, _units(found["embedding"].combine_chunks()))
+
+
+def _inner_routers(rows: DataFrame, count: int, coarse: Partition) -> dict[int, Router]:
+    """Split each part again, side by side, from a bounded sample of its own vectors."""
+    length = len(coarse.top.weights)
+    subparts = min(_MOST_SUBPARTS, _BLOCK_NUMBERS // length // coarse.n_parts)
+    limit, draw = subparts * SAMPLES_PER_PART, F.xxhash64(F.lit(SEED), "vec_id")
+    thinned = rows.where(F.pmod(draw, F.lit(count)) < 2 * limit * coarse.n_parts)
+
+    def home(partition: Partition, units: np.ndarray, _: int) -> pa.Array:
+        return pa.array(partition.homes(units), pa.int32())
+
+    placed = thinned.withColumn("part", _per_length(rows, {length: coarse}, home, "int"))
+    samples = top_per(scatter(placed, ["part"]), ["part"], [draw], limit, "place")
+    schema = StructType.fromDDL("part int, weights array<double>, bias array<double>")
+    fitted = per_group(samples, ["part"], _fit_part, schema).toArrow()
+    weights, biases = (fitted[name].to_numpy() for name in ("weights", "bias"))
+    routers = (Router(flat.reshape(length, -1), bias) for flat, bias in zip(weights, biases))
+    return dict(zip(fitted["part"].to_pylist(), routers, strict=True))
+
+
+def _fit_part(sample: pa.Table) -> pa.Table:
+    router = router_of_points(_units(sample.sort_by("vec_id")["embedding"].combine_chunks()))
+    weights, bias = [router.weights.ravel()], [router.bias]
+    return pa.table({"part": sample["part"][:1], "weights": weights, "bias": bias})

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.execution import scatter
@@ -32,7 +32,7 @@ def nearest_in_parts(
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     block_rows = min(block_rows, int(bounds[-1]) // cores + 1)
     tables = bounds, part_sizes, bounds[:-1] // block_rows, (bounds[1:] - 1) // block_rows
-    start, size, first, last = (F.lit(table.tolist()) for table in tables)
+    start, size, first, last = map(_literal, tables)
 
     place = start[F.col("part")] + F.pmod(F.xxhash64("vec_id"), size[F.col("part")])
     held = vectors.withColumns({"block": F.floor(place / block_rows), "asks": F.lit(0)})
@@ -49,8 +49,12 @@ def nearest_in_parts(
 
 
 def as_matrix(embeddings: pa.Array) -> np.ndarray:
-    """One or more equally long lists as the rows of a matrix."""
-    return embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
+    """One or more equally long lists as the rows of a matrix, each scaled by a power of two.
+
+    That changes no bit of a cosine, and keeps squares from overflowing or vanishing.
+    """
+    matrix = embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -58,6 +62,11 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _literal(numbers: np.ndarray) -> Column:
+    """A constant array, sent to Spark as one text rather than number by number."""
+    return F.split(F.lit(" ".join(map(str, numbers.tolist()))), " ").cast("array<long>")
+
+
 def _search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     runs = (run for batch in batches for run in _runs(batch, "block", "asks"))
     for _, block in groupby(runs, lambda run: run["block"][0]):
@@ -67,7 +76,12 @@ def _search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Rec
                 held = _runs(pa.concat_batches(list(rows)), "part")
                 parts = {run["part"][0].as_py(): _Part(run) for run in held}
             elif parts:
-                yield from (_search(queries, parts, k) for queries in rows)
+                yield from (_search(alike, parts, k) for run in rows for alike in _by_length(run))
+
+
+def _by_length(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    lengths = rows["embedding"].value_lengths().to_numpy()
+    return (rows.filter(lengths == length) for length in np.unique(lengths))
 
 
 def _runs(rows: pa.RecordBatch, *keys: str) -> Iterator[pa.RecordBatch]:
@@ -113,8 +127,10 @@ def _search(queries: pa.RecordBatch, parts: Mapping[int, _Part], k: int) -> pa.R
     asked = queries["parts"].flatten().to_numpy()
     asker = owners(bounds_of(queries["parts"].value_lengths().to_numpy()))
     found = [_Matches(ids[:0], ids[:0], np.zeros(0))]
+    by_part = np.argsort(asked, kind="stable")
+    asked, asker = asked[by_part], asker[by_part]
     for number, part in parts.items():
-        chosen = asker[asked == number]
+        chosen = asker[slice(*np.searchsorted(asked, np.array([number, number + 1], asked.dtype)))]
         found.extend(part.search(ids[chosen], vectors[chosen], k))
     best = _Matches(*map(np.concatenate, zip(*found, strict=True))).best(k)
     return pa.record_batch(best._asdict())

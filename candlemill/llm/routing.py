@@ -5,14 +5,20 @@ classifier then learns from each vector the parts in which its neighbours lie, w
 partition to every vector and ranks the parts for a query.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 
+from candlemill.llm.arrays import bounds_of, list_sums, portions
 from candlemill.llm.learning import SEED, descend
 
+GRAPH_DEGREE = 10
+SAMPLES_PER_PART = 24
+
 _SMOOTHING_STEPS = 40
 _TRAINING_STEPS = 400
+_SCORES_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -26,17 +32,118 @@ class Router:
         """For each vector and part, the log-probability up to a constant."""
         return units @ self.weights + self.bias
 
-    def ranked_parts(self, units: np.ndarray) -> np.ndarray:
-        """For each vector, all parts from the most probable to the least."""
-        return np.argsort(-self.logits(units), axis=1, kind="stable")
+    def log_probabilities(self, units: np.ndarray) -> np.ndarray:
+        """For each vector and part, the log-probability."""
+        logits = self.logits(units)
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+
+@dataclass(frozen=True)
+class Partition:
+    """Coarse parts by a ``top`` router, some of which an ``inner`` router splits again.
+
+    A query looks into its ``breadth`` likeliest coarse parts, and there searches the ``probes``
+    parts that are likeliest by both routers together.
+    """
 
-    def probes_for(self, recall: float, queries: np.ndarray, neighbours: np.ndarray) -> int:
-        """How many parts the ``queries`` must search to meet this share of their ``neighbours``."""
+    top: Router
+    inner: Mapping[int, Router]
+    breadth: int = 1
+    probes: int = 1
+
+    @classmethod
+    def whole(cls, length: int) -> "Partition":
+        """One part for all vectors of this length."""
+        return cls(Router(np.zeros((length, 1)), np.zeros(1)), {})
+
+    @property
+    def bounds(self) -> np.ndarray:
+        """Which parts each coarse part consists of."""
+        counts = np.ones(len(self.top.bias), int)
+        counts[list(self.inner)] = [len(router.bias) for router in self.inner.values()]
+        return bounds_of(counts)
+
+    @property
+    def n_parts(self) -> int:
+        """The number of parts."""
+        return int(self.bounds[-1])
+
+    def homes(self, units: np.ndarray) -> np.ndarray:
+        """The part that holds each vector."""
+        coarse = self.top.logits(units).argmax(axis=1)
+        homes = self.bounds[coarse]
+        for part in self.inner.keys() & set(coarse.tolist()):
+            homes[coarse == part] += self.inner[part].logits(units[coarse == part]).argmax(axis=1)
+        return homes
+
+    def parts_for(self, units: np.ndarray, sizes: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """The parts for all queries in a row, and each one's number; they hold over ``k`` rows."""
+        found, counts, coarse_sizes = [], [], list_sums(sizes, self.bounds)
+        for some in self._portions(units):
+            order = self._coarse_order(units[some])
+            parts = self._ranked(units[some], order, _first(coarse_sizes[order], self.breadth, k))
+            held = np.where(parts < 0, 0, sizes[parts])
+            is_needed = _first(held, self.probes, k) & (held > 0)
+            found.append(parts[is_needed])
+            counts.append(is_needed.sum(axis=1))
+        return np.concatenate(found), np.concatenate(counts)
+
+    def reaching(self, recall: float, queries: np.ndarray, neighbours: np.ndarray) -> "Partition":
+        """Searched just widely enough for the ``queries`` to meet this share of ``neighbours``."""
         if not len(queries):
-            return len(self.bias)
-        homes = self.logits(neighbours).argmax(axis=1)
-        depth = (self.ranked_parts(queries) == homes[:, None]).argmax(axis=1) + 1
-        return int(np.quantile(depth, recall, method="higher"))
+            return replace(self, breadth=len(self.top.bias), probes=self.n_parts)
+        order, homes = self._coarse_order(queries), self.homes(neighbours)
+        coarse_homes = np.searchsorted(self.bounds, homes, "right") - 1
+        # With two levels, the first may lose only a third of what both together may.
+        share = 1 - (1 - recall) / 3 if self.inner else recall
+        wide = replace(self, breadth=_quantile(_depths(order, coarse_homes), share))
+        is_open = np.broadcast_to(np.arange(order.shape[1]) < wide.breadth, order.shape)
+        depths = [
+            _depths(self._ranked(queries[some], order[some], is_open[some]), homes[some])
+            for some in wide._portions(queries)
+        ]
+        return replace(wide, probes=_quantile(np.concatenate(depths), recall))
+
+    def _portions(self, units: np.ndarray) -> list[slice]:
+        per_query = len(self.top.bias) + self.breadth * np.diff(self.bounds).max()
+        return list(portions(np.full(len(units), per_query), _SCORES_AT_ONCE))
+
+    def _coarse_order(self, units: np.ndarray) -> np.ndarray:
+        return np.argsort(-self.top.logits(units), axis=1, kind="stable")
+
+    def _ranked(self, units: np.ndarray, order: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+        """The parts within each query's open coarse parts, likeliest first, and then -1."""
+        bounds, coarse = self.bounds, np.where(is_open, order, -1)[:, : is_open.sum(axis=1).max()]
+        scores = np.full((*coarse.shape, np.diff(bounds).max()), -np.inf)
+        scores[coarse >= 0, 0] = 0
+        for part in self.inner.keys() & set(coarse.ravel().tolist()):
+            rows, places = np.nonzero(coarse == part)
+            within = self.inner[part].log_probabilities(units[rows])
+            scores[rows, places, : within.shape[1]] = within
+        scores += np.take_along_axis(self.top.log_probabilities(units), coarse, 1)[..., None]
+        parts = np.where(np.isinf(scores), -1, bounds[coarse, None] + np.arange(scores.shape[2]))
+        best_first = np.argsort(-scores.reshape(len(units), -1), axis=1, kind="stable")
+        return np.take_along_axis(parts.reshape(len(units), -1), best_first, 1)
+
+
+def router_of_graph(units: np.ndarray, edges: np.ndarray) -> Router:
+    """Cut a sample's neighbour graph into as many parts as it can teach, and learn those."""
+    levels = int(np.log2(max(len(units) / SAMPLES_PER_PART, 1)))
+    if not levels:
+        return Partition.whole(units.shape[1]).top
+    return fit_router(units, edges, balanced_parts(units, edges, levels))
+
+
+def router_of_points(units: np.ndarray) -> Router:
+    """Like ``router_of_graph``, for a sample so small that one task can find its neighbours."""
+    degree, nearest = min(GRAPH_DEGREE, len(units) - 1), []
+    for some in portions(np.full(len(units), len(units)), _SCORES_AT_ONCE):
+        distances = -units[some] @ units.T
+        np.fill_diagonal(distances[:, some], np.inf)
+        nearest.append(np.argpartition(distances, degree, axis=1)[:, :degree].ravel())
+    sources = np.arange(len(units)).repeat(degree)
+    return router_of_graph(units, np.array([sources, np.concatenate(nearest)]))
 
 
 def balanced_parts(units: np.ndarray, edges: np.ndarray, levels: int) -> np.ndarray:
@@ -79,3 +186,18 @@ def fit_router(units: np.ndarray, edges: np.ndarray, parts: np.ndarray) -> Route
 
     descend([router.weights, router.bias], gradients, len(units), _TRAINING_STEPS, rate=0.1)
     return Router(router.weights / spread, router.bias - centre @ router.weights / spread)
+
+
+def _first(sizes: np.ndarray, count: int, k: int) -> np.ndarray:
+    """In each row, the first ``count`` parts, and more until they hold over ``k`` vectors."""
+    return (np.cumsum(sizes, axis=1) - sizes <= k) | (np.arange(sizes.shape[1]) < count)
+
+
+def _depths(ranked: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """How many parts of each row it takes to meet the wanted one; all if it isn't there."""
+    is_wanted = ranked == wanted[:, None]
+    return np.where(is_wanted.any(axis=1), is_wanted.argmax(axis=1) + 1, ranked.shape[1])
+
+
+def _quantile(depths: np.ndarray, share: float) -> int:
+    return int(np.quantile(depths, share, method="higher"))

@@ -3,7 +3,7 @@ import pytest
 
 from candlemill.execution import local_table
 from candlemill.llm import jobs
-from candlemill.llm.neighbours import build_index, measure_recall, search
+from candlemill.llm.neighbours import build_index, measure_recall, route, search
 from candlemill.llm.routing import balanced_parts
 from candlemill.llm.tables import SCHEMAS, read_table
 from tests.llm.corpora import with_clashing_columns
@@ -31,11 +31,40 @@ def test_clustered_vectors_are_found_in_a_few_parts(spark):
     matrix += 0.2 * random.normal(size=matrix.shape)
     rows = vectors(spark, enumerate(matrix.tolist()))
     index, queries = build_index(rows, sample_rows=1500), rows.where("vec_id % 20 = 0")
-    assert index.part_sizes.sum() == 3000 and index.probes <= len(index.part_sizes) / 4
+    assert index.part_sizes.sum() == 3000
+    assert index.partitions[16].probes <= len(index.part_sizes) / 4
     recall = checked_recall(search(index, queries, block_rows=30).collect(), matrix, 20)
     assert recall >= 0.9 and measure_recall(index, queries) == pytest.approx(recall)
 
 
+def test_ten_times_the_rows_take_far_less_than_ten_times_the_comparisons(spark):
+    random = np.random.default_rng(4)
+    cluster, place = random.integers(8, size=20_000), random.normal(size=(20_000, 1, 3))
+    offsets = (place @ random.normal(size=(8, 3, 12))[cluster])[:, 0]
+    matrix = random.normal(size=(8, 12))[cluster] + 0.1 * offsets
+
+    def comparisons(count):
+        rows = vectors(spark, enumerate(matrix[:count].tolist()))
+        index, queries = build_index(rows, sample_rows=2000), rows.where("vec_id < 200")
+        found = search(index, queries).select("query_id", "vec_id").collect()
+        units = matrix[:count] / np.linalg.norm(matrix[:count], axis=1, keepdims=True)
+        nearest = np.argsort(-units[:200] @ units.T, axis=1)[:, 1:6]
+        assert sum(vec_id in nearest[query] for query, vec_id in found) >= 0.9 * nearest.size
+        return sum(index.part_sizes[row.parts].sum() for row in route(index, queries).collect())
+
+    assert comparisons(20_000) < 3 * comparisons(2000)
+
+
+def test_every_length_and_magnitude_is_searched(spark):
+    pairs = [(0, [3e300, 4e300]), (1, [5e-324, 0.0]), (2, [0.0, 1e-200])]
+    triples = np.random.default_rng(5).normal(size=(60, 3))
+    rows = vectors(spark, [*pairs, *enumerate(triples.tolist(), 3)])
+    found = sorted(search(build_index(rows), rows.where("vec_id IN (0, 3)")).collect())
+    assert found[:2] == [(0, 1, 2, pytest.approx(0.8)), (0, 2, 1, pytest.approx(0.6))]
+    assert [row[:2] for row in found[2:]] == [(3, rank) for rank in range(1, 6)]
+    assert all(row.vec_id > 3 for row in found[2:])
+
+
 def test_parts_are_balanced_and_cut_few_edges():
     clique = np.arange(80) // 10
     edges = np.array(np.nonzero(clique[:, None] == clique))
