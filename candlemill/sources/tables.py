@@ -246,16 +246,17 @@ class Table(VersionedFolder):
         """Compact just the partitions with new writes; a table of days does so by itself.
 
         The marks of deleted rows are written along, so that an emptied partition is replaced too.
+        Rows without a time only ever pile up, so each of them is compacted just once.
         """
         versions = self.current()
         increments = [version for version in versions if version.is_increment]
         if not increments:
             return
-        touched = self.partitioning.holding(self._rows_of(increments))
-        column = self.partitioning.field.name
-        if any(f"{column}={_NULL_PARTITION}" in self._partitions[each] for each in increments):
-            touched |= F.isnull(column)
-        self._save(self._writer(self._content(versions, touched)), "tidied", versions[-1].number)
+        new = self._rows_of(increments)
+        dated = self._content(versions, self.partitioning.holding(new))
+        undated = new.where(F.isnull(self.partitioning.time))
+        rows = dated.unionByName(undated, allowMissingColumns=True)
+        self._save(self._writer(rows), "tidied", versions[-1].number)
 
     def _write_rows(self, rows: DataFrame, kind: str, number: int | None) -> Version:
         version = self.write(self._writer(rows), kind, number)
@@ -301,9 +302,12 @@ class Table(VersionedFolder):
         """The content as of the last compaction; Spark lists its files once for many batches."""
         listed, scan = self._last_base
         if listed != versions:
-            newest = {name: each.path for each in versions for name in self._partitions[each]}
-            paths = [f"{folder}/{name}" for name, folder in newest.items()]
-            scan = self._scan(versions, paths if len(versions) > 1 else ())
+            newest = {
+                version if name.endswith(_NULL_PARTITION) else name: f"{version.path}/{name}"
+                for version in versions
+                for name in self._partitions[version]
+            }
+            scan = self._scan(versions, list(newest.values()) if len(versions) > 1 else ())
             self._last_base = versions, scan
         return scan
 
