@@ -3,9 +3,11 @@
 The symbols of a batch's distinct words lie in one flat array. Each pass merges the lowest-ranking
 pair of every word at once, and finds the ranks of new pairs by binary search in the sorted pair
 keys. Finished words leave the array. Nothing is shuffled; only the vocabulary is broadcast.
+
+A word takes one pass per distinct merge, so a very long one is first cut where no merge crosses.
 """
 
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ from candlemill.llm.tasks import piecewise, share, whole_text
 from candlemill.llm.vocabulary import Vocabulary
 
 _NO_MERGE = np.iinfo(np.int32).max
+# Words beyond this many bytes are offered a cut at every so many. Neither changes any id.
+_LONG_WORD, _CUT_SPACING = 512, 8
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -82,6 +86,7 @@ class Codec:
         self._merged_ids = vocabulary.merges[:, 2].copy()
         # The last entries stand for every id and every pair that the vocabulary lacks.
         self._tokens = pa.array([*vocabulary.tokens, b""], pa.large_binary())
+        self._sizes = np.array(list(map(len, vocabulary.tokens)), np.int32)
         keys = _pair_keys(vocabulary.merges[:, 0], vocabulary.merges[:, 1])
         self._pair_keys = np.append(np.sort(keys), np.iinfo(np.int64).max)
         self._pair_ranks = np.append(np.argsort(keys), _NO_MERGE).astype(np.int32)
@@ -95,7 +100,40 @@ class Codec:
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-empty pre-tokens in one array, and each one's bounds in it."""
-        symbols, word = self._first_symbols(words)
+        symbols, word_bounds = self._first_symbols(words)
+        sizes = np.diff(word_bounds)
+        is_long = sizes > _LONG_WORD
+        if not is_long.any():
+            return self._merged(symbols, word_bounds)
+        at = ranges(word_bounds[:-1][is_long], sizes[is_long])
+        cuts = self._safe_cuts(symbols[at], bounds_of(sizes[is_long]))
+        part_bounds = np.union1d(word_bounds, at[cuts])
+        ids, bounds = self._merged(symbols, part_bounds)
+        return ids, bounds[np.searchsorted(part_bounds, word_bounds)]
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        unknown = len(self._tokens) - 1
+        ids = lists.flatten().fill_null(unknown).to_numpy()
+        tokens = self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        data, token_bounds = flat_bytes(tokens)
+        bounds = token_bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
+        texts = [str(data[start:end], "utf-8", "replace") for start, end in pairwise(bounds)]
+        return pa.array(texts, pa.string())
+
+    def _first_symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """One symbol per byte, or one for a whole special token, and each word's bounds."""
+        data, bounds = flat_bytes(words)
+        symbols, counts = self._byte_ids[data], np.diff(bounds)
+        special = pc.index_in(words, self._special).fill_null(-1).to_numpy()
+        whole = np.flatnonzero(special >= 0)
+        symbols[bounds[whole]] = self._special_ids[special[whole]]
+        counts[whole] = 1
+        return symbols[ranges(bounds[:-1], counts)], bounds_of(counts)
+
+    def _merged(self, symbols: np.ndarray, word_bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The ids that each word's symbols merge into, and its bounds; ``symbols`` is used up."""
+        word = owners(word_bounds)
         ranks = self._ranks(symbols, word, np.arange(len(symbols)))
         finished = [(word[:0], symbols[:0])]
         while len(symbols):
@@ -114,28 +152,41 @@ class Codec:
             ranks[changed] = self._ranks(symbols, word, changed)
 
         word, ids = map(np.concatenate, zip(*finished, strict=True))
-        counts = np.bincount(word, minlength=len(words))
+        counts = np.bincount(word, minlength=len(word_bounds) - 1)
         return ids[np.argsort(word, kind="stable")], bounds_of(counts)
 
-    def decode(self, lists: pa.Array) -> pa.Array:
-        """The text of each list of ids."""
-        unknown = len(self._tokens) - 1
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        tokens = self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        data, token_bounds = flat_bytes(tokens)
-        bounds = token_bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
-        texts = [str(data[start:end], "utf-8", "replace") for start, end in pairwise(bounds)]
-        return pa.array(texts, pa.string())
-
-    def _first_symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """One symbol per byte, or one for a whole special token, and the word of each."""
-        data, bounds = flat_bytes(words)
-        symbols, counts = self._byte_ids[data], np.diff(bounds)
-        special = pc.index_in(words, self._special).fill_null(-1).to_numpy()
-        whole = np.flatnonzero(special >= 0)
-        symbols[bounds[whole]] = self._special_ids[special[whole]]
-        counts[whole] = 1
-        return symbols[ranges(bounds[:-1], counts)], owners(bounds_of(counts))
+    def _safe_cuts(self, symbols: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
+        """Places at which words can be cut into parts that, encoded apart, give the same ids.
+
+        That is so exactly if at each cut the two tokens that meet there would also stay apart on
+        their own. Cuts that fail are given up, and the parts that this joins are tried again. A
+        failure can move along a run like "aaaa", so later tries also give up the cuts after it.
+        """
+        bounds = np.union1d(word_bounds, np.arange(0, len(symbols), _CUT_SPACING))
+        first, last = np.zeros((2, len(symbols) + 1), np.int32)
+        changed = np.arange(len(bounds) - 1)
+        for attempt in count():
+            starts, ends = bounds[changed], bounds[changed + 1]
+            ids, at = self._merged_between(symbols, starts, ends)
+            first[starts], last[ends] = ids[at[:-1]], ids[at[1:] - 1]
+
+            cuts = np.setdiff1d(np.union1d(starts, ends), word_bounds)
+            left, right = self._sizes[last[cuts]], self._sizes[first[cuts]]
+            ids, at = self._merged_between(symbols, cuts - left, cuts + right)
+            failed = np.searchsorted(bounds, cuts[ids[at[:-1]] != last[cuts]])
+            if not len(failed):
+                return bounds[:-1]
+            reached = np.zeros(len(bounds), np.int64)
+            reached[failed] = failed + 8**attempt
+            is_doubted = np.maximum.accumulate(reached) > np.arange(len(bounds))
+            given_up = np.setdiff1d(bounds[is_doubted], word_bounds)
+            bounds = np.setdiff1d(bounds, given_up)
+            changed = np.unique(np.searchsorted(bounds, given_up)) - 1
+
+    def _merged_between(
+        self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        return self._merged(symbols[ranges(starts, ends - starts)], bounds_of(ends - starts))
 
     def _ranks(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The ranks of the pairs that start at these positions."""
