@@ -5,6 +5,9 @@ in every language. Expectation-maximisation estimates the share of a document's
 language accounts for. Languages then join the document's set in the order of their shares, for as
 long as each raises the log-likelihood by more than a penalty. A background that knows no n-gram is
 always in the mixture, and takes the words of scripts that no learned language uses.
+
+Work takes memory per word and language. So the more languages there are, the fewer texts are in
+hand at once, and a word that a text repeats is held only once, with its count.
 """
 
 from collections import defaultdict
@@ -17,7 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import as_lists, as_structs, bounds_of, list_sums, ranges
+from candlemill.llm.arrays import (
+    as_lists,
+    as_structs,
+    bounds_of,
+    list_sums,
+    owners,
+    portions,
+    ranges,
+    run_bounds,
+)
 from candlemill.llm.frames import with_fields
 from candlemill.llm.tasks import pieces, piecewise, share, whole_text
 from candlemill.llm.words import Characters, Words, is_letter_or_mark
@@ -32,6 +44,8 @@ _SMOOTHING = 0.1
 # No single word, be it a name or a checksum, makes a language over 10,000 times less likely.
 _FLOOR = 1e-4
 _ITERATIONS = 10
+# The characters in hand at once, times the components of the mixture.
+_CELLS = 6 << 20
 _RESULT = "lang_pred string, lang_score double, mixture array<struct<lang string, share double>>"
 
 
@@ -42,6 +56,11 @@ class LanguageModel:
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
 
+    @property
+    def characters_at_once(self) -> int:
+        """How much text to weigh in one step, so that memory doesn't grow with the languages."""
+        return _CELLS // (len(self.languages) + 1)
+
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Count the n-grams of every text with a non-null ``lang``; repeated rows count each time.
@@ -74,10 +93,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
     text if the model learned no language. Only the text counts, and repeated rows stay.
     """
     shared = share(docs.sparkSession, model)
-    result = piecewise(lambda texts: _identify(texts, shared.value, penalty), _RESULT, whole_text())
+    result = piecewise(lambda texts: identify(texts, shared.value, penalty), _RESULT, whole_text())
     return with_fields(docs, result, ["lang_pred", "lang_score", "mixture"])
 
 
+def identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
+    """The results of ``identify_languages`` for one or more texts, inside a task."""
+    parts = portions(pc.binary_length(texts).to_numpy() + 1, model.characters_at_once)
+    return pa.concat_arrays([_mixtures(texts[part], model, penalty) for part in parts])
+
+
 class _Spellings:
     """The words of some texts, with the n-gram buckets of each distinct word between blanks."""
 
@@ -109,11 +134,28 @@ class _Spellings:
         return sum(np.bincount(buckets, weights, _BUCKETS) for buckets in self.buckets)
 
     def likelihoods(self, model: LanguageModel) -> np.ndarray:
-        """A row per component and a column per word, relative to the word's best component."""
-        by_letter = sum(model.log_probabilities.take(buckets, axis=0) for buckets in self.buckets)
+        """A row per component and a column per distinct word, relative to its best component."""
+        word = owners(self.word_bounds)
+        logs = np.zeros((len(model.languages) + 1, len(self.word_bounds) - 1), np.float32)
+        for some in portions(np.diff(self.word_bounds), model.characters_at_once):
+            first, end = self.word_bounds[[some.start, some.stop]]
+            # Only a single word that is too long by itself takes several steps.
+            for start in range(first, end, model.characters_at_once):
+                at = slice(start, min(start + model.characters_at_once, end))
+                by_letter = sum(model.log_probabilities.take(row, 0) for row in self.buckets[:, at])
+                logs[:, some] += list_sums(np.ascontiguousarray(by_letter.T), run_bounds(word[at]))
         # N-grams of every length overlap, so each letter has been counted that many times.
-        logs = list_sums(np.ascontiguousarray(by_letter.T), self.word_bounds) / _LONGEST_GRAM
-        return (np.exp(logs - logs.max(axis=0)) + np.float32(_FLOOR)).take(self.order, axis=1)
+        logs /= _LONGEST_GRAM
+        logs -= logs.max(axis=0)
+        return np.exp(logs, out=logs) + np.float32(_FLOOR)
+
+    def evidence(self, model: LanguageModel) -> "_Evidence":
+        """Each text's distinct words, in the order in which it first uses them."""
+        used = pc.value_counts(owners(self.text_bounds) << 32 | self.order)
+        pairs, uses = (column.to_numpy() for column in used.flatten())
+        bounds = np.searchsorted(pairs >> 32, np.arange(len(self.text_bounds)))
+        likelihoods = self.likelihoods(model).take(pairs & 0xFFFFFFFF, axis=1)
+        return _Evidence(likelihoods, uses.astype(np.float32), bounds)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,14 +170,13 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns)
 
 
-def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
+def _mixtures(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
     characters = Characters(texts)
     names = pa.array([*model.languages, UNDETERMINED])
     shares, certainty = np.zeros((len(texts), len(names))), np.zeros(len(texts))
     readable = np.flatnonzero(list_sums(characters.map(str.isalpha), characters.bounds))
     if model.languages and len(readable):
-        spellings = _Spellings(characters)
-        evidence = _Evidence(spellings.likelihoods(model), spellings.text_bounds).take(readable)
+        evidence = _Spellings(characters).evidence(model).take(readable)
         shares[readable, :-1], certainty[readable] = _select_languages(evidence, penalty)
 
     order = np.argsort(-shares, axis=1, kind="stable")
@@ -151,29 +192,34 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array
 
 @dataclass(frozen=True)
 class _Evidence:
-    """The likelihood of each word in each component, and the bounds of each text's words."""
+    """Words' likelihoods in each component, how often their text ``uses`` them, and its bounds."""
 
     likelihoods: np.ndarray
+    uses: np.ndarray
     bounds: np.ndarray
 
     def take(self, texts: np.ndarray) -> "_Evidence":
         counts = np.diff(self.bounds)[texts]
         at = ranges(self.bounds[texts], counts)
-        return _Evidence(self.likelihoods.take(at, axis=1), bounds_of(counts))
+        return _Evidence(self.likelihoods.take(at, axis=1), self.uses[at], bounds_of(counts))
+
+    def totals(self, per_word: np.ndarray | int = 1) -> np.ndarray:
+        """The sum of a value over all uses of each text's words; by default their number."""
+        return list_sums(per_word * self.uses, self.bounds)
 
     def fit(self, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Expectation-maximisation: the allowed components' shares, and the log-likelihood."""
-        counts = np.diff(self.bounds)
+        counts, n_words = np.diff(self.bounds), self.totals()
         shares = (allowed / allowed.sum(axis=0)).astype(np.float32)
         for _ in range(_ITERATIONS):
             joint = np.repeat(shares, counts, axis=1)
             joint *= self.likelihoods
             totals = joint.sum(axis=0)
-            joint /= totals
-            shares = list_sums(joint, self.bounds) / counts.astype(np.float32)
+            joint *= self.uses / totals
+            shares = list_sums(joint, self.bounds) / n_words
             # Vanishing shares would sink into subnormal numbers, which are very slow.
             shares = np.maximum(shares, np.float32(1e-12)) * allowed
-        return shares, list_sums(np.log(totals), self.bounds)
+        return shares, self.totals(np.log(totals))
 
 
 def _select_languages(evidence: _Evidence, penalty: float) -> tuple[np.ndarray, np.ndarray]:
@@ -185,7 +231,7 @@ def _select_languages(evidence: _Evidence, penalty: float) -> tuple[np.ndarray,
     selected[-1] = selected[ranking[0], texts] = True
     shares, reached = evidence.fit(selected)
 
-    price = penalty + np.log(np.diff(evidence.bounds)) / 2
+    price = penalty + np.log(evidence.totals()) / 2
     for candidate in ranking[1:]:
         texts = texts[(ceiling - reached > price)[texts]]
         if not len(texts):
@@ -198,6 +244,6 @@ def _select_languages(evidence: _Evidence, penalty: float) -> tuple[np.ndarray,
         selected[:, texts], shares[:, texts] = trial[:, pays], trial_shares[:, pays]
         reached[texts] = trial_reached[pays]
 
-    alone = list_sums(np.log(evidence.likelihoods[:-1]), evidence.bounds).astype(np.float64)
+    alone = evidence.totals(np.log(evidence.likelihoods[:-1])).astype(np.float64)
     odds = np.exp(alone - alone.max(axis=0))
     return shares[:-1].T, (odds * selected[:-1]).sum(axis=0) / odds.sum(axis=0)

@@ -90,7 +90,8 @@ def test_the_mixture_is_the_best_of_all_sets_of_languages(spark):
 
     subsets = [chosen for size in (1, 2, 3) for chosen in combinations(range(3), size)]
     for row in language.identify_languages(documents(spark, texts), model).collect():
-        words = language._Spellings(Characters([row.text])).likelihoods(model).T.tolist()
+        spellings = language._Spellings(Characters([row.text]))
+        words = spellings.likelihoods(model).T[spellings.order].tolist()
         _, best = max((fitted(words, chosen) for chosen in subsets), key=lambda fit: fit[0])
         assert dict(row.mixture) == pytest.approx(best, abs=1e-3)
 

@@ -1,13 +1,16 @@
 """The three languages are made up."""
 
 import random
+import tracemalloc
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from candlemill.execution import local_table
-from candlemill.llm import jobs
-from candlemill.llm.language import fit_language_model, identify_languages
+from candlemill.llm import jobs, language
+from candlemill.llm.language import LanguageModel, fit_language_model, identify, identify_languages
 from candlemill.llm.tables import read_table
 from tests.llm.corpora import documents, keeps_clashing_columns, with_clashing_columns
 
@@ -70,6 +73,34 @@ def test_without_labels_every_text_is_undetermined(spark):
     assert identify_languages(documents(spark, ["word"]), blank).first().lang_pred == "und"
 
 
+def test_a_result_depends_neither_on_other_texts_nor_on_the_step(model, monkeypatch):
+    texts = [f"{spoken('aa', 40 + seed, seed)} {spoken('cc', 70, seed)}" for seed in range(20)]
+    texts += ["", spoken("bb", 500).replace(" ", "")]
+    together = identify(pa.array(texts), model, 10).to_pylist()
+    assert together == [identify(pa.array([text]), model, 10)[0].as_py() for text in texts]
+
+    monkeypatch.setattr(language, "_CELLS", 400)
+    in_steps = identify(pa.array(texts), model, 10).to_pylist()
+    assert in_steps == together
+
+
+@pytest.mark.parametrize("n_texts", [1, 500])
+def test_a_hundred_languages_take_little_more_memory_than_three(model, n_texts):
+    texts = pa.array([spoken("bb", 120_000 // n_texts, seed) for seed in range(n_texts)])
+    columns = np.ascontiguousarray(model.log_probabilities[:, [0] * 99 + [1, 3]])
+    many = LanguageModel((*(f"a{number}" for number in range(99)), "bb"), columns)
+
+    def peak_bytes(fitted):
+        tracemalloc.start()
+        try:
+            assert identify(texts, fitted, 10).field("lang_pred").unique().to_pylist() == ["bb"]
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(many) < 1.5 * peak_bytes(model)
+
+
 def test_the_job_is_right_on_held_out_documents(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents").select("doc_id", "lang")
     rows = jobs.language_id(spark, sample_dir).join(docs, "doc_id").collect()
