@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime, timezone
 
+from candlemill.models.refitting import RefitPolicy
 from candlemill.plans.catalog import all_jobs
 from candlemill.rules import TradingRules
 from candlemill.session import build_session
@@ -16,15 +17,17 @@ _FOLDERS = {
     "log": "the markets' log CSV files, or an earlier run's log_export",
     "output": "the job's own tables",
 }
-_RULES = asdict(TradingRules())
+# The job parameters whose fields are options of their own.
+_GROUPS = {"rules": TradingRules, "policy": RefitPolicy}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
     options = vars(_parser().parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir", None)
-    if rules := {name: options.pop(name) for name in _RULES if name in options}:
-        options["rules"] = TradingRules(**rules)
+    for parameter, group in _GROUPS.items():
+        if given := {name: options.pop(name) for name in asdict(group()) if name in options}:
+            options[parameter] = group(**given)
     result = job(build_session(), **options)
     if result_dir:
         result.write.parquet(result_dir)
@@ -47,9 +50,10 @@ def _parser() -> argparse.ArgumentParser:
             if parameter := parameters.get(f"{folder}_dir"):
                 flag, needed = f"--{folder}", parameter.default is parameter.empty
                 command.add_argument(flag, dest=parameter.name, required=needed, help=about)
-        for rule, default in _RULES.items() if "rules" in parameters else ():
-            flag, kind = f"--{rule.replace('_', '-')}", int if rule == "horizon" else float
-            command.add_argument(flag, type=kind, help=f"default: {default}")
+        for parameter, group in _GROUPS.items():
+            for field, default in asdict(group()).items() if parameter in parameters else ():
+                flag, kind = f"--{field.replace('_', '-')}", int if field == "horizon" else float
+                command.add_argument(flag, type=kind, help=f"default: {default}")
         if "cutoffs" in parameters:
             about = "the ISO times of the refits"
             command.add_argument("--cutoffs", nargs="+", type=datetime.fromisoformat, help=about)
