@@ -11,7 +11,13 @@ that column, and Spark's partition pruning leaves all other files unopened.
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from itertools import takewhile
+from operator import attrgetter
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -54,6 +60,48 @@ class Version(NamedTuple):
         return self.kind in ("merged", "tidied")
 
 
+class Listings:
+    """The folders that a running stream has seen, so that its batches needn't list them again.
+
+    A table has one writer, so the listing of one that the stream writes to stays true for as long
+    as the stream runs. Any other table is listed anew in each batch.
+    """
+
+    def __init__(self):
+        self._folders: dict[str, list[Version]] = {}
+        self._own: set[str] = set()
+        self._lock = Lock()
+
+    @contextmanager
+    def for_batch(self) -> Iterator[None]:
+        """Serve all tables that are used in the block."""
+        self._folders = {path: self._folders[path] for path in self._own & self._folders.keys()}
+        token = _LISTINGS.set(self)
+        try:
+            yield
+        finally:
+            _LISTINGS.reset(token)
+
+    def folders(self, spark: SparkSession, path: str) -> list[Version]:
+        """All folders of the table at ``path``, finished or not, oldest first."""
+        with self._lock:
+            if path not in self._folders:
+                names = filter(None, map(_FOLDER.fullmatch, names_in(spark, path)))
+                found = (Version(int(name[1]), name[2], f"{path}/{name[0]}") for name in names)
+                self._folders[path] = sorted(found)
+            return self._folders[path]
+
+    def add(self, path: str, version: Version) -> None:
+        """Note a folder that has just been written to the table at ``path``."""
+        with self._lock:
+            self._own.add(path)
+            if path in self._folders and version not in self._folders[path]:
+                self._folders[path] = sorted([*self._folders[path], version])
+
+
+_LISTINGS: ContextVar[Listings | None] = ContextVar("listings", default=None)
+
+
 class VersionedFolder:
     """A folder of numbered writes, in any file format."""
 
@@ -65,8 +113,7 @@ class VersionedFolder:
 
     def versions(self, since: int = 0) -> list[Version]:
         """The finished writes from the number ``since`` on, oldest first."""
-        writes = (each for each in self._newest_first() if not each.is_compaction)
-        return [each for each in writes if each.number >= since and self._is_finished(each)][::-1]
+        return list(self._finished_writes(since))[::-1]
 
     def current(self, before: int | None = None) -> list[Version]:
         """The folders that make up the content, oldest first; optionally ``before`` a number."""
@@ -102,18 +149,22 @@ class VersionedFolder:
     def _save(self, writer: DataFrameWriter, kind: str, number: int) -> Version:
         path = f"{self.path}/{_WRITE}={number:06d}-{kind}-{uuid.uuid4().hex}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-        return Version(number, kind, path)
+        version = Version(number, kind, path)
+        _listings().add(self.path, version)
+        return version
 
     def _version(self, number: int) -> Version | None:
-        writes = (each for each in self._newest_first() if not each.is_compaction)
-        tries = (each for each in writes if each.number == number)
-        return next(filter(self._is_finished, tries), None)
+        return next(self._finished_writes(number, before=number + 1), None)
+
+    def _finished_writes(self, since: int, before: int | None = None) -> Iterator[Version]:
+        recent = takewhile(lambda each: each.number >= since, self._newest_first(before))
+        return (each for each in recent if not each.is_compaction and self._is_finished(each))
 
     def _newest_first(self, before: int | None = None) -> Iterator[Version]:
-        """All folders, finished or not, by one listing."""
-        folders = filter(None, map(_FOLDER.fullmatch, names_in(self.spark, self.path)))
-        found = (Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in folders)
-        return reversed(sorted(each for each in found if before is None or each.number < before))
+        """All folders, finished or not."""
+        folders = _listings().folders(self.spark, self.path)
+        end = None if before is None else bisect_left(folders, before, key=attrgetter("number"))
+        return reversed(folders[:end])
 
     def _is_finished(self, version: Version) -> bool:
         if version not in self._partitions:
@@ -354,5 +405,10 @@ class OutputFolder:
         return dict(zip(contents, concurrently(self.spark, *writes)))
 
 
+def _listings() -> Listings:
+    """Those of the running stream; outside of one, nothing is remembered."""
+    return _LISTINGS.get() or Listings()
+
+
 def _undeleted(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(_DELETED).eqNullSafe(True))

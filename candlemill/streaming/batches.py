@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.execution import short_lived_scratch
-from candlemill.sources.tables import OutputFolder
+from candlemill.sources.tables import Listings, OutputFolder
 
 # The arguments of DataStreamWriter.trigger. Pass {"processingTime": "1 minute"} to keep running.
 Trigger = Mapping[str, Any]
@@ -28,9 +28,10 @@ def for_each_batch(
     trigger: Trigger,
 ) -> StreamingQuery:
     """Start calling ``apply`` with each batch and its version; 0 is kept for starting content."""
+    listings = Listings()
 
     def apply_and_clean_up(batch: DataFrame, number: int) -> None:
-        with short_lived_scratch(output.spark):
+        with short_lived_scratch(output.spark), listings.for_batch():
             apply(batch, number + 1)
 
     writer = stream.writeStream.foreachBatch(apply_and_clean_up)
