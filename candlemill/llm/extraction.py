@@ -1,12 +1,15 @@
 """Extracting the main text of web pages with wrappers inferred for each host.
 
 Tasks first overlay the pages of a host that have the same shape, so no HTML is shuffled to learn.
-The distinct shapes are then aligned one after another, in up to 256 strands per host that are
-merged last, so a host may hold any share of the pages. A shape that doesn't fit into a wrapper
-begins a further one. The order is fixed by the shapes' hashes, which makes the wrappers independent
-of how the pages are partitioned. An aggregation then counts each slot's distinct texts and pages,
-and the pages of each text. Each page is finally aligned with the wrapper that holds its shape,
-which tells which of its blocks are template, notice, menu or article.
+The distinct shapes are then aligned one after another, in up to 256 strands per host, and a shape
+that doesn't fit into a wrapper begins a further one. Only the leading wrapper of each strand is
+merged with those of the others, so a host's task gets 256 bounded rows at most, whatever share of
+the pages it holds. The order is fixed by the shapes' hashes, which makes the wrappers independent
+of how the pages are partitioned.
+
+An aggregation then counts each slot's distinct texts and pages, and the pages of each text. Each
+page is finally aligned with the wrapper that holds its shape, which tells which of its blocks are
+template, notice, menu or article.
 """
 
 from collections import defaultdict
@@ -44,6 +47,9 @@ MAX_WRAPPER_NODES = 2000
 # Among changing texts, one is a notice if this many pages and half of the slot's pages show it.
 _FEWEST_NOTICE_PAGES = 5
 _STRANDS = 256
+_SHAPES_PER_PART = 4096
+# A slot's key tells the strand that gave it out, followed by this many bits for its number there.
+_KEY_BITS = 40
 _PAGES_AT_ONCE = 1000
 _BROADCAST_BYTES = 32 << 20
 _ROWS_PER_TASK = 5000
@@ -52,6 +58,7 @@ _PARTIAL = pa.schema(
     dict(host=_TEXT, strand=_LONG, shape=_LONG, wrapper=_TEXT, shapes=_LONGS, largest=_LONG)
 )
 _SEEN = pa.schema([*_PARTIAL, ("sightings", pa.list_(_LONGS))])
+_OF_STRAND = pa.schema([*_PARTIAL, ("leads", pa.bool_())])
 _MERGED = pa.schema(dict(host=_TEXT, wrapper=_TEXT, shapes=_LONGS, keys=_LONGS))
 
 
@@ -71,10 +78,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """
     hosted = pages.select(_host().alias("host"), whole_text("html").alias("html")).dropna()
     seen = materialize(hosted.mapInArrow(_shapes, from_arrow_schema(_SEEN)))
-    strands = _in_order(seen.drop("pages", "texts"), "host", "strand")
-    hosts = _in_order(strands.mapInArrow(_merge_strands, from_arrow_schema(_PARTIAL)), "host")
-    merged = hosts.mapInArrow(_merge_hosts, from_arrow_schema(_MERGED))
-    merged = materialize(merged.withColumn("site", _own_site()))
+    merged = _merged_wrappers(seen.drop("sightings")).withColumn("site", _own_site())
     slots = merged.select("host", "site", F.explode("keys").alias("key"))
     by_site = slots.join(_slot_counts(seen, merged), ["host", "key"]).groupBy("site")
     found = F.struct("key", "n_texts", "n_pages", "notices")
@@ -116,6 +120,20 @@ def extract_main_text(
     return with_fields(joined, F.struct(text.alias("text")), ["text"]).drop(name)
 
 
+def _merged_wrappers(shapes: DataFrame) -> DataFrame:
+    """Each host's wrappers with the ``keys`` of their slots, from those of its single shapes."""
+    strands = _in_order(shapes, "host", "strand")
+    parts = materialize(strands.mapInArrow(_merge_strands, from_arrow_schema(_OF_STRAND)))
+    leading, overflow = _in_order(parts.where("leads"), "host"), parts.where("NOT leads")
+    merged = materialize(leading.mapInArrow(_merge_hosts, from_arrow_schema(_MERGED)))
+    if overflow.isEmpty():
+        return merged
+    firsts, bounds = _sites(merged.where("shapes IS NULL")), (_BROADCAST_BYTES, _ROWS_PER_TASK)
+    related = _with_value(overflow, "first", F.col("host"), firsts, F.xxhash64("shape"), *bounds)
+    strands = _in_order(related, "host", "strand")
+    return merged.union(materialize(strands.mapInArrow(_key_overflow, from_arrow_schema(_MERGED))))
+
+
 def _slot_counts(seen: DataFrame, merged: DataFrame) -> DataFrame:
     """For each ``host`` and slot ``key``, its distinct texts and pages, and its ``notices``."""
     draw, bounds = F.xxhash64("wrapper"), (_BROADCAST_BYTES, _ROWS_PER_TASK)
@@ -215,24 +233,36 @@ def _groups(batches: Iterator[pa.RecordBatch], *group: str) -> Iterator[tuple]:
 
 def _merge_strands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (host, _), rows in _groups(batches, "host", "strand"):
-        for part in _packed(rows):
-            yield pa.RecordBatch.from_pylist([_partial(host, part)])
+        for number, part in enumerate(_packed(rows, _SHAPES_PER_PART)):
+            row = _partial(host, part) | {"leads": number == 0}
+            yield pa.RecordBatch.from_pylist([row], _OF_STRAND)
 
 
 def _merge_hosts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for host, rows in _groups(batches, "host"):
-        # A slot that the first or the preceding wrapper has too is counted together with that one.
-        relatives, unused = [], count(1)
-        for part in _packed(rows):
-            wrapper = with_keys(part.wrapper, relatives, unused)
-            keys = list({slot.key for slot in wrapper.slots()})
-            shapes = part.shapes if relatives else None
-            row = {"host": host, "wrapper": to_json(wrapper), "shapes": shapes, "keys": keys}
-            yield pa.RecordBatch.from_pylist([row], _MERGED)
-            relatives = [*relatives[:1], wrapper]
-
-
-def _packed(rows: Iterable[dict]) -> Iterator[_Part]:
+        yield from _keyed(host, _packed(rows, _STRANDS * _SHAPES_PER_PART), [], count(1))
+
+
+def _key_overflow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (host, strand, first), rows in _groups(batches, "host", "strand", "first"):
+        parts = (_Part(from_json(row["wrapper"]), row["shapes"], row["largest"]) for row in rows)
+        yield from _keyed(host, parts, [from_json(first)], count((strand + 1) << _KEY_BITS))
+
+
+def _keyed(
+    host: str, parts: Iterable[_Part], relatives: list[Node], unused: Iterator[int]
+) -> Iterator[pa.RecordBatch]:
+    """A slot that the host's first or the preceding wrapper has too is counted with that one."""
+    for part in parts:
+        wrapper = with_keys(part.wrapper, relatives, unused)
+        keys = list({slot.key for slot in wrapper.slots()})
+        shapes = part.shapes if relatives else None
+        row = {"host": host, "wrapper": to_json(wrapper), "shapes": shapes, "keys": keys}
+        yield pa.RecordBatch.from_pylist([row], _MERGED)
+        relatives = [*relatives[:1], wrapper]
+
+
+def _packed(rows: Iterable[dict], most_shapes: int) -> Iterator[_Part]:
     """Merge partial wrappers in order, beginning a new part whenever one is full."""
     part = None
     for _, alike in groupby(rows, itemgetter("shape")):
@@ -241,7 +271,8 @@ def _packed(rows: Iterable[dict]) -> Iterator[_Part]:
         wrapper = reduce(generalise, others, from_json(first["wrapper"]))
         if part:
             merged, largest = generalise(part.wrapper, wrapper), max(part.largest, first["largest"])
-            if merged.size() <= max(MAX_WRAPPER_NODES, 2 * largest):
+            has_room = len(part.shapes) + len(first["shapes"]) <= most_shapes
+            if has_room and merged.size() <= max(MAX_WRAPPER_NODES, 2 * largest):
                 part.shapes.extend(first["shapes"])
                 part = _Part(merged, part.shapes, largest)
                 continue

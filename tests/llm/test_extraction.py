@@ -3,11 +3,12 @@
 import html
 import re
 from functools import reduce
+from unittest.mock import patch
 
 import pytest
 
 from candlemill.execution import local_table
-from candlemill.llm import jobs
+from candlemill.llm import extraction, jobs
 from candlemill.llm.extraction import MAX_WRAPPER_NODES, extract_main_text, infer_wrappers
 from candlemill.llm.main_text import main_text
 from candlemill.llm.tables import SCHEMAS, read_table
@@ -146,6 +147,25 @@ def test_notices_are_counted_across_the_wrappers_of_a_host(spark):
     assert [row.text for row in found] == [text for _, text in made]
 
 
+@pytest.mark.parametrize(("n_boxes", "shapes_per_part"), [(100, 4096), (1, 2)])
+def test_what_overflows_a_strand_is_counted_with_the_rest(spark, n_boxes, shapes_per_part):
+    made = [(page + boxes(n, n_boxes), text) for n, (page, text) in enumerate(with_notices(36, 12))]
+    with patch.multiple(extraction, _STRANDS=2, _SHAPES_PER_PART=shapes_per_part):
+        found = extract_main_text(one_host(spark, made)).orderBy("page_id").collect()
+    assert [row.text for row in found] == [text for _, text in made]
+
+
+def test_a_hosts_task_merges_only_the_leading_shapes_of_each_strand(spark):
+    made = [(boxes(seed, 1), "") for seed in range(40)]
+    with patch.multiple(extraction, _STRANDS=2, _SHAPES_PER_PART=3):
+        layouts = (one_host(spark, made * 2).repartition(count) for count in (1, 5))
+        first, second = (infer_wrappers(pages).collect() for pages in layouts)
+    assert sorted(first) == sorted(second)
+    further = [row.shapes for row in first if row.shapes]
+    assert len(further) == len(first) - 1 and max(map(len, further)) == 3
+    assert len(set().union(*further)) == sum(map(len, further)) == 40 - 2 * 3
+
+
 def test_only_the_wrapper_can_tell_unmarked_template_text():
     pages = site("named")
     page, text = pages[1]
