@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.execution import materialize
 from candlemill.operators.keyed import Keyed
+from candlemill.settings import block_rows
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -12,33 +13,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves aren't listed. Minima come from aggregations, and the edges of a hub get theirs
     where they lie, so a node may have any number of neighbours. The number of passes is
-    logarithmic, and each is stored.
+    logarithmic. Each is one write, after one count of degrees that tells both whether the edges are
+    a forest of stars already and whether there are hubs to look for.
     """
-    ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
-    edges = materialize(edges.select(*ends).where("node > root").distinct())
-    while not _is_forest_of_stars(edges):
-        by_node = Keyed.of(edges, ["node"])
-        edges = materialize(_small_star(by_node.like(_large_star(edges))))
-    return edges
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+    ordered = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
+    edges = materialize(edges.select(*ordered).where("node > root").distinct())
+    while True:
+        ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_leaf", "end"))
+        uses = ends.groupBy("end").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("n"))
+        unsettled, highest = uses.selectExpr("count_if(is_leaf = 1 AND n > 1)", "max(n)").first()
+        if not unsettled:
+            return edges
+        split = Keyed.of if highest > block_rows(edges.sparkSession) else Keyed.bounded
+        by_end = split(ends, ["end"])
+        edges = materialize(_small_star(_large_star(edges, by_end), by_end))
+
+
+def _large_star(edges: DataFrame, by_end: Keyed) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest one."""
-    lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    moved = Keyed.of(edges, ["root"]).join(lowest, "left").rows()
-    return moved.select("node", F.coalesce("lowest", "root").alias("root"))
+    moved = by_end.like(edges.withColumnRenamed("root", "end")).join(_lowest(edges), "left").rows()
+    return moved.select("node", F.coalesce("lowest", "end").alias("root"))
 
 
-def _small_star(edges: Keyed) -> DataFrame:
+def _small_star(edges: DataFrame, by_end: Keyed) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    lowest = edges.rows().groupBy("node").agg(F.min("root").alias("lowest"))
-    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    attached = edges.join(lowest).rows().select(moved.alias("node"), F.col("lowest").alias("root"))
-    return attached.distinct()
+    joined = by_end.like(edges.withColumnRenamed("node", "end")).join(_lowest(edges)).rows()
+    moved = F.when(F.col("root") == F.col("lowest"), F.col("end")).otherwise(F.col("root"))
+    return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """Whether no node has a second edge beside that to its root."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_leaf", "end"))
-    uses = ends.groupBy("end").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("edges"))
-    return uses.where("is_leaf = 1 AND edges > 1").count() == 0
+def _lowest(edges: DataFrame) -> DataFrame:
+    """The ``lowest`` neighbour of each ``end`` that has smaller ones."""
+    return edges.groupBy(F.col("node").alias("end")).agg(F.min("root").alias("lowest"))
