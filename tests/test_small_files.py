@@ -7,6 +7,8 @@ import pytest
 from candlemill.sources.files import market_folder
 from candlemill.sources.history_csv import read_history_folder
 from candlemill.sources.log_csv import read_log_folder
+from candlemill.sources.partitions import ByDay
+from candlemill.sources.tables import Table
 from tests.builders import rows_of, session_settings
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -43,3 +45,24 @@ def test_no_stage_takes_a_task_per_folder_or_file(spark, tmp_path, read, columns
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     assert max(stage.numTasks for stage in stages if stage) <= most
+
+
+def test_a_table_of_many_days_is_not_listed_in_a_task_per_day(spark, tmp_path):
+    context, group = spark.sparkContext, uuid4().hex
+    most = max(8, 3 * context.defaultParallelism)
+    rows = spark.range(most + 40).selectExpr("id", "timestamp_seconds(id * 86400) AS ts")
+    Table(spark, str(tmp_path), partitioning=ByDay()).replace(rows)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with session_settings(spark, {LISTING_TASKS: "10000"}):
+            stored = Table(spark, str(tmp_path), partitioning=ByDay()).read()
+            assert spark.conf.get(LISTING_TASKS) == "10000"
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert rows_of(stored, "id", "ts") == rows_of(rows, "id", "ts")
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= most
